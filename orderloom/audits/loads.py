@@ -14,12 +14,28 @@ from orderloom.operators.dedupe import last_per_key
 from orderloom.operators.joins import lookup
 from orderloom.operators.orders import is_deleted, line_fields, newest_documents
 from orderloom.operators.ranges import LOOKBACK_DAYS
-from orderloom.operators.reshape import flatten_lines
+from orderloom.operators.reshape import flatten_lines, union_batches
+from orderloom.schemas.spec import TableSpec
 from orderloom.sinks.runs import JobRun
+from orderloom.sources.exports import decode_exports, file_summaries
 
 _OUTCOMES = ("converted", "missing", "unreadable", "overflowing")
 
 
+def export_file_audit(files: DataFrame, specs: Mapping[str, TableSpec]) -> DataFrame:
+    """Per exported file, before any is loaded: its records, and the labels it lacks or adds.
+
+    ``specs`` gives the table for each ``export_kind``. The labels of an unreadable file are null.
+    """
+    summaries = union_batches(
+        file_summaries(decode_exports(files.where(F.col("export_kind") == kind), spec), spec)
+        for kind, spec in specs.items()
+    )
+    labels = [F.array_join(name, ",").alias(name) for name in ("missing_labels", "extra_labels")]
+    readable = F.col("problem").isNull().alias("readable")
+    return summaries.select("file_id", "export_kind", readable, "record_count", *labels)
+
+
 def sales_load_counts(docs: DataFrame) -> DataFrame:
     """Rows at each stage of the sales load, per landing day and warehouse."""
     narrow = docs.select(

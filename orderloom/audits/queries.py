@@ -11,6 +11,8 @@ from orderloom.audits import feeds, loads, reconciliation, windows
 from orderloom.defaults import AS_OF
 from orderloom.functions.conversion import AMOUNT, TIME
 from orderloom.operators.ranges import TimeRange
+from orderloom.schemas.inventory import WAREHOUSE_STOCK
+from orderloom.schemas.sales import ORDER_HEADERS, SALES_DETAIL
 from orderloom.sinks.runs import JobRun
 from orderloom.sources.exports import EXPORT_ROW_CAP
 from orderloom.sources.responses import ORDER_FEED, STOCK_FEED
@@ -41,12 +43,23 @@ def order_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.order_field_census(read_table(spark, data_dir, "order_pages"))
 
 
+def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open every exported file and say what it holds and how its header differs from the table."""
+    kinds = {"order_header": ORDER_HEADERS, "sales_detail": SALES_DETAIL, "stock": WAREHOUSE_STOCK}
+    return loads.export_file_audit(read_table(spark, data_dir, "export_files"), kinds)
+
+
 def split_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each sync run's range into windows of at most seven days and count their orders."""
     runs, docs = read_tables(spark, data_dir, "sync_runs", "order_docs")
     return windows.orders_per_fetch_window(runs, docs, JobRun.scratch(spark, "split_time_range"))
 
 
+def sync_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders that no run of an export job could deliver, to choose ranges to load."""
+    return windows.uncovered_orders(*read_tables(spark, data_dir, "sync_runs", "order_docs"))
+
+
 def split_oversized_windows(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, exports: int = 50
 ) -> DataFrame:

@@ -25,9 +25,8 @@ from orderloom.operators.orders import (
 )
 from orderloom.operators.reshape import flatten_lines, union_batches
 from orderloom.operators.stock import active_warehouse_codes, latest_pull
-from orderloom.scratch import materialize
-from orderloom.sources.paging import pages_read, records_read
-from orderloom.sources.responses import STOCK_FEED, unwrap_pages
+from orderloom.sources.paging import scan_feed
+from orderloom.sources.responses import STOCK_FEED
 
 
 def unlisted_values(
@@ -114,8 +113,7 @@ def reconcile_total_stock(stock_pages: DataFrame, stock_records: DataFrame) -> D
     """The ERP's ready-made total per SKU against the sum over warehouses in the latest pull."""
     sku = ("goods_no", "sku_name")
     feed = STOCK_FEED.with_fields([*sku, "current_quantity"])
-    pages = materialize(unwrap_pages(stock_pages.where("feed = 'total'"), feed).drop("body"))
-    reported = records_read(pages, pages_read(pages, feed), feed).select(
+    reported = scan_feed(stock_pages.where("feed = 'total'"), feed).select(
         *sku, or_zero(parse("current_quantity", AMOUNT)).alias("feed_qty")
     )
     held = latest_pull(stock_records).select(

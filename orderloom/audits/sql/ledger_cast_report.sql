@@ -6,7 +6,8 @@ WITH cells AS (
              WHEN column_name = 'order_time' THEN
                  if(regexp_full_match(text, ' *\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)? *')
                         AND TRY_CAST(text AS TIMESTAMP) IS NOT NULL, 'converted', 'unreadable')
-             WHEN NOT regexp_full_match(text, ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *') THEN 'unreadable'
+             WHEN NOT regexp_full_match(text, ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *')
+                 THEN 'unreadable'
              WHEN TRY_CAST(text AS DECIMAL(18, 4)) IS NULL THEN 'overflowing'
              ELSE 'converted'
         END AS outcome

@@ -14,7 +14,8 @@ WITH runs AS (
         count(batch.trade_no) AS replaced,
         count(*) - count(batch.trade_no) AS untouched
     FROM standing
-    LEFT JOIN (SELECT DISTINCT run_id, trade_no FROM ledger_values) AS batch USING (run_id, trade_no)
+    LEFT JOIN (SELECT DISTINCT run_id, trade_no FROM ledger_values) AS batch
+        USING (run_id, trade_no)
     GROUP BY ALL
 )
 SELECT

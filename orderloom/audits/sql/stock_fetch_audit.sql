@@ -4,7 +4,7 @@ WITH landed AS (
     FROM responses WHERE source_table = 'stock_pages' GROUP BY ALL
 ), walked AS (
     SELECT fetch_id, count(*) AS pages, sum(len(records)) AS records, bool_or(is_short) AS ended
-    FROM stock_pages_read GROUP BY ALL
+    FROM stock_pages_read WHERE scope = 'all' GROUP BY ALL
 )
 SELECT
     landed.*,

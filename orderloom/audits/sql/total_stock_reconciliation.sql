@@ -3,7 +3,7 @@ WITH reported AS (
     SELECT
         {goods_no: goodsNo, sku_name: skuName} AS sku,
         sum(coalesce(TRY_CAST(currentQuantity AS DECIMAL(18, 4)), 0))::DECIMAL(28, 4) AS feed_qty
-    FROM stock_records_read WHERE feed = 'total' GROUP BY ALL
+    FROM stock_records_read WHERE scope = 'total' GROUP BY ALL
 ), held AS (
     SELECT
         {goods_no: if(goods_no IN ('', 'nan', 'None', 'NaT', '\N'), NULL, goods_no),

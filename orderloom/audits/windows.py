@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.measures import or_zero, whole_quotient
 from orderloom.functions.times import local_time
+from orderloom.operators.joins import lookup
+from orderloom.operators.orders import current_orders
 from orderloom.operators.ranges import (
     FETCH_WINDOW,
     TimeRange,
@@ -46,6 +48,41 @@ def orders_per_fetch_window(
     return windows.join(counts, key, "left").withColumn("order_count", or_zero("order_count"))
 
 
+def uncovered_orders(sync_runs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per export job and order date, the current orders that none of the job's runs could deliver.
+
+    A run sees only the orders in its range that were placed by the time it ran. A month-to-date
+    job that runs at 23:00 thus loses the last hour of every month for good.
+    """
+    runs = run_ranges(sync_runs)
+    horizon = F.least("range_end", F.col("run_at") + F.lit(_TICK))
+    days = F.sequence(F.to_date("range_start"), F.to_date(horizon))
+    # One row per day, with the stretches that the few runs around that day have seen.
+    seen = (
+        runs.where(F.col("range_start") < horizon)
+        .select("job_name", "range_start", horizon.alias("until"), F.explode(days).alias("day"))
+        .groupBy(F.col("day").alias("order_date"))
+        .agg(F.collect_list(F.struct("job_name", "range_start", "until")).alias("seen"))
+    )
+    jobs = sorted(job for (job,) in runs.select("job_name").distinct().collect())
+    covered = F.expr(
+        "exists(seen, run -> run.job_name = job_name"
+        " AND trade_time >= run.range_start AND trade_time < run.until)"
+    )
+    orders = current_orders(docs, "trade_time").withColumn("order_date", F.to_date("trade_time"))
+    return (
+        lookup(orders.dropna(subset="trade_time"), seen, ["order_date"])
+        .withColumn("job_name", F.explode(F.lit(jobs).cast("array<string>")))
+        .where(~covered.eqNullSafe(True))
+        .groupBy("job_name", "order_date")
+        .agg(
+            F.count("*").alias("missed_orders"),
+            F.min("trade_time").alias("first_missed"),
+            F.max("trade_time").alias("last_missed"),
+        )
+    )
+
+
 def split_oversized_windows(
     rows: DataFrame,
     time: str,

@@ -23,6 +23,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def absolute(self) -> Folder:
+        """The same folder with scheme and full path, as a catalog needs it."""
+        system, path = self._resolve()
+        return Folder(self.spark, system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

@@ -59,21 +59,17 @@ def conversion_sql(name: str, source: T.DataType, target: ColumnType) -> str:
     value, wanted = quoted(name), target.data_type
     if source == wanted:
         return value
-    if _family(source) != _family(wanted):
-        value, source = f"CAST({value} AS string)", T.StringType()
-    if isinstance(wanted, T.NumericType):
-        converted = _number_sql(value, source, target)
-    else:
-        converted = f"try_cast({value} AS {wanted.simpleString()})"
-    if not isinstance(source, T.StringType):
-        return converted
-    if isinstance(wanted, T.DateType):
-        converted = f"to_date(try_cast({value} AS timestamp_ntz))"
-    serials = f" WHEN {_matches(value, NUMBER_PATTERN)} THEN {_serial_sql(value)}"
-    return (
-        f"CASE WHEN {_readable_sql(value, wanted)} THEN {converted}"
-        f"{serials if target.day_serials else ''} END"
-    )
+    family = _family(wanted)
+    if family == _family(source):
+        return _cast_sql(value, source, target)
+    text = f"CAST({value} AS string)"
+    if family == "number":
+        return _cast_sql(_readable_number_sql(text), T.StringType(), target)
+    if family == "time":
+        written = f"try_cast({text} AS timestamp_ntz)"
+        otherwise = _serial_sql(text) if target.day_serials else "NULL"
+        text = f"IF({_matches(text, TIME_PATTERN)}, {written}, {otherwise})"
+    return f"try_cast({text} AS {wanted.simpleString()})"
 
 
 def outcome_sql(name: str, target: ColumnType) -> str:
@@ -105,12 +101,17 @@ def _family(data_type: T.DataType) -> str:
     return "time" if is_time else "other"
 
 
-def _readable_sql(value: str, wanted: T.DataType) -> str:
-    pattern = {"number": NUMBER_PATTERN, "time": TIME_PATTERN}.get(_family(wanted))
-    return _matches(value, pattern) if pattern else "true"
+def _readable_number_sql(text: str) -> str:
+    """The text if it is a number. Vast exponents are settled here, as they break Spark's cast."""
+    size = f"abs(try_cast({text} AS double))"
+    return (
+        f"CASE WHEN NOT {_matches(text, NUMBER_PATTERN)} THEN NULL"
+        f" WHEN NOT contains(lower({text}), 'e') THEN {text}"
+        f" WHEN {size} < 1e-40 THEN '0' WHEN {size} < 1e40 THEN {text} END"
+    )
 
 
-def _number_sql(value: str, source: T.DataType, target: ColumnType) -> str:
+def _cast_sql(value: str, source: T.DataType, target: ColumnType) -> str:
     wanted = target.data_type
     if target.ties_to_even:
         if isinstance(source, T.StringType):
@@ -122,8 +123,8 @@ def _number_sql(value: str, source: T.DataType, target: ColumnType) -> str:
     return f"try_cast({value} AS {wanted.simpleString()})"
 
 
-def _serial_sql(value: str) -> str:
-    days = f"try_cast({value} AS decimal(27,20))"
+def _serial_sql(text: str) -> str:
+    days = f"try_cast({_readable_number_sql(text)} AS decimal(27,20))"
     return (
         f"CASE WHEN {days} BETWEEN {SERIAL_RANGE[0]} AND {SERIAL_RANGE[1]} THEN"
         f" TIMESTAMP_NTZ '{SERIAL_EPOCH}' + INTERVAL '1' SECOND * bigint(round({days} * 86400)) END"

@@ -44,7 +44,7 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 
 
 def day_band(days: Column, limits: Sequence[int] = (30, 90, 180)) -> Column:
-    """Name the band that ``days`` falls in: ``0-30``, ``31-90``, ... ``over_180`` or ``unknown``."""
+    """The band that ``days`` falls in: ``0-30``, ``31-90``, ... ``over_180`` or ``unknown``."""
     band, lower = F.when(days.isNull(), "unknown"), 0
     for limit in limits:
         band, lower = band.when(days <= limit, f"{lower}-{limit}"), limit + 1

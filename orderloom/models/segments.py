@@ -15,7 +15,7 @@ from orderloom.functions.times import local_time
 from orderloom.models.training import log_size
 from orderloom.operators.orders import current_orders
 from orderloom.operators.ranges import DAY
-from orderloom.scratch import materialize_counted
+from orderloom.scratch import materialize
 from orderloom.sinks.catalog import Database
 from orderloom.sinks.loads import publish
 
@@ -31,7 +31,7 @@ def segment_customers(
     Publishes each segment's size and centre, on the standardised scale and in the traits' units.
     """
     placed = F.col("trade_time") < local_time(as_of + DAY)
-    customers, count = materialize_counted(
+    customers = materialize(
         current_orders(docs, "customer_code", "trade_time", "payment")
         .where(has_text("customer_code") & placed)
         .groupBy("customer_code")
@@ -41,11 +41,13 @@ def segment_customers(
             total_or_zero("payment").alias("paid_amount"),
         )
     )
-    if not count:
-        return customers.withColumn("segment", F.lit(0))
-    points = _standardised(customers).withColumn("features", array_to_vector(F.col("point")))
-    model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
-    assigned = model.transform(points)
+    points, vary = _standardised(customers)
+    if vary:
+        vectors = points.withColumn("features", array_to_vector(F.col("point")))
+        model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(vectors)
+        assigned = model.transform(vectors)
+    else:
+        assigned = points.withColumn("segment", F.lit(0))
     centres = assigned.groupBy("segment").agg(
         F.count("*").alias("customers"),
         *(F.avg(F.col("point")[n]).alias(f"{name}_score") for n, name in enumerate(_TRAITS)),
@@ -55,11 +57,13 @@ def segment_customers(
     return assigned.select(*customers.columns, "segment")
 
 
-def _standardised(customers: DataFrame) -> DataFrame:
+def _standardised(customers: DataFrame) -> tuple[DataFrame, bool]:
+    """The customers with their ``point``, and whether the points differ at all."""
     logs = [log_size(name) for name in _TRAITS]
     moments = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    varies = [(spread or 0) > 1e-9 for _, spread in moments]
     scores = [
-        (log - mean) / spread if spread > 1e-9 else F.lit(0.0)
-        for log, (mean, spread) in zip(logs, moments)
+        (log - mean) / spread if scaled else F.lit(0.0)
+        for log, (mean, spread), scaled in zip(logs, moments, varies)
     ]
-    return customers.withColumn("point", F.array(*scores))
+    return customers.withColumn("point", F.array(*scores)), any(varies)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -9,8 +10,11 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.conform import add_missing_columns
 from orderloom.sinks.runs import JobRun
 
+_log = logging.getLogger(__name__)
+
 # Hashing needs no vocabulary, so the model's size is fixed and unseen or null values need no care.
 FEATURE_SLOTS = 2**14
 
@@ -23,7 +27,9 @@ def fit_and_save(
     Text features are taken as categories and numbers as they are.
     """
     if examples.isEmpty():
-        raise ValueError(f"{run.job} has no orders to learn from before its cut-off")
+        _log.warning("%s has no orders to learn from and will predict zero", run.job)
+        blank = examples.sparkSession.range(1).select(F.lit(0.0).alias("label"))
+        examples = add_missing_columns(blank, examples.schema)
     hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=FEATURE_SLOTS)
     path = (run.folder / "model").path
     Pipeline(stages=[hasher, estimator]).fit(examples).save(path)

@@ -21,7 +21,7 @@ from orderloom.scratch import materialize
 # Tasks receive this code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task contracts at most this many nodes at a time, whatever the size of its partition.
+# A task collapses at most this many nodes at a time, whatever the size of its partition.
 LOCAL_NODES = 1_000_000
 
 
@@ -37,8 +37,8 @@ def connected_components(edges: DataFrame, local_nodes: int = LOCAL_NODES) -> Da
     # Linked ids tend to lie close together, so most components fall within one range of ids and
     # are finished there before the first pass.
     nearby = pairs.repartitionByRange("node", "root")
-    contracted = nearby.mapInArrow(lambda batches: _contract(batches, local_nodes), pairs.schema)
-    links = materialize(contracted)
+    collapsed = nearby.mapInArrow(lambda batches: _collapse(batches, local_nodes), pairs.schema)
+    links = materialize(collapsed)
     while not _all_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links
@@ -68,7 +68,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.select(upper.alias("node"), F.col("least").alias("root")).distinct()
 
 
-def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Replace the links that one task sees by stars over the same components (union-find)."""
     parents: dict = {}
 

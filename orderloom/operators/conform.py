@@ -23,7 +23,7 @@ from orderloom.schemas.spec import TableSpec
 
 
 def conform(rows: DataFrame, spec: TableSpec, keep: Iterable[str] = ()) -> DataFrame:
-    """Rename, complete, clean, convert and order ``rows`` to ``spec``, plus the ``keep`` columns."""
+    """Rename, complete, clean, convert and order ``rows`` to ``spec``; ``keep`` stays too."""
     rows = add_missing_columns(rename_columns(rows, spec.renames), spec.schema)
     rows = select_ordered(rows, [*spec.names, *keep])
     return normalize_nulls(cast_to_schema(rows, spec.types))

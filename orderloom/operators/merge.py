@@ -22,6 +22,12 @@ from orderloom.operators.ranges import TimeRange
 from orderloom.schemas.spec import Field, TableSpec
 
 
+def batches_by(rows: DataFrame, column: str) -> list[DataFrame]:
+    """A batch for each value of ``column``, such as a run or a month, in rising order."""
+    values = sorted(value for (value,) in rows.select(column).distinct().collect())
+    return [rows.where(rows[column] == value) for value in values]
+
+
 def distinct_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
         raise ValueError("name at least one key column")

@@ -39,10 +39,9 @@ class TimeRange:
         """From the first of the month to the end of the day ``as_of``."""
         return cls(midnight(as_of.replace(day=1)), midnight(as_of) + DAY)
 
-    @classmethod
-    def whole_month(cls, day: date) -> TimeRange:
-        first = midnight(day.replace(day=1))
-        return cls(first, (first + 31 * DAY).replace(day=1))
+    def unless_given(self, start: datetime | None, end: datetime | None) -> TimeRange:
+        """This range as a default, with whichever bounds are given in place of its own."""
+        return TimeRange(start or self.start, end or self.end)
 
     def contains(self, moment: Column | str) -> Column:
         """The test as a column; null for a null time."""

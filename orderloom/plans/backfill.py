@@ -51,8 +51,9 @@ def backfill_sales(
     span = TimeRange(due[0][1].start, due[-1][1].end)
     number = window_number("order_time", local_time(period.start), length)
     with Scratch(database.spark) as scratch:
-        # One pass over the documents serves all windows of the sitting.
-        lines = _order_lines(docs, span).withColumn("window_no", number)
+        # One pass over the documents serves the whole sitting and gathers each day's lines.
+        places = {"window_no": number, "day": F.to_date("order_time")}
+        lines = _order_lines(docs, span).withColumns(places).hint("rebalance", "day").drop("day")
         staged = scratch.materialize(lines, partition_by="window_no")
         for window_no, window in due:
             batch = staged.where(F.col("window_no") == window_no).drop("window_no")
@@ -62,7 +63,9 @@ def backfill_sales(
     return run
 
 
-def window_totals(lines: DataFrame, period: TimeRange, length: timedelta = FETCH_WINDOW) -> DataFrame:
+def window_totals(
+    lines: DataFrame, period: TimeRange, length: timedelta = FETCH_WINDOW
+) -> DataFrame:
     """Orders, rows and net amount that a backfilled table holds per window, empty windows too."""
     number = window_number("order_time", local_time(period.start), length) + 1
     totals = (

@@ -11,6 +11,7 @@ from orderloom.functions.conversion import AMOUNT, BIGINT
 from orderloom.functions.text import is_blank, is_missing
 from orderloom.operators.conform import conform
 from orderloom.operators.dedupe import first_per_collated_key
+from orderloom.operators.merge import batches_by
 from orderloom.schemas.spec import Field, TableSpec
 from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database
@@ -51,8 +52,7 @@ def replace_ledger_orders(
     table = database.table(spec.name, spec.schema, Partitioning("run_id"))
     with Scratch(database.spark) as scratch:
         rows = scratch.materialize(conform(ledger_rows, spec), partition_by="run_id")
-        for (run_id,) in sorted(rows.select("run_id").distinct().collect()):
-            batch = rows.where(F.col("run_id") == run_id)
+        for batch in batches_by(rows, "run_id"):
             run.count(batches=1, published_rows=replace_by_keys(table, batch, keys))
     return run
 

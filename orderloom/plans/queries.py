@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.defaults import AS_OF, HISTORY_START, LOAD_TIME
 from orderloom.functions.conversion import BIGINT, DATE, FRACTION, TEXT
-from orderloom.functions.times import midnight, month_of
+from orderloom.functions.times import midnight
 from orderloom.operators import reshape
 from orderloom.operators.conform import conform, rename_columns, select_ordered
 from orderloom.operators.orders import current_lines
@@ -57,7 +56,7 @@ _ORDER_OUTLINE = (
 
 
 def sales_order_sync(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Build the sales detail table from the landed pages of the order feed; show its main columns."""
+    """Build the sales detail table from the order feed's landed pages; show its main columns."""
     database = Database.scratch(spark)
     responses = read_table(spark, data_dir, "order_pages")
     sales_detail.sync_sales_orders(responses, database, as_of, strict=False)
@@ -81,14 +80,12 @@ def sales_csv_reimport(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(SALES_DETAIL.name)
 
 
-def sales_detail_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_detail_upsert_load(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Upsert all order documents, one load per month of landing; show the main columns."""
     database = Database.scratch(spark)
-    docs = read_table(spark, data_dir, "order_docs")
-    months = sorted(month for (month,) in docs.select(month_of("landed_at")).distinct().collect())
-    for month in map(TimeRange.whole_month, months or [AS_OF]):
-        load = docs.where(month.contains("landed_at"))
-        sales_detail.upsert_sales_detail(load, database, month.end)
+    sales_detail.upsert_sales_detail(read_table(spark, data_dir, "order_docs"), database, load_time)
     states = ("trade_status", "gmt_modified", "goods_no", "refund_status")
     return database.read(SALES_DETAIL.name).select(
         *SALES_DETAIL.key, *states, *_LINE_RESULTS, "data_date"
@@ -235,7 +232,7 @@ def labelled_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_bulk_load(
     spark: SparkSession, data_dir: str, connection: Connection | None = None
 ) -> DataFrame:
-    """Load the latest stock pull into a database, by default an in-process one, and read it back."""
+    """Load the latest stock pull into a database, by default in-process, and read it back."""
     connection = connection or Connection.in_process(spark)
     names = ("warehouse_name", "goods_no", "goods_name", "spec_name", "barcode")
     spec = WAREHOUSE_STOCK.narrowed(*names, "stock_qty", "cost_price", "data_date")

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import measures
 from orderloom.functions.conversion import INTEGER, TIME
-from orderloom.functions.quoting import quoted
 from orderloom.functions.text import PRINTED_NULLS, first_non_empty, is_missing
+from orderloom.functions.times import month_of
 from orderloom.operators import conform
 from orderloom.operators.dedupe import first_per_key
+from orderloom.operators.merge import batches_by
 from orderloom.operators.orders import is_deleted, line_fields, newest_documents
 from orderloom.operators.ranges import TimeRange
 from orderloom.operators.reshape import LINE_PREFIX, LINES, flatten_lines, project_schema
@@ -25,32 +26,41 @@ from orderloom.plans.intake import take_in_feed, take_in_files
 from orderloom.schemas.landed import ORDER, ORDER_LINE
 from orderloom.schemas.sales import COST_NOTE, SALES_DETAIL
 from orderloom.schemas.spec import Field
-from orderloom.scratch import Scratch, cached
+from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database
 from orderloom.sinks.loads import replace_snapshot, upsert_by_key
 from orderloom.sinks.partitioning import Partitioning
 from orderloom.sinks.runs import JobRun
 from orderloom.sources.paging import records_read
 from orderloom.sources.responses import ORDER_FEED
+from orderloom.sources.tables import spread
 
 # The table's columns and the two inputs that only help to derive them.
 _WORKING = SALES_DETAIL.extended(
     Field("line_trade_no", source="goods_source_trade_no"), Field("is_delete", type=INTEGER)
 )
 _SOURCES = {field.source or field.name for field in _WORKING.fields}
-_HEADER_FIELDS = [name for name in ORDER.names if name in _SOURCES]
-_LINE_FIELDS = [name for name in ORDER_LINE.names if LINE_PREFIX + name in _SOURCES]
 
 # All that the table needs of an order, as dotted paths.
-ORDER_FIELDS = (*_HEADER_FIELDS, *(f"{LINES}.{name}" for name in _LINE_FIELDS))
+ORDER_FIELDS = (
+    *(name for name in ORDER.names if name in _SOURCES),
+    *(f"{LINES}.{name}" for name in ORDER_LINE.names if LINE_PREFIX + name in _SOURCES),
+)
+# The few of those that decide whether a line is loaded.
+_DECIDING_FIELDS = (
+    *("trade_no", "trade_time", "gmt_modified", "is_delete"),
+    *(f"{LINES}.sub_trade_id", f"{LINES}.goods_no"),
+)
 
 
-def sales_inputs(docs: DataFrame, *keep: str) -> DataFrame:
-    """Cut documents down to ``keep`` and what the table needs. Fields they lack count as null."""
-    docs = conform.add_missing_columns(docs, project_schema(ORDER, _HEADER_FIELDS))
+def sales_inputs(docs: DataFrame, *keep: str, fields: Sequence[str] = ORDER_FIELDS) -> DataFrame:
+    """Cut documents down to ``keep`` and ``fields``. Fields that they lack count as null."""
+    header = [path for path in fields if path in ORDER.names]
+    docs = conform.add_missing_columns(docs, project_schema(ORDER, header))
     present = docs.schema[LINES].dataType.elementType.names if LINES in docs.columns else []
-    lines = [name for name in _LINE_FIELDS if name in present]
-    return docs.select(*keep, *_HEADER_FIELDS, *([line_fields(*lines)] if lines else []))
+    # Lines count even if they have none of the fields, so any one field then stands for them.
+    lines = [name for name in present if f"{LINES}.{name}" in fields] or present[:1]
+    return docs.select(*keep, *header, *([line_fields(*lines)] if lines else []))
 
 
 def sales_rows(orders: DataFrame, data_date: Column, keep: Sequence[str] = ()) -> DataFrame:
@@ -86,6 +96,30 @@ def lacks_key() -> Column:
     return is_missing("trade_no") | is_missing("sub_trade_id")
 
 
+def is_loadable() -> Column:
+    return ~is_deleted() & ~lacks_key()
+
+
+def is_rejected() -> Column:
+    return ~is_deleted() & lacks_key()
+
+
+def recent_sales_rows(
+    docs: DataFrame, load_date: date, fields: Sequence[str] = ORDER_FIELDS
+) -> DataFrame:
+    """:func:`sales_rows` of the newest documents of the last 31 days' orders, with ``doc_id``."""
+    inputs = sales_inputs(docs, "doc_id", fields=fields)
+    recent = TimeRange.rolling_days(load_date).contains("trade_time")
+    orders = newest_documents(inputs, *inputs.columns, where=recent)
+    return sales_rows(orders, F.lit(load_date), ["doc_id"])
+
+
+def table_rows(rows: DataFrame, order: Sequence[str] = ("line_pos",)) -> DataFrame:
+    """The table's own columns, from each key's first row by ``order``."""
+    ordered = conform.select_ordered(rows, [*SALES_DETAIL.names, *order])
+    return first_per_key(ordered, SALES_DETAIL.key, order).drop(*order)
+
+
 def sync_sales_orders(
     responses: DataFrame,
     database: Database,
@@ -104,7 +138,8 @@ def sync_sales_orders(
     with Scratch(database.spark) as scratch:
         pages, read = take_in_feed(responses, feed, run, scratch, strict)
         rows = sales_rows(records_read(pages, read, feed), F.lit(load_date), place)
-        _publish(_screen(scratch.materialize(rows), run), [*place, "line_pos"], run, table)
+        loadable = _screen(scratch.materialize(rows), run)
+        _publish(table_rows(loadable, [*place, "line_pos"]), run, table)
     return run
 
 
@@ -113,11 +148,11 @@ def snapshot_sales_detail(
 ) -> JobRun:
     """Replace the table with the current orders placed on ``load_date`` or the 30 days before."""
     run = JobRun(database, "sales_detail_snapshot")
-    inputs = sales_inputs(docs, "doc_id")
-    recent = TimeRange.rolling_days(load_date).contains("trade_time")
-    orders = newest_documents(inputs, *inputs.columns, where=recent)
-    with cached(sales_rows(orders, F.lit(load_date))) as rows:
-        _publish(_screen(rows, run), ["line_pos"], run, table)
+    # Screening in a narrow pass of its own costs far less than holding the wide rows for two uses.
+    deciding = recent_sales_rows(docs, load_date, _DECIDING_FIELDS)
+    traced = ("doc_id", "line_pos", *SALES_DETAIL.key, "order_time", "goods_no")
+    _screen(deciding.select(*traced, "key_repaired", "is_delete"), run)
+    _publish(table_rows(recent_sales_rows(docs, load_date).where(is_loadable())), run, table)
     return run
 
 
@@ -142,27 +177,30 @@ def reimport_sales_csv(
             failed_cells=F.sum("failed_cells"),
         )
         typed = conform.cast_to_schema(cells.where(~lacks_key()), SALES_DETAIL.types)
-        _publish(conform.normalize_nulls(typed), ["file_id", "record_no"], run, table)
+        _publish(table_rows(conform.normalize_nulls(typed), ["file_id", "record_no"]), run, table)
     return run
 
 
 def upsert_sales_detail(
     docs: DataFrame, database: Database, load_time: datetime, table: str = SALES_DETAIL.name
 ) -> JobRun:
-    """Merge one load of documents into the table, whole row by whole row; the last landed wins.
+    """Merge documents into the table by whole rows, one load per month of landing, oldest first.
 
-    Deletions are skipped and lines that an order has lost survive. Rows are dated by their
-    landing day and stamped ``dw_insert_time``.
+    The row that landed last wins. Deletions are skipped, and lines that an order has lost survive.
+    Rows are dated by their landing day and stamped ``dw_insert_time``.
     """
     run = JobRun(database, "sales_detail_upsert_load")
     spec = SALES_DETAIL.extended(Field("dw_insert_time", type=TIME))
     target = database.table(table, spec.schema, Partitioning("data_date"))
     landing = ("landed_at", "doc_id")
     order = [*landing, "line_pos"]
-    rows = sales_rows(sales_inputs(docs, *landing), F.to_date("landed_at"), landing)
-    stamped = conform.stamp_load(_screen(rows, run), dw_insert_time=load_time)
-    batch = conform.select_ordered(stamped, [*spec.names, *order])
-    run.count(published_rows=upsert_by_key(target, batch, spec.key, order))
+    rows = sales_rows(spread(sales_inputs(docs, *landing)), F.to_date("landed_at"), landing)
+    stamped = conform.stamp_load(rows, dw_insert_time=load_time)
+    with Scratch(database.spark) as scratch:
+        staged = scratch.materialize(stamped.withColumn("month", month_of("landed_at")), "month")
+        for load in batches_by(_screen(staged, run), "month"):
+            batch = conform.select_ordered(load, [*spec.names, *order])
+            run.count(loads=1, published_rows=upsert_by_key(target, batch, spec.key, order))
     return run
 
 
@@ -171,22 +209,19 @@ def _screen(rows: DataFrame, run: JobRun) -> DataFrame:
     run.quarantine(
         "rejected_rows",
         rows,
-        ~is_deleted() & lacks_key(),
+        is_rejected(),
         orders=F.count_if(measures.or_zero("line_pos") == 0),
         flattened_rows=F.count("*"),
         deleted_rows=F.count_if(is_deleted()),
         repaired_keys=F.count_if(~is_deleted() & F.col("key_repaired")),
     )
-    return rows.where(~is_deleted() & ~lacks_key())
+    return rows.where(is_loadable())
 
 
-def _publish(rows: DataFrame, order: Sequence[str], run: JobRun, name: str) -> None:
-    """Enforce the key, replace the table, offer it under its labels and export it."""
+def _publish(rows: DataFrame, run: JobRun, name: str) -> None:
+    """Replace the table, offer it under its labels too, and export it."""
     table = run.database.table(name, SALES_DETAIL.schema)
-    labels = ", ".join(f"{quoted(n)} AS {quoted(label)}" for n, label in SALES_DETAIL.labels.items())
-    run.database.create_view(f"{name}_labelled", f"SELECT {labels} FROM {table.qualified_name}")
-    ordered = conform.select_ordered(rows, [*SALES_DETAIL.names, *order])
-    published = replace_snapshot(table, first_per_key(ordered, SALES_DETAIL.key, order).drop(*order))
-    run.count(published_rows=published)
-    if published:
+    table.offer_labelled(SALES_DETAIL.labels)
+    run.count(published_rows=replace_snapshot(table, rows))
+    if run.counts["published_rows"]:
         run.export(table.read(), SALES_DETAIL)

@@ -10,4 +10,4 @@ FROM (
                     trunc(COLUMNS('Quantity$')), COLUMNS('Quantity$')) AS DECIMAL(18, 0)),
         TRY_CAST(COLUMNS('^cost') AS DECIMAL(18, 2))
     FROM stock_records_read
-    WHERE feed = 'total')
+    WHERE scope = 'total')

@@ -14,5 +14,4 @@ FROM (
         COLUMNS('Name$|No$|Barcode$|Time$'),
         TRY_CAST(COLUMNS('Quantity$|^cost|\d$') AS DECIMAL(18, 4))
     FROM stock_records_read
-    WHERE feed = 'warehouse'
-        AND warehouse_code IN (SELECT nullif(warehouse_code, '') FROM active_warehouses))
+    WHERE scope = 'active')

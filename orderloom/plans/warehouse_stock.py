@@ -15,6 +15,7 @@ from orderloom.functions.measures import or_zero
 from orderloom.functions.text import null_if_missing
 from orderloom.operators.conform import conform, failed_conversions, stamp_load
 from orderloom.operators.merge import new_column_type
+from orderloom.operators.reshape import union_batches
 from orderloom.operators.stock import active_warehouse_codes, restrict_to_warehouses
 from orderloom.plans.intake import take_in_feed, take_in_files
 from orderloom.schemas.inventory import WAREHOUSE_STOCK
@@ -23,6 +24,7 @@ from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database
 from orderloom.sinks.loads import replace_snapshot
 from orderloom.sinks.runs import JobRun
+from orderloom.sources.exports import Exports
 from orderloom.sources.paging import records_read
 from orderloom.sources.responses import STOCK_FEED
 
@@ -46,6 +48,7 @@ def sync_warehouse_stock(
     codes = active_warehouse_codes(warehouses)
     wanted = restrict_to_warehouses(responses.where("feed = 'warehouse'"), codes)
     target = database.table(table, WAREHOUSE_STOCK.schema)
+    target.offer_labelled(WAREHOUSE_STOCK.labels)
     feed = STOCK_FEED.for_table(WAREHOUSE_STOCK)
     with Scratch(database.spark) as scratch:
         pages, read = take_in_feed(wanted, feed, run, scratch, strict)
@@ -73,9 +76,9 @@ def import_stock_files(
     run = JobRun(database, "stock_file_import")
     target = database.table(table, WAREHOUSE_STOCK.schema)
     with Scratch(database.spark) as scratch:
-        records = take_in_files(files, WAREHOUSE_STOCK, run, scratch).records
+        exports = take_in_files(files, WAREHOUSE_STOCK, run, scratch)
         stored = TableSpec.from_schema(table, target.read().schema)
-        cells, spec = _unpack_extras(records, stored, extra_types or {})
+        cells, spec = _unpack_extras(exports, stored, extra_types or {})
         cells = stamp_load(cells, data_date=load_date)
         run.quarantine(
             "rows_with_failed_cells",
@@ -98,7 +101,7 @@ def _records_per_warehouse(codes: DataFrame, pages: DataFrame, read: DataFrame)
 
 
 def _unpack_extras(
-    records: DataFrame, stored: TableSpec, declared: Mapping[str, ColumnType]
+    exports: Exports, stored: TableSpec, declared: Mapping[str, ColumnType]
 ) -> tuple[DataFrame, TableSpec]:
     """Give each extra header a column; return the records and ``stored`` widened by new ones.
 
@@ -107,8 +110,9 @@ def _unpack_extras(
     value = null_if_missing("value")
     # A code such as 0012 is text: as a number it would lose its zeros.
     is_number = value.rlike(NUMBER_PATTERN) & ~value.rlike(_LEADING_ZERO)
+    values = exports.records.select(F.explode("extras").alias("header", "value"))
     profiles = (
-        records.select(F.explode("extras").alias("header", "value"))
+        union_batches([values, exports.files.select(F.explode("extra_labels").alias("header"))])
         .groupBy(F.lower("header").alias("folded"))
         .agg(
             F.sort_array(F.collect_set("header")).alias("headers"),
@@ -127,4 +131,4 @@ def _unpack_extras(
             seen = (T.LongType() if whole else T.DoubleType()) if numbers else T.StringType()
             added.append(Field(name, type=declared.get(name) or new_column_type(name, seen)))
     columns = {name: F.coalesce(*cells) for name, cells in sources.items()}
-    return records.withColumns(columns), stored.extended(*added)
+    return exports.records.withColumns(columns), stored.extended(*added)

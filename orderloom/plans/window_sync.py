@@ -37,24 +37,27 @@ def sync_order_headers(
     end: datetime | None = None,
 ) -> JobRun:
     """Load one export of order header workbooks, by default as the last 30 days."""
-    default = TimeRange.rolling_days(run_at)
-    window = TimeRange(start or default.start, end or default.end)
+    window = TimeRange.rolling_days(run_at).unless_given(start, end)
     runs = _single_run(database.spark, "order_header", run_at, window)
     return apply_header_runs(files.withColumn("run_id", F.lit(_SINGLE_RUN)), runs, database)
 
 
 def sync_order_ledger(
-    rows: DataFrame,
+    files: DataFrame,
     database: Database,
     run_at: datetime,
     start: datetime | None = None,
     end: datetime | None = None,
+    spec: TableSpec = ORDER_LEDGER,
 ) -> JobRun:
-    """Load one export of ledger rows, cells still as text, by default as the month to date."""
-    default = TimeRange.month_to_date(run_at)
-    window = TimeRange(start or default.start, end or default.end)
+    """Load one export of ledger files, headed as ``spec`` says, by default as the month to date."""
+    window = TimeRange.month_to_date(run_at).unless_given(start, end)
     runs = _single_run(database.spark, "order_ledger", run_at, window)
-    return apply_ledger_runs(rows.withColumn("run_id", F.lit(_SINGLE_RUN)), runs, database)
+    run = JobRun(database, "order_ledger_sync")
+    with Scratch(database.spark) as scratch:
+        cells = take_in_files(files, spec, run, scratch).records
+        _replace_windows(cells.withColumn("run_id", F.lit(_SINGLE_RUN)), runs, spec, run, scratch)
+    return run
 
 
 def apply_header_runs(

@@ -22,7 +22,7 @@ def component_demand(docs: DataFrame, bundle_components: DataFrame) -> DataFrame
     """
     links = materialize(bundle_components.dropna().distinct())
     cyclic = _cyclic_bundles(links)
-    links = lookup(links, cyclic, ["bundle_goods_no"], "left_anti")
+    links = materialize(lookup(links, cyclic, ["bundle_goods_no"], "left_anti"))
     sold = materialize(
         current_lines(docs, [], ["goods_no", "sell_count"])
         .where(has_text("goods_no"))

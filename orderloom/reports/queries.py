@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.defaults import AS_OF
+from orderloom.plans.sales_detail import is_loadable, recent_sales_rows, table_rows
 from orderloom.reports import (
     bundles,
     customers,
@@ -23,6 +25,14 @@ from orderloom.sinks.loads import publish
 from orderloom.sources.tables import read_table, read_tables
 
 
+def sales_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Roll the last 31 days of sales detail up by day, channel and brand."""
+    rows = recent_sales_rows(read_table(spark, data_dir, "order_docs"), as_of)
+    day = F.to_date("order_time").alias("order_date")
+    detail = table_rows(rows.where(is_loadable()))
+    return sales.sales_summary(detail, day, "shop_name", "brand_name")
+
+
 def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order lines whose status counts as a sale."""
     return sales.valid_sales(*read_tables(spark, data_dir, "order_docs", "trade_statuses"))

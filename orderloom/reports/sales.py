@@ -16,6 +16,23 @@ from orderloom.operators.orders import current_lines, current_orders, is_gift, i
 from orderloom.operators.ranges import TimeRange
 
 
+def sales_summary(sales_detail: DataFrame, *by: Column | str) -> DataFrame:
+    """Roll the published sales detail table up ``by`` any of its columns.
+
+    Quantities come as ordered and as shipped, and amounts before and after discounts. Margin is a
+    ratio of sums over the lines with a known profit, never an average of line rates.
+    """
+    net, profit = F.col("share_favourable_after_fee"), F.col("gross_profit_amount")
+    return sales_detail.groupBy(*by).agg(
+        total("sales_qty").alias("ordered_qty"),
+        total("actual_send_count").alias("shipped_qty"),
+        total("sales_amount").alias("sales_amount"),
+        total(net).alias("net_amount"),
+        total(profit).alias("profit"),
+        ratio(total(profit), total(F.when(profit.isNotNull(), net))).alias("margin"),
+    )
+
+
 def valid_sales(docs: DataFrame, statuses: DataFrame) -> DataFrame:
     """The lines of orders whose status the maintained list counts as a sale."""
     header = ["trade_status", "trade_time", "shop_name"]
@@ -83,11 +100,13 @@ def profit_by_channel_brand(docs: DataFrame) -> DataFrame:
         "costed_net": _costed_net(),
     }
     dimensions = ("shop_name", "brand_name")
+    within_brand = Window.partitionBy("trade_no", "brand_name").orderBy("line_pos")
     cells = (
         current_lines(docs, ["shop_name"], fields)
+        .withColumn("opens_brand", F.row_number().over(within_brand) == 1)
         .groupBy(*dimensions)
         .agg(
-            F.count_distinct("trade_no").alias("orders_with_brand"),
+            F.count_if("opens_brand").alias("orders_with_brand"),
             F.count_if(F.col("line_pos") == 0).alias("orders"),
             F.count("*").alias("line_count"),
             F.count_if(_profit() < 0).alias("loss_lines"),

@@ -22,5 +22,8 @@ WITH weighted AS (
             <= cents - sum(base) OVER (PARTITION BY trade_no) AS extra
     FROM divided
 )
-SELECT trade_no, line_pos, (direction * (base + extra::INTEGER) * 0.01)::DECIMAL(18, 2) AS postage_share
+SELECT
+    trade_no,
+    line_pos,
+    (direction * (base + extra::INTEGER) * 0.01)::DECIMAL(18, 2) AS postage_share
 FROM topped_up

@@ -1,7 +1,8 @@
 -- uses: current_lines
 SELECT
     shop_name,
-    (row_number() OVER (PARTITION BY shop_name ORDER BY net_amount DESC, goods_no))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY shop_name ORDER BY net_amount DESC, goods_no))::INTEGER
+        AS place,
     * EXCLUDE (shop_name)
 FROM (
     SELECT

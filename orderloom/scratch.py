@@ -6,8 +6,6 @@ Everything goes under the shared folder that the cluster names in ``spark.checkp
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,22 +58,10 @@ class Scratch:
         self._folder.remove()
 
     def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Like :func:`materialize`; filters on ``partition_by`` then read only their share."""
+        """Like :func:`materialize`; a filter on ``partition_by`` then reads only its share."""
         return _write_and_scan(rows, self._folder / unique_id(), partition_by)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` inside a ``with`` block. Lost blocks are recomputed from the lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _write_and_scan(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
-    if partition_by:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder.path)
-    else:
-        rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=partition_by)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods, and fifty columns in one stage easily make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs that load batch after batch repeat more plans than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A response that repeats a key is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column slows down the planning of wide tables.

@@ -15,6 +15,7 @@ import re
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,15 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
-        self.folder = Folder(spark, location)
+        self.folder = Folder(spark, location).absolute()
         if not spark.catalog.databaseExists(quoted(name)):
             if self.state_folder.exists():
                 raise ValueError(
                     f"{location} holds the progress of jobs whose tables this catalog does not"
                     " know; use the metastore they ran with, or another location"
                 )
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {literal(location)}")
+            path = literal(self.folder.path)
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {path}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
@@ -104,15 +106,33 @@ class Table:
         """The rows published now. They stay readable through one further load."""
         return self.spark.table(self.qualified_name)
 
-    def version(self) -> Version:
-        version_id = self._version_id()
+    def read_since(self, start: datetime) -> DataFrame:
+        """The rows from ``start`` on, of a table partitioned by time; opens no older partition."""
+        published, version_id = self.read(), self._version_id()
         if not version_id:
-            return Version()
-        name = self._version_name(version_id)
-        partitions = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
-        notes = {k.removeprefix(_NOTE_PREFIX): v for k, v in properties if _NOTE_PREFIX in k}
-        return Version(version_id, frozenset(row[0] for row in partitions), notes)
+            return published
+        rows = self.spark.table(self._version_name(version_id))
+        return select_ordered(rows.where(self.partitioning.since(start)), published.columns)
+
+    def offer_labelled(self, labels: Mapping[str, str]) -> None:
+        """Add the view ``<name>_labelled``, which shows the same rows under ``labels``."""
+        columns = ", ".join(f"{quoted(name)} AS {quoted(label)}" for name, label in labels.items())
+        query = f"SELECT {columns} FROM {self.qualified_name}"
+        self.database.create_view(f"{self.name}_labelled", query)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier runs that neither the current rows nor the previous ones lie in.
+
+        The library deletes only what it wrote in the same run, so these are left to whoever tends
+        the storage. Ask while no load is running.
+        """
+        current = self.version()
+        paths = current.paths | self._version(current.notes.get("previous", "")).paths
+        used = set(map(_load_of, paths))
+        return [(self.folder / name).path for name in self.folder.subfolders() if name not in used]
+
+    def version(self) -> Version:
+        return self._version(self._version_id())
 
     @contextmanager
     def load(self) -> Iterator[Load]:
@@ -124,6 +144,15 @@ class Table:
             if not load.may_be_visible:
                 load.folder.remove()
 
+    def _version(self, version_id: str) -> Version:
+        if not version_id:
+            return Version()
+        name = self._version_name(version_id)
+        partitions = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+        notes = {k.removeprefix(_NOTE_PREFIX): v for k, v in properties if _NOTE_PREFIX in k}
+        return Version(version_id, frozenset(row[0] for row in partitions), notes)
+
     def _version_name(self, version_id: str) -> str:
         return self.database.qualified(f"{self.name}__{version_id}")
 
@@ -142,9 +171,10 @@ class Table:
         if previous.notes.get("previous"):
             self.spark.sql(f"DROP TABLE IF EXISTS {self._version_name(previous.notes['previous'])}")
         unused = self._own_paths - paths - previous.paths
-        for path in unused:
-            (self.folder / path).remove()
         self._own_paths = (self._own_paths - unused) | written
+        in_use = {_load_of(path) for path in self._own_paths}
+        for path in {path if _load_of(path) in in_use else _load_of(path) for path in unused}:
+            (self.folder / path).remove()
 
 
 class Load:
@@ -168,17 +198,20 @@ class Load:
             rows = rows.where(self._table.partitioning.selects(partitions))
         return select_ordered(rows, self.schema.names)
 
-    def write(self, rows: DataFrame, omit: Collection[str] = (), **measures: Column) -> dict:
+    def write(
+        self, rows: DataFrame, omit: Collection[str] = (), gather: bool = True, **measures: Column
+    ) -> dict:
         """Write ``rows`` out of sight; return their count as ``rows``, and any other ``measures``.
 
-        Columns in ``omit`` serve the measures and are not stored.
+        Columns in ``omit`` serve the measures and are not stored. ``gather`` shuffles the rows into
+        few files per partition, while it splits a hot partition over many tasks.
         """
         self.schema = T.StructType([f for f in rows.schema if f.name not in omit])
         partitioning = self._table.partitioning
         by = [partitioning.name] if partitioning else []
         if partitioning:
-            # Gathers small partitions into few files and splits a hot one over many tasks.
-            rows = rows.withColumn(partitioning.name, partitioning.value()).hint("rebalance", *by)
+            rows = rows.withColumn(partitioning.name, partitioning.value())
+            rows = rows.hint("rebalance", *by) if gather else rows
         seen = Observation()
         measures = {"rows": F.count(F.lit(1)), **measures}
         rows = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
@@ -208,9 +241,11 @@ class Load:
         table._retire(self.base, paths, self._written)
 
     def _paths_of(self, partitions: Collection[str]) -> set[str]:
-        name = self._table.partitioning.name if partitions else ""
-        if name and not all(f"/{name}=" in path for path in self.base.paths):
-            raise ValueError(f"{self._table.qualified_name} is not stored partitioned by {name}")
+        partitioning = self._table.partitioning
+        expected = partitioning.name if partitioning else ""
+        for stored in {path.partition("/")[2].partition("=")[0] for path in self.base.paths}:
+            if stored != expected:
+                raise ValueError(f"{self._table.qualified_name} is partitioned by {stored or None}")
         return {path for path in self.base.paths if path.rpartition("=")[2] in partitions}
 
     def _register(self, name: str, paths: Collection[str], notes: Mapping[str, str]) -> None:
@@ -230,6 +265,10 @@ class Load:
             table.spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, paths))}")
 
 
+def _load_of(path: str) -> str:
+    return path.partition("/")[0]
+
+
 def _partition_clause(path: str) -> str:
     pairs = (step.split("=") for step in path.split("/"))
     values = (f"{quoted(k)} = {'NULL' if v == NULL_PARTITION else literal(v)}" for k, v in pairs)

@@ -17,10 +17,11 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.merge import anti_join_keys, distinct_keys, fit_batch, outside_window
 from orderloom.operators.ranges import TimeRange
 from orderloom.operators.reshape import union_batches
-from orderloom.scratch import cached
 from orderloom.sinks.catalog import Database, Load, Table
 
 _IS_NEW = "_is_new"
+# Up to this many partitions, a file per task and partition is cheaper than a shuffle.
+_FEW_PARTITIONS = 8
 
 
 def replace_snapshot(
@@ -86,8 +87,8 @@ def replace_by_keys(
 
     Lines that an order has lost thus vanish. ``deleting`` names the keys to delete where they are
     more than the batch's own, as for orders that are gone altogether. A null key matches nothing
-    unless ``nulls_match``. The batch is read several times, so cache a costly one. Returns the
-    number of rows inserted.
+    unless ``nulls_match``. The keys are read twice and the batch once. Returns the number of rows
+    inserted.
     """
     doomed = distinct_keys(batch if deleting is None else deleting, keys)
     with table.load() as load:
@@ -109,11 +110,10 @@ def replace_by_keys(
 def upsert_by_key(table: Table, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> int:
     """Replace whole rows by primary ``key``; within the batch the last row by ``order`` wins.
 
-    Rows that the batch does not name survive. Ordering columns that the table lacks are not stored.
+    Rows that the batch does not name survive. Ordering columns that the table lacks are dropped.
     """
-    helpers = set(order) - set(table.read().columns)
-    with cached(last_per_key(batch, key, order).drop(*helpers)) as winners:
-        return replace_by_keys(table, winners, key)
+    winners = last_per_key(batch, key, order).drop(*(set(order) - set(table.read().columns)))
+    return replace_by_keys(table, winners, key, deleting=batch)
 
 
 def replace_time_window(table: Table, batch: DataFrame, column: str, window: TimeRange) -> int:
@@ -132,6 +132,7 @@ def replace_time_window(table: Table, batch: DataFrame, column: str, window: Tim
         written = load.write(
             _joined(fit_batch(batch, load.schema), kept),
             omit=[_IS_NEW],
+            gather=touched is None or len(touched) > _FEW_PARTITIONS,
             inserted=F.count(_IS_NEW),
             inside=F.count_if(window.contains(column)),
         )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.quoting import literal, quoted
+from orderloom.functions.times import local_time
 from orderloom.operators.ranges import DAY, TimeRange
 
 # The folder name that Spark gives the partition of null values.
@@ -47,15 +48,23 @@ class Partitioning:
             tests.append(f"{name} IS NULL")
         return F.expr(" OR ".join(tests) or "false")
 
+    def since(self, start: datetime) -> Column:
+        """A filter for the times from ``start`` on, by which a scan skips the earlier spans."""
+        in_span = F.col(self.name) >= self._span_start(start).date()
+        return in_span & (F.col(self.column) >= local_time(start))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in."""
         values = rows.select(self.value()).distinct().collect()
-        return {NULL_PARTITION if value is None else str(value) for value, in values}
+        return {NULL_PARTITION if value is None else str(value) for (value,) in values}
 
     def spans_of(self, window: TimeRange) -> tuple[set[str], set[str]]:
         """The spans that ``window`` overlaps, and those of them that it covers only in part."""
         length = self.days * DAY
-        first = window.start - (window.start - _EPOCH) % length
-        starts = [span.start for span in TimeRange(first, window.end).split(length)]
+        covered = TimeRange(self._span_start(window.start), window.end)
+        starts = [span.start for span in covered.split(length)]
         partial = [s for s in starts if s < window.start or s + length > window.end]
         return {str(s.date()) for s in starts}, {str(s.date()) for s in partial}
+
+    def _span_start(self, moment: datetime) -> datetime:
+        return moment - (moment - _EPOCH) % (self.days * DAY)

@@ -73,19 +73,24 @@ def decode_exports(files: DataFrame, spec: TableSpec) -> DataFrame:
     return spread(files).mapInArrow(partial(_decode_batches, labels=spec.labels), schema)
 
 
-def read_exports(files: DataFrame, spec: TableSpec, scratch: Scratch) -> Exports:
-    """Decode ``files``, which have a ``file_name`` and ``file_bytes``, once into ``scratch``."""
-    decoded = scratch.materialize(decode_exports(files, spec))
+def file_summaries(decoded: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per decoded file, with its header compared to the labels of ``spec``."""
     expected = F.lit([field.label for field in spec.fields if field.label]).cast("array<string>")
     found = F.col("summary.labels")
-    summaries = decoded.where("record_no IS NULL").select(
-        *files.drop("file_bytes").columns,
+    return decoded.where("record_no IS NULL").select(
+        *decoded.drop(*spec.names, "record_no", "extras", "summary").columns,
         "summary.record_count",
         F.array_except(expected, found).alias("missing_labels"),
-        F.array_except(found, expected).alias("extra_labels"),
+        F.array_except(found, F.lit(list(spec.labels.values()))).alias("extra_labels"),
         "summary.problem",
     )
-    return Exports(decoded.where("record_no IS NOT NULL").drop("summary"), summaries)
+
+
+def read_exports(files: DataFrame, spec: TableSpec, scratch: Scratch) -> Exports:
+    """Decode ``files``, which have a ``file_name`` and ``file_bytes``, once into ``scratch``."""
+    decoded = scratch.materialize(decode_exports(files, spec))
+    records = decoded.where("record_no IS NOT NULL").drop("summary")
+    return Exports(records, file_summaries(decoded, spec))
 
 
 def _decode_batches(

@@ -15,7 +15,8 @@ from orderloom.functions.text import has_text
 from orderloom.operators.chains import walk_chains
 from orderloom.operators.dedupe import first_per_key
 from orderloom.operators.joins import lookup
-from orderloom.sources.responses import Feed, is_good, page_records
+from orderloom.scratch import materialize
+from orderloom.sources.responses import Feed, is_good, page_records, unwrap_pages
 
 FIRST_CURSOR = ""
 # How a fetch may end without having missed anything. The other ends are 'broken' and 'loop'.
@@ -40,6 +41,12 @@ def records_read(pages: DataFrame, read: DataFrame, feed: Feed) -> DataFrame:
     return page_records(numbered, feed, "fetch_id", "page_no")
 
 
+def scan_feed(responses: DataFrame, feed: Feed) -> DataFrame:
+    """All records that the fetches in the landed ``responses`` reached, complete or not."""
+    pages = materialize(unwrap_pages(responses, feed).drop("body"))
+    return records_read(pages, pages_read(pages, feed), feed)
+
+
 def audit_fetches(pages: DataFrame, read: DataFrame) -> DataFrame:
     """One row per fetch: what landed, what was read, how it ended and if it is ``complete``."""
     landed = pages.groupBy("fetch_id").agg(
@@ -98,7 +105,7 @@ def _count_up(pages: DataFrame) -> DataFrame:
             "successor": F.when(~is_short, F.col("page_no").cast("long") + 1),
         }
     )
-    present = good.select("fetch_id", F.col("page_no").alias("successor"), F.lit(True).alias("next"))
+    present = good.selectExpr("fetch_id", "page_no AS successor", "true AS next")
     ends = (
         good.join(present, ["fetch_id", "successor"], "left")
         .groupBy("fetch_id")

@@ -7,6 +7,7 @@ Every value then comes out as the text it was written as and is converted strict
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -14,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderloom.functions.conversion import INTEGER, parse
+from orderloom.functions.conversion import FRACTION, parse
+from orderloom.functions.quoting import literal, quoted
 from orderloom.functions.text import first_non_empty, has_text
 from orderloom.operators.reshape import project_schema
 from orderloom.schemas.landed import ORDER, STOCK_RECORD
 from orderloom.schemas.spec import TableSpec
+from orderloom.scratch import materialize
 from orderloom.sources.tables import spread
 
 SUCCESS_CODE = 200
@@ -87,8 +90,8 @@ def validate_responses(responses: DataFrame, feed: Feed) -> DataFrame:
         .when(~F.col("code").eqNullSafe(SUCCESS_CODE), "bad_code")
         .when(has_text("sub_code") & feed.sub_code_fails, "sub_code")
     )
-    coded = opened.withColumn("code", parse("code", INTEGER))
-    return coded.withColumn("reason", reason).drop("_envelope")
+    coded = opened.withColumn("code", parse("code", FRACTION)).withColumn("reason", reason)
+    return coded.withColumn("code", F.col("code").try_cast("int")).drop("_envelope")
 
 
 def payload(path: str, data_type: str) -> Column:
@@ -123,6 +126,25 @@ def page_records(pages: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     return records
 
 
+def read_records(responses: DataFrame, feed: Feed) -> DataFrame:
+    """The records of all good responses, with a text column for every key that any of them has.
+
+    For fields that no table declares yet; finding the keys takes an extra pass. Nested values come
+    as JSON text. Of names that differ only in case, all but the first get a numbered suffix.
+    """
+    place = ["response_id", "record_pos"]
+    listed = F.posexplode(payload(feed.records_path, "array<map<string, string>>"))
+    validated = validate_responses(responses, feed)
+    records = materialize(validated.select("response_id", listed.alias("record_pos", "record")))
+    keys = records.select(F.explode(F.map_keys("record"))).distinct().collect()
+    uses, columns = Counter(place), []
+    for (key,) in sorted(keys):
+        uses[key.lower()] += 1
+        name = key if uses[key.lower()] == 1 else f"{key}_{uses[key.lower()]}"
+        columns.append(f"record[{literal(key)}] AS {quoted(name)}")
+    return records.selectExpr(*place, *columns)
+
+
 def _text_type(data_type: T.DataType, feed: Feed, camel_case: bool) -> str:
     """``data_type`` with text for all values, under the feed's names or under ours."""
     if isinstance(data_type, T.ArrayType):

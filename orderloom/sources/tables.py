@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from orderloom.operators.reshape import project_schema
 from orderloom.schemas.landed import LANDED_TABLES
@@ -38,21 +37,12 @@ def read_export_files(spark: SparkSession, data_dir: str, kind: str) -> DataFram
     return files.where(files["export_kind"] == kind).drop("export_kind")
 
 
-def read_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Ragged JSON records, one per line, as a table.
-
-    Without a ``schema``, an extra pass finds the union of their keys. Values are then kept as
-    text, so that long ids and leading zeros survive.
-    """
-    return spark.read.json(path, schema=schema, primitivesAsString=True, mode="FAILFAST")
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores if they come from too few files to keep those busy.
 
     For input whose rows are each costly to decode. Large inputs are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) >= cores:
+    if rows.isStreaming or len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores)

@@ -6,10 +6,10 @@ WITH flat AS (
 ), shaped AS (
     SELECT
         struct_pack(
-            doc_id, landed_at, is_delete, line_pos, trade_status, order_time := trade_time, pay_time,
-            consign_time, last_ship_time, gmt_create, gmt_modified,
-            api_gross_profit := gross_profit, line := line,
-            net := coalesce(line.share_favourable_after_fee, line.divide_sell_total, line.sell_total)
+            doc_id, landed_at, is_delete, line_pos, trade_status, order_time := trade_time,
+            pay_time, consign_time, last_ship_time, gmt_create, gmt_modified,
+            api_gross_profit := gross_profit, line := line, net := coalesce(
+                line.share_favourable_after_fee, line.divide_sell_total, line.sell_total)
         ) AS typed,
         trade_no, trade_id, source_trade_no, online_trade_no, shop_name, shop_id, shop_code,
         coalesce(nullif(line.source_trade_no, ''), online_trade_no) AS online_order_no,

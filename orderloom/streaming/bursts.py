@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import has_text
 from orderloom.functions.times import floor_time
 from orderloom.operators.joins import lookup
-from orderloom.scratch import cached
+from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database
 from orderloom.sinks.loads import append_rows, replace_by_keys
 from orderloom.sinks.partitioning import Partitioning
@@ -59,26 +59,28 @@ def detect_order_bursts(docs: DataFrame, database: Database, every: str | None =
     A late order may join two sessions, so all events are kept. A batch redoes, per customer, only
     the sessions from the one that its earliest new event can touch onwards.
     """
-    events = database.table("order_events", docs.select(*EVENT_FIELDS).schema)
+    placed = docs.select(*EVENT_FIELDS).where(has_text("customer_code")).dropna()
+    events = database.table("order_events", placed.schema, Partitioning("trade_time", days=28))
     sessions = database.table("order_sessions", _SESSION, Partitioning("first_order_time", days=28))
     database.create_view(
         "order_bursts", f"SELECT * FROM {sessions.qualified_name} WHERE order_count > 1"
     )
     key = [*_CUSTOMER, "first_order_time"]
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         append_rows(events, batch.distinct(), batch_id=batch_id)
-        news = _earliest(batch, "trade_time")
+        news = scratch.materialize(_earliest(batch, "trade_time"))
         touched = lookup(sessions.read(), news, _CUSTOMER, "inner").where(
             F.col("since") - F.col("last_order_time") < F.lit(_GAP)
         )
-        redo = _earliest(news.union(touched.select(*key)), "since")
-        affected = lookup(events.read(), redo, _CUSTOMER, "inner").where("trade_time >= since")
-        with cached(affected) as open_events:
-            replace_by_keys(sessions, order_sessions(open_events), key, deleting=touched)
-
-    placed = docs.where(has_text("customer_code") & F.col("trade_time").isNotNull())
-    for_each_batch(database, sessions.name, placed.select(*EVENT_FIELDS), apply, every)
+        redo = scratch.materialize(_earliest(news.union(touched.select(*key)), "since"))
+        oldest = redo.agg(F.min("since")).first()[0]
+        if oldest:
+            recent = lookup(events.read_since(oldest), redo, _CUSTOMER, "inner")
+            redone = order_sessions(recent.where("trade_time >= since"))
+            replace_by_keys(sessions, redone, key, deleting=touched)
+
+    for_each_batch(database, sessions.name, placed, apply, every)
     return database.read("order_bursts")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.times import floor_time, local_time, seconds_between
 from orderloom.operators.orders import VERSION_ORDER, is_cancelled, is_deleted
 from orderloom.operators.reshape import union_batches
-from orderloom.scratch import cached
+from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database
 from orderloom.sinks.loads import fold_batch, replace_by_keys
 from orderloom.sinks.partitioning import Partitioning
@@ -51,9 +51,8 @@ def count_hourly_orders(
     )
     table = database.table("hourly_orders", counts.schema, Partitioning("hour_start", days=7))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            replace_by_keys(table, changed, key, nulls_match=True)
+    def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        replace_by_keys(table, scratch.materialize(batch), key, nulls_match=True)
 
     for_each_batch(database, table.name, counts, apply, every)
     return table.read()
@@ -78,11 +77,11 @@ def alert_overdue_shipments(
     awaiting = database.table("awaiting_shipment", schema)
     alerts = database.table("overdue_shipments", f"{schema.toDDL()}, seconds_overdue bigint")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.select("state.*", "landed_at")) as changed:
-            landed = changed.agg(F.max("landed_at")).first()[0]
-            waiting = changed.where("awaits").select(*_ALERT)
-            replace_by_keys(awaiting, waiting, ["trade_no"], deleting=changed)
+    def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        changed = scratch.materialize(batch.select("state.*", "landed_at"))
+        waiting = changed.where("awaits").select(*_ALERT)
+        replace_by_keys(awaiting, waiting, ["trade_no"], deleting=changed)
+        landed = changed.agg(F.max("landed_at")).first()[0]
         if landed:
             before = alerts.version().notes.get("clock")
             clock = max(landed, datetime.fromisoformat(before)) if before else landed

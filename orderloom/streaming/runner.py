@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database
 
 _STATE_ON_DISK = {
@@ -42,16 +43,23 @@ def for_each_batch(
     database: Database,
     name: str,
     rows: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, int, Scratch], None],
     every: str | None = None,
 ) -> None:
-    """Call ``apply`` with the new or changed rows of each batch and the batch's number.
+    """Call ``apply`` with each batch's new or changed rows, its number and a scratch space.
 
-    After a stop the last batch may come again, so ``apply`` must be safe to repeat.
+    After a stop the last batch may come again, so ``apply`` must be safe to repeat. It should
+    materialize a batch of a stateful stream first: that updates the state once, and what follows
+    runs with adaptive execution, which Spark turns off within such a stream.
     """
+
+    def apply_with_scratch(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(database.spark) as scratch:
+            apply(batch, batch_id, scratch)
+
     with _running(database.spark) as queries:
         writer = _writer(rows, database, name, every).outputMode("update")
-        queries.append(writer.foreachBatch(apply).start())
+        queries.append(writer.foreachBatch(apply_with_scratch).start())
 
 
 def _writer(rows: DataFrame, database: Database, name: str, every: str | None) -> DataStreamWriter:

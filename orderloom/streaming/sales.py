@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.measures import NET_FIELDS, net_amount, total, total_or_zero
+from orderloom.functions.measures import NET_FIELDS, net_amount, or_zero, total, total_or_zero
 from orderloom.operators.conform import select_ordered
-from orderloom.operators.dedupe import first_per_key
 from orderloom.operators.orders import VERSION_ORDER, filter_deleted, line_fields, newest_documents
 from orderloom.operators.reshape import LINES, flatten_lines
-from orderloom.plans.sales_detail import ORDER_FIELDS, lacks_key, sales_inputs, sales_rows
+from orderloom.plans.sales_detail import (
+    ORDER_FIELDS,
+    is_loadable,
+    is_rejected,
+    sales_inputs,
+    sales_rows,
+)
 from orderloom.schemas.sales import SALES_DETAIL
-from orderloom.scratch import cached
+from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database, Table
 from orderloom.sinks.loads import append_rows, fold_batch, replace_by_keys
 from orderloom.sinks.partitioning import Partitioning
@@ -45,18 +50,19 @@ def sync_sales_detail(
     sales = database.table(table, SALES_DETAIL.schema, Partitioning("order_time", days=7))
     rejected = database.table(f"{table}_rejected", SALES_DETAIL.schema)
     versions = database.table(
-        f"{table}_versions", f"{_VERSION}, trade_time timestamp_ntz", Partitioning("trade_time", 28)
+        f"{table}_versions", f"{_VERSION}, order_time timestamp_ntz", Partitioning("order_time", 28)
     )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        newest = newest_documents(batch, *batch.columns)
-        with cached(_newer_than_stored(newest, versions)) as orders:
-            rows = sales_rows(filter_deleted(orders), F.to_date("landed_at"))
-            rows = select_ordered(rows, [*SALES_DETAIL.names, "line_pos"])
-            append_rows(rejected, rows.where(lacks_key()).drop("line_pos"), batch_id=batch_id)
-            lines = first_per_key(rows.where(~lacks_key()), SALES_DETAIL.key, ["line_pos"])
-            replace_by_keys(sales, lines.drop("line_pos"), _ORDER, deleting=orders)
-            replace_by_keys(versions, orders.select(versions.read().columns), _ORDER)
+    same_key = Window.partitionBy(*SALES_DETAIL.key).orderBy("line_pos")
+
+    def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        orders = _newer_than_stored(newest_documents(batch, *batch.columns), versions)
+        flat = sales_rows(orders, F.to_date("landed_at"), ["doc_id"])
+        rows = scratch.materialize(flat.withColumn("copy", F.row_number().over(same_key)))
+        append_rows(rejected, _published(rows.where(is_rejected())), batch_id=batch_id)
+        heads = rows.where(or_zero("line_pos") == 0).select(versions.read().columns)
+        lines = _published(rows.where(is_loadable() & (F.col("copy") == 1)))
+        replace_by_keys(sales, lines, _ORDER, deleting=heads)
+        replace_by_keys(versions, heads, _ORDER)
 
     for_each_batch(database, table, sales_inputs(docs, "doc_id", "landed_at"), apply, every)
     return sales.read()
@@ -77,18 +83,22 @@ def maintain_daily_profit(
         Partitioning("order_date", days=28),
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(_newer_than_stored(_contributions(batch), contributions)) as new:
-            old = contributions.read().join(new, _ORDER, "left_semi")
-            taken_back = old.withColumns({name: -F.col(name) for name in (*_COUNTS, *_AMOUNTS)})
-            changes = filter_deleted(new.unionByName(taken_back))
-            fold_batch(totals, batch_id, lambda stored: _add_up(stored, changes))
-            replace_by_keys(contributions, new, _ORDER)
+    def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        new = scratch.materialize(_newer_than_stored(_contributions(batch), contributions))
+        old = contributions.read().join(new, _ORDER, "left_semi")
+        taken_back = old.withColumns({name: -F.col(name) for name in (*_COUNTS, *_AMOUNTS)})
+        changes = filter_deleted(new.unionByName(taken_back))
+        fold_batch(totals, batch_id, lambda stored: _add_up(stored, changes))
+        replace_by_keys(contributions, new, _ORDER)
 
     for_each_batch(database, totals.name, docs, apply, every)
     return totals.read()
 
 
+def _published(rows: DataFrame) -> DataFrame:
+    return select_ordered(rows, SALES_DETAIL.names)
+
+
 def _newer_than_stored(orders: DataFrame, versions: Table) -> DataFrame:
     version = F.struct(*VERSION_ORDER)
     stored = versions.read().select(*_ORDER, version.alias("_stored"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.measures import total
 from orderloom.operators.joins import lookup
+from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database
 from orderloom.sinks.loads import fold_batch
 from orderloom.streaming.runner import for_each_batch
@@ -31,7 +32,7 @@ def maintain_latest_stock(
     )
     table = database.table("latest_stock", _summed(records).schema)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         fold_batch(table, batch_id, lambda stored: _summed(_newest(stored.unionByName(batch))))
 
     for_each_batch(database, table.name, records, apply, every)

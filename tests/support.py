@@ -44,7 +44,7 @@ def in_order(rows) -> list[tuple]:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Only floats may differ, by rounding noise."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, actual.column_names
     for ours, theirs in zip(actual.schema, expected.schema):
         assert ours.type == theirs.type, (ours, theirs)
     for ours, theirs in zip(rows_of(actual), rows_of(expected)):
