@@ -9,7 +9,7 @@ are tried only while that bound reaches the best score so far. The best match is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import is_missing, null_if_missing
@@ -19,6 +19,8 @@ from orderloom.operators.reshape import flatten_lines, union_batches
 from orderloom.scratch import materialize, materialize_counted
 
 MIN_SIMILARITY = 0.5
+# Scores are rounded to this many places, so that the order of summing cannot break a tie.
+_PLACES = 9
 
 # Chinese has no spaces, so its terms are overlapping pairs of characters, or one that stands alone.
 _WORDS = r"([\p{L}\p{M}&&[^\p{IsHan}]]+|\p{N}+|(?<!\p{IsHan})\p{IsHan}(?!\p{IsHan}))"
@@ -39,20 +41,23 @@ def match_listings(
     A title that no goods fits to at least ``min_similarity`` has no match.
     """
     titles = _booked_titles(docs).withColumn("terms", terms_of(F.col("trade_goods_name")))
-    texts, count = materialize_counted(union_batches([titles, _catalogue(stock_records)]))
-    weighted = materialize(_weigh_terms(texts, count))
-    goods = weighted.where("goods_no IS NOT NULL").selectExpr(
-        "explode(terms) AS term", "goods_no", "terms AS goods_terms", "mass AS goods_mass"
-    )
-    probes = _probes(weighted.where("is_title")).where(F.col("bound") >= min_similarity)
-    first = materialize(_best(_scores(probes.where("turn = 0"), goods)))
-    still_open = lookup(probes.where("turn > 0"), first.drop("goods_no"), ["terms"]).where(
+    # Texts with the same terms are compared only once.
+    term_set = F.unhex(F.sha1(F.array_join("terms", " ")))
+    both = union_batches([titles, _catalogue(stock_records)])
+    texts, count = materialize_counted(both.withColumn("term_set", term_set))
+    vectors = materialize(_vectors(texts, count))
+    postings = vectors.select("term_set", "is_title", "goods_no", F.inline("entries"))
+    postings = postings.where(F.col("bound") >= min_similarity)
+    index = postings.where("goods_no IS NOT NULL").selectExpr("term", "term_set AS goods_set")
+    probes = postings.where("is_title").select("term_set", "term", "bound", "is_rarest")
+    first = materialize(_best(_scores(probes.where("is_rarest"), index, vectors)))
+    still_open = lookup(probes.where("NOT is_rarest"), first, ["term_set"]).where(
         "similarity IS NULL OR bound >= similarity"
     )
-    best = _best(first.unionByName(_scores(still_open.drop("similarity"), goods)))
+    best = _best(first.unionByName(_scores(still_open, index, vectors)))
     matches = best.where(F.col("similarity") >= min_similarity)
     listed = texts.where("trade_goods_name IS NOT NULL").drop("goods_no")
-    return lookup(listed, matches, ["terms"]).selectExpr(
+    return lookup(listed, matches, ["term_set"]).selectExpr(
         "trade_goods_name", "booked_goods_no", "goods_no AS matched_goods_no", "similarity"
     )
 
@@ -81,52 +86,53 @@ def _catalogue(stock_records: DataFrame) -> DataFrame:
     )
 
 
-def _weigh_terms(texts: DataFrame, count: int) -> DataFrame:
-    """Per distinct set of terms: its total ``mass``, and the weights of those the catalogue knows.
+def _vectors(texts: DataFrame, count: int) -> DataFrame:
+    """Per set of terms, its ``entries``: each term with its coordinate in a unit vector.
 
-    Rarity is measured over titles too, so that advertising words weigh little. The weights are
-    ordered by how few goods have the term.
+    Rarity is measured over titles too, so that advertising words weigh little. An entry's
+    ``bound`` is the most that the text can score with a partner that shares none of the terms that
+    fewer goods have. Terms that no goods has count towards the length but get no entry.
     """
-    sets = texts.groupBy("terms").agg(
-        F.min("goods_no").alias("goods_no"), (F.count("trade_goods_name") > 0).alias("is_title")
+    terms = texts.select("term_set", "goods_no", F.explode("terms").alias("term"))
+    vocabulary = terms.groupBy("term").agg(
+        F.count("goods_no").alias("goods"), (F.log1p(count / F.count("*")) ** 2).alias("weight")
     )
-    vocabulary = (
-        texts.select("goods_no", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(
-            F.count("goods_no").alias("goods"),
-            (F.log1p(count / F.count("*")) ** 2).alias("weight"),
-        )
+    per_set = terms.groupBy("term_set", "term").agg(
+        F.min("goods_no").alias("goods_no"), F.bool_or(F.isnull("goods_no")).alias("is_title")
     )
-    known = F.when(F.col("goods") > 0, F.struct("goods", "term", "weight"))
+    text = Window.partitionBy("term_set")
+    mass = F.sum("weight").over(text)
+    commonest_first = text.orderBy(F.desc("goods"), "term")
+    entry = {
+        "coordinate": F.sqrt(F.col("weight") / mass),
+        "bound": F.sqrt(F.sum("weight").over(commonest_first) / mass) + 10**-_PLACES,
+        "is_rarest": F.lead("goods", default=0).over(commonest_first) == 0,
+    }
     return (
-        lookup(sets.withColumn("term", F.explode("terms")), vocabulary, ["term"], "inner")
-        .groupBy("terms", "goods_no", "is_title")
-        .agg(F.sum("weight").alias("mass"), F.sort_array(F.collect_list(known)).alias("weights"))
+        lookup(per_set, vocabulary, ["term"], "inner")
+        .withColumns(entry)
+        .where("goods > 0")
+        .groupBy("term_set", "goods_no", "is_title")
+        .agg(F.collect_list(F.struct("term", *entry)).alias("entries"))
     )
 
 
-def _probes(titles: DataFrame) -> DataFrame:
-    """A row per title and term, with the ``bound`` on goods that have none of the earlier terms."""
-    rest = F.slice("weights", F.col("turn") + 1, F.size("weights"))
-    return titles.select(
-        "terms", "mass", "weights", F.posexplode("weights.term").alias("turn", "term")
-    ).withColumn("bound", F.sqrt(_mass(rest) / F.col("mass")) + 1e-9)
-
-
-def _scores(probes: DataFrame, goods: DataFrame) -> DataFrame:
-    shared = F.filter("weights", lambda entry: F.array_contains("goods_terms", entry.term))
-    cosine = _mass(shared) / F.sqrt(F.col("mass") * F.col("goods_mass"))
-    similarity = F.round(cosine, 9).alias("similarity")
-    return probes.join(goods, "term").select("terms", "goods_no", similarity)
+def _scores(probes: DataFrame, index: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The cosine of each title with each goods that has one of the probed terms."""
+    pairs = probes.join(index, "term").select("term_set", "goods_set").distinct()
+    coordinates = "map_from_arrays(entries.term, entries.coordinate)"
+    titles = vectors.where("is_title").selectExpr("term_set", f"{coordinates} AS title")
+    goods = vectors.where("goods_no IS NOT NULL").selectExpr(
+        "term_set AS goods_set", "goods_no", f"{coordinates} AS goods"
+    )
+    products = F.map_values(F.map_zip_with("title", "goods", lambda _, one, other: one * other))
+    cosine = F.aggregate(F.array_compact(products), F.lit(0.0), lambda total, part: total + part)
+    both = lookup(lookup(pairs, titles, ["term_set"], "inner"), goods, ["goods_set"], "inner")
+    return both.select("term_set", "goods_no", F.round(cosine, _PLACES).alias("similarity"))
 
 
 def _best(scores: DataFrame) -> DataFrame:
     winner = F.min(F.struct(-F.col("similarity"), "goods_no"))["goods_no"]
-    return scores.groupBy("terms").agg(
+    return scores.groupBy("term_set").agg(
         winner.alias("goods_no"), F.max("similarity").alias("similarity")
     )
-
-
-def _mass(weights: Column) -> Column:
-    return F.aggregate(weights, F.lit(0.0), lambda mass, entry: mass + entry.weight)

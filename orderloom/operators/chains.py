@@ -20,13 +20,12 @@ def walk_chains(links: DataFrame, start: str, short_chain: int = SHORT_CHAIN) ->
     """
     links = links.select("chain", "node", "successor")
     long_chains = links.groupBy("chain").count().where(F.col("count") > short_chain)
-    longest = long_chains.agg(F.max("count")).first()[0]
-    if longest is None:
+    if long_chains.isEmpty():
         return _walk_in_row(links, start)
     sized = lookup(links, long_chains, ["chain"])
     short = sized.where(F.col("count").isNull()).drop("count")
     long = sized.where(F.col("count").isNotNull()).drop("count")
-    return _walk_in_row(short, start).unionByName(_walk_by_doubling(long, start, longest))
+    return _walk_in_row(short, start).unionByName(_walk_by_doubling(long, start))
 
 
 def _walk_in_row(links: DataFrame, start: str) -> DataFrame:
@@ -48,14 +47,14 @@ def _walk_in_row(links: DataFrame, start: str) -> DataFrame:
     )
 
 
-def _walk_by_doubling(links: DataFrame, start: str, longest: int) -> DataFrame:
+def _walk_by_doubling(links: DataFrame, start: str) -> DataFrame:
     """Pointer jumping: each pass doubles both the walked length and the length of a jump."""
     with Scratch(links.sparkSession) as scratch:
         links = scratch.materialize(links)
         jumps = links.dropna(subset=["successor"])
         reached = links.where(F.col("node") == start).selectExpr("chain", "node", "0L AS step")
         stride = 1
-        while stride < longest:
+        while not reached.where(F.col("step") == stride - 1).isEmpty():
             further = reached.join(jumps, ["chain", "node"]).select(
                 "chain", F.col("successor").alias("node"), (F.col("step") + stride).alias("step")
             )

@@ -101,6 +101,7 @@ class Table:
         self.partitioning = partitioning
         self.folder = database.folder / "tables" / name
         self._own_paths: set[str] = set()
+        self._abandoned: list[Folder] = []
 
     def read(self) -> DataFrame:
         """The rows published now. They stay readable through one further load."""
@@ -142,7 +143,11 @@ class Table:
             yield load
         finally:
             if not load.may_be_visible:
-                load.folder.remove()
+                self._abandoned.append(load.folder)
+            # Tasks of a failed load may outlive it and write on, so later loads sweep again.
+            for folder in self._abandoned:
+                folder.remove()
+            del self._abandoned[:-1]
 
     def _version(self, version_id: str) -> Version:
         if not version_id:

@@ -57,8 +57,10 @@ def append_rows(table: Table, batch: DataFrame, batch_id: int | None = None) ->
     with table.load() as load:
         if _is_applied(load, batch_id):
             return 0
-        rows = load.write(fit_batch(batch, load.schema))["rows"]
-        if rows:
+        fitted = fit_batch(batch, load.schema)
+        widens = len(fitted.columns) > len(load.schema)
+        rows = load.write(fitted)["rows"]
+        if rows or widens:
             load.commit(replacing=(), **({} if batch_id is None else {"batch": str(batch_id)}))
     return rows
 
@@ -85,10 +87,9 @@ def replace_by_keys(
 ) -> int:
     """Delete every stored row that shares ``keys`` with the batch, then insert the batch.
 
-    Lines that an order has lost thus vanish. ``deleting`` names the keys to delete where they are
-    more than the batch's own, as for orders that are gone altogether. A null key matches nothing
-    unless ``nulls_match``. The keys are read twice and the batch once. Returns the number of rows
-    inserted.
+    Lines that an order has lost thus vanish. ``deleting`` gives the keys to delete instead, as is
+    needed for orders that are gone altogether. A null key matches nothing unless ``nulls_match``.
+    The keys are read twice and the batch once. Returns the number of rows inserted.
     """
     doomed = distinct_keys(batch if deleting is None else deleting, keys)
     with table.load() as load:

@@ -7,9 +7,11 @@ a record's number in its file. So tasks decode whole files, which the ERP's row
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -96,32 +98,37 @@ def read_exports(files: DataFrame, spec: TableSpec, scratch: Scratch) -> Exports
 def _decode_batches(
     batches: Iterator[pa.RecordBatch], labels: Mapping[str, str]
 ) -> Iterator[pa.RecordBatch]:
+    decoded = dict.fromkeys(labels, pa.string())
+    decoded.update(record_no=pa.int64(), extras=pa.map_(pa.string(), pa.string()), summary=_SUMMARY)
     for batch in batches:
         identities = batch.drop_columns(["file_bytes"])
-        own = dict.fromkeys(labels, pa.string())
-        own.update(record_no=pa.int64(), extras=pa.map_(pa.string(), pa.string()), summary=_SUMMARY)
-        schema = pa.schema([*identities.schema, *pa.schema(own)])
-        pending = []
+        schema, pending = pa.schema([*identities.schema, *pa.schema(decoded)]), defaultdict(list)
         for identity, content in zip(identities.to_pylist(), batch["file_bytes"]):
-            for row in _file_rows(identity["file_name"], content.as_py(), labels):
-                pending.append(identity | row)
-                if len(pending) == _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(pending, schema)
-                    pending = []
-        yield pa.RecordBatch.from_pylist(pending, schema)
-
-
-def _file_rows(name: str, content: bytes, labels: Mapping[str, str]) -> Iterator[dict]:
+            columns = _file_columns(identity["file_name"], content.as_py(), labels)
+            for name in schema.names:
+                pending[name] += columns.get(name) or [identity.get(name)] * len(columns["summary"])
+            if len(pending["summary"]) >= _BATCH_ROWS:
+                yield from pa.table(pending, schema).to_batches(_BATCH_ROWS)
+                pending.clear()
+        if pending:
+            yield from pa.table(pending, schema).to_batches()
+
+
+def _file_columns(name: str, content: bytes, labels: Mapping[str, str]) -> dict[str, list]:
+    """The columns that one file fills, with a value for its summary row and for each record."""
     try:
         header, *records = decoding.decode_file(name, content) or [[]]
     except decoding.DECODING_ERRORS as error:
-        yield {"summary": {"record_count": 0, "problem": f"{type(error).__name__}: {error}"}}
-        return
-    places = {label: header.index(label) for label in header if label}
-    yield {"summary": {"labels": list(places), "record_count": len(records)}}
-    declared = {name: places.pop(label) for name, label in labels.items() if label in places}
-    for number, cells in enumerate(records):
-        cells.extend([None] * (len(header) - len(cells)))
-        extras = [(label, cells[place]) for label, place in places.items()]
-        values = {name: cells[place] for name, place in declared.items()}
-        yield {"record_no": number, "extras": extras, **values}
+        return {"summary": [{"record_count": 0, "problem": f"{type(error).__name__}: {error}"}]}
+    cells: dict[str, list] = {}
+    for label, *values in zip_longest(header, *records):
+        if label:
+            cells.setdefault(label, [None, *values])
+    summary = {"labels": list(cells), "record_count": len(records)}
+    declared = {column: cells.pop(label) for column, label in labels.items() if label in cells}
+    return {
+        **declared,
+        "extras": [list(zip(cells, row)) for row in zip(*cells.values())],
+        "record_no": [None, *range(len(records))],
+        "summary": [summary, *[None] * len(records)],
+    }

@@ -9,4 +9,5 @@ SELECT
     record ->> 'skuBarcode' AS sku_barcode
 FROM (
     SELECT fetch_id, page_index, unnest(records) AS record, generate_subscripts(records, 1) AS place
-    FROM stock_pages_read)
+    FROM stock_pages_read
+    WHERE scope = 'all')

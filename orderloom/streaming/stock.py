@@ -33,15 +33,17 @@ def maintain_latest_stock(
     table = database.table("latest_stock", _summed(records).schema)
 
     def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        fold_batch(table, batch_id, lambda stored: _summed(_newest(stored.unionByName(batch))))
+        fold_batch(table, batch_id, lambda stored: _newest(stored.unionByName(batch), scratch))
 
     for_each_batch(database, table.name, records, apply, every)
     return table.read()
 
 
-def _newest(stock: DataFrame) -> DataFrame:
+def _newest(stock: DataFrame, scratch: Scratch) -> DataFrame:
+    # Once stored, the list of pulls has a known size, so the stock is not shuffled to meet it.
     pulls = stock.groupBy("warehouse_name").agg(F.max("pulled_on").alias("pulled_on"))
-    return lookup(stock, pulls, ["warehouse_name", "pulled_on"], "inner", nulls_match=True)
+    newest = lookup(stock, scratch.materialize(pulls), pulls.columns, "inner", nulls_match=True)
+    return _summed(newest)
 
 
 def _summed(stock: DataFrame) -> DataFrame:

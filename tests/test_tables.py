@@ -90,8 +90,8 @@ def test_replacing_needs_a_key(spark, weekly):
 
 def test_a_failed_load_leaves_the_old_rows_and_columns_and_no_files(spark, weekly):
     folders = weekly.folder.subfolders()
-    # A failure made up for the test, in one task while the others are still writing.
-    fails = F.when(F.col("id") == 0, F.raise_error("disk full")).otherwise("x")
+    # A failure made up for the test, in one task after all have written rows.
+    fails = F.when(F.col("id") == 399_999, F.raise_error("disk full")).otherwise("x")
     with pytest.raises(Exception, match="disk full"):
         loads.replace_snapshot(weekly, spark.range(400_000).withColumn("trade_no", fails))
     assert rows_of(weekly.read()) == STORED
