@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from orderloom.session import WIDE_ROW_SETTINGS, default_settings
 
 
 def unique_id() -> str:
@@ -38,6 +41,17 @@ class Folder:
             raise OSError(f"could not create {self.path}")
         return self
 
+    def write(self, rows: DataFrame, *partition_by: str) -> None:
+        """Create the folder as a Parquet table of ``rows``; fails if it exists."""
+        with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+            rows.write.partitionBy(*partition_by).parquet(self.path)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small file into the folder."""
+        system, path = (self / name)._resolve()
+        with closing(system.create(path)) as stream:
+            stream.write(text.encode())
+
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside; none if this one is absent."""
         system, path = self._resolve()

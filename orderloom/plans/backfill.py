@@ -54,7 +54,7 @@ def backfill_sales(
         # One pass over the documents serves the whole sitting and gathers each day's lines.
         places = {"window_no": number, "day": F.to_date("order_time")}
         lines = _order_lines(docs, span).withColumns(places).hint("rebalance", "day").drop("day")
-        staged = scratch.materialize(lines, partition_by="window_no")
+        staged = scratch.materialize(lines, "window_no")
         for window_no, window in due:
             batch = staged.where(F.col("window_no") == window_no).drop("window_no")
             published = replace_time_window(target, batch, "order_time", window)

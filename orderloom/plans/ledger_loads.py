@@ -51,7 +51,7 @@ def replace_ledger_orders(
     run = JobRun(database, "replace_by_keys")
     table = database.table(spec.name, spec.schema, Partitioning("run_id"))
     with Scratch(database.spark) as scratch:
-        rows = scratch.materialize(conform(ledger_rows, spec), partition_by="run_id")
+        rows = scratch.materialize(conform(ledger_rows, spec), "run_id")
         for batch in batches_by(rows, "run_id"):
             run.count(batches=1, published_rows=replace_by_keys(table, batch, keys))
     return run

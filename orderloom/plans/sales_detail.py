@@ -66,8 +66,10 @@ def sales_inputs(docs: DataFrame, *keep: str, fields: Sequence[str] = ORDER_FIEL
 def sales_rows(orders: DataFrame, data_date: Column, keep: Sequence[str] = ()) -> DataFrame:
     """One row per line or lineless order with all the table's columns, before any is dropped.
 
-    Also has ``keep``, ``line_pos``, ``key_repaired`` and ``is_delete``. Values may come typed or as
-    text. Does not shuffle, and leaves the key as written so that a partitioning by it still holds.
+    Each row's ``fate`` says whether it is to be ``loaded``, belongs to a ``deleted`` order or is
+    ``rejected`` for lack of a key. Rows also have ``keep``, ``line_pos`` and ``key_repaired``.
+    Values may come typed or as text. Does not shuffle, and leaves the key as written so that a
+    partitioning by it still holds.
     """
     flat = flatten_lines(orders, LINE_PREFIX, keep_lineless=True)
     named = conform.rename_columns(flat, _WORKING.renames)
@@ -87,21 +89,14 @@ def sales_rows(orders: DataFrame, data_date: Column, keep: Sequence[str] = ()) -
             "data_date": data_date,
         }
     )
-    keyed = conform.fill_surrogate_key(derived, "line_pos")
-    columns = [*SALES_DETAIL.names, *keep, "line_pos", "key_repaired", "is_delete"]
+    fate = F.when(is_deleted(), "deleted").when(_lacks_key(), "rejected").otherwise("loaded")
+    keyed = conform.fill_surrogate_key(derived, "line_pos").withColumn("fate", fate)
+    columns = [*SALES_DETAIL.names, *keep, "line_pos", "key_repaired", "fate"]
     return conform.normalize_nulls(conform.select_ordered(keyed, columns), skip=SALES_DETAIL.key)
 
 
-def lacks_key() -> Column:
-    return is_missing("trade_no") | is_missing("sub_trade_id")
-
-
-def is_loadable() -> Column:
-    return ~is_deleted() & ~lacks_key()
-
-
-def is_rejected() -> Column:
-    return ~is_deleted() & lacks_key()
+def has_fate(fate: str) -> Column:
+    return F.col("fate") == fate
 
 
 def recent_sales_rows(
@@ -115,8 +110,8 @@ def recent_sales_rows(
 
 
 def table_rows(rows: DataFrame, order: Sequence[str] = ("line_pos",)) -> DataFrame:
-    """The table's own columns, from each key's first row by ``order``."""
-    ordered = conform.select_ordered(rows, [*SALES_DETAIL.names, *order])
+    """The table's own columns, from each key's first row to be loaded, by ``order``."""
+    ordered = conform.select_ordered(rows.where(has_fate("loaded")), [*SALES_DETAIL.names, *order])
     return first_per_key(ordered, SALES_DETAIL.key, order).drop(*order)
 
 
@@ -138,8 +133,9 @@ def sync_sales_orders(
     with Scratch(database.spark) as scratch:
         pages, read = take_in_feed(responses, feed, run, scratch, strict)
         rows = sales_rows(records_read(pages, read, feed), F.lit(load_date), place)
-        loadable = _screen(scratch.materialize(rows), run)
-        _publish(table_rows(loadable, [*place, "line_pos"]), run, table)
+        staged = scratch.materialize(rows, "fate")
+        _account_for(staged, run)
+        _publish(table_rows(staged, [*place, "line_pos"]), run, table)
     return run
 
 
@@ -148,11 +144,12 @@ def snapshot_sales_detail(
 ) -> JobRun:
     """Replace the table with the current orders placed on ``load_date`` or the 30 days before."""
     run = JobRun(database, "sales_detail_snapshot")
-    # Screening in a narrow pass of its own costs far less than holding the wide rows for two uses.
+    # A narrow pass of its own costs far less than storing the wide rows for two uses.
     deciding = recent_sales_rows(docs, load_date, _DECIDING_FIELDS)
     traced = ("doc_id", "line_pos", *SALES_DETAIL.key, "order_time", "goods_no")
-    _screen(deciding.select(*traced, "key_repaired", "is_delete"), run)
-    _publish(table_rows(recent_sales_rows(docs, load_date).where(is_loadable())), run, table)
+    outline = deciding.select(*traced, "key_repaired", "fate")
+    run.quarantine("rejected_rows", outline, has_fate("rejected"), **_stage_counts())
+    _publish(table_rows(recent_sales_rows(docs, load_date)), run, table)
     return run
 
 
@@ -172,11 +169,12 @@ def reimport_sales_csv(
         run.quarantine(
             "rejected_rows",
             cells.withColumn("failed_cells", conform.failed_conversions(cells, SALES_DETAIL.types)),
-            lacks_key(),
+            _lacks_key(),
             repaired_keys=F.count_if("key_repaired"),
             failed_cells=F.sum("failed_cells"),
         )
-        typed = conform.cast_to_schema(cells.where(~lacks_key()), SALES_DETAIL.types)
+        keyed = cells.where(~_lacks_key()).withColumn("fate", F.lit("loaded"))
+        typed = conform.cast_to_schema(keyed, SALES_DETAIL.types)
         _publish(table_rows(conform.normalize_nulls(typed), ["file_id", "record_no"]), run, table)
     return run
 
@@ -197,25 +195,33 @@ def upsert_sales_detail(
     rows = sales_rows(spread(sales_inputs(docs, *landing)), F.to_date("landed_at"), landing)
     stamped = conform.stamp_load(rows, dw_insert_time=load_time)
     with Scratch(database.spark) as scratch:
-        staged = scratch.materialize(stamped.withColumn("month", month_of("landed_at")), "month")
-        for load in batches_by(_screen(staged, run), "month"):
+        dated = stamped.withColumn("month", month_of("landed_at"))
+        staged = scratch.materialize(dated, "fate", "month")
+        _account_for(staged, run)
+        for load in batches_by(staged.where(has_fate("loaded")), "month"):
             batch = conform.select_ordered(load, [*spec.names, *order])
             run.count(loads=1, published_rows=upsert_by_key(target, batch, spec.key, order))
     return run
 
 
-def _screen(rows: DataFrame, run: JobRun) -> DataFrame:
-    """Drop deleted orders and quarantine rows without a key, counting each stage."""
-    run.quarantine(
-        "rejected_rows",
-        rows,
-        is_rejected(),
-        orders=F.count_if(measures.or_zero("line_pos") == 0),
-        flattened_rows=F.count("*"),
-        deleted_rows=F.count_if(is_deleted()),
-        repaired_keys=F.count_if(~is_deleted() & F.col("key_repaired")),
-    )
-    return rows.where(is_loadable())
+def _lacks_key() -> Column:
+    return is_missing("trade_no") | is_missing("sub_trade_id")
+
+
+def _stage_counts() -> dict[str, Column]:
+    return {
+        "orders": F.count_if(measures.or_zero("line_pos") == 0),
+        "flattened_rows": F.count("*"),
+        "deleted_rows": F.count_if(has_fate("deleted")),
+        "repaired_keys": F.count_if(~has_fate("deleted") & F.col("key_repaired")),
+    }
+
+
+def _account_for(staged: DataFrame, run: JobRun) -> None:
+    """Count each stage and quarantine the rejected rows, of rows that are stored by their fate."""
+    counts = staged.agg(*(count.alias(name) for name, count in _stage_counts().items()))
+    run.count(**counts.first().asDict())
+    run.quarantine("rejected_rows", staged.where(has_fate("rejected")))
 
 
 def _publish(rows: DataFrame, run: JobRun, name: str) -> None:

@@ -90,7 +90,7 @@ def _replace_windows(
     cells: DataFrame, sync_runs: DataFrame, spec: TableSpec, run: JobRun, scratch: Scratch
 ) -> None:
     runs = run_ranges(sync_runs).select("run_id", "run_at", "range_start", "range_end", "refused")
-    checked = scratch.materialize(_with_reason(cells, runs, spec), partition_by="run_id")
+    checked = scratch.materialize(_with_reason(cells, runs, spec), "run_id")
     run.quarantine(
         "rejected_rows",
         checked,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.defaults import AS_OF
-from orderloom.plans.sales_detail import is_loadable, recent_sales_rows, table_rows
+from orderloom.plans.sales_detail import recent_sales_rows, table_rows
 from orderloom.reports import (
     bundles,
     customers,
@@ -29,8 +29,7 @@ def sales_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     """Roll the last 31 days of sales detail up by day, channel and brand."""
     rows = recent_sales_rows(read_table(spark, data_dir, "order_docs"), as_of)
     day = F.to_date("order_time").alias("order_date")
-    detail = table_rows(rows.where(is_loadable()))
-    return sales.sales_summary(detail, day, "shop_name", "brand_name")
+    return sales.sales_summary(table_rows(rows), day, "shop_name", "brand_name")
 
 
 def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:

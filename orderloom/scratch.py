@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.filesystem import Folder, unique_id
+from orderloom.session import is_one_machine
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not is_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
         path = context.getCheckpointDir()
@@ -57,11 +58,11 @@ class Scratch:
     def __exit__(self, *exc_info) -> None:
         self._folder.remove()
 
-    def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Like :func:`materialize`; a filter on ``partition_by`` then reads only its share."""
-        return _write_and_scan(rows, self._folder / unique_id(), partition_by)
+        return _write_and_scan(rows, self._folder / unique_id(), *partition_by)
 
 
-def _write_and_scan(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(folder.path, partitionBy=partition_by)
+def _write_and_scan(rows: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
+    folder.write(rows, *partition_by)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles longer methods, and fifty columns in one stage easily make one.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,12 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles longer methods, and fifty columns in one stage easily make one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs that load batch after batch repeat more plans than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A response that repeats a key is still JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column slows down the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,3 +39,20 @@ def build_session(
     if metastore:
         builder = builder.enableHiveSupport()
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session has not set itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

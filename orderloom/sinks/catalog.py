@@ -101,7 +101,7 @@ class Table:
         self.partitioning = partitioning
         self.folder = database.folder / "tables" / name
         self._own_paths: set[str] = set()
-        self._abandoned: list[Folder] = []
+        self._abandoned: Folder | None = None
 
     def read(self) -> DataFrame:
         """The rows published now. They stay readable through one further load."""
@@ -138,16 +138,16 @@ class Table:
     @contextmanager
     def load(self) -> Iterator[Load]:
         """Start a load. Unless it is committed inside the block, its files are removed."""
+        if self._abandoned:
+            # Tasks of a failed load may outlive it for a moment and create its folder again.
+            self._abandoned.remove()
         load = Load(self)
         try:
             yield load
         finally:
-            if not load.may_be_visible:
-                self._abandoned.append(load.folder)
-            # Tasks of a failed load may outlive it and write on, so later loads sweep again.
-            for folder in self._abandoned:
-                folder.remove()
-            del self._abandoned[:-1]
+            self._abandoned = None if load.may_be_visible else load.folder
+            if self._abandoned:
+                self._abandoned.remove()
 
     def _version(self, version_id: str) -> Version:
         if not version_id:
@@ -177,8 +177,8 @@ class Table:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._version_name(previous.notes['previous'])}")
         unused = self._own_paths - paths - previous.paths
         self._own_paths = (self._own_paths - unused) | written
-        in_use = {_load_of(path) for path in self._own_paths}
-        for path in {path if _load_of(path) in in_use else _load_of(path) for path in unused}:
+        emptied_loads = set(map(_load_of, unused)) - set(map(_load_of, self._own_paths))
+        for path in unused | emptied_loads:
             (self.folder / path).remove()
 
 
@@ -220,7 +220,7 @@ class Load:
         seen = Observation()
         measures = {"rows": F.count(F.lit(1)), **measures}
         rows = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
-        rows.drop(*omit).write.partitionBy(*by).parquet(self.folder.path)
+        self.folder.write(rows.drop(*omit), *by)
         measured = seen.get
         if measured["rows"]:
             inner = [f"/{name}" for name in self.folder.subfolders() if "=" in name] if by else [""]

@@ -7,8 +7,9 @@ from pyspark.sql import types as T
 
 from orderloom.operators.conform import apply_labels, strip_labels
 from orderloom.schemas.spec import TableSpec
+from orderloom.session import WIDE_ROW_SETTINGS, default_settings
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _DIALECT = {
     "header": "true",
@@ -32,7 +33,8 @@ def write_csv(rows: DataFrame, spec: TableSpec, folder: str) -> None:
     labelled = apply_labels(rows.withColumns({n: rows[n].cast("string") for n in times}), spec)
     first, *others = labelled.columns
     marked = labelled.toDF(BYTE_ORDER_MARK + first, *others)
-    marked.write.options(**_DIALECT, emptyValue="").csv(folder)
+    with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+        marked.write.options(**_DIALECT, emptyValue="").csv(folder)
 
 
 def read_csv(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:

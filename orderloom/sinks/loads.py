@@ -94,15 +94,17 @@ def replace_by_keys(
     doomed = distinct_keys(batch if deleting is None else deleting, keys)
     with table.load() as load:
         batch = fit_batch(batch, load.schema)
-        touched = None
-        if table.partitioning:
+        if not load.base.paths:
+            touched = set()
+        elif table.partitioning:
             # Reads only the key and partition columns. New rows need no partition rewritten.
             matched = lookup(load.stored(), doomed, keys, "left_semi", nulls_match)
-            touched = table.partitioning.partitions_of(matched) if load.base.paths else set()
-        elif doomed.isEmpty():
-            return 0
+            touched = table.partitioning.partitions_of(matched)
+        else:
+            touched = set() if doomed.isEmpty() else None
         kept = anti_join_keys(load.stored(touched), doomed, nulls_match)
-        written = load.write(_joined(batch, kept), omit=[_IS_NEW], inserted=F.count(_IS_NEW))
+        rows = _marked_union(batch, kept)
+        written = load.write(rows, omit=[_IS_NEW], inserted=F.count(_IS_NEW))
         if written["inserted"] or touched != set():
             load.commit(replacing=touched)
     return written["inserted"]
@@ -131,7 +133,7 @@ def replace_time_window(table: Table, batch: DataFrame, column: str, window: Tim
     with table.load() as load:
         kept = outside_window(load.stored(partial), column, window)
         written = load.write(
-            _joined(fit_batch(batch, load.schema), kept),
+            _marked_union(fit_batch(batch, load.schema), kept),
             omit=[_IS_NEW],
             gather=touched is None or len(touched) > _FEW_PARTITIONS,
             inserted=F.count(_IS_NEW),
@@ -145,8 +147,12 @@ def replace_time_window(table: Table, batch: DataFrame, column: str, window: Tim
 
 
 def _is_applied(load: Load, batch_id: int | None) -> bool:
-    return batch_id is not None and batch_id <= int(load.base.notes.get("batch", -1))
+    """Only the last batch can come again; an earlier one means that a checkpoint was lost."""
+    last = int(load.base.notes.get("batch", -1))
+    if batch_id is not None and batch_id < last:
+        raise ValueError(f"batch {batch_id} arrived after batch {last} had been applied")
+    return batch_id == last
 
 
-def _joined(batch: DataFrame, kept: DataFrame) -> DataFrame:
+def _marked_union(batch: DataFrame, kept: DataFrame) -> DataFrame:
     return union_batches([batch.withColumn(_IS_NEW, F.lit(True)), kept])

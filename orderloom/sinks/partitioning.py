@@ -55,8 +55,8 @@ class Partitioning:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in."""
-        values = rows.select(self.value()).distinct().collect()
-        return {NULL_PARTITION if value is None else str(value) for (value,) in values}
+        values = rows.select(self.value().cast("string")).distinct().collect()
+        return {value or NULL_PARTITION for (value,) in values}
 
     def spans_of(self, window: TimeRange) -> tuple[set[str], set[str]]:
         """The spans that ``window`` overlaps, and those of them that it covers only in part."""

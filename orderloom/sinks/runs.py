@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections import Counter
 
@@ -17,7 +18,10 @@ _log = logging.getLogger(__name__)
 
 
 class JobRun:
-    """One run of a job, with a folder of its own under the database's ``runs``."""
+    """One run of a job, with a folder of its own under the database's ``runs``.
+
+    Its counts and scores are logged and kept up to date there in ``summary.json``.
+    """
 
     def __init__(self, database: Database, job: str):
         self.database = database
@@ -36,16 +40,19 @@ class JobRun:
         return (self.folder / "export").path
 
     def count(self, **counts: int) -> None:
-        """Add to the run's counts and log them."""
+        """Add to the run's counts."""
         self.counts.update(counts)
-        _log.info("%s: %s", self.job, counts)
+        self._record(counts)
 
     def score(self, **scores: float | None) -> None:
-        """Log how well a model did and store the figures as the report ``scores``."""
-        self.scores = scores
-        _log.info("%s: %s", self.job, scores)
-        columns = [F.lit(value).cast("double").alias(name) for name, value in scores.items()]
-        self.report("scores", self.database.spark.range(1, numPartitions=1).select(*columns))
+        """Record how well a model did."""
+        self.scores.update(scores)
+        self._record(scores)
+
+    def summary(self) -> str:
+        """The counts and scores so far, as one line of JSON."""
+        figures = {**self.counts, **self.scores}
+        return json.dumps({"job": self.job, "folder": self.folder.path, **figures})
 
     def quarantine(
         self, kind: str, rows: DataFrame, bad: Column | None = None, **counts: Column
@@ -65,7 +72,7 @@ class JobRun:
         return self.database.spark.read.parquet((self.folder / "quarantine" / kind).path)
 
     def report(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet((self.folder / "reports" / name).path)
+        (self.folder / "reports" / name).write(rows)
 
     def reported(self, name: str) -> DataFrame:
         return self.database.spark.read.parquet((self.folder / "reports" / name).path)
@@ -73,3 +80,7 @@ class JobRun:
     def export(self, rows: DataFrame, spec: TableSpec) -> None:
         """Write ``rows`` as labelled CSV files into :attr:`export_folder`."""
         write_csv(rows, spec, self.export_folder)
+
+    def _record(self, figures: dict) -> None:
+        _log.info("%s: %s", self.job, figures)
+        self.folder.write_text("summary.json", self.summary())

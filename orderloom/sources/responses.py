@@ -22,10 +22,13 @@ from orderloom.operators.reshape import project_schema
 from orderloom.schemas.landed import ORDER, STOCK_RECORD
 from orderloom.schemas.spec import TableSpec
 from orderloom.scratch import materialize
+from orderloom.session import default_settings
 from orderloom.sources.tables import spread
 
 SUCCESS_CODE = 200
 _END_MARK = "end of response body"
+# A body that repeats a key is still JSON, in which the last value counts. Read at planning time.
+_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,9 @@ def validate_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     # The parser ignores whatever follows the first value, so the body goes into an array with an
     # end mark. Exploding the result keeps later filters from each parsing the body again.
     wrapped = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
-    parsed = spread(responses).withColumn("document", F.explode(F.array(F.try_parse_json(wrapped))))
+    document = F.explode(F.array(F.try_parse_json(wrapped)))
+    with default_settings(responses.sparkSession, _REPEATED_KEYS):
+        parsed = spread(responses).withColumn("document", document)
     envelope = F.when(
         F.try_variant_get("document", "$[1]", "string") == _END_MARK,
         F.try_variant_get("document", "$[0]", "struct<code: string, subCode: string>"),

@@ -34,7 +34,7 @@ def replay(*tables: tuple[DataFrame, str], installments: int = 3) -> Iterator[li
     streams = []
     for (rows, by), folder in zip(tables, folders):
         numbered = rows.withColumn("installment", _installment(rows, by, installments))
-        numbered.write.parquet((folder / "waiting").path, partitionBy="installment")
+        (folder / "waiting").write(numbered, "installment")
         streams.append(landing_stream(spark, (folder / "landing").create().path, rows.schema))
     for number in range(installments):
         for folder in folders:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.scratch import Scratch
+from orderloom.session import default_settings, is_one_machine
 from orderloom.sinks.catalog import Database
 
 _STATE_ON_DISK = {
@@ -70,21 +71,17 @@ def _writer(rows: DataFrame, database: Database, name: str, every: str | None) -
 
 @contextmanager
 def _running(spark: SparkSession) -> Iterator[list[StreamingQuery]]:
-    """Wait for the queries started in the block; if one fails, stop the others and raise.
-
-    They keep their state on disk unless the session chooses otherwise. The session's own settings
-    are put back afterwards.
-    """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    """Wait for the queries started in the block; if one fails, stop the others and raise."""
+    settings = dict(_STATE_ON_DISK)
+    if is_one_machine(spark):
+        # Every partition keeps a state store, and adaptive execution cannot merge those.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     queries: list[StreamingQuery] = []
     try:
-        for key in unset:
-            spark.conf.set(key, _STATE_ON_DISK[key])
-        yield queries
+        with default_settings(spark, settings):
+            yield queries
         while not all([query.awaitTermination(timeout=1) for query in queries]):
             continue
     finally:
-        for key in unset:
-            spark.conf.unset(key)
         for query in queries:
             query.stop()

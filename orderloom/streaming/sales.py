@@ -9,13 +9,7 @@ from orderloom.functions.measures import NET_FIELDS, net_amount, or_zero, total,
 from orderloom.operators.conform import select_ordered
 from orderloom.operators.orders import VERSION_ORDER, filter_deleted, line_fields, newest_documents
 from orderloom.operators.reshape import LINES, flatten_lines
-from orderloom.plans.sales_detail import (
-    ORDER_FIELDS,
-    is_loadable,
-    is_rejected,
-    sales_inputs,
-    sales_rows,
-)
+from orderloom.plans.sales_detail import ORDER_FIELDS, has_fate, sales_inputs, sales_rows
 from orderloom.schemas.sales import SALES_DETAIL
 from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database, Table
@@ -35,7 +29,7 @@ _DAY_AND_SHOP = "order_date date, shop_name string"
 _COUNTS = ("order_count", "line_count", "costed_lines")
 _AMOUNTS = ("net_amount", "profit")
 _FIGURES = ", ".join([*(f"{n} bigint" for n in _COUNTS), *(f"{n} decimal(28,4)" for n in _AMOUNTS)])
-_VERSION = "trade_no string, gmt_modified timestamp_ntz, doc_id bigint, is_delete int"
+_VERSION = "trade_no string, gmt_modified timestamp_ntz, doc_id bigint"
 
 
 def sync_sales_detail(
@@ -50,17 +44,19 @@ def sync_sales_detail(
     sales = database.table(table, SALES_DETAIL.schema, Partitioning("order_time", days=7))
     rejected = database.table(f"{table}_rejected", SALES_DETAIL.schema)
     versions = database.table(
-        f"{table}_versions", f"{_VERSION}, order_time timestamp_ntz", Partitioning("order_time", 28)
+        f"{table}_versions",
+        f"{_VERSION}, order_time timestamp_ntz",
+        Partitioning("order_time", days=28),
     )
     same_key = Window.partitionBy(*SALES_DETAIL.key).orderBy("line_pos")
 
     def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         orders = _newer_than_stored(newest_documents(batch, *batch.columns), versions)
         flat = sales_rows(orders, F.to_date("landed_at"), ["doc_id"])
-        rows = scratch.materialize(flat.withColumn("copy", F.row_number().over(same_key)))
-        append_rows(rejected, _published(rows.where(is_rejected())), batch_id=batch_id)
+        rows = scratch.materialize(flat.withColumn("copy", F.row_number().over(same_key)), "fate")
+        append_rows(rejected, _published(rows.where(has_fate("rejected"))), batch_id=batch_id)
         heads = rows.where(or_zero("line_pos") == 0).select(versions.read().columns)
-        lines = _published(rows.where(is_loadable() & (F.col("copy") == 1)))
+        lines = _published(rows.where(has_fate("loaded") & (F.col("copy") == 1)))
         replace_by_keys(sales, lines, _ORDER, deleting=heads)
         replace_by_keys(versions, heads, _ORDER)
 
@@ -79,7 +75,7 @@ def maintain_daily_profit(
     totals = database.table("daily_profit", f"{_DAY_AND_SHOP}, {_FIGURES}")
     contributions = database.table(
         "daily_profit_orders",
-        f"{_VERSION}, {_DAY_AND_SHOP}, {_FIGURES}",
+        f"{_VERSION}, is_delete int, {_DAY_AND_SHOP}, {_FIGURES}",
         Partitioning("order_date", days=28),
     )
 

@@ -87,7 +87,7 @@ def test_the_forecast_does_not_see_the_week_it_predicts(spark, run):
     odd = [sale("b", "2025-06-19", 900), sale("new", "2025-06-20"), sale("a", None), sale("", None)]
     forecast = forecast_weekly_demand(docs(spark, *steady, *odd), day("2025-06-19"), run)
     assert rows_of(forecast) == [("a", 5, 0, pytest.approx(5)), ("b", 5, 900, pytest.approx(5))]
-    assert run.reported("scores").first().zero_error == 900
+    assert spark.read.json(f"{run.folder.path}/summary.json").first().zero_error == 900
 
 
 def test_refund_scores_rank_refunded_lines_higher(spark, data_dir, run):
@@ -205,7 +205,7 @@ def test_most_titles_match_the_goods_they_are_booked_as(spark, data_dir):
 
 
 def test_terms_ignore_case_spacing_and_order(spark):
-    texts = frame(spark, "t string", ("Brö 薄荷面霜 M12 茶",), ("茶　m-12【薄荷面霜】BRÖ",))
+    texts = frame(spark, "t string", ("Brö 薄荷面霜 M12 茶",), ("茶\u3000m-12【薄荷面霜】BRÖ",))
     terms = ["12", "brö", "m", "茶", "荷面", "薄荷", "面霜"]
     assert rows_of(texts.select(listing_match.terms_of(F.col("t")))) == [(terms,), (terms,)]
 

@@ -9,7 +9,7 @@ from orderloom.audits import queries as audits
 from orderloom.defaults import AS_OF
 from orderloom.operators.joins import lookup
 from orderloom.plans import queries as plans
-from orderloom.plans.sales_detail import is_loadable, recent_sales_rows, table_rows
+from orderloom.plans.sales_detail import recent_sales_rows, table_rows
 from orderloom.reports import queries as reports
 from orderloom.sources.responses import ORDER_FEED, is_good, page_records, unwrap_pages
 from orderloom.sources.tables import read_table
@@ -57,7 +57,7 @@ def test_work_within_an_order_needs_no_extra_shuffle(spark, data_dir, plan_of, q
 
 def test_the_sales_snapshot_shuffles_once_after_reducing_each_task(spark, data_dir, plan_of):
     rows = recent_sales_rows(read_table(spark, data_dir, "order_docs"), AS_OF)
-    plan = plan_of(table_rows(rows.where(is_loadable())))
+    plan = plan_of(table_rows(rows))
     assert shuffles(plan) == 1
     assert "partial_max_by" in plan and "GreaterThanOrEqual(trade_time" in plan
     assert "seller_memo" not in plan

@@ -27,7 +27,7 @@ def test_snapshot_repairs_rejects_counts_labels_and_exports(spark, database):
     fallbacks = line("1", "G", source_trade_no="", inventory_warehouse_name="east", sell_total=5)
     given = docs(
         spark,
-        order("A", fallbacks, line("1", "repeat"), line("　", "G7"), None, online_trade_no="w"),
+        order("A", fallbacks, line("1", "repeat"), line("\u3000", "G7"), None, online_trade_no="w"),
         order("B", trade_time="2025-05-26 00:00:00"),
         order("C", line("nan"), trade_time="2025-06-25 23:59:59"),
         order("deleted", line("nan"), is_delete=1),

@@ -168,6 +168,8 @@ def test_numbered_batches_apply_once(spark, database):
         loads.append_rows(appended, one, batch_id)
         loads.fold_batch(summed, batch_id, lambda rows: rows.union(one).agg(F.sum("n").alias("n")))
     assert (appended.read().count(), rows_of(summed.read())) == (3, [(3,)])
+    with pytest.raises(ValueError, match="arrived after batch 2"):
+        loads.append_rows(appended, one, 0)
 
 
 def test_progress_without_its_tables_is_refused(spark, database):

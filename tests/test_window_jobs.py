@@ -80,7 +80,7 @@ def test_ledger_batches_replace_by_the_keys_given(spark, database):
 
 
 def test_ledger_rows_without_a_key_are_quarantined(spark, run):
-    ids = ["1", "　", "None", None]
+    ids = ["1", "\u3000", "None", None]
     rows = landed(spark, "ledger_rows", *({"trade_no": "A", "sub_trade_id": n} for n in ids))
     assert rows_of(ledger_loads.enforce_ledger_key(rows, run), "row_id") == [(1,)]
     assert run.quarantined("rows_without_key").count() == 3
