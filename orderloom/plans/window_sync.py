@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.conversion import parse
-from orderloom.operators.conform import conform, failed_conversions, stamp_load
+from orderloom.operators.conform import conform, failed_conversions, select_ordered, stamp_load
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranges import TimeRange, run_ranges
 from orderloom.plans.intake import take_in_files
@@ -90,28 +90,25 @@ def _replace_windows(
     cells: DataFrame, sync_runs: DataFrame, spec: TableSpec, run: JobRun, scratch: Scratch
 ) -> None:
     runs = run_ranges(sync_runs).select("run_id", "run_at", "range_start", "range_end", "refused")
-    checked = scratch.materialize(_with_reason(cells, runs, spec), "run_id")
-    run.quarantine(
-        "rejected_rows",
-        checked,
-        F.col("reason").isNotNull(),
-        delivered_rows=F.count("*"),
-        failed_cells=F.sum("failed_cells"),
-    )
-    accepted = checked.where("reason IS NULL").withColumn("updatetime", F.col("run_at"))
-    typed = conform(accepted, spec, keep=["run_id"])
+    staged = scratch.materialize(_sort_out(cells, runs, spec), "batch")
+    counts = staged.selectExpr("count(*) AS delivered_rows", "sum(failed_cells) AS failed_cells")
+    run.count(**counts.fillna(0).first().asDict())
+    run.quarantine("rejected_rows", staged.where("batch IS NULL").select("rejected.*"))
     table = run.database.table(spec.name, spec.schema, BY_ORDER_WEEK)
     for export in sorted(runs.collect()):
         if export.refused:
             run.count(refused_runs=1)
             continue
-        batch = typed.where(F.col("run_id") == export.run_id).drop("run_id")
+        batch = select_ordered(staged.where(F.col("batch") == export.run_id), spec.names)
         window = TimeRange(export.range_start, export.range_end)
         run.count(published_rows=replace_time_window(table, batch, "order_time", window))
 
 
-def _with_reason(cells: DataFrame, runs: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add why a row cannot be loaded, if so, and how many of its cells fail conversion."""
+def _sort_out(cells: DataFrame, runs: DataFrame, spec: TableSpec) -> DataFrame:
+    """Convert the rows, count their ``failed_cells`` and name the run that loads each in ``batch``.
+
+    A row that none can load has instead, in ``rejected``, its cells as written and the reason.
+    """
     order_time = parse("order_time", spec.types["order_time"])
     reason = (
         F.when(F.col("refused").isNull(), "unknown_run")
@@ -120,5 +117,11 @@ def _with_reason(cells: DataFrame, runs: DataFrame, spec: TableSpec) -> DataFram
         .when(order_time < F.col("range_start"), "before_window")
         .when(order_time >= F.col("range_end"), "after_window")
     )
-    findings = {"reason": reason, "failed_cells": failed_conversions(cells, spec.types)}
-    return lookup(cells, runs, ["run_id"]).withColumns(findings).drop("refused")
+    rejected = F.when(reason.isNotNull(), F.struct(*cells.columns, reason.alias("reason")))
+    findings = {
+        "batch": F.when(reason.isNull(), F.col("run_id")),
+        "rejected": rejected,
+        "failed_cells": failed_conversions(cells, spec.types),
+    }
+    checked = lookup(cells, runs, ["run_id"]).withColumns(findings)
+    return conform(checked.withColumn("updatetime", F.col("run_at")), spec, keep=findings)

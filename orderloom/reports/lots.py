@@ -16,6 +16,8 @@ from orderloom.operators.sequences import running_maxima, running_totals
 from orderloom.operators.stock import latest_pull
 
 _SKU = ["warehouse_name", "goods_no", "spec_name"]
+# A lot of this size meets any demand, so larger ones count as this and cannot overflow a sum.
+_PLENTY = 1e18
 
 
 def expiry_exposure(lot_records: DataFrame, stock_records: DataFrame, as_of: date) -> DataFrame:
@@ -96,7 +98,8 @@ def _demand(docs: DataFrame) -> DataFrame:
 
 
 def _supply(lot_records: DataFrame, as_of: date) -> DataFrame:
-    quantity = F.col("available_qty").try_cast(AMOUNT_TYPE)
+    finite = F.when(is_finite("available_qty"), F.least("available_qty", F.lit(_PLENTY)))
+    quantity = finite.try_cast(TOTAL_TYPE)
     return (
         lot_records.dropna(subset=_SKU)
         .where((quantity > 0) & (F.col("expiry_date") >= F.lit(as_of)))

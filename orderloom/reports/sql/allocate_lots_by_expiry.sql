@@ -11,7 +11,7 @@ WITH demand AS (
 ), supply AS (
     SELECT
         warehouse_name, goods_no, spec_name, batch_no, expiry_date,
-        sum(TRY_CAST(available_qty::VARCHAR AS DECIMAL(18, 4))) AS size,
+        sum(TRY_CAST(available_qty::VARCHAR AS DECIMAL(36, 4))) AS size,
         sum(size) OVER (
             PARTITION BY warehouse_name, goods_no, spec_name
             ORDER BY expiry_date, batch_no NULLS LAST) AS offered

@@ -12,6 +12,7 @@ from orderloom.operators.orders import element_count, is_deleted
 from orderloom.operators.reshape import LINES
 from orderloom.sinks.catalog import Database
 from orderloom.sources.responses import ORDER_FEED, is_good, page_records, unwrap_pages
+from orderloom.streaming.dedupe import drop_copies
 from orderloom.streaming.runner import append_to_tables
 
 # Documents that agree in these fields are the same version of an order.
@@ -45,7 +46,7 @@ def pass_distinct_versions(
     docs: DataFrame, database: Database, every: str | None = None
 ) -> DataFrame:
     """Append each version of an order once, however often and however late it lands again."""
-    versions = docs.select(*VERSION_FIELDS).dropDuplicates()
+    versions = drop_copies(docs.select(*VERSION_FIELDS))
     append_to_tables(database, {"order_versions": versions}, every)
     return database.read("order_versions")
 
@@ -71,10 +72,10 @@ def flag_stale_ledger_rows(
         docs.select(*CHANGE_FIELDS, F.to_date(modified).alias("day"))
         .join(run_days, "day")
         .where((modified > F.col("run_at")) & (modified <= deadline))
-        .dropDuplicates(["trade_no", "run_id", "doc_id"])
     )
-    pairs = ledger_rows.select("row_id", "run_id", "trade_no").join(changes, ["trade_no", "run_id"])
-    columns = ("row_id", "doc_id", "trade_no", "run_at", "gmt_modified", "trade_status")
-    stale = pairs.select(*columns, is_deleted().alias("deleted"))
+    told = ("doc_id", "trade_no", "run_at", "gmt_modified", "trade_status")
+    distinct = drop_copies(changes.select("run_id", *told, is_deleted().alias("deleted")))
+    exported = ledger_rows.select("row_id", "run_id", "trade_no")
+    stale = exported.join(distinct, ["trade_no", "run_id"]).select("row_id", *told, "deleted")
     append_to_tables(database, {"stale_ledger_rows": stale}, every)
     return database.read("stale_ledger_rows")

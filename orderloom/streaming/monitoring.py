@@ -14,6 +14,7 @@ from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database
 from orderloom.sinks.loads import fold_batch, replace_by_keys
 from orderloom.sinks.partitioning import Partitioning
+from orderloom.streaming.dedupe import drop_copies
 from orderloom.streaming.runner import for_each_batch
 
 _ALERT = ("trade_no", "warehouse_name", "trade_status", "last_ship_time")
@@ -38,7 +39,7 @@ def count_hourly_orders(
     timed = docs.withColumn("hour_start", floor_time("trade_time", 60)).dropna(subset="trade_time")
     is_late = F.col("landed_at") - F.col("trade_time") > F.lit(late_after)
     documents = timed.select(*key, "landed_at", is_late.alias("is_late"))
-    orders = timed.select(*key, "trade_no").dropDuplicates()
+    orders = drop_copies(timed.select(*key, "trade_no"))
     counts = (
         union_batches([documents, orders])
         .groupBy(*key)

@@ -121,6 +121,7 @@ def test_ragged_records_get_the_union_of_their_keys(spark):
 
 
 def test_rejected_responses_are_quarantined_with_their_bodies(spark, run):
+    # The broken bodies are made up for the test.
     pages = [{"scroll_id": "", "body": "?"}, order_page("", "a", "T"), {"scroll_id": "a"}]
     sources = {"orders": (landed(spark, "order_pages", *pages), ORDER_FEED)}
     rejected = feeds.rejected_responses(sources, run)

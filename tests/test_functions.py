@@ -18,6 +18,7 @@ def values(rows, column):
     return [value for (value,) in rows.select(column).collect()]
 
 
+# Cells made up for the test, many of them damaged on purpose, with what each should become.
 CONVERSIONS = {
     "AMOUNT": {
         " 12.5 ": D("12.5"),

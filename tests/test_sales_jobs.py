@@ -78,6 +78,7 @@ def test_only_partial_mode_publishes_after_a_broken_fetch(spark, database):
         {"tradeNo": "deleted", "isDelete": "1"},
         {"tradeStatus": 10},
     ]
+    # The error page and the unreadable cost are made up for the test.
     broken = (order_page("", "next", *orders), {"scroll_id": "next", "body": "<html>"})
     with pytest.raises(IncompleteFetchError, match="1 of 1 fetches"):
         sync(*broken)
@@ -94,6 +95,7 @@ def test_only_partial_mode_publishes_after_a_broken_fetch(spark, database):
 
 def test_reimport_keeps_stored_measures_and_reports_what_it_mends(spark, database):
     header = ["毛利额", "子订单ID", "订单编号", "货品编号"]
+    # The damaged cells and the cut-off file are made up for the test.
     files = landed(
         spark,
         "export_files",

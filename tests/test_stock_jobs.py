@@ -65,6 +65,7 @@ def test_extra_columns_get_one_type_over_all_files_and_keep_it(spark, database):
         ("007", None, Decimal("0.5"), TODAY),
         ("12", 3, 2, TODAY),
     ]
+    # The damaged cells and the cut-off workbook are made up for the test.
     run = load(csv_file(["boxes", "库存数量"], ["many", "1e30"]))
     assert dict(database.read("warehouse_stock").dtypes[22:]) == extras
     assert (run.counts["failed_cells"], run.counts["published_rows"]) == (2, 1)

@@ -123,6 +123,7 @@ def test_each_warehouse_keeps_its_own_newest_pull(database, land, interrupt):
 
 
 def test_pages_are_ingested_or_quarantined_once(database, land):
+    # The error page is made up for the test.
     for pages in ([order_page("", "", "A", "A"), {"body": "<html>"}], [order_page("", "", "B")]):
         orders = ingest.ingest_order_pages(land(*pages, table="order_pages"), database)
     assert rows_of(orders, "trade_no", "order_pos") == [("A", 0), ("A", 1), ("B", 0)]
