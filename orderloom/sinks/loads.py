@@ -18,6 +18,7 @@ from orderloom.operators.merge import anti_join_keys, distinct_keys, fit_batch,
 from orderloom.operators.ranges import TimeRange
 from orderloom.operators.reshape import union_batches
 from orderloom.sinks.catalog import Database, Load, Table
+from orderloom.sinks.partitioning import Partitioning
 
 _IS_NEW = "_is_new"
 # Up to this many partitions, a file per task and partition is cheaper than a shuffle.
@@ -89,19 +90,13 @@ def replace_by_keys(
 
     Lines that an order has lost thus vanish. ``deleting`` gives the keys to delete instead, as is
     needed for orders that are gone altogether. A null key matches nothing unless ``nulls_match``.
-    The keys are read twice and the batch once. Returns the number of rows inserted.
+    Keys that include the partitioning column spare a search through the stored keys. Returns the
+    number of rows inserted.
     """
     doomed = distinct_keys(batch if deleting is None else deleting, keys)
     with table.load() as load:
         batch = fit_batch(batch, load.schema)
-        if not load.base.paths:
-            touched = set()
-        elif table.partitioning:
-            # Reads only the key and partition columns. New rows need no partition rewritten.
-            matched = lookup(load.stored(), doomed, keys, "left_semi", nulls_match)
-            touched = table.partitioning.partitions_of(matched)
-        else:
-            touched = set() if doomed.isEmpty() else None
+        touched = _partitions_holding(doomed, load, table.partitioning, nulls_match)
         kept = anti_join_keys(load.stored(touched), doomed, nulls_match)
         rows = _marked_union(batch, kept)
         written = load.write(rows, omit=[_IS_NEW], inserted=F.count(_IS_NEW))
@@ -146,6 +141,21 @@ def replace_time_window(table: Table, batch: DataFrame, column: str, window: Tim
     return written["inserted"]
 
 
+def _partitions_holding(
+    keys: DataFrame, load: Load, partitioning: Partitioning | None, nulls_match: bool
+) -> set[str] | None:
+    """The partitions to rewrite so as to delete ``keys``; ``None`` stands for the whole table."""
+    if not load.base.paths:
+        return set()
+    if not partitioning:
+        return set() if keys.isEmpty() else None
+    if partitioning.column in keys.columns:
+        return partitioning.partitions_of(keys)
+    # Reads only the key and partitioning columns.
+    matched = lookup(load.stored(), keys, keys.columns, "left_semi", nulls_match)
+    return partitioning.partitions_of(matched)
+
+
 def _is_applied(load: Load, batch_id: int | None) -> bool:
     """Only the last batch can come again; an earlier one means that a checkpoint was lost."""
     last = int(load.base.notes.get("batch", -1))

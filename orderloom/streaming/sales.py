@@ -24,7 +24,6 @@ DAILY_PROFIT_FIELDS = (
     *(f"{LINES}.{name}" for name in (*NET_FIELDS, "cost")),
 )
 
-_ORDER = ["trade_no"]
 _DAY_AND_SHOP = "order_date date, shop_name string"
 _COUNTS = ("order_count", "line_count", "costed_lines")
 _AMOUNTS = ("net_amount", "profit")
@@ -49,16 +48,19 @@ def sync_sales_detail(
         Partitioning("order_time", days=28),
     )
     same_key = Window.partitionBy(*SALES_DETAIL.key).orderBy("line_pos")
+    place = ["trade_no", "order_time"]
 
     def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         orders = _newer_than_stored(newest_documents(batch, *batch.columns), versions)
-        flat = sales_rows(orders, F.to_date("landed_at"), ["doc_id"])
+        flat = sales_rows(orders, F.to_date("landed_at"), ["doc_id", "stored"])
         rows = scratch.materialize(flat.withColumn("copy", F.row_number().over(same_key)), "fate")
         append_rows(rejected, _published(rows.where(has_fate("rejected"))), batch_id=batch_id)
-        heads = rows.where(or_zero("line_pos") == 0).select(versions.read().columns)
+        heads = rows.where(or_zero("line_pos") == 0)
+        # Where each order lay, and where it lies already if this batch stopped midway before.
+        places = _stored(heads).select(*place).union(heads.select(*place))
         lines = _published(rows.where(has_fate("loaded") & (F.col("copy") == 1)))
-        replace_by_keys(sales, lines, _ORDER, deleting=heads)
-        replace_by_keys(versions, heads, _ORDER)
+        for target, new in ((sales, lines), (versions, heads.select(versions.read().columns))):
+            replace_by_keys(target, new, place, deleting=places, nulls_match=True)
 
     for_each_batch(database, table, sales_inputs(docs, "doc_id", "landed_at"), apply, every)
     return sales.read()
@@ -80,12 +82,13 @@ def maintain_daily_profit(
     )
 
     def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        new = scratch.materialize(_newer_than_stored(_contributions(batch), contributions))
-        old = contributions.read().join(new, _ORDER, "left_semi")
+        changed = scratch.materialize(_newer_than_stored(_contributions(batch), contributions))
+        new, old = changed.drop("stored"), _stored(changed)
         taken_back = old.withColumns({name: -F.col(name) for name in (*_COUNTS, *_AMOUNTS)})
         changes = filter_deleted(new.unionByName(taken_back))
         fold_batch(totals, batch_id, lambda stored: _add_up(stored, changes))
-        replace_by_keys(contributions, new, _ORDER)
+        place = ["trade_no", "order_date"]
+        replace_by_keys(contributions, new, place, deleting=old, nulls_match=True)
 
     for_each_batch(database, totals.name, docs, apply, every)
     return totals.read()
@@ -96,10 +99,15 @@ def _published(rows: DataFrame) -> DataFrame:
 
 
 def _newer_than_stored(orders: DataFrame, versions: Table) -> DataFrame:
-    version = F.struct(*VERSION_ORDER)
-    stored = versions.read().select(*_ORDER, version.alias("_stored"))
-    is_newer = F.col("_stored").isNull() | (version > F.col("_stored"))
-    return orders.join(stored, _ORDER, "left").where(is_newer).drop("_stored")
+    """The orders that are new or newer than their row in ``versions``, with that row ``stored``."""
+    known = versions.read().select("trade_no", F.struct("*").alias("stored"))
+    stored_version = F.struct(*(f"stored.{name}" for name in VERSION_ORDER))
+    is_newer = F.col("stored").isNull() | (F.struct(*VERSION_ORDER) > stored_version)
+    return orders.join(known, "trade_no", "left").where(is_newer)
+
+
+def _stored(orders: DataFrame) -> DataFrame:
+    return orders.where("stored IS NOT NULL").select("stored.*")
 
 
 def _contributions(docs: DataFrame) -> DataFrame:

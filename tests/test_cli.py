@@ -45,12 +45,16 @@ def test_mistakes_end_with_a_message_and_a_failure_status(spark, landed, target,
     assert "no query named" in capsys.readouterr().err
 
 
-def test_a_snapshot_is_published_and_mirrored(spark, landed, target, capsys):
-    url = Connection.in_process(spark).url
-    assert cli.main(["channel-snapshot", *landed, *target]) == 0
-    assert cli.main(["mirror", "channels", "--url", url, *target]) == 0
-    published, mirrored = map(json.loads, capsys.readouterr().out.splitlines())
-    assert published["published_rows"] == mirrored["published_rows"] > 0
+def test_a_snapshot_is_published_and_mirrored(spark, database, landed, target, capsys):
+    def loaded(*arguments):
+        assert cli.main([*arguments, *target]) == 0
+        return json.loads(capsys.readouterr().out)["published_rows"]
+
+    mirror = ["mirror", "channels", "--url", Connection.in_process(spark).url, "--target"]
+    rows = loaded("channel-snapshot", *landed)
+    assert rows == database.read("channels").count() == loaded(*mirror, "whole")
+    assert rows == loaded(*mirror, "keyed", "--by-keys", "shop_id")
+    assert rows == loaded(*mirror, "timed", "--by-time", "updatetime")
 
 
 def test_a_backfill_resumes_in_a_new_process(landed, tmp_path):

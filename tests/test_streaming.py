@@ -51,7 +51,9 @@ def test_old_versions_change_nothing_and_never_revive_an_order(database, land, i
     second = version(2, line("kept"), line("None"))
     interrupt(sales.sync_sales_detail, land(second))
     assert keys_after(version(1, line("old"))) == [("kept",)]
-    interrupt(sales.sync_sales_detail, land(version(3, is_delete=1)))
+    interrupt(sales.sync_sales_detail, land(version(3, line("moved"), trade_time=None)))
+    assert keys_after(second) == [("moved",)]
+    interrupt(sales.sync_sales_detail, land(version(4, is_delete=1)))
     assert keys_after(second) == []
     assert rows_of(database.read("sales_detail_rejected"), "sub_trade_id") == [("None",)]
 
