@@ -14,7 +14,7 @@ from orderloom.operators.dedupe import last_per_key
 from orderloom.operators.joins import lookup
 from orderloom.operators.orders import is_deleted, line_fields, newest_documents
 from orderloom.operators.ranges import LOOKBACK_DAYS
-from orderloom.operators.reshape import flatten_lines, union_batches
+from orderloom.operators.reshape import flatten_lines, opens_order, union_batches
 from orderloom.schemas.spec import TableSpec
 from orderloom.sinks.runs import JobRun
 from orderloom.sources.exports import decode_exports, file_summaries
@@ -50,7 +50,7 @@ def sales_load_counts(docs: DataFrame) -> DataFrame:
         flatten_lines(narrow, keep_lineless=True)
         .groupBy("landed_on", "warehouse_name")
         .agg(
-            F.count_if(or_zero("line_pos") == 0).alias("documents"),
+            F.count_if(opens_order()).alias("documents"),
             F.count_distinct("trade_no").alias("order_count"),
             F.count_if(F.col("line_pos").isNull()).alias("lineless_documents"),
             F.count("*").alias("flattened_rows"),

@@ -65,6 +65,11 @@ def differ(amount: Column | str, other: Column | str) -> Column:
     return F.abs(as_column(amount) - as_column(other)) > F.lit(CENT)
 
 
+def change_type(old: str, new: str) -> Column:
+    """Name the change between two amounts, each of which is null where it is absent."""
+    return F.when(F.isnull(old), "added").when(F.isnull(new), "removed").otherwise("changed")
+
+
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
     """The exact quotient of two decimals, cut towards zero."""
     return F.call_function("div", dividend, divisor)

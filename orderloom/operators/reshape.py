@@ -71,6 +71,11 @@ def flatten_lines(docs: DataFrame, prefix: str = "", keep_lineless: bool = False
     )
 
 
+def opens_order() -> Column:
+    """True on exactly one flattened row of each order: its first line, or its only row if none."""
+    return F.coalesce("line_pos", F.lit(0)) == 0
+
+
 def nested_to_json(rows: DataFrame, blank_if_empty: bool = True) -> DataFrame:
     """Turn arrays, maps and structs into compact JSON text, keeping their nulls."""
     texts = {}

@@ -16,33 +16,32 @@ from orderloom.functions.times import floor_time
 from orderloom.scratch import materialize
 
 
-def hourly_window(keys: Sequence[str], time: str) -> WindowSpec:
-    """A key's rows within one hour, in time order."""
-    return Window.partitionBy(*keys, floor_time(time, 60)).orderBy(time)
+def lane(hour: Column, at_edge: Column) -> Column:
+    """The partitioning that links a key's hours up, after a window has worked within each.
 
-
-def hour_edges_window(keys: Sequence[str], time: str, at_edge: Column) -> WindowSpec:
-    """The companion of :func:`hourly_window` that links the hours up.
-
-    The first and last row of each hour (``at_edge``) meet in one partition per key, whose size the
-    calendar bounds. All other rows stay with their hour.
+    The first and last row of every hour (``at_edge``) share one lane, whose size the calendar
+    bounds. All other rows stay with their hour.
     """
-    return Window.partitionBy(*keys, F.when(~at_edge, floor_time(time, 60))).orderBy(time)
+    return F.when(~at_edge, hour)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, *columns: str) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, null for its first.
 
-    ``time`` must be unique within a key and never null.
+    ``time`` must be unique within a key and never null. The result is partitioned by ``keys`` and
+    an added ``lane``, so grouping by those and more needs no shuffle.
     """
     values = F.struct(*columns)
-    hour = hourly_window(keys, time)
-    within = rows.withColumns(
-        {"previous": F.lag(values).over(hour), "_ends_hour": F.lead(time).over(hour).isNull()}
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy(time)
+    in_lane = Window.partitionBy(*keys, "lane").orderBy(time)
+    at_edge = F.lag(time).over(in_hour).isNull() | F.lead(time).over(in_hour).isNull()
+    return (
+        rows.withColumn("_hour", floor_time(time, 60))
+        .withColumn("previous", F.lag(values).over(in_hour))
+        .withColumn("lane", lane(F.col("_hour"), at_edge))
+        .withColumn("previous", F.coalesce("previous", F.lag(values).over(in_lane)))
+        .drop("_hour")
     )
-    edges = hour_edges_window(keys, time, F.col("previous").isNull() | F.col("_ends_hour"))
-    previous = F.coalesce("previous", F.lag(values).over(edges))
-    return within.withColumn("previous", previous).drop("_ends_hour")
 
 
 def running_totals(

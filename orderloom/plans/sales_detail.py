@@ -6,25 +6,28 @@ kept by snapshot or by upsert. :mod:`orderloom.streaming.sales` keeps it from a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderloom.functions import measures
-from orderloom.functions.conversion import INTEGER, TIME
-from orderloom.functions.text import PRINTED_NULLS, first_non_empty, is_missing
+from orderloom.functions.conversion import TIME
+from orderloom.functions.text import PRINTED_NULLS
 from orderloom.functions.times import month_of
 from orderloom.operators import conform
-from orderloom.operators.dedupe import first_per_key
 from orderloom.operators.merge import batches_by
-from orderloom.operators.orders import is_deleted, line_fields, newest_documents
-from orderloom.operators.ranges import TimeRange
-from orderloom.operators.reshape import LINE_PREFIX, LINES, flatten_lines, project_schema
+from orderloom.operators.reshape import LINES, opens_order
+from orderloom.operators.sales_rows import (
+    ORDER_FIELDS,
+    has_fate,
+    lacks_key,
+    recent_sales_rows,
+    sales_inputs,
+    sales_rows,
+    table_rows,
+)
 from orderloom.plans.intake import take_in_feed, take_in_files
-from orderloom.schemas.landed import ORDER, ORDER_LINE
-from orderloom.schemas.sales import COST_NOTE, SALES_DETAIL
+from orderloom.schemas.sales import SALES_DETAIL
 from orderloom.schemas.spec import Field
 from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database
@@ -35,86 +38,17 @@ from orderloom.sources.paging import records_read
 from orderloom.sources.responses import ORDER_FEED
 from orderloom.sources.tables import spread
 
-# The table's columns and the two inputs that only help to derive them.
-_WORKING = SALES_DETAIL.extended(
-    Field("line_trade_no", source="goods_source_trade_no"), Field("is_delete", type=INTEGER)
-)
-_SOURCES = {field.source or field.name for field in _WORKING.fields}
-
-# All that the table needs of an order, as dotted paths.
-ORDER_FIELDS = (
-    *(name for name in ORDER.names if name in _SOURCES),
-    *(f"{LINES}.{name}" for name in ORDER_LINE.names if LINE_PREFIX + name in _SOURCES),
-)
-# The few of those that decide whether a line is loaded.
+# The few fields of a document that decide whether a line is loaded.
 _DECIDING_FIELDS = (
-    *("trade_no", "trade_time", "gmt_modified", "is_delete"),
-    *(f"{LINES}.sub_trade_id", f"{LINES}.goods_no"),
+    "trade_no",
+    "trade_time",
+    "gmt_modified",
+    "is_delete",
+    f"{LINES}.sub_trade_id",
+    f"{LINES}.goods_no",
 )
 
 
-def sales_inputs(docs: DataFrame, *keep: str, fields: Sequence[str] = ORDER_FIELDS) -> DataFrame:
-    """Cut documents down to ``keep`` and ``fields``. Fields that they lack count as null."""
-    header = [path for path in fields if path in ORDER.names]
-    docs = conform.add_missing_columns(docs, project_schema(ORDER, header))
-    present = docs.schema[LINES].dataType.elementType.names if LINES in docs.columns else []
-    # Lines count even if they have none of the fields, so any one field then stands for them.
-    lines = [name for name in present if f"{LINES}.{name}" in fields] or present[:1]
-    return docs.select(*keep, *header, *([line_fields(*lines)] if lines else []))
-
-
-def sales_rows(orders: DataFrame, data_date: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per line or lineless order with all the table's columns, before any is dropped.
-
-    Each row's ``fate`` says whether it is to be ``loaded``, belongs to a ``deleted`` order or is
-    ``rejected`` for lack of a key. Rows also have ``keep``, ``line_pos`` and ``key_repaired``.
-    Values may come typed or as text. Does not shuffle, and leaves the key as written so that a
-    partitioning by it still holds.
-    """
-    flat = flatten_lines(orders, LINE_PREFIX, keep_lineless=True)
-    named = conform.rename_columns(flat, _WORKING.renames)
-    complete = conform.add_missing_columns(named, _WORKING.schema)
-    typed = conform.cast_to_schema(complete, _WORKING.types)
-    net = measures.net_amount("share_favourable_after_fee", "divide_sell_total", "sales_amount")
-    profit = measures.gross_profit(net, "cost_amount")
-    derived = typed.withColumns(
-        {
-            "online_order_no": first_non_empty("line_trade_no", "online_trade_no"),
-            "display_warehouse_name": first_non_empty("inventory_warehouse_name", "warehouse_name"),
-            "share_favourable_after_fee": net,
-            "allocated_unit_price": measures.allocated_unit_price(net, "sales_qty"),
-            "gross_profit_amount": profit,
-            "gross_profit_rate": measures.gross_profit_rate(profit, net),
-            "cost_note": F.lit(COST_NOTE),
-            "data_date": data_date,
-        }
-    )
-    fate = F.when(is_deleted(), "deleted").when(_lacks_key(), "rejected").otherwise("loaded")
-    keyed = conform.fill_surrogate_key(derived, "line_pos").withColumn("fate", fate)
-    columns = [*SALES_DETAIL.names, *keep, "line_pos", "key_repaired", "fate"]
-    return conform.normalize_nulls(conform.select_ordered(keyed, columns), skip=SALES_DETAIL.key)
-
-
-def has_fate(fate: str) -> Column:
-    return F.col("fate") == fate
-
-
-def recent_sales_rows(
-    docs: DataFrame, load_date: date, fields: Sequence[str] = ORDER_FIELDS
-) -> DataFrame:
-    """:func:`sales_rows` of the newest documents of the last 31 days' orders, with ``doc_id``."""
-    inputs = sales_inputs(docs, "doc_id", fields=fields)
-    recent = TimeRange.rolling_days(load_date).contains("trade_time")
-    orders = newest_documents(inputs, *inputs.columns, where=recent)
-    return sales_rows(orders, F.lit(load_date), ["doc_id"])
-
-
-def table_rows(rows: DataFrame, order: Sequence[str] = ("line_pos",)) -> DataFrame:
-    """The table's own columns, from each key's first row to be loaded, by ``order``."""
-    ordered = conform.select_ordered(rows.where(has_fate("loaded")), [*SALES_DETAIL.names, *order])
-    return first_per_key(ordered, SALES_DETAIL.key, order).drop(*order)
-
-
 def sync_sales_orders(
     responses: DataFrame,
     database: Database,
@@ -144,12 +78,18 @@ def snapshot_sales_detail(
 ) -> JobRun:
     """Replace the table with the current orders placed on ``load_date`` or the 30 days before."""
     run = JobRun(database, "sales_detail_snapshot")
-    # A narrow pass of its own costs far less than storing the wide rows for two uses.
-    deciding = recent_sales_rows(docs, load_date, _DECIDING_FIELDS)
+    # A narrow pass does the accounting, which costs far less than storing the wide rows for two
+    # uses. It also finds the first document that the wide pass has to read.
     traced = ("doc_id", "line_pos", *SALES_DETAIL.key, "order_time", "goods_no")
-    outline = deciding.select(*traced, "key_repaired", "fate")
+    landing = Observation()
+    outline = (
+        recent_sales_rows(docs, load_date, _DECIDING_FIELDS)
+        .select(*traced, "key_repaired", "fate")
+        .observe(landing, F.min("doc_id").alias("first"))
+    )
     run.quarantine("rejected_rows", outline, has_fate("rejected"), **_stage_counts())
-    _publish(table_rows(recent_sales_rows(docs, load_date)), run, table)
+    rows = recent_sales_rows(docs, load_date, first_doc_id=landing.get["first"])
+    _publish(table_rows(rows), run, table)
     return run
 
 
@@ -169,11 +109,11 @@ def reimport_sales_csv(
         run.quarantine(
             "rejected_rows",
             cells.withColumn("failed_cells", conform.failed_conversions(cells, SALES_DETAIL.types)),
-            _lacks_key(),
+            lacks_key(),
             repaired_keys=F.count_if("key_repaired"),
             failed_cells=F.sum("failed_cells"),
         )
-        keyed = cells.where(~_lacks_key()).withColumn("fate", F.lit("loaded"))
+        keyed = cells.where(~lacks_key()).withColumn("fate", F.lit("loaded"))
         typed = conform.cast_to_schema(keyed, SALES_DETAIL.types)
         _publish(table_rows(conform.normalize_nulls(typed), ["file_id", "record_no"]), run, table)
     return run
@@ -204,13 +144,9 @@ def upsert_sales_detail(
     return run
 
 
-def _lacks_key() -> Column:
-    return is_missing("trade_no") | is_missing("sub_trade_id")
-
-
 def _stage_counts() -> dict[str, Column]:
     return {
-        "orders": F.count_if(measures.or_zero("line_pos") == 0),
+        "orders": F.count_if(opens_order()),
         "flattened_rows": F.count("*"),
         "deleted_rows": F.count_if(has_fate("deleted")),
         "repaired_keys": F.count_if(~has_fate("deleted") & F.col("key_repaired")),

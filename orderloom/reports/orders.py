@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.measures import AMOUNT_TYPE, or_zero, total
+from orderloom.functions.measures import AMOUNT_TYPE, change_type, or_zero, total
 from orderloom.functions.text import is_missing
+from orderloom.functions.times import floor_time
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
 from orderloom.operators.orders import (
@@ -19,15 +20,10 @@ from orderloom.operators.orders import (
     order_versions,
 )
 from orderloom.operators.reshape import LINES, flatten_lines
-from orderloom.operators.sequences import hour_edges_window, hourly_window, with_previous
+from orderloom.operators.sequences import lane, with_previous
 from orderloom.scratch import materialize
 
 
-def change_type(old: str, new: str) -> Column:
-    """Name the change between two sides, each of which is null where it is absent."""
-    return F.when(F.isnull(old), "added").when(F.isnull(new), "removed").otherwise("changed")
-
-
 def status_history(docs: DataFrame) -> DataFrame:
     """The periods in which each order kept its status and delete flag, without gaps or overlaps.
 
@@ -36,9 +32,10 @@ def status_history(docs: DataFrame) -> DataFrame:
     """
     state = F.struct("trade_status", is_deleted().alias("deleted")).alias("state")
     changes = ~F.col("state").eqNullSafe(F.col("state_before"))
-    hour = hourly_window(["trade_no"], "gmt_modified")
+    hour = Window.partitionBy("trade_no", "hour").orderBy("gmt_modified")
     whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = order_versions(docs, state).withColumns(
+    versions = order_versions(docs, state).withColumn("hour", floor_time("gmt_modified", 60))
+    numbered = versions.withColumns(
         {
             "state_before": F.lag("state").over(hour),
             "number": F.row_number().over(hour),
@@ -52,8 +49,8 @@ def status_history(docs: DataFrame) -> DataFrame:
         }
     )
     at_edge = (F.col("number") == 1) | F.col("until").isNull()
-    edges = hour_edges_window(["trade_no"], "gmt_modified", F.col("at_edge"))
-    linked = stretches.withColumn("at_edge", at_edge).withColumns(
+    edges = Window.partitionBy("trade_no", "lane").orderBy("gmt_modified")
+    linked = stretches.withColumn("lane", lane(F.col("hour"), at_edge)).withColumns(
         {
             "state_before": F.coalesce("state_before", F.lag("state").over(edges)),
             "until": F.coalesce("until", F.lead("gmt_modified").over(edges)),
@@ -62,7 +59,7 @@ def status_history(docs: DataFrame) -> DataFrame:
     period_start = F.max(F.when(changes, F.col("gmt_modified"))).over(edges)
     return (
         linked.withColumn("valid_from", period_start)
-        .groupBy("trade_no", "valid_from", "state.trade_status", "state.deleted")
+        .groupBy("trade_no", "lane", "valid_from", "state.trade_status", "state.deleted")
         .agg(
             F.max_by("until", "gmt_modified").alias("valid_to"),
             F.sum("versions").alias("version_count"),
@@ -79,12 +76,12 @@ def line_changes(docs: DataFrame) -> DataFrame:
     key = ("trade_no", "gmt_modified")
     lines = (
         pairs.where(F.col("previous").isNotNull() & ~before.eqNullSafe(after))
-        .select(*key, F.posexplode(F.array(before, after)).alias("side", "lines"))
-        .select(*key, "side", F.inline("lines"))
+        .select(*key, "lane", F.posexplode(F.array(before, after)).alias("side", "lines"))
+        .select(*key, "lane", "side", F.inline("lines"))
     )
     old, new = (total(F.when(F.col("side") == side, or_zero("sell_count"))) for side in (0, 1))
     return (
-        lines.groupBy(*key, "goods_no")
+        lines.groupBy(*key, "lane", "goods_no")
         .agg(old.alias("old_qty"), new.alias("new_qty"))
         .where("old_qty IS DISTINCT FROM new_qty")
         .withColumn("change_type", change_type("old_qty", "new_qty"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.defaults import AS_OF
-from orderloom.plans.sales_detail import recent_sales_rows, table_rows
+from orderloom.operators.sales_rows import recent_sales_rows, table_rows
 from orderloom.reports import (
     bundles,
     customers,

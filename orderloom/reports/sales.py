@@ -14,6 +14,7 @@ from orderloom.operators.dedupe import last_per_key
 from orderloom.operators.joins import lookup
 from orderloom.operators.orders import current_lines, current_orders, is_gift, is_refunded
 from orderloom.operators.ranges import TimeRange
+from orderloom.operators.reshape import opens_order
 
 
 def sales_summary(sales_detail: DataFrame, *by: Column | str) -> DataFrame:
@@ -107,7 +108,7 @@ def profit_by_channel_brand(docs: DataFrame) -> DataFrame:
         .groupBy(*dimensions)
         .agg(
             F.count_if("opens_brand").alias("orders_with_brand"),
-            F.count_if(F.col("line_pos") == 0).alias("orders"),
+            F.count_if(opens_order()).alias("orders"),
             F.count("*").alias("line_count"),
             F.count_if(_profit() < 0).alias("loss_lines"),
             *(total(amount).alias(name) for name, amount in amounts.items()),
@@ -134,7 +135,7 @@ def daily_channel_sales(docs: DataFrame) -> DataFrame:
         lines.where("trade_time IS NOT NULL")
         .groupBy("shop_name", F.to_date("trade_time").alias("order_date"))
         .agg(
-            F.count_if(or_zero("line_pos") == 0).alias("order_count"),
+            F.count_if(opens_order()).alias("order_count"),
             total_or_zero("net").alias("net_amount"),
         )
     )

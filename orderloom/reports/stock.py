@@ -11,6 +11,7 @@ from orderloom.functions.conversion import DATE, parse
 from orderloom.functions.measures import (
     AMOUNT_TYPE,
     TOTAL_TYPE,
+    change_type,
     differ,
     gross_profit,
     or_zero,
@@ -26,7 +27,6 @@ from orderloom.operators.orders import current_lines, shipping_warehouse
 from orderloom.operators.ranges import TimeRange
 from orderloom.operators.reshape import union_batches
 from orderloom.operators.stock import latest_pull
-from orderloom.reports.orders import change_type
 
 _INBOUND = ("purchasing_quantity", "allocate_quantity", "sales_return_quantity")
 

@@ -33,8 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAGE_SIZE = 200
 _RESPONSES_PER_BATCH = 50
 
+# Takes a request and returns the response's body. A request holds the columns of its fetch, the
+# feed's page column, the ``fields`` wanted and the number of the ``attempt``.
 PageReader = Callable[[Mapping[str, Any]], str | None]
-"""Takes a fetch's columns, the feed's page column and ``attempt``; returns the response body."""
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,13 @@ def extract_feed(
     so using them never calls the service again. A lost task repeats only its own fetches.
     """
     walk = _Walk(
-        reader, pacing, feed.page_column, feed.records_path, feed.cursor_path, feed.sub_code_fails
+        reader,
+        pacing,
+        feed.field_list(),
+        feed.page_column,
+        feed.records_path,
+        feed.cursor_path,
+        feed.sub_code_fails,
     )
     page_type = "string" if feed.cursor_path else "int"
     added = T.StructType.fromDDL(
@@ -97,8 +104,11 @@ def extract_feed(
 
 @dataclass(frozen=True)
 class _Walk:
+    """The part that runs in tasks. It holds plain values, as executors may not know ``Feed``."""
+
     reader: PageReader
     pacing: Pacing
+    fields: str
     page_column: str
     records_path: str
     cursor_path: str | None
@@ -123,7 +133,7 @@ class _Walk:
 
     def _request(self, request: dict) -> dict:
         try:
-            body, error = self.reader(request), None
+            body, error = self.reader({**request, "fields": self.fields}), None
         except Exception as failure:
             # Only the kind of failure is kept: its message may quote a signed address.
             body, error = None, type(failure).__name__

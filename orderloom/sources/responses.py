@@ -50,6 +50,15 @@ class Feed:
         """The same feed, of whose records only these dotted paths are read."""
         return replace(self, record=project_schema(self.record, paths))
 
+    def field_list(self) -> str:
+        """The fields to ask the service for: its own names, comma-separated, dotted into arrays."""
+        paths = []
+        for member in self.record:
+            name = self.spellings.get(member.name, _camel_case(member.name))
+            inner = getattr(getattr(member.dataType, "elementType", None), "names", [])
+            paths += [f"{name}.{_camel_case(part)}" for part in inner] or [name]
+        return ",".join(paths)
+
     def for_table(self, spec: TableSpec) -> Feed:
         """The same feed, of whose records only what fills the table is read."""
         sources = {field.source or field.name for field in spec.fields}
@@ -150,6 +159,11 @@ def read_records(responses: DataFrame, feed: Feed) -> DataFrame:
     return records.selectExpr(*place, *columns)
 
 
+def _camel_case(name: str) -> str:
+    first, *words = name.split("_")
+    return first + "".join(map(str.capitalize, words))
+
+
 def _text_type(data_type: T.DataType, feed: Feed, camel_case: bool) -> str:
     """``data_type`` with text for all values, under the feed's names or under ours."""
     if isinstance(data_type, T.ArrayType):
@@ -158,8 +172,7 @@ def _text_type(data_type: T.DataType, feed: Feed, camel_case: bool) -> str:
         return "string"
     members = []
     for member in data_type:
-        first, *words = member.name.split("_")
-        name = first + "".join(map(str.capitalize, words)) if camel_case else member.name
+        name = _camel_case(member.name) if camel_case else member.name
         for spelling in filter(None, (name, feed.spellings.get(member.name))):
             members.append(f"{spelling}: {_text_type(member.dataType, feed, camel_case)}")
     return f"struct<{', '.join(members)}>"

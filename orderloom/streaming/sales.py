@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.measures import NET_FIELDS, net_amount, or_zero, total, total_or_zero
+from orderloom.functions.measures import NET_FIELDS, net_amount, total, total_or_zero
 from orderloom.operators.conform import select_ordered
 from orderloom.operators.orders import VERSION_ORDER, filter_deleted, line_fields, newest_documents
-from orderloom.operators.reshape import LINES, flatten_lines
-from orderloom.plans.sales_detail import ORDER_FIELDS, has_fate, sales_inputs, sales_rows
+from orderloom.operators.reshape import LINES, flatten_lines, opens_order
+from orderloom.operators.sales_rows import ORDER_FIELDS, has_fate, sales_inputs, sales_rows
 from orderloom.schemas.sales import SALES_DETAIL
 from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database, Table
@@ -20,7 +20,12 @@ from orderloom.streaming.runner import for_each_batch
 # The fields of a document that each job reads.
 SALES_SYNC_FIELDS = ("doc_id", "landed_at", *ORDER_FIELDS)
 DAILY_PROFIT_FIELDS = (
-    *("doc_id", "landed_at", "trade_no", "gmt_modified", "is_delete", "trade_time", "shop_name"),
+    *VERSION_ORDER,
+    "landed_at",
+    "trade_no",
+    "is_delete",
+    "trade_time",
+    "shop_name",
     *(f"{LINES}.{name}" for name in (*NET_FIELDS, "cost")),
 )
 
@@ -55,7 +60,7 @@ def sync_sales_detail(
         flat = sales_rows(orders, F.to_date("landed_at"), ["doc_id", "stored"])
         rows = scratch.materialize(flat.withColumn("copy", F.row_number().over(same_key)), "fate")
         append_rows(rejected, _published(rows.where(has_fate("rejected"))), batch_id=batch_id)
-        heads = rows.where(or_zero("line_pos") == 0)
+        heads = rows.where(opens_order())
         # Where each order lay, and where it lies already if this batch stopped midway before.
         places = _stored(heads).select(*place).union(heads.select(*place))
         lines = _published(rows.where(has_fate("loaded") & (F.col("copy") == 1)))

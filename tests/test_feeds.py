@@ -129,6 +129,11 @@ def test_rejected_responses_are_quarantined_with_their_bodies(spark, run):
     assert rows_of(run.quarantined("failed_responses"), "body") == [(None,), ("?",)]
 
 
+def test_the_service_is_asked_for_fields_by_its_own_names():
+    feed = ORDER_FEED.with_fields(["shop_code", "flag_names", "goods_detail.source_subtrade_no"])
+    assert feed.field_list() == "shopcode,flagNames,goodsDetail.sourceSubtradeNo"
+
+
 def test_extraction_retries_follows_cursors_and_gives_up(spark, tmp_path):
     first, looping = order_page("", "a", "T1")["body"], order_page("a", "a", "T2")["body"]
     refusal = body(None, subCode="E1")
@@ -155,6 +160,7 @@ def test_extraction_reads_numbered_pages_up_to_a_short_one(spark, tmp_path):
     bodies = {count: body([{}] * count) for count in (0, 1, 199, 200)}
 
     def reader(request):
+        assert "currentQuantity" in request["fields"].split(",")
         left = int(request["warehouse_code"]) - request["page_index"] * request["page_size"]
         return bodies[min(left, request["page_size"])]
 

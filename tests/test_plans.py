@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from orderloom.audits import queries as audits
 from orderloom.defaults import AS_OF
 from orderloom.operators.joins import lookup
+from orderloom.operators.sales_rows import recent_sales_rows, table_rows
 from orderloom.plans import queries as plans
-from orderloom.plans.sales_detail import recent_sales_rows, table_rows
 from orderloom.reports import queries as reports
 from orderloom.sources.responses import ORDER_FEED, is_good, page_records, unwrap_pages
 from orderloom.sources.tables import read_table
@@ -47,6 +47,8 @@ def shuffles(plan):
         (reports.line_ship_times, 1),
         (reports.sales_without_gifts, 2),
         (reports.profit_by_channel_brand, 3),
+        (reports.order_status_history, 3),
+        (reports.order_line_changes, 3),
     ],
 )
 def test_work_within_an_order_needs_no_extra_shuffle(spark, data_dir, plan_of, query, expected):
@@ -56,11 +58,11 @@ def test_work_within_an_order_needs_no_extra_shuffle(spark, data_dir, plan_of, q
 
 
 def test_the_sales_snapshot_shuffles_once_after_reducing_each_task(spark, data_dir, plan_of):
-    rows = recent_sales_rows(read_table(spark, data_dir, "order_docs"), AS_OF)
+    rows = recent_sales_rows(read_table(spark, data_dir, "order_docs"), AS_OF, first_doc_id=7)
     plan = plan_of(table_rows(rows))
     assert shuffles(plan) == 1
     assert "partial_max_by" in plan and "GreaterThanOrEqual(trade_time" in plan
-    assert "seller_memo" not in plan
+    assert "GreaterThanOrEqual(doc_id,7)" in plan and "seller_memo" not in plan
 
 
 def test_scans_read_only_the_line_fields_they_need(spark, data_dir, plan_of):

@@ -52,6 +52,7 @@ def test_snapshot_repairs_rejects_counts_labels_and_exports(spark, database):
     assert rows_of(run.quarantined("rejected_rows"), "doc_id", *KEY) == [(3, "C", "nan")]
     assert database.read("sales_detail_labelled").columns == list(SALES_DETAIL.labels.values())
 
+    assert not sales_detail.snapshot_sales_detail(docs(spark), database, TODAY).counts["orders"]
     copy = Database.scratch(spark)
     sales_detail.reimport_sales_csv(list_files(spark, run.export_folder), copy)
     assert published(copy) == published(database)
