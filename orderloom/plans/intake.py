@@ -13,8 +13,8 @@ from orderloom.sources.paging import audit_fetches, pages_read
 from orderloom.sources.responses import Feed, is_good, unwrap_pages
 
 
-class IncompleteFetchError(RuntimeError):
-    """A fetch broke off, so publishing would replace a whole table with part of one."""
+class IncompleteInputError(RuntimeError):
+    """A fetch broke off or a file is unreadable, so publishing would lose the rows it held."""
 
 
 def take_in_feed(
@@ -36,7 +36,7 @@ def take_in_feed(
         records=F.sum("records_read"),
     )
     if strict and run.counts["broken_fetches"]:
-        raise IncompleteFetchError(
+        raise IncompleteInputError(
             f"{run.counts['broken_fetches']} of {run.counts['fetches']} fetches broke off;"
             f" they are listed under {run.folder.path}"
         )
@@ -44,12 +44,18 @@ def take_in_feed(
 
 
 def take_in_files(
-    files: DataFrame, spec: TableSpec, run: JobRun, scratch: Scratch, row_cap: int = EXPORT_ROW_CAP
+    files: DataFrame,
+    spec: TableSpec,
+    run: JobRun,
+    scratch: Scratch,
+    strict: bool,
+    row_cap: int = EXPORT_ROW_CAP,
 ) -> Exports:
     """Decode each file once and check it against ``spec``.
 
     The quarantine's ``suspect_files`` lists the files that are unreadable, and those that are
-    loaded although their labels differ or they reach ``row_cap`` and so may be cut short.
+    loaded although their labels differ or they reach ``row_cap`` and so may be cut short. If
+    ``strict``, an unreadable file then stops the job.
     """
     exports = read_exports(files, spec, scratch)
     findings = {
@@ -65,4 +71,9 @@ def take_in_files(
         records=F.sum("record_count"),
         **{f"files_{name}": F.count_if(name) for name in findings},
     )
+    if strict and run.counts["files_unreadable"]:
+        raise IncompleteInputError(
+            f"{run.counts['files_unreadable']} of {run.counts['files']} files are unreadable;"
+            f" they are listed under {run.folder.path}"
+        )
     return exports

@@ -1,7 +1,7 @@
 """The jobs, ready to run on a folder of landed tables.
 
 Each function runs its job into a new database in the session's shared folder and returns what was
-published. Landed feeds usually hold some fetch that broke off, so these publish what was read.
+published. Landed history usually holds a broken fetch or file, so these publish what can be read.
 """
 
 from __future__ import annotations
@@ -76,7 +76,8 @@ def sales_detail_snapshot(spark: SparkSession, data_dir: str, as_of: date = AS_O
 def sales_csv_reimport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the sales detail table from its exported CSV files."""
     database = Database.scratch(spark)
-    sales_detail.reimport_sales_csv(read_export_files(spark, data_dir, "sales_detail"), database)
+    files = read_export_files(spark, data_dir, "sales_detail")
+    sales_detail.reimport_sales_csv(files, database, strict=False)
     return database.read(SALES_DETAIL.name)
 
 
@@ -96,7 +97,8 @@ def order_header_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the order header table from the workbooks of all export runs."""
     database = Database.scratch(spark)
     files = read_export_files(spark, data_dir, "order_header")
-    window_sync.apply_header_runs(files, read_table(spark, data_dir, "sync_runs"), database)
+    runs = read_table(spark, data_dir, "sync_runs")
+    window_sync.apply_header_runs(files, runs, database, strict=False)
     return database.read(ORDER_HEADERS.name)
 
 
@@ -138,7 +140,8 @@ def stock_file_import(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     """Build the stock snapshot from exported files; show it with the stocktaking columns."""
     database = Database.scratch(spark)
     files = read_export_files(spark, data_dir, "stock")
-    warehouse_stock.import_stock_files(files, database, as_of, extra_types={"bin_code": TEXT})
+    codes = {"bin_code": TEXT}
+    warehouse_stock.import_stock_files(files, database, as_of, strict=False, extra_types=codes)
     with_stocktaking = WAREHOUSE_STOCK.extended(
         Field("bin_code"),
         Field("safety_qty", type=BIGINT),

@@ -94,16 +94,17 @@ def snapshot_sales_detail(
 
 
 def reimport_sales_csv(
-    files: DataFrame, database: Database, table: str = SALES_DETAIL.name
+    files: DataFrame, database: Database, strict: bool = True, table: str = SALES_DETAIL.name
 ) -> JobRun:
     """Rebuild the table from its exported CSV ``files``, which may have been edited since.
 
     Measures and the load date are kept as written, never recomputed. Of rows that share a key,
-    the first by ``file_id`` and position in the file counts.
+    the first by ``file_id`` and position in the file counts. If a file is unreadable, ``strict``
+    refuses to publish.
     """
     run = JobRun(database, "sales_csv_reimport")
     with Scratch(database.spark) as scratch:
-        records = take_in_files(files, SALES_DETAIL, run, scratch).records.drop("extras")
+        records = take_in_files(files, SALES_DETAIL, run, scratch, strict).records.drop("extras")
         blanked = conform.nulls_to_blank(records, PRINTED_NULLS)
         cells = conform.fill_surrogate_key(blanked, "record_no")
         run.quarantine(

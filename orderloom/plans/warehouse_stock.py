@@ -64,6 +64,7 @@ def import_stock_files(
     files: DataFrame,
     database: Database,
     load_date: date,
+    strict: bool = True,
     extra_types: Mapping[str, ColumnType] | None = None,
     table: str = WAREHOUSE_STOCK.name,
 ) -> JobRun:
@@ -71,12 +72,12 @@ def import_stock_files(
 
     A column that the table lacks is added under its header. It gets its type from ``extra_types``
     or else from its values in all files. Rows with a cell that fails conversion are loaded with a
-    null there and copied to the quarantine.
+    null there and copied to the quarantine. If a file is unreadable, ``strict`` refuses to publish.
     """
     run = JobRun(database, "stock_file_import")
     target = database.table(table, WAREHOUSE_STOCK.schema)
     with Scratch(database.spark) as scratch:
-        exports = take_in_files(files, WAREHOUSE_STOCK, run, scratch)
+        exports = take_in_files(files, WAREHOUSE_STOCK, run, scratch, strict)
         stored = TableSpec.from_schema(table, target.read().schema)
         cells, spec = _unpack_extras(exports, stored, extra_types or {})
         cells = stamp_load(cells, data_date=load_date)

@@ -1,7 +1,8 @@
 """The order header and order ledger tables, kept from exports of a window of order time.
 
 Each export run replaces its window, so orders that have dropped out of it vanish, history outside
-it stays, and repeating a run changes nothing.
+it stays, and repeating a run changes nothing. The orders of an unreadable file would vanish too, so
+a ``strict`` job refuses to load an export that has one.
 """
 
 from __future__ import annotations
@@ -35,11 +36,13 @@ def sync_order_headers(
     run_at: datetime,
     start: datetime | None = None,
     end: datetime | None = None,
+    strict: bool = True,
 ) -> JobRun:
     """Load one export of order header workbooks, by default as the last 30 days."""
     window = TimeRange.rolling_days(run_at).unless_given(start, end)
     runs = _single_run(database.spark, "order_header", run_at, window)
-    return apply_header_runs(files.withColumn("run_id", F.lit(_SINGLE_RUN)), runs, database)
+    delivered = files.withColumn("run_id", F.lit(_SINGLE_RUN))
+    return apply_header_runs(delivered, runs, database, strict)
 
 
 def sync_order_ledger(
@@ -48,6 +51,7 @@ def sync_order_ledger(
     run_at: datetime,
     start: datetime | None = None,
     end: datetime | None = None,
+    strict: bool = True,
     spec: TableSpec = ORDER_LEDGER,
 ) -> JobRun:
     """Load one export of ledger files, headed as ``spec`` says, by default as the month to date."""
@@ -55,19 +59,23 @@ def sync_order_ledger(
     runs = _single_run(database.spark, "order_ledger", run_at, window)
     run = JobRun(database, "order_ledger_sync")
     with Scratch(database.spark) as scratch:
-        cells = take_in_files(files, spec, run, scratch).records
+        cells = take_in_files(files, spec, run, scratch, strict).records
         _replace_windows(cells.withColumn("run_id", F.lit(_SINGLE_RUN)), runs, spec, run, scratch)
     return run
 
 
 def apply_header_runs(
-    files: DataFrame, sync_runs: DataFrame, database: Database, row_cap: int = EXPORT_ROW_CAP
+    files: DataFrame,
+    sync_runs: DataFrame,
+    database: Database,
+    strict: bool = True,
+    row_cap: int = EXPORT_ROW_CAP,
 ) -> JobRun:
     """Load the workbooks of several export runs, oldest run first."""
     run = JobRun(database, "order_header_sync")
     runs = sync_runs.where("job_name = 'order_header'")
     with Scratch(database.spark) as scratch:
-        cells = take_in_files(files, ORDER_HEADERS, run, scratch, row_cap).records
+        cells = take_in_files(files, ORDER_HEADERS, run, scratch, strict, row_cap).records
         _replace_windows(cells, runs, ORDER_HEADERS, run, scratch)
     return run
 

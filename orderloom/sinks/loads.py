@@ -1,7 +1,7 @@
 """The ways to apply a batch to a published table.
 
-Every load is all or nothing, may be repeated, and widens the table by any new columns of the batch
-in the same step. On a partitioned table it rewrites only the partitions that it touches.
+Every load is all or nothing and widens the table by any new columns of the batch in the same step.
+On a partitioned table it rewrites only the partitions that it touches.
 """
 
 from __future__ import annotations
@@ -93,9 +93,10 @@ def replace_by_keys(
     Keys that include the partitioning column spare a search through the stored keys. Returns the
     number of rows inserted.
     """
-    doomed = distinct_keys(batch if deleting is None else deleting, keys)
     with table.load() as load:
         batch = fit_batch(batch, load.schema)
+        named = batch if deleting is None else fit_batch(deleting.select(*keys), batch.schema)
+        doomed = distinct_keys(named, keys)
         touched = _partitions_holding(doomed, load, table.partitioning, nulls_match)
         kept = anti_join_keys(load.stored(touched), doomed, nulls_match)
         rows = _marked_union(batch, kept)

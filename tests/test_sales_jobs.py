@@ -7,7 +7,7 @@ import pytest
 
 from orderloom.operators.ranges import TimeRange
 from orderloom.plans import backfill, sales_detail
-from orderloom.plans.intake import IncompleteFetchError
+from orderloom.plans.intake import IncompleteInputError
 from orderloom.schemas.sales import SALES_DETAIL
 from orderloom.sinks.catalog import Database
 from orderloom.sinks.progress import Progress
@@ -81,7 +81,7 @@ def test_only_partial_mode_publishes_after_a_broken_fetch(spark, database):
     ]
     # The error page and the unreadable cost are made up for the test.
     broken = (order_page("", "next", *orders), {"scroll_id": "next", "body": "<html>"})
-    with pytest.raises(IncompleteFetchError, match="1 of 1 fetches"):
+    with pytest.raises(IncompleteInputError, match="1 of 1 fetches"):
         sync(*broken)
     assert sync().counts["published_rows"] == 0
     assert published(database, "trade_no") == [("old",)]
@@ -104,7 +104,9 @@ def test_reimport_keeps_stored_measures_and_reports_what_it_mends(spark, databas
         csv_file(header, ["9", "007", "A", "later"], ["9", "\\N", "A", ""], ["9", "1", "NaT", ""]),
         {"file_name": "cut.csv", "file_bytes": b'a,b\n"'},
     )
-    run = sales_detail.reimport_sales_csv(files, database)
+    with pytest.raises(IncompleteInputError, match="1 of 3 files"):
+        sales_detail.reimport_sales_csv(files, database)
+    run = sales_detail.reimport_sales_csv(files, database, strict=False)
     assert published(database, *KEY, "goods_no", "gross_profit_amount", "data_date") == [
         ("A", "007", " ", Decimal("1.2346"), None),
         ("A", "A__1", None, None, None),

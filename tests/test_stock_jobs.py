@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from orderloom.plans import inventory, warehouse_stock
-from orderloom.plans.intake import IncompleteFetchError
+from orderloom.plans.intake import IncompleteInputError
 from orderloom.sinks.catalog import Database
 from orderloom.sources.exports import list_files
 from tests.builders import at, csv_file, day, landed, stock_page, workbook_file
@@ -45,7 +45,7 @@ def test_stock_sync_loads_active_warehouses_and_its_export_imports_again(spark,
 def test_extra_columns_get_one_type_over_all_files_and_keep_it(spark, database):
     def load(*files):
         given = landed(spark, "export_files", *files)
-        return warehouse_stock.import_stock_files(given, database, TODAY)
+        return warehouse_stock.import_stock_files(given, database, TODAY, strict=False)
 
     load(
         workbook_file(["boxes", "volume", "bin", "数据日期"], [3, 2, 12, "2020-01-01"]),
@@ -97,7 +97,7 @@ def test_a_failed_step_blocks_later_ones_and_a_restart_skips_finished_ones(spark
         landed(spark, "stock_records", {}, {}, {"pulled_on": "2025-06-01"}),
         landed(spark, "lot_records", {}),
     )
-    with pytest.raises(IncompleteFetchError):
+    with pytest.raises(IncompleteInputError):
         inventory.refresh_inventory(inputs, database, NOW)
     assert status() == [(1, 1), (None, 0), (None, 0), (None, 0)]
     mended = replace(

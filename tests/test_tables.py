@@ -83,6 +83,12 @@ def test_rows_outside_the_window_are_refused(spark, weekly, time):
     assert rows_of(weekly.read()) == STORED
 
 
+def test_keys_are_compared_in_the_types_of_the_table(spark, weekly):
+    batch = frame(spark, "trade_no string, line string, turn int", ("A", "2.0", 1))
+    loads.upsert_by_key(weekly, batch, ["trade_no", "line"], ["turn"])
+    assert rows_of(weekly.read().where("line = 2")) == [("A", 2, None, None)]
+
+
 def test_replacing_needs_a_key(spark, weekly):
     with pytest.raises(ValueError, match="at least one key"):
         loads.replace_by_keys(weekly, frame(spark, LINES, *STORED), [])

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from orderloom.plans import ledger_loads, window_sync
+from orderloom.plans.intake import IncompleteInputError
 from tests.builders import at, csv_file, landed, workbook_file
 from tests.support import rows_of
 
@@ -35,6 +36,16 @@ def test_a_header_export_replaces_its_window_and_can_be_repeated(spark, database
         sync("2025-06-26", start=at("2025-06-02"), end=at("2025-06-01"))
 
 
+def test_an_unreadable_workbook_does_not_clear_its_window(spark, database):
+    good = landed(spark, "export_files", workbook_file(HEADER, ["2025-06-20 10:00:00", "A"]))
+    window_sync.sync_order_headers(good, database, at("2025-06-24"))
+    # A cut-off workbook made up for the test.
+    cut = landed(spark, "export_files", {"file_name": "cut.xlsx", "file_bytes": b"PK"})
+    with pytest.raises(IncompleteInputError):
+        window_sync.sync_order_headers(cut, database, at("2025-06-25"))
+    assert database.read("order_headers").count() == 1
+
+
 def test_an_export_at_the_row_cap_is_flagged_but_loaded(spark, database):
     row = ["2025-06-20 10:00:00", "A"]
     exports = (workbook_file(HEADER, row, run_id=1), workbook_file(HEADER, row, row, run_id=1))
