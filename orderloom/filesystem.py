@@ -60,6 +60,11 @@ class Folder:
         entries = system.listStatus(path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def size(self) -> int:
+        """The bytes of all files in the folder, at any depth."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def move_to(self, target: Folder) -> None:
         system, path = self._resolve()
         if not system.rename(path, target._resolve()[1]):

@@ -7,25 +7,14 @@ of the longest chain.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.scratch import materialize
-
-# Tasks receive this code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from orderloom.scratch import Passes
 
-# A task collapses at most this many nodes at a time, whatever the size of its partition.
-LOCAL_NODES = 1_000_000
 
-
-def connected_components(edges: DataFrame, local_nodes: int = LOCAL_NODES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every linked ``node`` to its ``root``, the least node of its component.
 
     ``edges`` has two columns of node ids. Roots and nodes without links get no row.
@@ -34,13 +23,10 @@ def connected_components(edges: DataFrame, local_nodes: int = LOCAL_NODES) -> Da
     pairs = edges.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    # Linked ids tend to lie close together, so most components fall within one range of ids and
-    # are finished there before the first pass.
-    nearby = pairs.repartitionByRange("node", "root")
-    collapsed = nearby.mapInArrow(lambda batches: _collapse(batches, local_nodes), pairs.schema)
-    links = materialize(collapsed)
+    passes = Passes(edges.sparkSession)
+    links = passes.advance(pairs.distinct())
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.advance(_small_star(_large_star(links)))
     return links
 
 
@@ -66,30 +52,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     moved = lookup(links, _least_neighbours(links, "node"), ["node"], "inner")
     upper = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return moved.select(upper.alias("node"), F.col("least").alias("root")).distinct()
-
-
-def _collapse(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Replace the links that one task sees by stars over the same components (union-find)."""
-    parents: dict = {}
-
-    def find(node):
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = parents.get(parent, parent)
-            node = parents[node]
-        return node
-
-    def stars(schema: pa.Schema) -> pa.RecordBatch:
-        nodes = list(parents)
-        roots = [find(node) for node in nodes]
-        parents.clear()
-        return pa.RecordBatch.from_pydict({"node": nodes, "root": roots}, schema)
-
-    for batch in batches:
-        for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-            low, high = sorted(map(find, ends))
-            if low != high:
-                parents[high] = low
-            if len(parents) >= limit:
-                yield stars(batch.schema)
-    if parents:
-        yield stars(batch.schema)

@@ -63,6 +63,23 @@ class Scratch:
         return _write_and_scan(rows, self._folder / unique_id(), *partition_by)
 
 
+class Passes:
+    """The state of a loop, stored after every pass. Only the newest state keeps its files."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._newest: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`; what the previous call returned can no longer be read."""
+        folder = new_folder(self._spark, "rows")
+        stored = _write_and_scan(rows, folder)
+        if self._newest:
+            self._newest.remove()
+        self._newest = folder
+        return stored
+
+
 def _write_and_scan(rows: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
     folder.write(rows, *partition_by)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

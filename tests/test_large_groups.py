@@ -91,12 +91,11 @@ def test_chains_are_walked_alike_in_one_row_and_by_doubling(spark, short_chain):
     assert rows_of(walk_chains(given, "", short_chain)) == in_order(expected)
 
 
-@pytest.mark.parametrize("local_nodes", [1, 1000])
-def test_components_of_long_chains_stars_and_cycles(spark, local_nodes):
+def test_components_of_long_chains_stars_and_cycles(spark):
     nodes = [f"n{n:03}" for n in range(260)]
     random.Random(3).shuffle(nodes)
     chain, star, cycle, loner = nodes[:120], nodes[120:250], nodes[250:259], nodes[259]
     edges = [*pairwise(chain), *((star[0], node) for node in star), *pairwise([*cycle, cycle[0]])]
     given = frame(spark, "a string, b string", *edges, *edges[:9], (loner, loner), (loner, None))
     expected = [(node, min(part)) for part in (chain, star, cycle) for node in sorted(part)[1:]]
-    assert rows_of(connected_components(given, local_nodes)) == in_order(expected)
+    assert rows_of(connected_components(given)) == in_order(expected)
