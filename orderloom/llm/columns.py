@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# A term is a run of letters, marks and digits.
+TERM = r"[\p{L}\p{M}\p{N}]+"
 
 _SCAN_BLOCK = 64
 

@@ -17,11 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.columns import let, matches, running
+from orderloom.llm.columns import TERM, let, matches, running
 from orderloom.llm.tables import broadcast_if_small, store
 from orderloom.operators.joins import lookup
 
-TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 

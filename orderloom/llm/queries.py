@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import mixing, pii
+from orderloom.llm import bpe, mixing, pii
+from orderloom.llm.bpe_vocabulary import Vocabulary, tokenizer_file
+from orderloom.llm.embedding_dedup import link_vectors
+from orderloom.llm.language import identify_languages, train_language_model
+from orderloom.llm.minhash import Similarity, near_duplicate_groups
 from orderloom.llm.quality import assess_quality
 from orderloom.llm.sharding import assign_shards
 from orderloom.llm.tables import read_corpus
+from orderloom.llm.token_shards import write_token_shards
+from orderloom.llm.toxicity import score_toxicity, train_toxicity_model
+from orderloom.scratch import new_folder
 
+WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 24
 RECORD_OVERHEAD = 8
 LOW_QUALITY = "low_quality"
@@ -52,6 +61,20 @@ def standard_mixture(docs: DataFrame, labels: DataFrame) -> mixing.Mixture:
     return mixing.fit_rates(members, weights, mixing.tempered_source_weights(members, MIXING_POWER))
 
 
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third marked ``held_out``."""
+    docs = read_corpus(spark, sf_dir)
+    held_out = _fold(3) == 1
+    predictions = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as token shards to the shared folder; one row per training sequence."""
+    folder = new_folder(spark, "token_shards")
+    return write_token_shards(read_corpus(spark, sf_dir), folder.path, tokenizer_file(BYTE_RANKS))
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The personal data of each document, and the terms that disclose it, as counts and spans."""
 
@@ -84,3 +107,44 @@ def interleaved_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     placed = assign_shards(described, SHARDS)
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, and checksums of its ids and of their decoded text."""
+    return encode_and_decode(read_corpus(spark, sf_dir)).drop("token_ids")
+
+
+def encode_and_decode(docs: DataFrame) -> DataFrame:
+    """The ``token_ids`` of each text under the word vocabulary, with checksums of the round trip."""
+    vocabulary = Vocabulary.load(tokenizer_file(WORD_VOCABULARY))
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the fifth marked ``held_out``."""
+    docs = read_corpus(spark, sf_dir)
+    held_out = _fold(5) == 0
+    model = train_toxicity_model(docs, read_corpus(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links to others of its label at a cosine of 0.98, and its component."""
+    return link_vectors(read_corpus(spark, sf_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard index of 0.8 on shingles of four words."""
+    return near_duplicate_groups(read_corpus(spark, sf_dir), Similarity(shingle_words=4))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -57,3 +57,10 @@ def sample_classes(rows: DataFrame, label: str, max_rows: int, seed: int) -> Dat
     ]
     weighted = labelled.withColumn("weight", F.coalesce(*weights, F.lit(1.0)))
     return weighted.where(uniform(seed, "doc_id") * F.col("weight") < 1)
+
+
+def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
+    """A stored table of the distinct rows of ``sample``, each with the ``text`` of its ``doc_id``."""
+    sample = store(sample.distinct())
+    texts = docs.select("doc_id", "text")
+    return store(texts.join(broadcast_if_small(sample, sample.count()), "doc_id").distinct())
