@@ -9,12 +9,17 @@ label does not explain, so two voters that merely echo each other count as one.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
 _SMOOTHING = 0.1
+_TINY = 1e-12
 _STRUCTURE_UPDATES = 3
-_STEPS = 30
+_STEPS = 50
+# Where there are labels, all other documents together weigh at most this share of them. In full
+# they would bend the classes towards any structure that the model lacks (Nigam et al., 2000).
+_UNLABELLED_WEIGHT = 0.25
 
 
 @dataclass(frozen=True)
@@ -29,23 +34,42 @@ class LabelModel:
     firing: np.ndarray
     accuracies: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row of boolean ``votes``."""
+    def log_chances(self, votes: np.ndarray) -> np.ndarray:
+        """For each label, the log of its joint chance with each row of boolean ``votes``."""
         chances = self.firing[:, np.arange(votes.shape[1]), _parent_votes(votes, self.parents)]
-        against, towards = np.log(np.where(votes, chances, 1 - chances)).sum(axis=2)
-        return sigmoid(towards - against + np.log(self.prior / (1 - self.prior)))
+        priors = np.log([[1 - self.prior], [self.prior]])
+        return priors + np.log(np.where(votes, chances, 1 - chances)).sum(axis=2)
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The chance of label 1 for each row of ``votes``."""
+        against, towards = self.log_chances(votes)
+        return sigmoid(towards - against)
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
     """Fit to patterns of ``votes`` seen ``counts`` times, whose ``known`` label is 0, 1 or NaN."""
-    parents = np.full(votes.shape[1], -1)
-    beliefs = np.where(np.isnan(known), 1 - 0.99 * 0.5 ** votes.sum(axis=1), known)
-    for update in range(_STRUCTURE_UPDATES + 1):
-        if update:
-            parents = _dependencies(votes, _masses(counts, beliefs))
+    unknown = np.isnan(known)
+    if {0, 1} <= set(known):
+        allowed = _UNLABELLED_WEIGHT * counts[~unknown].sum()
+        counts = counts * np.where(unknown, allowed / max(counts[unknown].sum(), allowed), 1)
+
+    def fit(parents: np.ndarray, beliefs: np.ndarray) -> tuple[float, LabelModel, np.ndarray]:
         for _ in range(_STEPS):
             model = _maximise(votes, _masses(counts, beliefs), parents)
-            beliefs = np.where(np.isnan(known), model.posterior(votes), known)
+            beliefs = np.where(unknown, model.posterior(votes), known)
+        possible = np.where([known != 1, known != 0], model.log_chances(votes), -np.inf)
+        score = counts @ np.logaddexp(*possible) - _edge_cost(counts) * (parents >= 0).sum()
+        return score, model, beliefs
+
+    # Dependencies come first: taken for independent, an echo would pass for the label itself.
+    beliefs = np.where(unknown, 1 - 0.99 * 0.5 ** votes.sum(axis=1), known)
+    for _ in range(_STRUCTURE_UPDATES):
+        score, model, beliefs = fit(_dependencies(votes, _masses(counts, beliefs)), beliefs)
+    # Then those go that the label explains just as well.
+    for child in np.flatnonzero(model.parents >= 0):
+        simpler = fit(np.where(np.arange(votes.shape[1]) == child, -1, model.parents), beliefs)
+        if simpler[0] > score:
+            score, model, beliefs = simpler
     return model
 
 
@@ -58,6 +82,11 @@ def _masses(counts: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
     return counts * np.stack([1 - beliefs, beliefs])
 
 
+def _edge_cost(counts: np.ndarray) -> float:
+    """What the Bayesian information criterion charges for the two parameters of a dependency."""
+    return float(np.log(counts.sum() + 2))
+
+
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return (votes[:, parents] & (parents >= 0)).astype(np.int8)
 
@@ -74,15 +103,20 @@ def _maximise(votes: np.ndarray, masses: np.ndarray, parents: np.ndarray) -> Lab
 
 
 def _dependencies(votes: np.ndarray, masses: np.ndarray) -> np.ndarray:
-    """The parents in the forest that gains the most likelihood, each edge more than its BIC cost."""
+    """The parents in the forest that gains the most likelihood, each edge more than its cost.
+
+    Only voters that fire together count. Those that exclude each other, such as the lexicons of two
+    languages, give no evidence twice.
+    """
     voters = votes.shape[1]
-    gains = np.full((voters, voters), -np.log(masses.sum() + 2))
+    gains = np.full((voters, voters), -_edge_cost(masses))
+    cases = list(product((votes, ~votes), repeat=2))
     for mass in masses:
-        for one in (votes, ~votes):
-            for other in (votes, ~votes):
-                together = (one.T * mass) @ other
-                by_chance = np.outer(mass @ one, mass @ other) / max(mass.sum(), 1e-12)
-                gains += together * np.log((together + 1e-12) / (by_chance + 1e-12))
+        seen = np.stack([(one.T * mass) @ other for one, other in cases])
+        margins = np.stack([np.outer(mass @ one, mass @ other) for one, other in cases])
+        by_chance = margins / (mass.sum() + _TINY)
+        information = (seen * np.log((seen + _TINY) / (by_chance + _TINY))).sum(axis=0)
+        gains += np.where(seen[0] > by_chance[0], information, 0)
     parents = np.full(voters, -1)
     joined = np.arange(voters) == 0
     while not joined.all():
