@@ -6,7 +6,7 @@ name or street that always stands beside one stays. Following Sanchez and Batet,
 all probabilities counted over the documents of the corpus. A term that discloses too much is
 replaced wherever it occurs: by its stem if that is harmless by the same measure, else outright.
 
-Only spans and terms are shuffled. Nothing that is stored on the way holds an entity's value.
+Only terms are shuffled, and texts only if too many of them have such terms for a broadcast.
 """
 
 from __future__ import annotations
@@ -83,8 +83,8 @@ class Policy:
     kinds: Sequence[EntityKind] = BASE_KINDS
     trigger: str = "[0-9@]"
     window: int = 8
-    max_disclosure: float = 0.9
-    min_contexts: int = 3
+    max_disclosure: float = 0.95
+    min_contexts: int = 2
     stem_length: int = 3
 
 
@@ -101,7 +101,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def sanitise_texts(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """``docs`` with each ``text`` as :func:`sanitise` leaves it, and all other columns unchanged."""
+    """``docs`` with each ``text`` as :func:`sanitise` leaves it, and the rest unchanged."""
     rewritten = F.col("row").withField("text", _rewritten())
     return _with_spans(docs, policy).select(rewritten.alias("row")).select("row.*")
 
@@ -168,8 +168,9 @@ def _replacements(disclosing: DataFrame, policy: Policy) -> DataFrame:
 
 def _term_hits(keyed: DataFrame, replacements: DataFrame) -> DataFrame:
     """For the rows that have any, the ``hits``: which of their terms to replace, and by what."""
-    terms = keyed.select("key", F.posexplode(_terms(F.col("row.text"))).alias("index", "term"))
-    hit = terms.select("key", "index", F.xxhash64("term").alias("hash")).join(replacements, "hash")
+    terms = keyed.select("key", F.posexplode(matches("row.text", TERM)).alias("index", "term"))
+    hashed = terms.select("key", "index", F.xxhash64(F.lower("term")).alias("hash"))
+    hit = hashed.join(replacements, "hash")
     hits = F.sort_array(F.collect_set(F.struct("index", "replacement")))
     return hit.groupBy("key").agg(hits.alias("hits"))
 
@@ -200,7 +201,7 @@ def _plus(one: Column, other: Column) -> Column:
 
 
 def _located(text: Column, pattern: str) -> Column:
-    """Every ``match`` of ``pattern`` with its ``start``, and the gaps ``before`` and ``after`` it."""
+    """Every ``match`` of ``pattern`` with its ``start`` and the gaps ``before`` and ``after``."""
 
     def locate(found: Column, gaps: Column) -> Column:
         strides = F.transform(found, lambda match, i: F.length(gaps[i]) + F.length(match))
