@@ -11,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def per_batch(function: Callable[[pa.Array], pa.Array], column: Column | str, returns: str) -> Column:
+def per_batch(
+    function: Callable[[pa.Array], pa.Array], column: Column | str, returns: str
+) -> Column:
     """``function`` applied to ``column`` in batches, once even if the result is filtered on."""
 
     def apply(values: pa.Array) -> pa.Array:

@@ -99,7 +99,7 @@ class TextEncoder:
 
 
 def build_trie(words: Iterable[bytes]) -> list[tuple[int, bytes]]:
-    """A trie of ``words`` as its branches in depth-first order: (depth of the fork, word at the end).
+    """A trie of ``words`` as its branches in depth-first order: depth of the fork, and word.
 
     Inserted in sorted order, each word follows the path of its predecessor and then forks off. Its
     last byte is a symbol of its own, so it always ends in a leaf.
@@ -184,7 +184,7 @@ class TrieWalker:
         return self._tails[spelling]
 
     def _can_form(self, token: int) -> bool:
-        """Whether merging a token's own symbols yields it. An earlier merge may stand in the way."""
+        """Whether merging a token's own symbols yields it. An earlier merge may prevent that."""
         if token < SYMBOLS:
             return True
         left, right = self._merges[token - SYMBOLS]

@@ -33,7 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens are numbered by rank: first the symbols, then one per merge, in the order of merging."""
+    """Tokens are numbered by rank: first the symbols, then one for each merge in turn."""
 
     texts: list[str]  # by id
     ids: list[int]  # by rank
@@ -43,7 +43,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
-        """Read a lower-casing, byte-level BPE that drops white space and marks the ends of words."""
+        """Read a lower-casing, byte-level BPE that drops white space and marks word ends."""
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         model = spec["model"]
         if model["type"] != "BPE" or not model.get("end_of_word_suffix") or spec["decoder"]:

@@ -44,9 +44,8 @@ def link_vectors(
     empty, zero or has a null or non-finite component, links with nothing and is kept. Repeated rows
     count as one vector and each get its result. Other columns are ignored. No rows give no rows.
     """
-    rows = vectors.select(
-        F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("vector")
-    )
+    vector = F.col("embedding").cast("array<double>").alias("vector")
+    rows = vectors.select(F.col("vec_id").cast("long"), "label", vector)
     usable = (
         F.col("vec_id").isNotNull()
         & F.col("label").isNotNull()
@@ -128,7 +127,9 @@ def _spaced_apart(pivots: np.ndarray, radius: float) -> np.ndarray:
     return units[~np.tril(_distances(units, units) <= 2 * radius, -1).any(axis=1)]
 
 
-def _cells(units: np.ndarray, pivots: np.ndarray, used: np.ndarray, radius: float) -> list[list[int]]:
+def _cells(
+    units: np.ndarray, pivots: np.ndarray, used: np.ndarray, radius: float
+) -> list[list[int]]:
     numbers = np.arange(len(pivots))
     distances = np.where(numbers < used[:, None], _distances(units, pivots), np.inf)
     homes = distances.argmin(axis=1)
@@ -144,7 +145,7 @@ def _cells(units: np.ndarray, pivots: np.ndarray, used: np.ndarray, radius: floa
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """For each linked point of a tile: how many vectors it links to, and its least connected node."""
+    """For each linked point of a tile: its number of links and its least connected node."""
     left, right = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("left", "right"))
     is_one_block = tile["left"][0] == tile["right"][0]
     linked = np.zeros((len(left), len(right)), dtype=bool)
@@ -159,12 +160,11 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     if is_one_block:
         np.fill_diagonal(linked, counts[0] + counts[1] > 0)
     roots = _least_connected(linked, left["node"].to_numpy(), right["node"].to_numpy())
-    return pa.concat_tables(
-        pa.table({"point": side["point"], "node": side["node"], "links": links, "root": root}).filter(
-            links > 0
-        )
+    both = pa.concat_tables(
+        pa.table({"point": side["point"], "node": side["node"], "links": links, "root": root})
         for side, links, root in zip((left, right), counts, roots)
     )
+    return both.filter(pc.greater(both["links"], 0))
 
 
 def _least_connected(

@@ -157,7 +157,7 @@ def keep_identified(
     min_score: float = 0.4,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows of ``docs`` that score ``min_score`` in one of ``languages``, with that as ``lang``."""
+    """The rows that score ``min_score`` in one of ``languages``, with that as their ``lang``."""
     name, score = F.col("prediction.lang_pred"), F.col("prediction.score")
     wanted = [lang for lang in model.languages if languages is None or lang in languages]
     return (

@@ -76,7 +76,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of ``docs`` per group; a kept row that is repeated stays once."""
     rows = _grouped(docs, similarity).where(F.col("doc_id").isNotNull())
-    verdicts = rows.groupBy("doc_id", "digest").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    verdicts = rows.groupBy("doc_id", "digest").agg(
+        F.max("kept").alias("kept"), F.count("*").alias("n")
+    )
     exceptions = store(verdicts.where("NOT kept OR n > 1").drop("n"))
     count, repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", _digest())
@@ -102,7 +104,9 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     first = F.min_by(F.struct("doc_id", "digest", "n_shingles", "signature"), "doc_id")
     sets = signed.where(linkable).groupBy("fingerprint").agg(first.alias("first"))
-    sets = store(sets.select("fingerprint", "first.*", F.monotonically_increasing_id().alias("set")))
+    # The numbers are stored at once, so nothing depends on how a retried task would assign them.
+    number = F.monotonically_increasing_id().alias("set")
+    sets = store(sets.select("fingerprint", "first.*", number))
     members = store(_cells(sets, similarity))
     roots = connected_components(_links(members, _texts_of(members, sets, texts), similarity))
     components = lookup(sets.withColumnRenamed("doc_id", "node"), roots, ["node"]).select(
@@ -135,7 +139,8 @@ def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     # Lists of one member are the rarest of all, and have already used up part of the prefix.
-    prefix = F.slice("lists.list", 1, F.greatest(F.size("lists") - similarity.min_matches + 1, F.lit(0)))
+    remaining = F.greatest(F.size("lists") - similarity.min_matches + 1, F.lit(0))
+    prefix = F.slice("lists.list", 1, remaining)
     prefixes = store(shared.select("set", "centrality", F.explode(prefix).alias("list")))
     leaders = prefixes.groupBy("list").agg(
         F.max(F.struct("centrality", "set"))["set"].alias("cell"), F.count("*").alias("members")
@@ -145,7 +150,7 @@ def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of each set that is in a cell. Other texts are not needed again."""
+    """The ``doc_id`` and ``text`` of each set that is in a cell. No other text is shuffled."""
     wanted = sets.select("set", "doc_id", "digest")
     wanted = store(wanted.join(members.select("set"), "set", "left_semi"))
     found = texts.join(broadcast_if_small(wanted, wanted.count()), ["doc_id", "digest"])
@@ -246,7 +251,7 @@ class _InvertedLists:
         self.starts = np.append(0, np.cumsum(self.lengths))
 
     def matching(self, probe: int, eligible: np.ndarray) -> np.ndarray:
-        """The ``eligible`` documents that collide with ``probe`` in at least ``min_matches`` lists."""
+        """The ``eligible`` documents that collide with ``probe`` in ``min_matches`` lists."""
         own = self.lists[probe][np.argsort(self.lengths[self.lists[probe]])]
         short, long = np.split(own, [len(own) - self.min_matches + 1])
         merged = [self.documents[a:b] for a, b in zip(self.starts[short], self.starts[short + 1])]
@@ -262,7 +267,7 @@ class _InvertedLists:
 
 
 def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Unite the groups of a tile's rows wherever a row of its left block links to one of its right."""
+    """Unite the groups of a tile's rows wherever its left block links to its right."""
     texts, width = tile["text"].to_pylist(), similarity.shingle_words
     column = {name: tile[name].to_numpy() for name in tile.column_names if name != "text"}
     multipliers = _multipliers(similarity)

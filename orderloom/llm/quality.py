@@ -131,7 +131,7 @@ def text_counts(text: Column | str) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window of three that occurs twice. Sorting makes such windows meet."""
+    """How many words lie in a window of three that occurs twice. Sorting pairs those up."""
     windows = F.transform(
         F.slice(words, 3, F.size(words)),
         lambda third, i: F.concat_ws(" ", words[i], words[i + 1], third, i),

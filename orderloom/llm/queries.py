@@ -115,7 +115,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """The ``token_ids`` of each text under the word vocabulary, with checksums of the round trip."""
+    """The ``token_ids`` of each text under the word vocabulary, and round-trip checksums."""
     vocabulary = Vocabulary.load(tokenizer_file(WORD_VOCABULARY))
     return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",

@@ -36,7 +36,7 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, entries: int) -> DataFrame:
-    """Broadcast a join side if its counted, fixed-width ``entries`` are few; else it is shuffled."""
+    """Broadcast a join side if its counted, fixed-width ``entries`` are few enough."""
     return F.broadcast(rows) if entries <= BROADCAST_ROWS else rows
 
 
@@ -60,7 +60,7 @@ def sample_classes(rows: DataFrame, label: str, max_rows: int, seed: int) -> Dat
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
-    """A stored table of the distinct rows of ``sample``, each with the ``text`` of its ``doc_id``."""
+    """A stored table of the distinct rows of ``sample``, each with its ``text``."""
     sample = store(sample.distinct())
     texts = docs.select("doc_id", "text")
     return store(texts.join(broadcast_if_small(sample, sample.count()), "doc_id").distinct())

@@ -115,9 +115,9 @@ def write_token_shards(
         pieces = _pieces(stream, layout)
         at_once = max(1, -(-layout.shards // passes))
         for first in range(0, layout.shards, at_once):
-            ranged = pieces.withColumn("range", F.expr(f"int(slot div {shard_sequences} - {first})"))
             written = (
-                ranged.where(F.col("range").between(0, at_once - 1))
+                pieces.withColumn("range", F.expr(f"int(slot div {shard_sequences} - {first})"))
+                .where(F.col("range").between(0, at_once - 1))
                 .repartitionById(at_once, "range")
                 .groupBy("range")
                 .applyInArrow(lambda shard: _write_shard(shard, location, layout), _INDEX)
@@ -181,7 +181,7 @@ def _tokenise(docs: DataFrame, ranks: dict[bytes, int], end_token: int, dtype: s
 
 
 def _stream(tokenised: DataFrame, key: int, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Give each document its ``start`` in the stream, in the order of a hash; also count all tokens.
+    """Give each document its ``start`` in the stream, in the order of a hash; count all tokens.
 
     Ranges of the hash are stretches of the stream. They are summed up separately, and their number
     follows the session's partitions, not the data, so their totals can be broadcast.
@@ -201,7 +201,7 @@ def _stream(tokenised: DataFrame, key: int, scratch: Scratch) -> tuple[DataFrame
 
 
 def _pieces(stream: DataFrame, layout: Layout) -> DataFrame:
-    """The part of each document in each ``sequence``, with its ``position`` there and the ``slot``."""
+    """The part of each document in each ``sequence``, with its ``position`` and ``slot``."""
     length, width = layout.sequence_length, np.dtype(layout.dtype).itemsize
     touched = F.expr(f"sequence(start div {length}, (start + length - 1) div {length})")
     begins = F.col("sequence") * length
@@ -222,7 +222,7 @@ def _pieces(stream: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _write_shard(pieces: pa.Table, path: str, layout: Layout) -> pa.Table:
-    """Write one range of slots. Any attempt writes the same bytes and moves them in when complete."""
+    """Write one range of slots. Any attempt writes the same bytes and then moves them in."""
     slots = pieces["slot"].to_numpy()
     order = np.lexsort((pieces["position"].to_numpy(), slots))
     tokens, doc_ids = pieces["tokens"].to_pylist(), pieces["doc_id"].to_pylist()

@@ -29,7 +29,7 @@ from orderloom.operators.joins import lookup
 # The label model sees one count per pattern of votes, so this bounds its input.
 MAX_VOTERS = 18
 STEM_LENGTHS = range(3, 8)
-# A term is indicative if it is this much more frequent in toxic texts, by this log-likelihood ratio.
+# An indicative term is this much more frequent in toxic texts, with this log-likelihood ratio.
 MIN_LIFT = 10.0
 MIN_EVIDENCE = 8.0
 
@@ -162,7 +162,7 @@ def _indicative_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
 
 def _with_mined(voters: Voters, terms: Sequence[str], lexicons: int) -> Voters:
-    """Deal ``terms`` into new lexicons, leaving out those that would vote on a word a second time."""
+    """Deal ``terms`` into new lexicons, leaving out those that would vote on a word again."""
     taken = [search_key(term) for lexicon in voters.lexicons.values() for term in lexicon]
     new = []
     for term in terms:

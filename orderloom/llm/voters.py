@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 # Common English words of abuse, by theme. A final * stands for any ending.
 LEXICONS = {
     "insults": (
-        "clown cretin* dimwit* dumb fool fools idiot* imbecile* jerk jerks loser losers moron* stupid"
+        "clown cretin* dimwit* dumb fool fools idiot* imbecile* jerk jerks loser losers "
+        "moron* stupid"
     ).split(),
     "contempt": "despicable disgusting hideous pathetic repulsive revolting vile worthless".split(),
     "dehumanising": "degenerates filth lowlife* parasites scum* subhuman* trash vermin".split(),

@@ -30,7 +30,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnop", longest: int = 7) -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(letters, k=draw.randint(3, longest))) for _ in range(words))
+    spelled = (draw.choices(letters, k=draw.randint(3, longest)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def words_of(text: str | None) -> list[str]:

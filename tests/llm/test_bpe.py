@@ -32,7 +32,8 @@ def check(vocabulary, library):
 
     def same_ids(texts: list[str]) -> None:
         expected = library.encode_batch(texts, add_special_tokens=False)
-        for text, packed, theirs in zip(texts, encoder.encode(pa.array(texts)).to_pylist(), expected):
+        ours = encoder.encode(pa.array(texts)).to_pylist()
+        for text, packed, theirs in zip(texts, ours, expected):
             assert np.frombuffer(packed, "<u4").tolist() == theirs.ids, text
 
     return same_ids
@@ -45,7 +46,7 @@ def test_words_fork_where_their_common_prefix_ends():
 
 def test_every_token_and_run_of_one_character_encodes_alike(check, vocabulary):
     check([token.removesuffix("</w>") for token in vocabulary.texts])
-    check([unit * count for unit in ("a", "o", "!", ".", "ha", "😂", "-_") for count in range(1, 70)])
+    check([unit * n for unit in ("a", "o", "!", ".", "ha", "😂", "-_") for n in range(1, 70)])
 
 
 def test_every_pair_of_latin_characters_splits_alike(check):
@@ -61,9 +62,11 @@ def test_any_text_encodes_alike(check, parts):
 def test_round_trip_of_odd_rows(spark, vocabulary, library, monkeypatch):
     monkeypatch.setattr(bpe, "_SLICE_BYTES", 100_000)
     monkeypatch.setattr(bpe, "_REMEMBERED_CHUNKS", 1_000)
-    texts = [None, "", " \n", prose(1, 40_000), "ab" * 60_000, "It's<|startoftext|> <|ENDOFTEXT|> 42"]
+    texts = [None, "", " \n", prose(1, 40_000), "ab" * 60_000]
+    texts.append("It's<|startoftext|> <|ENDOFTEXT|> 42")
     rows = [*enumerate(texts), (1, ""), (None, "no id", None, None)]
-    encoded = bpe.encode(with_clashes(documents(spark, rows)).coalesce(1), vocabulary, round_trip=True)
+    docs = with_clashes(documents(spark, rows)).coalesce(1)
+    encoded = bpe.encode(docs, vocabulary, round_trip=True)
     for (doc_id, text, *_), row in zip(rows, encoded.collect(), strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids
         checksum = hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()

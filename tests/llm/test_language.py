@@ -22,7 +22,8 @@ LETTERS = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "абвгдежз"}
 def model(spark):
     langs = list(LETTERS) * 60
     rows = [(n, prose(n, 5 + n, LETTERS[lang]), lang) for n, lang in enumerate(langs)]
-    rows += [(900, None, "dd"), (901, "123", "dd"), (902, "mno", None), (None, "abc", "aa"), rows[0]]
+    rows += [(900, None, "dd"), (901, "123", "dd"), (902, "mno", None)]
+    rows += [(None, "abc", "aa"), rows[0]]
     docs = with_clashes(documents(spark, rows))
     return train_language_model(docs, landmarks=30, max_training_rows=160)
 

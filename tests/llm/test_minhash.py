@@ -74,11 +74,12 @@ def test_merging_and_skipping_find_exactly_the_signatures_with_enough_matches():
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 50)
-    rows = [(2, text), (1, text + " end"), (3, other), (3, other), (None, text), (4, None, None, None)]
+    longer = f"{text} end"
+    rows = [(2, text), (1, longer), (3, other), (3, other), (None, text), (4, None, None, None)]
     docs = with_clashes(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text") == [(None, text), (1, text + " end"), (3, other), (4, None)]
+    assert rows_of(kept, "doc_id", "text") == [(None, text), (1, longer), (3, other), (4, None)]
 
 
 def test_no_rows_give_no_rows(spark):

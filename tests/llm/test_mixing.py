@@ -62,7 +62,8 @@ def test_unlabelled_and_odd_documents_are_classified_and_resampled(spark):
     assert all(found[n].posteriors[domains[n]] > 0.9 for n in range(60, 120))
     assert found[202].posteriors["abc"] > 0.9
     assert (found[200].n_tokens, found[4].n_tokens) == (0, 80)
-    assert found[200].posteriors == found[201].posteriors == pytest.approx({"abc": 0.75, "xyz": 0.25})
+    prior = {"abc": 45 / 60, "xyz": 15 / 60}
+    assert found[200].posteriors == found[201].posteriors == pytest.approx(prior)
 
     rates = fit_rates(members, {"abc": 0.5, "xyz": 0.5}, budget=6_000).rates
     mixed = apply_rates(docs, rates)

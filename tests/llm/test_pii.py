@@ -39,16 +39,17 @@ def plain_spans(text: str | None) -> list[tuple]:
 
 
 def telling_corpus() -> list[str]:
-    """Two words always stand beside one address. Only the first shares its stem with other words."""
+    """Two words always stand beside one address. Only the first has a common stem."""
     texts = [f"{prose(n, 20)} the mark" for n in range(60)]
-    texts += [f"{prose(n, 30)} the Marzipanka Zyxwv jo@example.org {prose(-n, 30)}" for n in range(9)]
+    signature = "the Marzipanka Zyxwv jo@example.org"
+    texts += [f"{prose(n, 30)} {signature} {prose(-n, 30)}" for n in range(9)]
     return [*texts, "İ 😀 MARZIPANKA, alias zyxwv.", *["Unique words, copied: a@example.org"] * 5]
 
 
 def test_entity_spans_equal_those_of_plain_patterns(spark):
     draw = random.Random(0)
-    parts = "a@b.c _ . @ - + 😀 é 7 12 0255.1.1.1 1.2.3.256 4111111111111111 4111-1111-1111-1112".split()
-    parts += [" ", " ", "\n", "+1 (555) 010-9999", "4111 1111 1111 1111"]
+    parts = "a@b.c _ . @ - + 😀 é 7 12 0255.1.1.1 1.2.3.256 4111111111111111".split()
+    parts += [" ", " ", "\n", "+1 (555) 010-9999", "4111-1111-1111-1112", "4111 1111 1111 1111"]
     texts = ["".join(draw.choices(parts, k=n % 14)) for n in range(1500)]
     texts += [None, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "x@example.org, 😀 " * 3_000]
     result = sanitise(numbered(spark, texts), Policy(max_disclosure=2))

@@ -26,7 +26,8 @@ def counted(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = len({at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(3)})
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = len({start + offset for start in starts for offset in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed

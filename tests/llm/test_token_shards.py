@@ -15,7 +15,8 @@ from orderloom.llm.token_shards import permute, read_sequences, write_token_shar
 from tests.llm.corpus import documents, prose, with_clashes
 
 ROWS = [(n, prose(n, 3 * n)) for n in range(30)]
-ROWS += [(1, prose(1, 3)), (None, "é😀 <|endoftext|>"), (40, None, None, None), (41, prose(1, 20_000))]
+ROWS += [(1, prose(1, 3)), (None, "é😀 <|endoftext|>"), (40, None, None, None)]
+ROWS += [(41, prose(1, 20_000))]
 
 
 def write(docs, folder: Path, **options) -> list:

@@ -44,7 +44,7 @@ def test_label_model_recovers_accuracies_and_discounts_an_echo():
     assert model.prior == pytest.approx(0.2, abs=0.02)
     assert model.accuracies == pytest.approx([truth[fired].mean() for fired in votes.T], abs=0.03)
     assert model.parents[5] == 4 or model.parents[4] == 5
-    echo, agreement = model.posterior(np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]], dtype=bool))
+    echo, agreement = model.posterior(np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]], bool))
     assert echo < 0.1 and agreement > 0.9
 
 
