@@ -2,66 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.scratch import Scratch, materialize
+from orderloom.scratch import Passes
 
-# Chains of up to this many links are walked inside one row; longer ones by joins.
-SHORT_CHAIN = 512
+_LINK = ("chain", "node")
 
 
-def walk_chains(links: DataFrame, start: str, short_chain: int = SHORT_CHAIN) -> DataFrame:
-    """The links reached from the node ``start`` of each chain, as ``chain, node, step``.
-
-    ``links`` has one row per ``chain`` and ``node``, with its ``successor``. A walk ends where
-    the successor is null, has no link or was visited already. Steps count from 0.
-    """
-    links = links.select("chain", "node", "successor")
-    long_chains = links.groupBy("chain").count().where(F.col("count") > short_chain)
-    if long_chains.isEmpty():
-        return _walk_in_row(links, start)
-    sized = lookup(links, long_chains, ["chain"])
-    short = sized.where(F.col("count").isNull()).drop("count")
-    long = sized.where(F.col("count").isNotNull()).drop("count")
-    return _walk_in_row(short, start).unionByName(_walk_by_doubling(long, start))
+def walk_chains(links: DataFrame, start: str) -> DataFrame:
+    """The links reached from the node ``start`` of each chain, each with its ``step`` from 0.
 
+    ``links`` has one row per ``chain`` and ``node``, with its ``successor``, and is computed once.
+    A walk ends where the successor is null, has no link or was visited already.
 
-def _walk_in_row(links: DataFrame, start: str) -> DataFrame:
-    successors = F.col("successors")
-
-    def extend(path: Column, _: Column) -> Column:
-        node = F.when(F.size(path) == 0, start).otherwise(
-            F.try_element_at(successors, F.element_at(path, -1))
+    This is pointer jumping: each pass doubles both the walked length and the length of a jump, so
+    a chain of a million links takes twenty passes and never has to fit into one task.
+    """
+    passes = Passes(links.sparkSession)
+    first_step = F.when(F.col("node") == start, F.lit(0).cast("long"))
+    state = passes.advance(
+        links.select(
+            *_LINK,
+            F.struct("*").alias("link"),
+            F.col("successor").alias("jump"),
+            first_step.alias("step"),
         )
-        is_new_link = F.map_contains_key(successors, node) & ~F.array_contains(path, node)
-        return F.when(is_new_link, F.array_append(path, node)).otherwise(path)
-
-    path = F.aggregate(F.map_keys(successors), F.array().cast("array<string>"), extend)
-    return (
-        links.groupBy("chain")
-        .agg(F.map_from_entries(F.collect_list(F.struct("node", "successor"))).alias("successors"))
-        .select("chain", F.posexplode(path).alias("step", "node"))
-        .select("chain", "node", F.col("step").cast("long"))
     )
-
-
-def _walk_by_doubling(links: DataFrame, start: str) -> DataFrame:
-    """Pointer jumping: each pass doubles both the walked length and the length of a jump."""
-    with Scratch(links.sparkSession) as scratch:
-        links = scratch.materialize(links)
-        jumps = links.dropna(subset=["successor"])
-        reached = links.where(F.col("node") == start).selectExpr("chain", "node", "0L AS step")
-        stride = 1
-        while not reached.where(F.col("step") == stride - 1).isEmpty():
-            further = reached.join(jumps, ["chain", "node"]).select(
-                "chain", F.col("successor").alias("node"), (F.col("step") + stride).alias("step")
-            )
-            both = reached.unionByName(further).groupBy("chain", "node")
-            reached = scratch.materialize(both.agg(F.min("step").alias("step")))
-            onward = jumps.selectExpr("chain", "node AS successor", "successor AS target")
-            doubled = jumps.join(onward, ["chain", "successor"])
-            jumps = scratch.materialize(doubled.selectExpr("chain", "node", "target AS successor"))
-            stride *= 2
-        return materialize(reached.join(links, ["chain", "node"], "left_semi"))
+    stride, furthest = 1, 0
+    while furthest == stride - 1:
+        seen = Observation()
+        state = passes.advance(_jump(state, stride).observe(seen, F.max("step").alias("furthest")))
+        stride, furthest = 2 * stride, seen.get["furthest"]
+    return state.where(F.col("step").isNotNull()).select("link.*", "step")
+
+
+def _jump(state: DataFrame, stride: int) -> DataFrame:
+    """Number the links ``stride`` steps beyond those reached, and make all jumps twice as long."""
+    arrivals = state.groupBy("chain", F.col("jump").alias("node")).agg(
+        (F.min("step") + stride).alias("arrival")
+    )
+    onward = state.selectExpr("chain", "node AS jump", "jump AS target")
+    both = lookup(lookup(state, arrivals, _LINK), onward, ["chain", "jump"])
+    return both.selectExpr(*_LINK, "link", "target AS jump", "coalesce(step, arrival) AS step")

@@ -10,7 +10,7 @@ from orderloom.functions.text import has_text
 from orderloom.operators.joins import lookup
 from orderloom.operators.orders import current_lines
 from orderloom.operators.reshape import union_batches
-from orderloom.scratch import materialize, materialize_counted
+from orderloom.scratch import Passes, materialize, materialize_counted
 
 
 def component_demand(docs: DataFrame, bundle_components: DataFrame) -> DataFrame:
@@ -60,9 +60,9 @@ def _unpack(quantities: DataFrame, links: DataFrame) -> DataFrame:
 
 def _cyclic_bundles(links: DataFrame) -> DataFrame:
     """Drop links whose component has no links left until none can go; the rest lead to cycles."""
-    previous, size = None, -1
+    passes, previous, size = Passes(links.sparkSession), None, -1
     while size not in (previous, 0):
         open_ends = links.select(F.col("bundle_goods_no").alias("component_goods_no")).distinct()
-        onward = lookup(links, open_ends, ["component_goods_no"], "left_semi")
-        previous, (links, size) = size, materialize_counted(onward)
+        links = passes.advance(lookup(links, open_ends, ["component_goods_no"], "left_semi"))
+        previous, size = size, links.count()
     return links.select("bundle_goods_no").distinct()

@@ -14,10 +14,9 @@ from orderloom.operators.orders import READY_TO_SHIP, current_lines, shipping_wa
 from orderloom.operators.reshape import union_batches
 from orderloom.operators.sequences import running_maxima, running_totals
 from orderloom.operators.stock import latest_pull
+from orderloom.scratch import materialize
 
 _SKU = ["warehouse_name", "goods_no", "spec_name"]
-# A lot of this size meets any demand, so larger ones count as this and cannot overflow a sum.
-_PLENTY = 1e18
 
 
 def expiry_exposure(lot_records: DataFrame, stock_records: DataFrame, as_of: date) -> DataFrame:
@@ -53,7 +52,8 @@ def allocate_by_expiry(docs: DataFrame, lot_records: DataFrame, as_of: date) ->
     and lot begun by then. The work is thus linear, and even one SKU spreads over many tasks.
     """
     queue = ("trade_time", "trade_no", "line_pos", "expiry_date", "batch_no")
-    sides = union_batches([_demand(docs), _supply(lot_records, as_of)])
+    demand = materialize(_demand(docs))
+    sides = union_batches([demand, _supply(lot_records, demand, as_of)])
     laid_out = running_totals(
         sides, [*_SKU, "is_line"], [F.asc_nulls_last(n) for n in queue], {"qty": F.col("qty")}
     )
@@ -97,12 +97,15 @@ def _demand(docs: DataFrame) -> DataFrame:
     )
 
 
-def _supply(lot_records: DataFrame, as_of: date) -> DataFrame:
-    finite = F.when(is_finite("available_qty"), F.least("available_qty", F.lit(_PLENTY)))
-    quantity = finite.try_cast(TOTAL_TYPE)
+def _supply(lot_records: DataFrame, demand: DataFrame, as_of: date) -> DataFrame:
+    """The lots of the SKUs in demand. None can give more than all of that, so no sum overflows."""
+    wanted = demand.groupBy(*_SKU).agg(total("qty").alias("wanted"))
+    usable = is_finite("available_qty") & (F.col("available_qty") > 0)
+    lots = lot_records.where(usable & (F.col("expiry_date") >= F.lit(as_of)))
+    quantity = F.least(F.col("available_qty").try_cast(TOTAL_TYPE), "wanted")
     return (
-        lot_records.dropna(subset=_SKU)
-        .where((quantity > 0) & (F.col("expiry_date") >= F.lit(as_of)))
+        lookup(lots, wanted, _SKU, "inner")
+        .where(quantity > 0)
         .groupBy(*_SKU, "expiry_date", "batch_no")
         .agg(total(quantity).alias("qty"))
         .withColumn("is_line", F.lit(False))

@@ -35,10 +35,13 @@ def pages_read(pages: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def records_read(pages: DataFrame, read: DataFrame, feed: Feed) -> DataFrame:
-    """The records of the pages ``read``, placed by ``fetch_id``, ``page_no`` and ``record_pos``."""
+def records_read(pages: DataFrame, read: DataFrame, feed: Feed, *keep: str) -> DataFrame:
+    """The records of the pages ``read``, placed by ``fetch_id``, ``page_no`` and ``record_pos``.
+
+    Each also gets the columns ``keep`` of its page.
+    """
     numbered = pages.join(read.select("response_id", "page_no"), "response_id")
-    return page_records(numbered, feed, "fetch_id", "page_no")
+    return page_records(numbered, feed, "fetch_id", "page_no", *keep)
 
 
 def scan_feed(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -91,7 +94,7 @@ def _follow_cursors(pages: DataFrame) -> DataFrame:
         "response_id",
         "record_count",
     )
-    walked = links.join(walk_chains(links, FIRST_CURSOR), ["chain", "node"])
+    walked = walk_chains(links, FIRST_CURSOR)
     return walked.withColumnsRenamed({"chain": "fetch_id", "step": "page_no"})
 
 

@@ -74,8 +74,7 @@ def test_previous_rows_are_found_within_and_across_hours(spark):
     assert rows_of(result.selectExpr("k", "n", "previous.n AS before")) == in_order(expected)
 
 
-@pytest.mark.parametrize("short_chain", [3, 100])
-def test_chains_are_walked_alike_in_one_row_and_by_doubling(spark, short_chain):
+def test_chains_are_walked_to_their_end_gap_or_loop(spark):
     long = ["", *(f"n{n}" for n in range(16))]
     chains = {
         1: dict(pairwise([*long, None])),
@@ -88,7 +87,7 @@ def test_chains_are_walked_alike_in_one_row_and_by_doubling(spark, short_chain):
     links = [(chain, *link) for chain, successors in chains.items() for link in successors.items()]
     given = frame(spark, "chain bigint, node string, successor string", *links)
     expected = [(chain, node, n) for chain, walk in walks.items() for n, node in enumerate(walk)]
-    assert rows_of(walk_chains(given, "", short_chain)) == in_order(expected)
+    assert rows_of(walk_chains(given, ""), "chain", "node", "step") == in_order(expected)
 
 
 def test_components_of_long_chains_stars_and_cycles(spark):
