@@ -65,6 +65,12 @@ class Folder:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
+    def data_file_sizes(self) -> list[int]:
+        """The bytes of each Parquet file directly inside."""
+        system, path = self._resolve()
+        files = system.listStatus(path)
+        return [file.getLen() for file in files if file.getPath().getName().endswith(".parquet")]
+
     def move_to(self, target: Folder) -> None:
         system, path = self._resolve()
         if not system.rename(path, target._resolve()[1]):

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom.functions.conversion import BIGINT, BOOLEAN, DATE, FRACTION, TEXT, TIME, ColumnType
@@ -20,6 +21,11 @@ from orderloom.operators.conform import (
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranges import TimeRange
 from orderloom.schemas.spec import Field, TableSpec
+from orderloom.scratch import Scratch
+
+# Keys that take up to this much memory are sent to every task; more are joined by a shuffle.
+BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_KEY = 48
 
 
 def batches_by(rows: DataFrame, column: str) -> list[DataFrame]:
@@ -34,9 +40,50 @@ def distinct_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batch.select(*keys).distinct()
 
 
-def anti_join_keys(stored: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
-    """The stored rows that match none of the distinct ``keys``."""
-    return lookup(stored, keys, keys.columns, "left_anti", nulls_match)
+class BatchKeys:
+    """The distinct keys of a batch, computed once, and the search for them among stored rows.
+
+    The range of the first key column reaches the scan, which then skips the row groups outside it.
+    The aggregates ``measures`` are taken over the keys on the way and given in ``measured``.
+    """
+
+    def __init__(
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        scratch: Scratch,
+        nulls_match: bool = False,
+        **measures: Column,
+    ):
+        distinct, seen = distinct_keys(batch, keys), Observation()
+        first, first_type = F.col(keys[0]), distinct.schema[0].dataType
+        measures |= {
+            "bytes": F.sum(F.octet_length(F.struct(*keys).cast("string")) + _BYTES_PER_KEY),
+            "least": F.min(first).cast("string"),
+            "greatest": F.max(first).cast("string"),
+        }
+        observed = distinct.observe(seen, *(value.alias(name) for name, value in measures.items()))
+        self.rows = scratch.materialize(observed)
+        self.measured = seen.get
+        self.is_empty = not self.measured["bytes"]
+        is_small = self.is_empty or self.measured["bytes"] <= BROADCAST_BYTES
+        self._side = F.broadcast(self.rows) if is_small else self.rows
+        self._nulls_match = nulls_match
+        self._in_range = F.lit(True)
+        if isinstance(first_type, (T.StringType, T.IntegralType)):
+            bounds = (F.lit(self.measured[end]).cast(first_type) for end in ("least", "greatest"))
+            self._in_range = first.between(*bounds) | (first.isNull() & nulls_match)
+
+    def matching(self, stored: DataFrame) -> DataFrame:
+        """The ``stored`` rows that have one of the keys."""
+        return self._join(stored.where(self._in_range), "left_semi")
+
+    def others(self, stored: DataFrame) -> DataFrame:
+        """The ``stored`` rows that have none of the keys."""
+        return self._join(stored, "left_anti")
+
+    def _join(self, stored: DataFrame, how: str) -> DataFrame:
+        return lookup(stored, self._side, self.rows.columns, how, self._nulls_match)
 
 
 def outside_window(stored: DataFrame, column: str, window: TimeRange) -> DataFrame:

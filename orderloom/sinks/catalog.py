@@ -12,7 +12,8 @@ a later session need a metastore.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -74,6 +75,13 @@ class Database:
         self.create_view(name, f"SELECT {', '.join(nulls)} WHERE false")
         return Table(self, name, partitioning)
 
+    def existing_table(self, name: str) -> Table:
+        """Open a table that a job has created, with the partitioning that it is stored in."""
+        table = Table(self, name, None)
+        for layout in _layouts(table.version().paths) - {""}:
+            table.partitioning = Partitioning.named(layout, table.read().columns)
+        return table
+
     def create_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS {query}")
 
@@ -109,11 +117,17 @@ class Table:
 
     def read_since(self, start: datetime) -> DataFrame:
         """The rows from ``start`` on, of a table partitioned by time; opens no older partition."""
-        published, version_id = self.read(), self._version_id()
-        if not version_id:
-            return published
-        rows = self.spark.table(self._version_name(version_id))
-        return select_ordered(rows.where(self.partitioning.since(start)), published.columns)
+        return self._read_where(self.partitioning.since(start))
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of some ``partitions``; opens no other."""
+        return self._read_where(self.partitioning.selects(partitions))
+
+    def require_layout(self, version: Version | None = None) -> None:
+        """Refuse a table that is partitioned in another way, as one kept by another job is."""
+        expected = self.partitioning.name if self.partitioning else ""
+        for stored in _layouts((version or self.version()).paths) - {expected}:
+            raise ValueError(f"{self.qualified_name} is partitioned by {stored or None}")
 
     def offer_labelled(self, labels: Mapping[str, str]) -> None:
         """Add the view ``<name>_labelled``, which shows the same rows under ``labels``."""
@@ -149,6 +163,13 @@ class Table:
             if self._abandoned:
                 self._abandoned.remove()
 
+    def _read_where(self, condition: Column) -> DataFrame:
+        published, version_id = self.read(), self._version_id()
+        if not version_id:
+            return published
+        rows = self.spark.table(self._version_name(version_id))
+        return select_ordered(rows.where(condition), published.columns)
+
     def _version(self, version_id: str) -> Version:
         if not version_id:
             return Version()
@@ -193,6 +214,7 @@ class Load:
         self.schema = table.read().schema
         self.folder = table.folder / f"{_LOAD}={self._id}"
         self.may_be_visible = False
+        self.published_paths: Collection[str] = ()
 
     def stored(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows that the load starts from: all of them, or those of some ``partitions``."""
@@ -203,13 +225,31 @@ class Load:
             rows = rows.where(self._table.partitioning.selects(partitions))
         return select_ordered(rows, self.schema.names)
 
+    def stored_in(self, paths: Collection[str]) -> DataFrame:
+        """The rows that the load starts from in some of the table's folders."""
+        partitioning, by_load = self._table.partitioning, defaultdict(list)
+        for path in paths:
+            by_load[_load_of(path).partition("=")[2]].append(partition_of(path))
+        tests = [
+            f"{_LOAD} = {literal(load)} AND ({partitioning.test(values) if partitioning else True})"
+            for load, values in by_load.items()
+        ]
+        rows = self._table.spark.table(self._table._version_name(self.base.id))
+        return select_ordered(rows.where(" OR ".join(tests)), self.schema.names)
+
     def write(
-        self, rows: DataFrame, omit: Collection[str] = (), gather: bool = True, **measures: Column
+        self,
+        rows: DataFrame,
+        omit: Collection[str] = (),
+        gather: bool = True,
+        sort_by: Sequence[str] = (),
+        **measures: Column,
     ) -> dict:
         """Write ``rows`` out of sight; return their count as ``rows``, and any other ``measures``.
 
         Columns in ``omit`` serve the measures and are not stored. ``gather`` shuffles the rows into
-        few files per partition, while it splits a hot partition over many tasks.
+        few files per partition, while it splits a hot partition over many tasks. Files are in the
+        order of ``sort_by``, so that a search by those columns can skip most of their row groups.
         """
         self.schema = T.StructType([f for f in rows.schema if f.name not in omit])
         partitioning = self._table.partitioning
@@ -217,6 +257,8 @@ class Load:
         if partitioning:
             rows = rows.withColumn(partitioning.name, partitioning.value())
             rows = rows.hint("rebalance", *by) if gather else rows
+        if sort_by:
+            rows = rows.sortWithinPartitions(*by, *sort_by)
         seen = Observation()
         measures = {"rows": F.count(F.lit(1)), **measures}
         rows = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
@@ -232,9 +274,13 @@ class Load:
 
         ``notes``, such as the number of a streaming batch, are published in the same step.
         """
+        replaced = self.base.paths if replacing is None else self._paths_of(replacing)
+        self.commit_in_place_of(replaced, **notes)
+
+    def commit_in_place_of(self, replaced: Collection[str], **notes: str) -> None:
+        """As :meth:`commit`, in place of some of the table's folders."""
         table, spark = self._table, self._table.spark
-        kept = set() if replacing is None else self.base.paths - self._paths_of(replacing)
-        paths = {*kept, *self._written}
+        paths = {*self.base.paths.difference(replaced), *self._written}
         name = table._version_name(self._id)
         self._register(name, paths, {**self.base.notes, **notes, "previous": self.base.id})
         if table._version_id() != self.base.id:
@@ -243,15 +289,12 @@ class Load:
         self.may_be_visible = True
         columns = ", ".join(map(quoted, self.schema.names))
         spark.sql(f"ALTER VIEW {table.qualified_name} AS SELECT {columns} FROM {name}")
+        self.published_paths = paths
         table._retire(self.base, paths, self._written)
 
     def _paths_of(self, partitions: Collection[str]) -> set[str]:
-        partitioning = self._table.partitioning
-        expected = partitioning.name if partitioning else ""
-        for stored in {path.partition("/")[2].partition("=")[0] for path in self.base.paths}:
-            if stored != expected:
-                raise ValueError(f"{self._table.qualified_name} is partitioned by {stored or None}")
-        return {path for path in self.base.paths if path.rpartition("=")[2] in partitions}
+        self._table.require_layout(self.base)
+        return {path for path in self.base.paths if partition_of(path) in partitions}
 
     def _register(self, name: str, paths: Collection[str], notes: Mapping[str, str]) -> None:
         table, partitioning = self._table, self._table.partitioning
@@ -270,6 +313,15 @@ class Load:
             table.spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, paths))}")
 
 
+def partition_of(path: str) -> str:
+    """The partition that one of a table's folders belongs to; empty if there are none."""
+    return path.partition("/")[2].partition("=")[2]
+
+
+def _layouts(paths: Collection[str]) -> set[str]:
+    return {path.partition("/")[2].partition("=")[0] for path in paths}
+
+
 def _load_of(path: str) -> str:
     return path.partition("/")[0]
 

@@ -6,19 +6,20 @@ On a partitioned table it rewrites only the partitions that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.conversion import ColumnType
 from orderloom.operators.dedupe import last_per_key
-from orderloom.operators.joins import lookup
-from orderloom.operators.merge import anti_join_keys, distinct_keys, fit_batch, outside_window
+from orderloom.operators.merge import BatchKeys, distinct_keys, fit_batch, outside_window
 from orderloom.operators.ranges import TimeRange
 from orderloom.operators.reshape import union_batches
+from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database, Load, Table
-from orderloom.sinks.partitioning import Partitioning
+from orderloom.sinks.compaction import fold_small_loads
+from orderloom.sinks.partitioning import NULL_PARTITION, Partitioning
 
 _IS_NEW = "_is_new"
 # Up to this many partitions, a file per task and partition is cheaper than a shuffle.
@@ -51,9 +52,10 @@ def publish(database: Database, name: str, rows: DataFrame) -> DataFrame:
 
 
 def append_rows(table: Table, batch: DataFrame, batch_id: int | None = None) -> int:
-    """Add ``batch`` without rewriting a stored row, and return the number of rows added.
+    """Add ``batch`` beside the stored rows, and return the number of rows added.
 
-    Repeating an append adds the rows again, unless batches carry a rising ``batch_id``.
+    Repeating an append adds the rows again, unless batches carry a rising ``batch_id``. Small
+    appends are merged from time to time, so a table's folders do not grow with its batches.
     """
     with table.load() as load:
         if _is_applied(load, batch_id):
@@ -63,20 +65,26 @@ def append_rows(table: Table, batch: DataFrame, batch_id: int | None = None) ->
         rows = load.write(fitted)["rows"]
         if rows or widens:
             load.commit(replacing=(), **({} if batch_id is None else {"batch": str(batch_id)}))
+    fold_small_loads(table, load.published_paths)
     return rows
 
 
 def fold_batch(
-    table: Table, batch_id: int, combine: Callable[[DataFrame], DataFrame], **notes: str
+    table: Table,
+    batch_id: int,
+    combine: Callable[[DataFrame], DataFrame],
+    partitions: Collection[str] | None = None,
+    **notes: str,
 ) -> None:
     """Replace the table by ``combine(stored rows)``, exactly once for each rising ``batch_id``.
 
     The number is published together with the rows, so a replayed batch is recognised and skipped.
+    Given ``partitions``, only those are read and replaced.
     """
     with table.load() as load:
         if not _is_applied(load, batch_id):
-            load.write(fit_batch(combine(load.stored()), load.schema))
-            load.commit(batch=str(batch_id), **notes)
+            load.write(fit_batch(combine(load.stored(partitions)), load.schema))
+            load.commit(partitions, batch=str(batch_id), **notes)
 
 
 def replace_by_keys(
@@ -93,16 +101,24 @@ def replace_by_keys(
     Keys that include the partitioning column spare a search through the stored keys. Returns the
     number of rows inserted.
     """
-    with table.load() as load:
+    partitioning, measures = table.partitioning, {}
+    if partitioning and partitioning.column in keys:
+        name = F.coalesce(partitioning.value().cast("string"), F.lit(NULL_PARTITION))
+        measures["partitions"] = F.array_join(F.collect_set(name), " ")
+    with table.load() as load, Scratch(table.spark) as scratch:
         batch = fit_batch(batch, load.schema)
-        named = batch if deleting is None else fit_batch(deleting.select(*keys), batch.schema)
-        doomed = distinct_keys(named, keys)
-        touched = _partitions_holding(doomed, load, table.partitioning, nulls_match)
-        kept = anti_join_keys(load.stored(touched), doomed, nulls_match)
+        named = distinct_keys(batch if deleting is None else deleting, keys)
+        touched, kept = set(), load.stored(())
+        if load.base.paths:
+            typed = fit_batch(named, batch.schema)
+            doomed = BatchKeys(typed, keys, scratch, nulls_match, **measures)
+            touched = _partitions_holding(doomed, load, partitioning)
+            kept = doomed.others(load.stored(touched))
         rows = _marked_union(batch, kept)
-        written = load.write(rows, omit=[_IS_NEW], inserted=F.count(_IS_NEW))
+        written = load.write(rows, omit=[_IS_NEW], sort_by=keys, inserted=F.count(_IS_NEW))
         if written["inserted"] or touched != set():
             load.commit(replacing=touched)
+    fold_small_loads(table, load.published_paths)
     return written["inserted"]
 
 
@@ -143,18 +159,15 @@ def replace_time_window(table: Table, batch: DataFrame, column: str, window: Tim
 
 
 def _partitions_holding(
-    keys: DataFrame, load: Load, partitioning: Partitioning | None, nulls_match: bool
+    keys: BatchKeys, load: Load, partitioning: Partitioning | None
 ) -> set[str] | None:
     """The partitions to rewrite so as to delete ``keys``; ``None`` stands for the whole table."""
-    if not load.base.paths:
+    if keys.is_empty:
         return set()
-    if not partitioning:
-        return set() if keys.isEmpty() else None
-    if partitioning.column in keys.columns:
-        return partitioning.partitions_of(keys)
+    if "partitions" in keys.measured:
+        return set(keys.measured["partitions"].split())
     # Reads only the key and partitioning columns.
-    matched = lookup(load.stored(), keys, keys.columns, "left_semi", nulls_match)
-    return partitioning.partitions_of(matched)
+    return partitioning and partitioning.partitions_of(keys.matching(load.stored()))
 
 
 def _is_applied(load: Load, batch_id: int | None) -> bool:

@@ -29,6 +29,14 @@ class Partitioning:
     column: str
     days: int | None = None
 
+    @classmethod
+    def named(cls, name: str, columns: Collection[str]) -> Partitioning:
+        """The partitioning whose :attr:`name` this is, in a table of ``columns``."""
+        if name in columns:
+            return cls(name)
+        column, _, span = name.rpartition("_")
+        return cls(column, int(span.removesuffix("d")))
+
     @property
     def name(self) -> str:
         return f"{self.column}_{self.days}d" if self.days else self.column
@@ -41,12 +49,16 @@ class Partitioning:
 
     def selects(self, partitions: Collection[str]) -> Column:
         """A filter by which a scan skips all other partitions."""
+        return F.expr(self.test(partitions))
+
+    def test(self, partitions: Collection[str]) -> str:
+        """:meth:`selects` as SQL."""
         name = quoted(self.name)
         values = [literal(p) for p in sorted(partitions) if p != NULL_PARTITION]
         tests = [f"{name} IN ({', '.join(values)})"] if values else []
         if NULL_PARTITION in partitions:
             tests.append(f"{name} IS NULL")
-        return F.expr(" OR ".join(tests) or "false")
+        return " OR ".join(tests) or "false"
 
     def since(self, start: datetime) -> Column:
         """A filter for the times from ``start`` on, by which a scan skips the earlier spans."""

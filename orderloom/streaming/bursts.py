@@ -22,6 +22,7 @@ GAP_MINUTES = 30
 
 _GAP = timedelta(minutes=GAP_MINUTES)
 _CUSTOMER = ["customer_code"]
+_SLOT = [*_CUSTOMER, "slot"]
 _SESSION = (
     "customer_code string, first_order_time timestamp_ntz, last_order_time timestamp_ntz,"
     " order_count bigint"
@@ -34,8 +35,8 @@ def order_sessions(events: DataFrame) -> DataFrame:
     Orders in one slot of the gap's length always share a session, so only slots are compared. A
     customer has at most 48 of those a day, even the walk-in code with all its orders.
     """
-    slotted = events.withColumn("slot", floor_time("trade_time", GAP_MINUTES))
-    slots = slotted.groupBy(*_CUSTOMER, "slot").agg(
+    slotted = _slotted(events)
+    slots = slotted.groupBy(*_SLOT).agg(
         F.min("trade_time").alias("earliest"), F.max("trade_time").alias("latest")
     )
     in_turn = Window.partitionBy(*_CUSTOMER).orderBy("slot")
@@ -44,7 +45,7 @@ def order_sessions(events: DataFrame) -> DataFrame:
         *_CUSTOMER, "slot", F.max("start").over(in_turn).alias("first_order_time")
     )
     return (
-        lookup(slotted, starts, [*_CUSTOMER, "slot"], "inner")
+        lookup(slotted, starts, _SLOT, "inner")
         .groupBy(*_CUSTOMER, "first_order_time")
         .agg(
             F.max("trade_time").alias("last_order_time"),
@@ -56,33 +57,45 @@ def order_sessions(events: DataFrame) -> DataFrame:
 def detect_order_bursts(docs: DataFrame, database: Database, every: str | None = None) -> DataFrame:
     """Keep the view ``order_bursts``: the sessions with at least two distinct orders.
 
-    A late order may join two sessions, so all events are kept. A batch redoes, per customer, only
-    the sessions from the one that its earliest new event can touch onwards.
+    A late order may join two sessions, so all events are kept. A batch redoes only the sessions
+    that its events come near, and reads only the weeks of events that those lie in.
     """
     placed = docs.select(*EVENT_FIELDS).where(has_text("customer_code")).dropna()
-    events = database.table("order_events", placed.schema, Partitioning("trade_time", days=28))
-    sessions = database.table("order_sessions", _SESSION, Partitioning("first_order_time", days=28))
+    events = database.table("order_events", placed.schema, Partitioning("trade_time", days=7))
+    sessions = database.table("order_sessions", _SESSION, Partitioning("last_order_time", days=7))
     database.create_view(
         "order_bursts", f"SELECT * FROM {sessions.qualified_name} WHERE order_count > 1"
     )
-    key = [*_CUSTOMER, "first_order_time"]
 
     def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        append_rows(events, batch.distinct(), batch_id=batch_id)
-        news = scratch.materialize(_earliest(batch, "trade_time"))
-        touched = lookup(sessions.read(), news, _CUSTOMER, "inner").where(
-            F.col("since") - F.col("last_order_time") < F.lit(_GAP)
-        )
-        redo = scratch.materialize(_earliest(news.union(touched.select(*key)), "since"))
-        oldest = redo.agg(F.min("since")).first()[0]
-        if oldest:
-            recent = lookup(events.read_since(oldest), redo, _CUSTOMER, "inner")
-            redone = order_sessions(recent.where("trade_time >= since"))
-            replace_by_keys(sessions, redone, key, deleting=touched)
+        new = scratch.materialize(batch.distinct())
+        oldest = new.agg(F.min("trade_time")).first()[0]
+        if not oldest:
+            return
+        touched = scratch.materialize(_near(sessions.read_since(oldest - _GAP), new))
+        spans = _by_slot(touched, timedelta(0))
+        weeks = events.partitioning.partitions_of(spans.selectExpr("slot AS trade_time"))
+        earlier = lookup(_slotted(events.read_partitions(weeks)), spans, _SLOT, "left_semi")
+        redone = order_sessions(new.unionByName(earlier.drop("slot")))
+        append_rows(events, new, batch_id)
+        replace_by_keys(sessions, redone, [*_CUSTOMER, "last_order_time"], deleting=touched)
 
     for_each_batch(database, sessions.name, placed, apply, every)
     return database.read("order_bursts")
 
 
-def _earliest(rows: DataFrame, time: str) -> DataFrame:
-    return rows.groupBy(*_CUSTOMER).agg(F.min(time).alias("since"))
+def _slotted(events: DataFrame) -> DataFrame:
+    return events.withColumn("slot", floor_time("trade_time", GAP_MINUTES))
+
+
+def _by_slot(sessions: DataFrame, margin: timedelta) -> DataFrame:
+    """A row for each slot within ``margin`` of a session. Without one, no two share a slot."""
+    ends = {"start": F.col("first_order_time") - margin, "end": F.col("last_order_time") + margin}
+    slots = F.sequence(*(floor_time(end, GAP_MINUTES) for end in ends), F.lit(_GAP))
+    return sessions.withColumns(ends).withColumn("slot", F.explode(slots)).drop(*ends)
+
+
+def _near(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """The sessions that any of ``events`` may fall into or extend."""
+    slots = _slotted(events).select(*_SLOT).distinct()
+    return lookup(_by_slot(sessions, _GAP), slots, _SLOT, "left_semi").drop("slot").distinct()

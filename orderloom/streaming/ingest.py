@@ -10,36 +10,39 @@ from pyspark.sql import functions as F
 from orderloom.functions.conversion import INTEGER, TIME, parse
 from orderloom.operators.orders import element_count, is_deleted
 from orderloom.operators.reshape import LINES
+from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database
+from orderloom.sinks.loads import append_rows
 from orderloom.sources.responses import ORDER_FEED, is_good, page_records, unwrap_pages
 from orderloom.streaming.dedupe import drop_copies
-from orderloom.streaming.runner import append_to_tables
+from orderloom.streaming.runner import append_to_tables, for_each_batch
 
 # Documents that agree in these fields are the same version of an order.
 VERSION_FIELDS = ("trade_no", "gmt_modified", "trade_status", "is_delete", "payment")
 CHANGE_FIELDS = ("doc_id", "trade_no", "gmt_modified", "trade_status", "is_delete")
 
+_FEED = ORDER_FEED.with_fields(
+    ["trade_no", "trade_id", "gmt_modified", "is_delete", f"{LINES}.sub_trade_id"]
+)
+# The join's state is laid out by this number, so a running job cannot change it.
+_SALTS = 8
+
 
 def ingest_order_pages(
     responses: DataFrame, database: Database, every: str | None = None
 ) -> DataFrame:
     """Unwrap responses into ``landed_orders`` as they land; bad ones go to ``failed_responses``."""
-    feed = ORDER_FEED.with_fields(
-        ["trade_no", "trade_id", "gmt_modified", "is_delete", f"{LINES}.sub_trade_id"]
-    )
-    pages = unwrap_pages(responses, feed)
-    orders = page_records(pages, feed, "response_id").select(
-        "response_id",
-        F.col("record_pos").alias("order_pos"),
-        "trade_no",
-        "trade_id",
-        parse("gmt_modified", TIME).alias("gmt_modified"),
-        parse("is_delete", INTEGER).alias("is_delete"),
-        element_count(LINES).alias("line_count"),
-    )
-    failed = pages.where(~is_good()).select(*responses.columns, "reason")
-    append_to_tables(database, {"landed_orders": orders, "failed_responses": failed}, every)
-    return database.read("landed_orders")
+    pages = unwrap_pages(responses, _FEED)
+    orders = database.table("landed_orders", _orders_of(pages).schema)
+    failed = database.table("failed_responses", pages.select(*responses.columns, "reason").schema)
+
+    def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        parsed = scratch.materialize(batch)
+        append_rows(orders, _orders_of(parsed), batch_id)
+        append_rows(failed, parsed.where(~is_good()).select(*responses.columns, "reason"), batch_id)
+
+    for_each_batch(database, orders.name, pages, apply, every)
+    return orders.read()
 
 
 def pass_distinct_versions(
@@ -63,7 +66,8 @@ def flag_stale_ledger_rows(
 
     ``sync_runs`` is static. Each document is first matched to the runs that it follows closely
     enough, so the two streams join on equal keys alone: documents that no run concerns never enter
-    the state, and every pair that meets there is a result.
+    the state, and every pair that meets there is a result. An order's ledger rows are salted over
+    several state partitions, and its few changes are repeated in each.
     """
     modified, deadline = F.col("gmt_modified"), F.col("run_at") + F.lit(within)
     days = F.sequence(F.to_date("run_at"), F.to_date(deadline))
@@ -75,7 +79,22 @@ def flag_stale_ledger_rows(
     )
     told = ("doc_id", "trade_no", "run_at", "gmt_modified", "trade_status")
     distinct = drop_copies(changes.select("run_id", *told, is_deleted().alias("deleted")))
-    exported = ledger_rows.select("row_id", "run_id", "trade_no")
-    stale = exported.join(distinct, ["trade_no", "run_id"]).select("row_id", *told, "deleted")
+    repeated = distinct.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    salt = F.pmod(F.hash("row_id"), _SALTS).alias("salt")
+    exported = ledger_rows.select("row_id", "run_id", "trade_no", salt)
+    pairs = exported.join(repeated, ["trade_no", "run_id", "salt"])
+    stale = pairs.select("row_id", *told, "deleted")
     append_to_tables(database, {"stale_ledger_rows": stale}, every)
     return database.read("stale_ledger_rows")
+
+
+def _orders_of(pages: DataFrame) -> DataFrame:
+    return page_records(pages, _FEED, "response_id").select(
+        "response_id",
+        F.col("record_pos").alias("order_pos"),
+        "trade_no",
+        "trade_id",
+        parse("gmt_modified", TIME).alias("gmt_modified"),
+        parse("is_delete", INTEGER).alias("is_delete"),
+        element_count(LINES).alias("line_count"),
+    )

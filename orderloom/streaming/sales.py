@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.measures import NET_FIELDS, net_amount, total, total_or_zero
 from orderloom.operators.conform import select_ordered
+from orderloom.operators.dedupe import last_per_key
+from orderloom.operators.merge import BatchKeys
 from orderloom.operators.orders import VERSION_ORDER, filter_deleted, line_fields, newest_documents
 from orderloom.operators.reshape import LINES, flatten_lines, opens_order
 from orderloom.operators.sales_rows import ORDER_FIELDS, has_fate, sales_inputs, sales_rows
@@ -41,22 +43,20 @@ def sync_sales_detail(
 ) -> DataFrame:
     """Keep the sales detail table current: each order's newest document replaces all its rows.
 
-    A second table remembers the version of every order, deleted ones too, so that an old document
-    that lands late revives nothing. It is written last, so a batch that stopped midway is simply
-    applied again. Rows without a key go to a third table.
+    Only the order days that a batch touches are rewritten. A second table logs each version that
+    was applied, deletions too, so that an old document that lands late revives nothing. It is
+    appended to last, so a batch that stopped midway is simply applied again. Rows without a key go
+    to a third table.
     """
-    sales = database.table(table, SALES_DETAIL.schema, Partitioning("order_time", days=7))
+    sales = database.table(table, SALES_DETAIL.schema, Partitioning("order_time", days=1))
     rejected = database.table(f"{table}_rejected", SALES_DETAIL.schema)
-    versions = database.table(
-        f"{table}_versions",
-        f"{_VERSION}, order_time timestamp_ntz",
-        Partitioning("order_time", days=28),
-    )
+    versions = database.table(f"{table}_versions", f"{_VERSION}, order_time timestamp_ntz")
     same_key = Window.partitionBy(*SALES_DETAIL.key).orderBy("line_pos")
     place = ["trade_no", "order_time"]
 
     def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        orders = _newer_than_stored(newest_documents(batch, *batch.columns), versions)
+        known = _last_logged(versions, batch, scratch)
+        orders = _newer_than_stored(newest_documents(batch, *batch.columns), known)
         flat = sales_rows(orders, F.to_date("landed_at"), ["doc_id", "stored"])
         rows = scratch.materialize(flat.withColumn("copy", F.row_number().over(same_key)), "fate")
         append_rows(rejected, _published(rows.where(has_fate("rejected"))), batch_id=batch_id)
@@ -64,8 +64,8 @@ def sync_sales_detail(
         # Where each order lay, and where it lies already if this batch stopped midway before.
         places = _stored(heads).select(*place).union(heads.select(*place))
         lines = _published(rows.where(has_fate("loaded") & (F.col("copy") == 1)))
-        for target, new in ((sales, lines), (versions, heads.select(versions.read().columns))):
-            replace_by_keys(target, new, place, deleting=places, nulls_match=True)
+        replace_by_keys(sales, lines, place, deleting=places, nulls_match=True)
+        append_rows(versions, _log_entries(heads.select(known.columns)), batch_id)
 
     for_each_batch(database, table, sales_inputs(docs, "doc_id", "landed_at"), apply, every)
     return sales.read()
@@ -76,24 +76,22 @@ def maintain_daily_profit(
 ) -> DataFrame:
     """Keep sales and profit per day and channel, taking back what an order added when it changes.
 
-    A second table holds what each order contributes now. A batch adds its orders' new figures to
-    the totals and subtracts their old ones, exactly once, and then records the new figures.
+    A second table logs what each order contributes. A batch adds its orders' new figures to the
+    totals and subtracts their old ones, exactly once, and then appends the new figures to the log.
     """
     totals = database.table("daily_profit", f"{_DAY_AND_SHOP}, {_FIGURES}")
     contributions = database.table(
-        "daily_profit_orders",
-        f"{_VERSION}, is_delete int, {_DAY_AND_SHOP}, {_FIGURES}",
-        Partitioning("order_date", days=28),
+        "daily_profit_orders", f"{_VERSION}, is_delete int, {_DAY_AND_SHOP}, {_FIGURES}"
     )
 
     def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        changed = scratch.materialize(_newer_than_stored(_contributions(batch), contributions))
+        known = _last_logged(contributions, batch, scratch)
+        changed = scratch.materialize(_newer_than_stored(_contributions(batch), known))
         new, old = changed.drop("stored"), _stored(changed)
         taken_back = old.withColumns({name: -F.col(name) for name in (*_COUNTS, *_AMOUNTS)})
         changes = filter_deleted(new.unionByName(taken_back))
         fold_batch(totals, batch_id, lambda stored: _add_up(stored, changes))
-        place = ["trade_no", "order_date"]
-        replace_by_keys(contributions, new, place, deleting=old, nulls_match=True)
+        append_rows(contributions, _log_entries(new), batch_id)
 
     for_each_batch(database, totals.name, docs, apply, every)
     return totals.read()
@@ -103,9 +101,19 @@ def _published(rows: DataFrame) -> DataFrame:
     return select_ordered(rows, SALES_DETAIL.names)
 
 
-def _newer_than_stored(orders: DataFrame, versions: Table) -> DataFrame:
+def _log_entries(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance").sortWithinPartitions("trade_no")
+
+
+def _last_logged(log: Table, batch: DataFrame, scratch: Scratch) -> DataFrame:
+    """The newest row in ``log`` of each order in ``batch``. No other order's rows are shuffled."""
+    logged = BatchKeys(batch, ["trade_no"], scratch).matching(log.read())
+    return last_per_key(logged, ["trade_no"], VERSION_ORDER)
+
+
+def _newer_than_stored(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """The orders that are new or newer than their row in ``versions``, with that row ``stored``."""
-    known = versions.read().select("trade_no", F.struct("*").alias("stored"))
+    known = versions.select("trade_no", F.struct("*").alias("stored"))
     stored_version = F.struct(*(f"stored.{name}" for name in VERSION_ORDER))
     is_newer = F.col("stored").isNull() | (F.struct(*VERSION_ORDER) > stored_version)
     return orders.join(known, "trade_no", "left").where(is_newer)

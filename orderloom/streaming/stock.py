@@ -10,10 +10,14 @@ from orderloom.operators.joins import lookup
 from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database
 from orderloom.sinks.loads import fold_batch
+from orderloom.sinks.partitioning import Partitioning
 from orderloom.streaming.runner import for_each_batch
 
 _KEY = ("warehouse_name", "goods_no", "sku_name", "pulled_on")
 STOCK_FIELDS = (*_KEY, "current_quantity", "can_use_quantity")
+# Warehouse names do not make good folder names, so the table is partitioned by their hashes.
+_BY_WAREHOUSE = Partitioning("warehouse_bucket")
+_BUCKETS = 1024
 
 
 def maintain_latest_stock(
@@ -22,7 +26,7 @@ def maintain_latest_stock(
     """Keep stock per warehouse and SKU, each warehouse's newest pull replacing its older ones.
 
     Rows of the same pull add up over batches, late rows of an older pull change nothing, and a
-    warehouse that misses a pull keeps its last one.
+    warehouse that misses a pull keeps its last one. A batch rewrites only its own warehouses.
     """
     records = stock_records.selectExpr(
         *_KEY,
@@ -30,13 +34,17 @@ def maintain_latest_stock(
         "current_quantity AS stock_qty",
         "can_use_quantity AS available_qty",
     )
-    table = database.table("latest_stock", _summed(records).schema)
+    records = records.withColumn(_BY_WAREHOUSE.name, F.pmod(F.hash("warehouse_name"), _BUCKETS))
+    table = database.table("latest_stock", _summed(records).schema, _BY_WAREHOUSE)
 
     def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        fold_batch(table, batch_id, lambda stored: _newest(stored.unionByName(batch), scratch))
+        def combine(stored: DataFrame) -> DataFrame:
+            return _newest(stored.unionByName(batch), scratch)
+
+        fold_batch(table, batch_id, combine, _BY_WAREHOUSE.partitions_of(batch))
 
     for_each_batch(database, table.name, records, apply, every)
-    return table.read()
+    return table.read().drop(_BY_WAREHOUSE.name)
 
 
 def _newest(stock: DataFrame, scratch: Scratch) -> DataFrame:
@@ -47,7 +55,7 @@ def _newest(stock: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _summed(stock: DataFrame) -> DataFrame:
-    return stock.groupBy(*_KEY).agg(
+    return stock.groupBy(*_KEY, _BY_WAREHOUSE.name).agg(
         F.sum("record_count").alias("record_count"),
         total("stock_qty").alias("stock_qty"),
         total("available_qty").alias("available_qty"),

@@ -58,6 +58,21 @@ def test_old_versions_change_nothing_and_never_revive_an_order(database, land, i
     assert rows_of(database.read("sales_detail_rejected"), "sub_trade_id") == [("None",)]
 
 
+def test_a_small_batch_writes_little_more_than_it_changes(spark, database, land):
+    def files():
+        tables = ("sales_detail", "sales_detail_versions")
+        return {file for table in tables for file in database.read(table).inputFiles()}
+
+    days = [f"2025-06-{1 + n % 20:02}" for n in range(200)]
+    history = (order(str(n), line("1"), trade_time=time) for n, time in enumerate(days))
+    sales.sync_sales_detail(land(*history), database)
+    before = files()
+    late = order("3", line("2"), trade_time=days[3], gmt_modified="2025-06-25")
+    assert sales.sync_sales_detail(land(late), database).count() == 200
+    # The ten lines of that order's day, and one version.
+    assert spark.read.parquet(*(files() - before)).count() == 11
+
+
 def test_totals_take_back_what_an_order_added_exactly_once(database, land, interrupt):
     def totals_after(*documents):
         return rows_of(sales.maintain_daily_profit(land(*documents), database))
