@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.conversion import ColumnType, outcome_sql
@@ -14,10 +14,10 @@ from orderloom.operators.dedupe import last_per_key
 from orderloom.operators.joins import lookup
 from orderloom.operators.orders import is_deleted, line_fields, newest_documents
 from orderloom.operators.ranges import LOOKBACK_DAYS
-from orderloom.operators.reshape import flatten_lines, opens_order, union_batches
+from orderloom.operators.reshape import flatten_lines, opens_order
 from orderloom.schemas.spec import TableSpec
 from orderloom.sinks.runs import JobRun
-from orderloom.sources.exports import decode_exports, file_summaries
+from orderloom.sources.exports import label_findings, summarise_exports
 
 _OUTCOMES = ("converted", "missing", "unreadable", "overflowing")
 
@@ -25,15 +25,24 @@ _OUTCOMES = ("converted", "missing", "unreadable", "overflowing")
 def export_file_audit(files: DataFrame, specs: Mapping[str, TableSpec]) -> DataFrame:
     """Per exported file, before any is loaded: its records, and the labels it lacks or adds.
 
-    ``specs`` gives the table for each ``export_kind``. The labels of an unreadable file are null.
+    ``specs`` gives the table for each ``export_kind``. The labels are null for a file that is
+    unreadable or of another kind.
     """
-    summaries = union_batches(
-        file_summaries(decode_exports(files.where(F.col("export_kind") == kind), spec), spec)
-        for kind, spec in specs.items()
+    findings = {kind: label_findings(spec) for kind, spec in specs.items()}
+
+    def listed(name: str) -> Column:
+        cases = (F.when(F.col("export_kind") == kind, own[name]) for kind, own in findings.items())
+        return F.array_join(F.coalesce(*cases), ",").alias(name)
+
+    return summarise_exports(files).select(
+        "file_id",
+        "export_kind",
+        F.col("summary.problem").isNull().alias("readable"),
+        "summary.record_count",
+        listed("missing_labels"),
+        listed("extra_labels"),
+        "summary.ignored_cells",
     )
-    labels = [F.array_join(name, ",").alias(name) for name in ("missing_labels", "extra_labels")]
-    readable = F.col("problem").isNull().alias("readable")
-    return summaries.select("file_id", "export_kind", readable, "record_count", *labels)
 
 
 def sales_load_counts(docs: DataFrame) -> DataFrame:

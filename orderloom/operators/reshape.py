@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom.functions.quoting import quoted
 from orderloom.operators.conform import nulls_to_blank, replace_columns
 
+MAX_DISCOVERED_COLUMNS = 2_000
 LINES = "goods_detail"
 LINE_PREFIX = "goods_"
 
@@ -95,6 +96,14 @@ def wide_table(docs: DataFrame) -> DataFrame:
     return nulls_to_blank(nested_to_json(flat))
 
 
+def discover_columns(candidates: DataFrame) -> list[Row]:
+    """The sorted rows of a table that names one future column each. Too many are an error."""
+    found = candidates.take(MAX_DISCOVERED_COLUMNS + 1)
+    if len(found) > MAX_DISCOVERED_COLUMNS:
+        raise ValueError(f"the input names more than {MAX_DISCOVERED_COLUMNS} different columns")
+    return sorted(found)
+
+
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """All rows of all batches, repeats included, with columns aligned by name."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)

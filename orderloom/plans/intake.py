@@ -14,7 +14,7 @@ from orderloom.sources.responses import Feed, is_good, unwrap_pages
 
 
 class IncompleteInputError(RuntimeError):
-    """A fetch broke off or a file is unreadable, so publishing would lose the rows it held."""
+    """A fetch broke off or a file is unusable, so publishing would lose the rows it held."""
 
 
 def take_in_feed(
@@ -53,13 +53,16 @@ def take_in_files(
 ) -> Exports:
     """Decode each file once and check it against ``spec``.
 
-    The quarantine's ``suspect_files`` lists the files that are unreadable, and those that are
-    loaded although their labels differ or they reach ``row_cap`` and so may be cut short. If
-    ``strict``, an unreadable file then stops the job.
+    The quarantine's ``suspect_files`` lists the files that are unreadable or unrecognised, and
+    those that are loaded although their labels differ, cells lie under a blank or repeated label,
+    or they reach ``row_cap`` and so may be cut short. If ``strict``, an unreadable or unrecognised
+    file then stops the job.
     """
     exports = read_exports(files, spec, scratch)
     findings = {
         "unreadable": F.col("problem").isNotNull(),
+        "unrecognised": F.col("unrecognised"),
+        "with_ignored_cells": F.col("ignored_cells") > 0,
         "labels_differ": F.expr("size(concat(missing_labels, extra_labels)) > 0").eqNullSafe(True),
         "at_row_cap": F.col("record_count") >= row_cap,
     }
@@ -71,9 +74,10 @@ def take_in_files(
         records=F.sum("record_count"),
         **{f"files_{name}": F.count_if(name) for name in findings},
     )
-    if strict and run.counts["files_unreadable"]:
+    unusable = run.counts["files_unreadable"] + run.counts["files_unrecognised"]
+    if strict and unusable:
         raise IncompleteInputError(
-            f"{run.counts['files_unreadable']} of {run.counts['files']} files are unreadable;"
+            f"{unusable} of {run.counts['files']} files are unreadable or lack needed labels;"
             f" they are listed under {run.folder.path}"
         )
     return exports

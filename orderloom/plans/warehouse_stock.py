@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderloom.functions.conversion import NUMBER_PATTERN, ColumnType
+from orderloom.functions.conversion import NUMBER_PATTERN, TEXT, ColumnType
 from orderloom.functions.measures import or_zero
 from orderloom.functions.text import null_if_missing
 from orderloom.operators.conform import conform, failed_conversions, stamp_load
 from orderloom.operators.merge import new_column_type
-from orderloom.operators.reshape import union_batches
+from orderloom.operators.reshape import discover_columns, union_batches
 from orderloom.operators.stock import active_warehouse_codes, restrict_to_warehouses
 from orderloom.plans.intake import take_in_feed, take_in_files
 from orderloom.schemas.inventory import WAREHOUSE_STOCK
@@ -29,7 +29,8 @@ from orderloom.sources.paging import records_read
 from orderloom.sources.responses import STOCK_FEED
 
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+(\.0+)? *\z"
-_LEADING_ZERO = r"\A *[+-]?0[0-9]"
+# Extra columns that hold codes, which as numbers would lose their leading zeros.
+CODE_COLUMNS = {"bin_code": TEXT}
 
 
 def sync_warehouse_stock(
@@ -65,21 +66,22 @@ def import_stock_files(
     database: Database,
     load_date: date,
     strict: bool = True,
-    extra_types: Mapping[str, ColumnType] | None = None,
+    extra_types: Mapping[str, ColumnType] = CODE_COLUMNS,
     table: str = WAREHOUSE_STOCK.name,
 ) -> JobRun:
     """Replace the snapshot from exported workbooks and CSV files, dated ``load_date``.
 
     A column that the table lacks is added under its header. It gets its type from ``extra_types``
     or else from its values in all files. Rows with a cell that fails conversion are loaded with a
-    null there and copied to the quarantine. If a file is unreadable, ``strict`` refuses to publish.
+    null there and copied to the quarantine. If a file is unreadable or has none of the stock
+    labels, ``strict`` refuses to publish.
     """
     run = JobRun(database, "stock_file_import")
     target = database.table(table, WAREHOUSE_STOCK.schema)
     with Scratch(database.spark) as scratch:
         exports = take_in_files(files, WAREHOUSE_STOCK, run, scratch, strict)
         stored = TableSpec.from_schema(table, target.read().schema)
-        cells, spec = _unpack_extras(exports, stored, extra_types or {})
+        cells, spec = _unpack_extras(exports, stored, extra_types)
         cells = stamp_load(cells, data_date=load_date)
         run.quarantine(
             "rows_with_failed_cells",
@@ -109,21 +111,21 @@ def _unpack_extras(
     Headers that differ only in case are one column, as they are to Spark.
     """
     value = null_if_missing("value")
-    # A code such as 0012 is text: as a number it would lose its zeros.
-    is_number = value.rlike(NUMBER_PATTERN) & ~value.rlike(_LEADING_ZERO)
+    whole_by_exponent = value.ilike("%e%") & (value.try_cast("double") % 1 == 0)
+    is_whole = value.rlike(_WHOLE_NUMBER) | whole_by_exponent
     values = exports.records.select(F.explode("extras").alias("header", "value"))
     profiles = (
         union_batches([values, exports.files.select(F.explode("extra_labels").alias("header"))])
         .groupBy(F.lower("header").alias("folded"))
         .agg(
             F.sort_array(F.collect_set("header")).alias("headers"),
-            F.bool_and(is_number).alias("numbers"),
-            F.bool_and(value.rlike(_WHOLE_NUMBER)).alias("whole"),
+            F.bool_and(value.rlike(NUMBER_PATTERN)).alias("numbers"),
+            F.bool_and(is_whole).alias("whole"),
         )
     )
     known = {name.lower(): name for name in stored.names}
     added, sources = [], defaultdict(list)
-    for folded, headers, numbers, whole in sorted(profiles.collect()):
+    for folded, headers, numbers, whole in discover_columns(profiles):
         name = known.get(folded, headers[0])
         if name in WAREHOUSE_STOCK.names:
             sources[name].append(F.col(name))

@@ -1,8 +1,8 @@
 """The order header and order ledger tables, kept from exports of a window of order time.
 
 Each export run replaces its window, so orders that have dropped out of it vanish, history outside
-it stays, and repeating a run changes nothing. The orders of an unreadable file would vanish too, so
-a ``strict`` job refuses to load an export that has one.
+it stays, and repeating a run changes nothing. The orders of an unusable file would vanish too, so
+a ``strict`` job refuses an export that has one, or none of whose rows can be loaded.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from orderloom.functions.conversion import parse
 from orderloom.operators.conform import conform, failed_conversions, select_ordered, stamp_load
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranges import TimeRange, run_ranges
-from orderloom.plans.intake import take_in_files
+from orderloom.plans.intake import IncompleteInputError, take_in_files
 from orderloom.schemas.sales import ORDER_HEADERS, ORDER_LEDGER
 from orderloom.schemas.spec import TableSpec
 from orderloom.scratch import Scratch
@@ -40,7 +40,7 @@ def sync_order_headers(
 ) -> JobRun:
     """Load one export of order header workbooks, by default as the last 30 days."""
     window = TimeRange.rolling_days(run_at).unless_given(start, end)
-    runs = _single_run(database.spark, "order_header", run_at, window)
+    runs = single_run(database.spark, "order_header", run_at, window)
     delivered = files.withColumn("run_id", F.lit(_SINGLE_RUN))
     return apply_header_runs(delivered, runs, database, strict)
 
@@ -56,12 +56,9 @@ def sync_order_ledger(
 ) -> JobRun:
     """Load one export of ledger files, headed as ``spec`` says, by default as the month to date."""
     window = TimeRange.month_to_date(run_at).unless_given(start, end)
-    runs = _single_run(database.spark, "order_ledger", run_at, window)
-    run = JobRun(database, "order_ledger_sync")
-    with Scratch(database.spark) as scratch:
-        cells = take_in_files(files, spec, run, scratch, strict).records
-        _replace_windows(cells.withColumn("run_id", F.lit(_SINGLE_RUN)), runs, spec, run, scratch)
-    return run
+    runs = single_run(database.spark, "order_ledger", run_at, window)
+    delivered = files.withColumn("run_id", F.lit(_SINGLE_RUN))
+    return load_exports(delivered, runs, spec, JobRun(database, "order_ledger_sync"), strict)
 
 
 def apply_header_runs(
@@ -74,9 +71,21 @@ def apply_header_runs(
     """Load the workbooks of several export runs, oldest run first."""
     run = JobRun(database, "order_header_sync")
     runs = sync_runs.where("job_name = 'order_header'")
-    with Scratch(database.spark) as scratch:
-        cells = take_in_files(files, ORDER_HEADERS, run, scratch, strict, row_cap).records
-        _replace_windows(cells, runs, ORDER_HEADERS, run, scratch)
+    return load_exports(files, runs, ORDER_HEADERS, run, strict, row_cap)
+
+
+def load_exports(
+    files: DataFrame,
+    sync_runs: DataFrame,
+    spec: TableSpec,
+    run: JobRun,
+    strict: bool = True,
+    row_cap: int = EXPORT_ROW_CAP,
+) -> JobRun:
+    """Let each of ``sync_runs`` in turn replace its window by the ``files`` of its ``run_id``."""
+    with Scratch(run.database.spark) as scratch:
+        cells = take_in_files(files, spec, run, scratch, strict, row_cap).records
+        _replace_windows(cells, sync_runs, spec.in_sheets(), run, scratch, strict)
     return run
 
 
@@ -85,23 +94,31 @@ def apply_ledger_runs(rows: DataFrame, sync_runs: DataFrame, database: Database)
     run = JobRun(database, "order_ledger_sync")
     runs = sync_runs.where("job_name = 'order_ledger'")
     with Scratch(database.spark) as scratch:
-        _replace_windows(rows, runs, ORDER_LEDGER, run, scratch)
+        _replace_windows(rows, runs, ORDER_LEDGER, run, scratch, strict=False)
     return run
 
 
-def _single_run(spark: SparkSession, job: str, run_at: datetime, window: TimeRange) -> DataFrame:
+def single_run(spark: SparkSession, job: str, run_at: datetime, window: TimeRange) -> DataFrame:
+    """A table of sync runs with just one run, over ``window``."""
     one = spark.range(1).select(F.lit(_SINGLE_RUN).alias("run_id"))
     return stamp_load(one, job_name=job, run_at=run_at, start_arg=window.start, end_arg=window.end)
 
 
 def _replace_windows(
-    cells: DataFrame, sync_runs: DataFrame, spec: TableSpec, run: JobRun, scratch: Scratch
+    cells: DataFrame,
+    sync_runs: DataFrame,
+    spec: TableSpec,
+    run: JobRun,
+    scratch: Scratch,
+    strict: bool,
 ) -> None:
     runs = run_ranges(sync_runs).select("run_id", "run_at", "range_start", "range_end", "refused")
     staged = scratch.materialize(_sort_out(cells, runs, spec), "batch")
     counts = staged.selectExpr("count(*) AS delivered_rows", "sum(failed_cells) AS failed_cells")
     run.count(**counts.fillna(0).first().asDict())
     run.quarantine("rejected_rows", staged.where("batch IS NULL").select("rejected.*"))
+    if strict:
+        _require_loadable_rows(staged, run)
     table = run.database.table(spec.name, spec.schema, BY_ORDER_WEEK)
     for export in sorted(runs.collect()):
         if export.refused:
@@ -112,6 +129,16 @@ def _replace_windows(
         run.count(published_rows=replace_time_window(table, batch, "order_time", window))
 
 
+def _require_loadable_rows(staged: DataFrame, run: JobRun) -> None:
+    """Stop if an export would clear its window only because all of its rows were rejected."""
+    spoilt = staged.where(~F.col("rejected.reason").isin("unknown_run", "refused_run"))
+    hopeless = spoilt.select("rejected.run_id").subtract(staged.select("batch").distinct())
+    if not hopeless.isEmpty():
+        raise IncompleteInputError(
+            f"no row of an export can be loaded; they are listed under {run.folder.path}"
+        )
+
+
 def _sort_out(cells: DataFrame, runs: DataFrame, spec: TableSpec) -> DataFrame:
     """Convert the rows, count their ``failed_cells`` and name the run that loads each in ``batch``.
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
-from orderloom.functions.conversion import TEXT, ColumnType
+from orderloom.functions.conversion import SHEET_TIME, TEXT, TIME, ColumnType
 
 
 @dataclass(frozen=True)
@@ -25,11 +25,15 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A published table. ``key`` is empty where repeated rows are allowed."""
+    """A published table. ``key`` is empty where repeated rows are allowed.
+
+    A file without the ``required`` columns cannot be one of its exports.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
 
     @classmethod
     def from_schema(cls, name: str, schema: T.StructType) -> TableSpec:
@@ -60,6 +64,11 @@ class TableSpec:
     def extended(self, *fields: Field) -> TableSpec:
         return replace(self, fields=(*self.fields, *fields))
 
+    def in_sheets(self) -> TableSpec:
+        """The table as workbooks hold it, where a time may be a day serial."""
+        fields = (replace(f, type=SHEET_TIME) if f.type == TIME else f for f in self.fields)
+        return replace(self, fields=tuple(fields))
+
     def narrowed(self, *names: str) -> TableSpec:
         by_name = {field.name: field for field in self.fields}
         return replace(self, fields=tuple(by_name[name] for name in names))

@@ -29,29 +29,35 @@ DECODING_ERRORS = (
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def decode_file(name: str, content: bytes) -> list[Cells]:
-    """All rows of a workbook's first sheet or, for any other name, of a CSV file."""
+def decode_file(name: str, content: bytes) -> Iterator[Cells]:
+    """The rows of a workbook's first sheet or, for any other name, of a CSV file, one by one."""
     return _sheet_rows(content) if name.lower().endswith(".xlsx") else _csv_rows(content)
 
 
-def _csv_rows(content: bytes) -> list[Cells]:
+def _csv_rows(content: bytes) -> Iterator[Cells]:
     csv.field_size_limit(sys.maxsize)
-    lines = io.StringIO(content.decode("utf-8-sig"), newline="")
-    rows = [row for row in csv.reader(lines, strict=True) if row]
-    if any(any(row[len(rows[0]) :]) for row in rows):
-        raise csv.Error("a record has more fields than the header")
-    return rows
+    lines, width = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""), 0
+    for row in filter(None, csv.reader(lines, strict=True)):
+        width = width or len(row)
+        if any(row[width:]):
+            raise csv.Error("a record has more fields than the header")
+        yield row
 
 
-def _sheet_rows(content: bytes) -> list[Cells]:
+def _sheet_rows(content: bytes) -> Iterator[Cells]:
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         sheet, strings = _locate_parts(book)
         shared = [_text_of(item) for item in _elements(book, strings, "si")] if strings else []
-        rows = [_row_cells(row, shared) for row in _elements(book, sheet, "row")]
-    # Formatting alone can leave empty rows below the data.
-    while rows and all(cell is None for cell in rows[-1]):
-        rows.pop()
-    return rows
+        # Formatting alone can leave empty rows below the data, so those wait for a filled one.
+        empty_rows = 0
+        for row in _elements(book, sheet, "row"):
+            cells = _row_cells(row, shared)
+            if all(cell is None for cell in cells):
+                empty_rows += 1
+                continue
+            yield from ([] for _ in range(empty_rows))
+            empty_rows = 0
+            yield cells
 
 
 def _locate_parts(book: zipfile.ZipFile) -> tuple[str, str | None]:

@@ -7,17 +7,17 @@ a record's number in its file. So tasks decode whole files, which the ERP's row
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import zip_longest
+from itertools import islice, zip_longest
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.schemas.spec import TableSpec
 from orderloom.scratch import Scratch
@@ -33,7 +33,12 @@ EXPORT_ROW_CAP = 500_000
 
 _BATCH_ROWS = 10_000
 _SUMMARY = pa.struct(
-    {"labels": pa.list_(pa.string()), "record_count": pa.int64(), "problem": pa.string()}
+    {
+        "labels": pa.list_(pa.string()),
+        "record_count": pa.int64(),
+        "ignored_cells": pa.int64(),
+        "problem": pa.string(),
+    }
 )
 
 
@@ -43,7 +48,8 @@ class Exports:
 
     ``records`` has the zero-based ``record_no``, the declared columns as text, and the map
     ``extras`` of cells under other labels. ``files`` has each file's ``record_count``, its
-    ``missing_labels`` and ``extra_labels``, and the ``problem`` that made it unreadable, if any.
+    :func:`label_findings`, the ``ignored_cells`` that are filled under a blank or repeated label,
+    and the ``problem`` that made it unreadable, if any.
     """
 
     records: DataFrame
@@ -65,70 +71,91 @@ def decode_exports(files: DataFrame, spec: TableSpec) -> DataFrame:
 
     Columns are found by their labels, in any order. An unreadable file gives no records.
     """
-    identity = files.drop("file_bytes").schema
-    cells = [T.StructField(name, T.StringType()) for name in spec.names]
-    others = T.StructType.fromDDL(
-        "record_no bigint, extras map<string, string>,"
-        " summary struct<labels: array<string>, record_count: bigint, problem: string>"
-    )
-    schema = T.StructType([*identity, *cells, *others])
-    return spread(files).mapInArrow(partial(_decode_batches, labels=spec.labels), schema)
-
-
-def file_summaries(decoded: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per decoded file, with its header compared to the labels of ``spec``."""
-    expected = F.lit([field.label for field in spec.fields if field.label]).cast("array<string>")
-    found = F.col("summary.labels")
-    return decoded.where("record_no IS NULL").select(
-        *decoded.drop(*spec.names, "record_no", "extras", "summary").columns,
-        "summary.record_count",
-        F.array_except(expected, found).alias("missing_labels"),
-        F.array_except(found, F.lit(list(spec.labels.values()))).alias("extra_labels"),
-        "summary.problem",
-    )
+    cells = dict.fromkeys(spec.names, pa.string())
+    added = cells | {"record_no": pa.int64(), "extras": pa.map_(pa.string(), pa.string())}
+    return _decode(files, spec.labels, pa.schema(added))
+
+
+def summarise_exports(files: DataFrame) -> DataFrame:
+    """Only the ``summary`` of each file, whatever table it belongs to."""
+    return _decode(files, None, pa.schema([]))
+
+
+def label_findings(spec: TableSpec) -> dict[str, Column]:
+    """How the header in a file's ``summary`` differs from the labels of ``spec``."""
+
+    def labels(names: Iterable[str]) -> Column:
+        return F.lit([spec.labels[name] for name in names]).cast("array<string>")
+
+    found, known = F.col("summary.labels"), labels(spec.names)
+    expected = labels(field.name for field in spec.fields if field.label)
+    lacks_required = F.size(F.array_except(labels(spec.required), found)) > 0
+    return {
+        "missing_labels": F.array_except(expected, found),
+        "extra_labels": F.array_except(found, known),
+        "unrecognised": (lacks_required | ~F.arrays_overlap(found, known)).eqNullSafe(True),
+    }
 
 
 def read_exports(files: DataFrame, spec: TableSpec, scratch: Scratch) -> Exports:
     """Decode ``files``, which have a ``file_name`` and ``file_bytes``, once into ``scratch``."""
     decoded = scratch.materialize(decode_exports(files, spec))
-    records = decoded.where("record_no IS NOT NULL").drop("summary")
-    return Exports(records, file_summaries(decoded, spec))
+    summaries = decoded.where("record_no IS NULL").select(
+        *files.drop("file_bytes").columns,
+        *(f"summary.{name}" for name in ("record_count", "ignored_cells", "problem")),
+        *(finding.alias(name) for name, finding in label_findings(spec).items()),
+    )
+    return Exports(decoded.where("record_no IS NOT NULL").drop("summary"), summaries)
+
+
+def _decode(files: DataFrame, labels: Mapping[str, str] | None, added: pa.Schema) -> DataFrame:
+    added = added.append(pa.field("summary", _SUMMARY))
+    schema = T.StructType([*files.drop("file_bytes").schema, *from_arrow_schema(added)])
+    return spread(files).mapInArrow(partial(_decode_batches, labels=labels, added=added), schema)
 
 
 def _decode_batches(
-    batches: Iterator[pa.RecordBatch], labels: Mapping[str, str]
+    batches: Iterator[pa.RecordBatch], labels: Mapping[str, str] | None, added: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    decoded = dict.fromkeys(labels, pa.string())
-    decoded.update(record_no=pa.int64(), extras=pa.map_(pa.string(), pa.string()), summary=_SUMMARY)
     for batch in batches:
         identities = batch.drop_columns(["file_bytes"])
-        schema, pending = pa.schema([*identities.schema, *pa.schema(decoded)]), defaultdict(list)
+        schema = pa.schema([*identities.schema, *added])
         for identity, content in zip(identities.to_pylist(), batch["file_bytes"]):
-            columns = _file_columns(identity["file_name"], content.as_py(), labels)
-            for name in schema.names:
-                pending[name] += columns.get(name) or [identity.get(name)] * len(columns["summary"])
-            if len(pending["summary"]) >= _BATCH_ROWS:
-                yield from pa.table(pending, schema).to_batches(_BATCH_ROWS)
-                pending.clear()
-        if pending:
-            yield from pa.table(pending, schema).to_batches()
-
-
-def _file_columns(name: str, content: bytes, labels: Mapping[str, str]) -> dict[str, list]:
-    """The columns that one file fills, with a value for its summary row and for each record."""
+            yield from _file_batches(identity, content.as_py(), labels, schema)
+
+
+def _file_batches(
+    identity: dict, content: bytes, labels: Mapping[str, str] | None, schema: pa.Schema
+) -> list[pa.RecordBatch]:
+    """A file's records, unless ``labels`` is None, and its summary.
+
+    Only a chunk at a time exists as Python objects. The chunks wait in Arrow's compact form until
+    the end shows that the file is sound.
+    """
+
+    def filled(columns: dict[str, Sequence], rows: int) -> pa.RecordBatch:
+        values = [columns.get(name) or [identity.get(name)] * rows for name in schema.names]
+        return pa.record_batch(values, schema)
+
+    chunks, count, ignored = [], 0, 0
     try:
-        header, *records = decoding.decode_file(name, content) or [[]]
+        rows = decoding.decode_file(identity["file_name"], content)
+        header = next(rows, [])
+        while records := list(islice(rows, _BATCH_ROWS)):
+            cells: dict[str, list] = {}
+            for label, *values in zip_longest(header, *records):
+                if label and label not in cells:
+                    cells[label] = values
+                else:
+                    ignored += sum(map(bool, values))
+            if labels is not None:
+                columns = {name: cells.pop(label, None) for name, label in labels.items()}
+                columns["extras"] = [list(zip(cells, row)) for row in zip(*cells.values())]
+                columns["record_no"] = list(range(count, count + len(records)))
+                chunks.append(filled(columns, len(records)))
+            count += len(records)
     except decoding.DECODING_ERRORS as error:
-        return {"summary": [{"record_count": 0, "problem": f"{type(error).__name__}: {error}"}]}
-    cells: dict[str, list] = {}
-    for label, *values in zip_longest(header, *records):
-        if label:
-            cells.setdefault(label, [None, *values])
-    summary = {"labels": list(cells), "record_count": len(records)}
-    declared = {column: cells.pop(label) for column, label in labels.items() if label in cells}
-    return {
-        **declared,
-        "extras": [list(zip(cells, row)) for row in zip(*cells.values())],
-        "record_no": [None, *range(len(records))],
-        "summary": [summary, *[None] * len(records)],
-    }
+        problem = f"{type(error).__name__}: {error}"
+        return [filled({"summary": [(None, 0, 0, problem)]}, 1)]
+    found = list(dict.fromkeys(filter(None, header)))
+    return [*chunks, filled({"summary": [(found, count, ignored, None)]}, 1)]

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from orderloom.functions.conversion import FRACTION, parse
 from orderloom.functions.quoting import literal, quoted
 from orderloom.functions.text import first_non_empty, has_text
-from orderloom.operators.reshape import project_schema
-from orderloom.schemas.landed import ORDER, STOCK_RECORD
+from orderloom.operators.reshape import discover_columns, project_schema
+from orderloom.schemas.landed import LANDED_TABLES, ORDER, STOCK_RECORD
 from orderloom.schemas.spec import TableSpec
 from orderloom.scratch import materialize
 from orderloom.session import default_settings
@@ -74,6 +74,7 @@ ORDER_FEED = Feed(
     spellings={"shop_code": "shopcode"},
 )
 STOCK_FEED = Feed(page_column="page_index", records_path="result.data", record=STOCK_RECORD)
+WAREHOUSE_FEED = Feed("page_index", "result.data.warehouseInfo", LANDED_TABLES["warehouses"])
 
 
 def is_good() -> Column:
@@ -150,9 +151,9 @@ def read_records(responses: DataFrame, feed: Feed) -> DataFrame:
     listed = F.posexplode(payload(feed.records_path, "array<map<string, string>>"))
     validated = validate_responses(responses, feed)
     records = materialize(validated.select("response_id", listed.alias("record_pos", "record")))
-    keys = records.select(F.explode(F.map_keys("record"))).distinct().collect()
+    keys = records.select(F.explode(F.map_keys("record"))).distinct()
     uses, columns = Counter(place), []
-    for (key,) in sorted(keys):
+    for (key,) in discover_columns(keys):
         uses[key.lower()] += 1
         name = key if uses[key.lower()] == 1 else f"{key}_{uses[key.lower()]}"
         columns.append(f"record[{literal(key)}] AS {quoted(name)}")

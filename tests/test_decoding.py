@@ -17,7 +17,7 @@ def test_workbook_cells_of_every_kind():
         '<c r="D2" t="s"><v>3</v></c></row>'
         '<row/><row><c t="inlineStr"><is><t> 007 </t></is></c></row><row><c r="A5" s="1"/></row>'
     )
-    assert decode_file("BOOK.XLSX", workbook_bytes(sheet, shared)) == [
+    assert list(decode_file("BOOK.XLSX", workbook_bytes(sheet, shared))) == [
         ["plain", "rich", "a\rb_x000D_"],
         [None, "2.50", None, ""],
         [],
@@ -32,7 +32,7 @@ def test_columns_beyond_z():
 
 def test_csv_keeps_quotes_backslashes_and_line_breaks():
     content = '\ufeffa,b\r\n"x ""y""\r\nz",c:\\\n\n1\n'.encode()
-    assert decode_file("a.txt", content) == [["a", "b"], ['x "y"\r\nz', "c:\\"], ["1"]]
+    assert list(decode_file("a.txt", content)) == [["a", "b"], ['x "y"\r\nz', "c:\\"], ["1"]]
 
 
 # Damaged files made up for the test.
@@ -50,4 +50,4 @@ def test_csv_keeps_quotes_backslashes_and_line_breaks():
 )
 def test_damaged_files_raise_a_known_error(name, content):
     with pytest.raises(DECODING_ERRORS):
-        decode_file(name, content)
+        list(decode_file(name, content))

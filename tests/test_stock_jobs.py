@@ -48,20 +48,24 @@ def test_extra_columns_get_one_type_over_all_files_and_keep_it(spark, database):
         return warehouse_stock.import_stock_files(given, database, TODAY, strict=False)
 
     load(
-        workbook_file(["boxes", "volume", "bin", "数据日期"], [3, 2, 12, "2020-01-01"]),
-        csv_file(["Volume", "bin", "盘点日期", "a.b"], ["0.5", "007", "not yet", ""]),
+        workbook_file(["boxes", "volume", "bin_code", "数据日期"], [3, 2, 12, "2020-01-01"]),
+        csv_file(["Volume", "bin_code", "盘点日期", "a.b"], ["0.5", "007", "not yet", ""]),
         csv_file(["货品编号", "due_date"]),
+        csv_file(["boxes"], ["007"], ["1e3"]),
     )
     extras = dict(database.read("warehouse_stock").dtypes[22:])
     assert extras == {
         "a.b": "string",
-        "bin": "string",
+        "bin_code": "string",
         "boxes": "bigint",
         "due_date": "date",
         "Volume": "decimal(18,6)",
         "盘点日期": "date",
     }
-    assert rows_of(database.read("warehouse_stock"), "bin", "boxes", "Volume", "data_date") == [
+    stock = database.read("warehouse_stock")
+    assert rows_of(stock, "bin_code", "boxes", "Volume", "data_date") == [
+        (None, 7, None, TODAY),
+        (None, 1000, None, TODAY),
         ("007", None, Decimal("0.5"), TODAY),
         ("12", 3, 2, TODAY),
     ]
@@ -73,6 +77,19 @@ def test_extra_columns_get_one_type_over_all_files_and_keep_it(spark, database):
     assert (run.counts["files_unreadable"], database.read("warehouse_stock").count()) == (1, 1)
 
 
+def test_a_file_without_stock_labels_replaces_nothing(spark, database):
+    def load(*rows):
+        files = landed(spark, "export_files", csv_file(*rows))
+        warehouse_stock.import_stock_files(files, database, TODAY)
+
+    load(["货品编号"], *([f"G{n}"] for n in range(25_000)))
+    # An error page made up for the test.
+    with pytest.raises(IncompleteInputError):
+        load(["<html>"], ["<body>Please log in</body></html>"])
+    stock = database.read("warehouse_stock")
+    assert (stock.select("goods_no").distinct().count(), len(stock.columns)) == (25_000, 22)
+
+
 def test_shelf_life_is_not_clamped_and_needs_a_positive_span(spark, database):
     spans = [("2025-06-23", "2025-06-26"), ("2025-06-15", "2025-06-20"), ("2025-06-27",) * 2]
     lots = [{"production_date": made, "expiry_date": ends} for made, ends in spans]

@@ -36,16 +36,33 @@ def test_a_header_export_replaces_its_window_and_can_be_repeated(spark, database
         sync("2025-06-26", start=at("2025-06-02"), end=at("2025-06-01"))
 
 
-def test_an_unreadable_workbook_does_not_clear_its_window(spark, database):
+# Spoilt workbooks made up for the test.
+@pytest.mark.parametrize(
+    "spoilt",
+    [
+        pytest.param({"file_name": "cut.xlsx", "file_bytes": b"PK"}, id="cut off"),
+        pytest.param(workbook_file(["订单时间", "订单编号"], ["2025-06-20", "A"]), id="renamed label"),
+        pytest.param(workbook_file(HEADER, ["20/06/2025", "A"]), id="no loadable row"),
+    ],
+)
+def test_an_unusable_workbook_does_not_clear_its_window(spark, database, spoilt):
     good = landed(spark, "export_files", workbook_file(HEADER, ["2025-06-20 10:00:00", "A"]))
     window_sync.sync_order_headers(good, database, at("2025-06-24"))
-    # A cut-off workbook made up for the test.
-    cut = landed(spark, "export_files", {"file_name": "cut.xlsx", "file_bytes": b"PK"})
+    files = landed(spark, "export_files", spoilt)
     with pytest.raises(IncompleteInputError):
-        window_sync.sync_order_headers(cut, database, at("2025-06-25"))
+        window_sync.sync_order_headers(files, database, at("2025-06-25"))
     assert database.read("order_headers").count() == 1
 
 
+def test_a_ledger_workbook_may_have_date_cells_and_reports_unlabelled_ones(spark, database):
+    book = workbook_file(["order_time", None, "trade_no", "trade_no"], [45828.5, "x", "A", "B"])
+    files = landed(spark, "export_files", book)
+    run = window_sync.sync_order_ledger(files, database, at("2025-06-25"))
+    stored = rows_of(database.read("order_ledger"), "trade_no", "order_time")
+    assert stored == [("A", at("2025-06-20 12:00"))]
+    assert rows_of(run.quarantined("suspect_files"), "ignored_cells") == [(2,)]
+
+
 def test_an_export_at_the_row_cap_is_flagged_but_loaded(spark, database):
     row = ["2025-06-20 10:00:00", "A"]
     exports = (workbook_file(HEADER, row, run_id=1), workbook_file(HEADER, row, row, run_id=1))
