@@ -6,22 +6,24 @@ kept by snapshot or by upsert. :mod:`orderloom.streaming.sales` keeps it from a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.conversion import TIME
 from orderloom.functions.text import PRINTED_NULLS
 from orderloom.functions.times import month_of
 from orderloom.operators import conform
-from orderloom.operators.merge import batches_by
+from orderloom.operators.merge import BatchKeys, batches_by
+from orderloom.operators.orders import newest_documents
 from orderloom.operators.reshape import LINES, opens_order
 from orderloom.operators.sales_rows import (
     ORDER_FIELDS,
     has_fate,
+    is_recent,
     lacks_key,
-    recent_sales_rows,
     sales_inputs,
     sales_rows,
     table_rows,
@@ -38,10 +40,11 @@ from orderloom.sources.paging import records_read
 from orderloom.sources.responses import ORDER_FEED
 from orderloom.sources.tables import spread
 
-# The few fields of a document that decide whether a line is loaded.
+# The few fields of a document that decide whether a line is loaded, or help to trace it.
 _DECIDING_FIELDS = (
     "trade_no",
     "trade_time",
+    "trade_status",
     "gmt_modified",
     "is_delete",
     f"{LINES}.sub_trade_id",
@@ -67,9 +70,8 @@ def sync_sales_orders(
     with Scratch(database.spark) as scratch:
         pages, read = take_in_feed(responses, feed, run, scratch, strict)
         rows = sales_rows(records_read(pages, read, feed), F.lit(load_date), place)
-        staged = scratch.materialize(rows, "fate")
-        _account_for(staged, run)
-        _publish(table_rows(staged, [*place, "line_pos"]), run, table)
+        _account_for_outline(rows, place, run)
+        _publish(table_rows(rows, [*place, "line_pos"]), run, table)
     return run
 
 
@@ -78,18 +80,18 @@ def snapshot_sales_detail(
 ) -> JobRun:
     """Replace the table with the current orders placed on ``load_date`` or the 30 days before."""
     run = JobRun(database, "sales_detail_snapshot")
-    # A narrow pass does the accounting, which costs far less than storing the wide rows for two
-    # uses. It also finds the first document that the wide pass has to read.
-    traced = ("doc_id", "line_pos", *SALES_DETAIL.key, "order_time", "goods_no")
-    landing = Observation()
-    outline = (
-        recent_sales_rows(docs, load_date, _DECIDING_FIELDS)
-        .select(*traced, "key_repaired", "fate")
-        .observe(landing, F.min("doc_id").alias("first"))
-    )
-    run.quarantine("rejected_rows", outline, has_fate("rejected"), **_stage_counts())
-    rows = recent_sales_rows(docs, load_date, first_doc_id=landing.get["first"])
-    _publish(table_rows(rows), run, table)
+    versions = sales_inputs(docs, "doc_id", fields=("trade_no", "gmt_modified", "trade_time"))
+    with Scratch(database.spark) as scratch:
+        newest = newest_documents(versions, "trade_time").where(is_recent(load_date))
+        winners = BatchKeys(newest, ["doc_id"], scratch)
+
+        def rows_from(fields: Sequence[str]) -> DataFrame:
+            copies = winners.matching(sales_inputs(docs, "doc_id", fields=fields))
+            orders = newest_documents(copies, *copies.columns)
+            return sales_rows(orders, F.lit(load_date), ["doc_id"])
+
+        _account_for_outline(rows_from(_DECIDING_FIELDS), ["doc_id"], run)
+        _publish(table_rows(rows_from(ORDER_FIELDS)), run, table)
     return run
 
 
@@ -154,6 +156,13 @@ def _stage_counts() -> dict[str, Column]:
     }
 
 
+def _account_for_outline(rows: DataFrame, place: Sequence[str], run: JobRun) -> None:
+    """Count each stage and quarantine the rejected rows from a few columns, storing no wide row."""
+    traced = (*place, "line_pos", *SALES_DETAIL.key, "order_time", "trade_status", "goods_no")
+    outline = rows.select(*traced, "key_repaired", "fate")
+    run.quarantine("rejected_rows", outline, has_fate("rejected"), **_stage_counts())
+
+
 def _account_for(staged: DataFrame, run: JobRun) -> None:
     """Count each stage and quarantine the rejected rows, of rows that are stored by their fate."""
     counts = staged.agg(*(count.alias(name) for name, count in _stage_counts().items()))
@@ -162,8 +171,9 @@ def _account_for(staged: DataFrame, run: JobRun) -> None:
 
 
 def _publish(rows: DataFrame, run: JobRun, name: str) -> None:
-    """Replace the table, offer it under its labels too, and export it."""
+    """Replace the table, unless another job keeps its history there; label and export it too."""
     table = run.database.table(name, SALES_DETAIL.schema)
+    table.require_layout()
     table.offer_labelled(SALES_DETAIL.labels)
     run.count(published_rows=replace_snapshot(table, rows))
     if run.counts["published_rows"]:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from orderloom.audits import queries as audits
 from orderloom.defaults import AS_OF
+from orderloom.operators import merge
 from orderloom.operators.joins import lookup
 from orderloom.operators.sales_rows import recent_sales_rows, table_rows
 from orderloom.plans import queries as plans
 from orderloom.reports import queries as reports
+from orderloom.scratch import Scratch
 from orderloom.sources.responses import ORDER_FEED, is_good, page_records, unwrap_pages
 from orderloom.sources.tables import read_table
 
@@ -57,12 +59,26 @@ def test_work_within_an_order_needs_no_extra_shuffle(spark, data_dir, plan_of, q
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
-def test_the_sales_snapshot_shuffles_once_after_reducing_each_task(spark, data_dir, plan_of):
-    rows = recent_sales_rows(read_table(spark, data_dir, "order_docs"), AS_OF, first_doc_id=7)
+def test_recent_sales_rows_shuffle_once_after_reducing_each_task(spark, data_dir, plan_of):
+    rows = recent_sales_rows(read_table(spark, data_dir, "order_docs"), AS_OF)
     plan = plan_of(table_rows(rows))
     assert shuffles(plan) == 1
     assert "partial_max_by" in plan and "GreaterThanOrEqual(trade_time" in plan
-    assert "GreaterThanOrEqual(doc_id,7)" in plan and "seller_memo" not in plan
+    assert "seller_memo" not in plan
+
+
+def test_a_batch_s_keys_bound_the_scan_and_spare_the_stored_rows_a_shuffle(
+    spark, data_dir, plan_of, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored, batch = read_table(spark, data_dir, "order_docs"), spark.range(7, 10).toDF("doc_id")
+    with Scratch(spark) as scratch:
+        plan = plan_of(merge.BatchKeys(batch, ["doc_id"], scratch).matching(stored))
+        assert shuffles(plan) == 0
+        assert "GreaterThanOrEqual(doc_id,7), LessThanOrEqual(doc_id,9)" in plan
+        monkeypatch.setattr(merge, "BROADCAST_BYTES", 100)
+        plan = plan_of(merge.BatchKeys(batch, ["doc_id"], scratch).matching(stored))
+        assert "Broadcast" not in plan
 
 
 def test_scans_read_only_the_line_fields_they_need(spark, data_dir, plan_of):

@@ -128,6 +128,8 @@ def test_upserts_move_rows_between_days_and_can_be_repeated(spark, database):
             ("new", None, day("2025-06-01"), at("2025-06-03")),
         ]
     assert all("/data_date=" in path for path in database.read(SALES_DETAIL.name).inputFiles())
+    with pytest.raises(ValueError, match="partitioned by data_date"):
+        sales_detail.snapshot_sales_detail(docs(spark, june), database, TODAY)
 
 
 def test_backfill_skips_finished_windows_and_redoes_an_unmarked_one(spark, database, monkeypatch):
