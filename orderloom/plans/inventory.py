@@ -1,7 +1,7 @@
 """The four inventory snapshots, and the workflow that refreshes them together.
 
 Each is replaced whole and stamped ``updatetime``. Quantities are whole numbers, rounded half to
-even, and money has two places.
+even, and money has two places. The stock tables are also offered under their Chinese labels.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.conform import conform, stamp_load
+from orderloom.operators.conform import cast_to_schema, conform, stamp_load
+from orderloom.operators.joins import lookup
 from orderloom.operators.reshape import union_batches
-from orderloom.operators.stock import latest_pull
+from orderloom.operators.stock import active_warehouse_codes, latest_pull
 from orderloom.plans.intake import take_in_feed
 from orderloom.schemas.inventory import CHANNELS, LOT_STOCK, ROUNDED_STOCK, TOTAL_STOCK
 from orderloom.schemas.spec import TableSpec
@@ -24,8 +25,15 @@ from orderloom.sinks.catalog import Database
 from orderloom.sinks.loads import replace_snapshot
 from orderloom.sinks.progress import Progress
 from orderloom.sinks.runs import JobRun
-from orderloom.sources.paging import records_read
-from orderloom.sources.responses import STOCK_FEED
+from orderloom.sources.extract import (
+    Pacing,
+    PageReader,
+    extract_feed,
+    warehouse_fetches,
+    whole_feed_fetch,
+)
+from orderloom.sources.paging import audit_fetches, records_read
+from orderloom.sources.responses import STOCK_FEED, WAREHOUSE_FEED, Feed
 from orderloom.sources.tables import read_tables
 
 # The workflow's steps in their order, with the table that each publishes.
@@ -35,6 +43,7 @@ STEPS = {
     "warehouse_stock_rounded_snapshot": ROUNDED_STOCK,
     "batch_stock_snapshot": LOT_STOCK,
 }
+_PULL = ("feed", "warehouse_code")
 
 
 @dataclass(frozen=True)
@@ -84,6 +93,48 @@ def snapshot_lot_stock(lot_records: DataFrame, database: Database, load_time: da
     return _publish(lots, LOT_STOCK, JobRun(database, "batch_stock_snapshot"), load_time)
 
 
+def pull_inventory(
+    reader: PageReader,
+    database: Database,
+    load_time: datetime,
+    strict: bool = True,
+    pacing: Pacing = Pacing(),
+    slices: DataFrame | None = None,
+) -> JobRun:
+    """Pull the warehouse list, each listed warehouse's stock and the totals, and publish both.
+
+    The responses land in the run's folder, and the report ``pulls`` says what each pull brought. If
+    a fetch broke off, ``strict`` publishes nothing. A pull is one fetch, unless ``slices`` lists
+    the fetches that the service offers; those of unlisted warehouses are never requested.
+    """
+    spark, run = database.spark, JobRun(database, "inventory_feed_sync")
+    stock_feed = STOCK_FEED.for_table(ROUNDED_STOCK)
+    with Scratch(spark) as scratch:
+
+        def pull(name: str, fetches: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+            landed = extract_feed(fetches, feed, reader, (run.folder / name).path, pacing)
+            return take_in_feed(landed, feed, run, scratch, strict)
+
+        listed = pull("warehouse_pages", whole_feed_fetch(spark, "warehouse_list"), WAREHOUSE_FEED)
+        codes = active_warehouse_codes(listed_warehouses(records_read(*listed, WAREHOUSE_FEED)))
+        totals = whole_feed_fetch(spark, "total")
+        pulls = scratch.materialize(warehouse_fetches(codes).union(totals))
+        if slices is not None:
+            slices = lookup(slices, pulls.select(*_PULL), _PULL, "left_semi", nulls_match=True)
+        pages, read = pull("stock_pages", pulls if slices is None else slices, stock_feed)
+        records = records_read(pages, read, stock_feed, *_PULL)
+        run.report("pulls", _pull_totals(pulls, pages, read, records))
+        for feed, spec in (("warehouse", ROUNDED_STOCK), ("total", TOTAL_STOCK)):
+            _publish(records.where(F.col("feed") == feed), spec, run, load_time)
+    return run
+
+
+def listed_warehouses(records: DataFrame) -> DataFrame:
+    """The records of the warehouse list feed, typed as the landed table ``warehouses``."""
+    spec = TableSpec.from_schema("warehouses", WAREHOUSE_FEED.record)
+    return cast_to_schema(records.select(spec.names), spec.types)
+
+
 def refresh_inventory(
     inputs: InventoryInputs, database: Database, load_time: datetime, strict: bool = True
 ) -> None:
@@ -122,12 +173,34 @@ def inventory_status(database: Database, load_time: datetime) -> DataFrame:
     return union_batches(status(n, *step) for n, step in enumerate(STEPS.items(), start=1))
 
 
+def _pull_totals(
+    pulls: DataFrame, pages: DataFrame, read: DataFrame, records: DataFrame
+) -> DataFrame:
+    pull_of_fetch = pages.select("fetch_id", *_PULL).distinct()
+    fetches = audit_fetches(pages, read).join(pull_of_fetch, "fetch_id")
+    amounts = conform(records, ROUNDED_STOCK.narrowed("stock_qty", "stock_value"), keep=_PULL)
+    parts = (
+        pulls.select(*_PULL),
+        fetches.select(*_PULL, "complete"),
+        amounts.withColumn("is_record", F.lit(True)),
+    )
+    return union_batches(parts).groupBy(*_PULL).agg(
+        F.count("complete").alias("fetches"),
+        F.count_if(~F.col("complete")).alias("broken_fetches"),
+        F.count("is_record").alias("row_count"),
+        F.sum("stock_qty").alias("stock_qty"),
+        F.sum("stock_value").alias("stock_value"),
+    )
+
+
 def _progress(database: Database, load_time: datetime) -> Progress:
     return Progress(database, f"inventory_{load_time:%Y%m%dT%H%M%S}")
 
 
 def _publish(rows: DataFrame, spec: TableSpec, run: JobRun, load_time: datetime) -> JobRun:
     table = run.database.table(spec.name, spec.schema)
+    if any(field.label for field in spec.fields):
+        table.offer_labelled(spec.labels)
     batch = conform(stamp_load(rows, updatetime=load_time), spec)
     run.count(published_rows=replace_snapshot(table, batch))
     return run

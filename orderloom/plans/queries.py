@@ -12,10 +12,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.defaults import AS_OF, HISTORY_START, LOAD_TIME
-from orderloom.functions.conversion import BIGINT, DATE, FRACTION, TEXT
-from orderloom.functions.times import midnight
+from orderloom.functions.conversion import BIGINT, DATE, FRACTION
+from orderloom.functions.times import local_time, midnight
 from orderloom.operators import reshape
-from orderloom.operators.conform import conform, rename_columns, select_ordered
+from orderloom.operators.conform import (
+    add_missing_columns,
+    conform,
+    nulls_to_blank,
+    rename_columns,
+    select_ordered,
+)
 from orderloom.operators.orders import current_lines
 from orderloom.operators.ranges import DAY, TimeRange
 from orderloom.operators.stock import active_warehouses, latest_pull
@@ -23,6 +29,8 @@ from orderloom.plans import (
     backfill,
     inventory,
     ledger_loads,
+    order_history,
+    sales_database,
     sales_detail,
     warehouse_stock,
     window_sync,
@@ -38,6 +46,7 @@ from orderloom.schemas.sales import ORDER_HEADERS, ORDER_LEDGER, SALES_DETAIL
 from orderloom.schemas.spec import Field
 from orderloom.scratch import new_folder
 from orderloom.sinks.catalog import Database
+from orderloom.sinks.compaction import compact
 from orderloom.sinks.csv_export import read_csv, write_csv
 from orderloom.sinks.jdbc import Connection, DatabaseTable, read_jdbc, write_jdbc
 from orderloom.sinks.runs import JobRun
@@ -140,8 +149,7 @@ def stock_file_import(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     """Build the stock snapshot from exported files; show it with the stocktaking columns."""
     database = Database.scratch(spark)
     files = read_export_files(spark, data_dir, "stock")
-    codes = {"bin_code": TEXT}
-    warehouse_stock.import_stock_files(files, database, as_of, strict=False, extra_types=codes)
+    warehouse_stock.import_stock_files(files, database, as_of, strict=False)
     with_stocktaking = WAREHOUSE_STOCK.extended(
         Field("bin_code"),
         Field("safety_qty", type=BIGINT),
@@ -199,7 +207,9 @@ def project_order_fields(
 
 def order_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten order documents with whatever fields they have; show the main columns."""
-    wide = reshape.wide_table(spark.read.parquet(table_path(data_dir, "order_docs")))
+    docs = spark.read.parquet(table_path(data_dir, "order_docs"), mergeSchema=True)
+    declared = reshape.wide_table(read_table(spark, data_dir, "order_docs")).schema
+    wide = nulls_to_blank(add_missing_columns(reshape.wide_table(docs), declared))
     header = ("trade_no", "source_trade_no", "shop_name", "trade_time", "is_delete", "flag_names")
     line = ("sub_trade_id", "source_trade_no", "goods_no", "goods_tags", "sell_count", "sell_total")
     return wide.select("doc_id", "line_pos", *header, *(reshape.LINE_PREFIX + n for n in line))
@@ -249,3 +259,28 @@ def database_bulk_load(
     batch = conform(records.withColumnRenamed("pulled_on", "data_date"), spec)
     write_jdbc(batch, connection, table)
     return read_jdbc(spark, connection, table)
+
+
+def sales_database_sync(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, connection: Connection | None = None
+) -> DataFrame:
+    """Load the sales of six days ago into a database, replace what changed since, read it back."""
+    connection = connection or Connection.in_process(spark)
+    docs, table = read_table(spark, data_dir, "order_docs"), sales_database.sales_table()
+    target = (connection, table, JobRun.scratch(spark, "sales_database_sync"), as_of)
+    since = midnight(as_of) - 5 * DAY
+    earlier = docs.where(docs["landed_at"] < local_time(since))
+    sales_database.sync_sales_database(earlier, *target, data_date=since.date() - DAY)
+    sales_database.sync_sales_database(docs, *target, changed_since=since)
+    described = ("shop_name", "trade_status", "order_time", "goods_no", "goods_name", "brand_name")
+    return read_jdbc(spark, connection, table).select(
+        *SALES_DETAIL.key, *described, *_LINE_RESULTS, "gross_profit_rate", "data_date"
+    )
+
+
+def compact_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the order documents week by week, merge the small files and describe each date."""
+    docs = read_table(spark, data_dir, "order_docs")
+    table = order_history.append_order_history(docs, Database.scratch(spark))
+    compact(table)
+    return order_history.history_by_date(table.read())

@@ -12,17 +12,16 @@ import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderloom.operators.ranges import FETCH_WINDOW, TimeRange, range_windows
 from orderloom.sources.paging import FIRST_CURSOR
 from orderloom.sources.responses import SUCCESS_CODE, Feed
 
@@ -52,12 +51,19 @@ class Pacing:
     backoff_seconds: float = 3.0
 
 
-def window_fetches(
-    spark: SparkSession, period: TimeRange, length: timedelta = FETCH_WINDOW
-) -> DataFrame:
-    """One fetch of the order feed for each window of ``period``."""
-    windows = range_windows(spark, period, length)
-    return windows.selectExpr("bigint(window_no) AS fetch_id", "window_start", "window_end")
+def window_fetches(windows: DataFrame) -> DataFrame:
+    """One fetch of the order feed for each ``window_start`` and ``window_end``, numbered in turn.
+
+    The windows are equal ones or come from a plan; either way only the calendar sets their number.
+    """
+    turn = F.row_number().over(Window.orderBy("window_start")).cast("long")
+    return windows.select(turn.alias("fetch_id"), "window_start", "window_end")
+
+
+def whole_feed_fetch(spark: SparkSession, feed: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The one fetch of a feed that is not by warehouse: ``total`` or ``warehouse_list``."""
+    no_code = spark.range(1, numPartitions=1).selectExpr("string(NULL) AS warehouse_code")
+    return warehouse_fetches(no_code, page_size).withColumn("feed", F.lit(feed))
 
 
 def warehouse_fetches(codes: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

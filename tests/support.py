@@ -9,18 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderloom.schemas.landed import LANDED_TABLES
-from orderloom.sources.tables import table_path
-
 
 def sql_result(sql: str, data_dir: str) -> pa.Table:
-    """Run ``sql`` in DuckDB over the landed tables in ``data_dir``."""
+    """Run ``sql`` in DuckDB over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in LANDED_TABLES:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

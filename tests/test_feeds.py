@@ -1,9 +1,13 @@
 """Validating, walking and extracting paged feeds."""
 
 from datetime import timedelta
+from itertools import pairwise
+
+import pytest
 
 from orderloom.audits import feeds
-from orderloom.operators.ranges import TimeRange
+from orderloom.audits.queries import order_fetch_audit
+from orderloom.operators.ranges import TimeRange, range_windows
 from orderloom.sources import extract
 from orderloom.sources.paging import scan_feed
 from orderloom.sources.responses import ORDER_FEED, STOCK_FEED, read_records, validate_responses
@@ -60,6 +64,15 @@ def test_every_way_a_cursor_walk_can_end(spark):
     ]
 
 
+def test_a_looping_chain_of_thousands_of_pages_beside_short_ones(spark, tmp_path):
+    cursors = ["", *map(str, range(1, 3_000)), "1234"]
+    pages = [order_page(*link, "T", fetch_id=1) for link in pairwise(cursors)]
+    pages += [order_page("", "", "T", fetch_id=2), order_page("", "7", "T", fetch_id=3)]
+    landed(spark, "order_pages", *pages).write.parquet(str(tmp_path / "order_pages.parquet"))
+    audit = rows_of(order_fetch_audit(spark, str(tmp_path)), "fetch_id", "pages_read", "end_state")
+    assert audit == [(1, 3_000, "loop"), (2, 1, "no_cursor"), (3, 1, "broken")]
+
+
 def test_every_way_a_numbered_walk_can_end(spark):
     fetches = [
         [stock_page(0, 0)],
@@ -120,6 +133,12 @@ def test_ragged_records_get_the_union_of_their_keys(spark):
     ]
 
 
+def test_records_with_endless_keys_are_refused_rather_than_cut(spark):
+    page = order_page("", "", dict.fromkeys(map(str, range(2_001))))
+    with pytest.raises(ValueError, match="more than 2000 different columns"):
+        read_records(landed(spark, "order_pages", page), ORDER_FEED)
+
+
 def test_rejected_responses_are_quarantined_with_their_bodies(spark, run):
     # The broken bodies are made up for the test.
     pages = [{"scroll_id": "", "body": "?"}, order_page("", "a", "T"), {"scroll_id": "a"}]
@@ -147,7 +166,7 @@ def test_extraction_retries_follows_cursors_and_gives_up(spark, tmp_path):
         return refusal if request["attempt"] == 2 else looping
 
     period = TimeRange(at("2025-06-01"), at("2025-06-03"))
-    fetches = extract.window_fetches(spark, period, timedelta(days=1))
+    fetches = extract.window_fetches(range_windows(spark, period, timedelta(days=1)))
     responses = extract.extract_feed(fetches, ORDER_FEED, reader, str(tmp_path / "x"), NO_WAITING)
     assert rows_of(feeds.fetch_audit(responses, ORDER_FEED)) == [
         (1, 5, 3, 2, 2, 0, "loop", False),

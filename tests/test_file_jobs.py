@@ -17,6 +17,7 @@ from orderloom.functions.times import midnight
 from orderloom.plans import queries
 from orderloom.schemas.inventory import WAREHOUSE_STOCK
 from orderloom.schemas.sales import ORDER_HEADERS, SALES_DETAIL
+from tests.builders import csv_file, docs, landed, line, order
 from tests.support import in_order, rows_of
 
 NUMBER = r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *"
@@ -137,3 +138,19 @@ def test_export_file_audit(spark, data_dir):
         for file, records in exported(data_dir)
     ]
     assert rows_of(audit, "file_id", "readable", "record_count") == expected
+
+
+def test_files_of_an_unknown_kind_are_audited_too(spark, tmp_path):
+    files = (csv_file(["仓库", "x"], ["a", "b"], export_kind=kind) for kind in ("stock", "other"))
+    landed(spark, "export_files", *files).write.parquet(str(tmp_path / "export_files.parquet"))
+    audit = export_file_audit(spark, str(tmp_path))
+    assert rows_of(audit, "file_id", "record_count", "extra_labels") == [(1, 1, "x"), (2, 1, None)]
+
+
+def test_the_wide_table_takes_the_fields_of_all_files(spark, tmp_path):
+    given = docs(spark, order("A", line("1"), flag_names=["urgent"])).drop("shop_name").toArrow()
+    (tmp_path / "order_docs.parquet").mkdir()
+    for name, table in (("a", given.drop_columns("flag_names")), ("b", given)):
+        pq.write_table(table, tmp_path / "order_docs.parquet" / f"{name}.parquet")
+    wide = queries.order_wide_table(spark, str(tmp_path))
+    assert rows_of(wide, "shop_name", "flag_names") == [("", ""), ("", '["urgent"]')]
