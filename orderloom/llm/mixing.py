@@ -11,19 +11,20 @@ Tokens are words. Rows equal in id, source and text count as often as they occur
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import WORD, matches, uniform
 from orderloom.llm.tables import broadcast_if_small, sample_classes, store
+from orderloom.scratch import Passes
 
 FEATURES = 1 << 16
 _KEY = ("doc_id", "digest")
+# Steps pile up in one expression, until the rates are written down and the plan starts afresh.
+_STEPS_PER_TABLE = 5
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class DomainClassifier:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted ``rates``, and the ``target`` and ``expected`` tokens by (``domain`` or ``source``, name)."""
+    """Fitted ``rates``, and the ``target`` and ``expected`` tokens by kind of target and name."""
 
     rates: DataFrame
     target: dict[tuple[str, str], float]
@@ -140,36 +141,50 @@ def fit_rates(
 
     Weights are shares of ``budget`` tokens, by default as many as there are. Each squared error is
     divided by its target's supply, which bounds the curvature and so gives a safe step size. The
-    descent ends when no total moves by more than ``tolerance`` of its supply. Targets that cannot
-    be met, for want of supply, are approached as far as the bounds allow; see ``expected``.
+    descent gathers momentum while the error falls, and ends when every total is within
+    ``tolerance`` of its supply from the target, or stands still. Targets that cannot be met are
+    approached as far as the bounds allow; see ``expected``.
     """
     families = {"domain": domain_weights, "source": source_weights or {}}
     weights = {(kind, name): w for kind, family in families.items() for name, w in family.items()}
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")
-    shares = F.array(*(_membership(*key) for key in weights)).cast("array<double>")
-    shared = members.withColumn("shares", shares)
-    available, *supply = _totals(shared, F.lit(1.0), len(weights))
+    shares = {f"share_{k}": _membership(*key) for k, key in enumerate(weights)}
+    rates = members.withColumns({**shares, "rate": F.lit(1.0)})
+    available, *supply = _totals(rates, shares)
     budget = available if budget is None else budget
     targets = [budget * weight for weight in weights.values()]
-    start = min(budget / available, max_rate) if available else 1.0
+    start = min(budget / available, max_rate) if available else 1
     step_size = 1 / max(1, sum(map(bool, families.values())))
 
-    steps: list[list[float]] = []
-    expected = [start * tokens for tokens in supply]
-    while weights and len(steps) < max_steps:
-        gaps = zip(targets, expected, supply)
-        steps.append([step_size * (want - have) / s if s else 0.0 for want, have, s in gaps])
-        before = expected
-        _, *expected = _totals(shared, _rate(start, steps, max_rate), len(weights))
-        if all(abs(a - b) <= tolerance * s for a, b, s in zip(before, expected, supply)):
+    def error(totals: Sequence[float]) -> float:
+        return sum((want - have) ** 2 / s for want, have, s in zip(targets, totals, supply) if s)
+
+    def agree(one: Sequence[float], other: Sequence[float], within: float) -> bool:
+        return all(abs(a - b) <= within * s for a, b, s in zip(one, other, supply))
+
+    rates = rates.withColumns(dict.fromkeys(["rate", "previous"], F.lit(float(start))))
+    before = expected = [start * tokens for tokens in supply]
+    passes, streak = Passes(members.sparkSession), 0
+    for step in range(max_steps):
+        if step and step % _STEPS_PER_TABLE == 0:
+            rates = passes.advance(rates)
+        momentum = streak / (streak + 3)
+        ahead = [now + momentum * (now - then) for now, then in zip(expected, before)]
+        pulls = {
+            share: step_size * (want - have) / tokens
+            for share, want, have, tokens in zip(shares, targets, ahead, supply)
+            if tokens
+        }
+        rates = _descend(rates, pulls, momentum, max_rate)
+        before, (_, *expected) = expected, _totals(rates, shares)
+        if agree(expected, targets, tolerance) or agree(expected, before, tolerance / 10):
             break
+        streak = streak + 1 if error(expected) < error(before) else 0
 
-    rates = shared.withColumn("rate", _rate(start, steps, max_rate)).drop("shares")
     copies = F.floor(F.col("rate") + uniform(seed, *_KEY)).cast("int")
-    return Mixture(
-        rates.withColumn("copies", copies), dict(zip(weights, targets)), dict(zip(weights, expected))
-    )
+    drawn = rates.drop(*shares, "previous").withColumn("copies", copies)
+    return Mixture(drawn, dict(zip(weights, targets)), dict(zip(weights, expected)))
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -195,19 +210,16 @@ def _membership(kind: str, name: str) -> Column:
     return F.coalesce(F.try_element_at("posteriors", F.lit(name)), F.lit(0.0))
 
 
-def _rate(start: float, steps: Sequence[Sequence[float]], max_rate: float) -> Column:
-    """A row's rate after ``steps``. Replaying them is cheaper than rewriting the table for each."""
-
-    def descend(rate: Column, step: Column) -> Column:
-        move = reduce(add, (F.col("shares")[k] * step[k] for k in range(len(steps[0]))))
-        return F.least(F.greatest(rate + move, F.lit(0.0)), F.lit(float(max_rate)))
-
-    rate = F.lit(float(start))
-    return F.aggregate(F.lit(list(steps)), rate, descend) if steps else rate
+def _descend(
+    rates: DataFrame, pulls: Mapping[str, float], momentum: float, max_rate: float
+) -> DataFrame:
+    """Move each rate by its shares of the ``pulls``, and project it back into its bounds."""
+    moves = [f"(rate - previous) * {momentum}D", *(f"{n} * {pull}D" for n, pull in pulls.items())]
+    moved = F.expr(f"least(greatest(rate + {' + '.join(moves)}, 0D), {max_rate}D)")
+    return rates.withColumns({"rate": moved, "previous": F.col("rate")})
 
 
-def _totals(shared: DataFrame, rate: Column, targets: int) -> list[float]:
-    """The expected tokens at ``rate``: of all rows, and then of each target."""
-    taken = shared.select((rate * F.col("n_tokens")).alias("taken"), "shares")
-    sums = (F.sum(F.col("taken") * F.col("shares")[k]) for k in range(targets))
-    return [total or 0.0 for total in taken.agg(F.sum("taken"), *sums).first()]
+def _totals(rates: DataFrame, shares: Iterable[str]) -> list[float]:
+    """The expected tokens at the present rates: of all rows, and then under each of ``shares``."""
+    sums = (f"sum(rate * n_tokens * {share})" for share in ("1", *shares))
+    return [total or 0.0 for total in rates.selectExpr(*sums).first()]
