@@ -209,12 +209,11 @@ class Load:
     def __init__(self, table: Table):
         self._table = table
         self._id = unique_id()
-        self._written: set[str] = set()
+        self.written: set[str] = set()
         self.base = table.version()
         self.schema = table.read().schema
         self.folder = table.folder / f"{_LOAD}={self._id}"
         self.may_be_visible = False
-        self.published_paths: Collection[str] = ()
 
     def stored(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows that the load starts from: all of them, or those of some ``partitions``."""
@@ -266,21 +265,20 @@ class Load:
         measured = seen.get
         if measured["rows"]:
             inner = [f"/{name}" for name in self.folder.subfolders() if "=" in name] if by else [""]
-            self._written = {f"{_LOAD}={self._id}{path}" for path in inner}
+            self.written = {f"{_LOAD}={self._id}{path}" for path in inner}
         return measured
 
-    def commit(self, replacing: Collection[str] | None = None, **notes: str) -> None:
+    def commit(
+        self, replacing: Collection[str] | None = None, folders: Collection[str] = (), **notes: str
+    ) -> None:
         """Publish the written rows in place of the partitions ``replacing``, by default all.
 
-        ``notes``, such as the number of a streaming batch, are published in the same step.
+        They also replace the single ``folders``. ``notes``, such as the number of a streaming
+        batch, are published in the same step.
         """
-        replaced = self.base.paths if replacing is None else self._paths_of(replacing)
-        self.commit_in_place_of(replaced, **notes)
-
-    def commit_in_place_of(self, replaced: Collection[str], **notes: str) -> None:
-        """As :meth:`commit`, in place of some of the table's folders."""
         table, spark = self._table, self._table.spark
-        paths = {*self.base.paths.difference(replaced), *self._written}
+        kept = set() if replacing is None else self.base.paths - self._paths_of(replacing)
+        paths = {*kept.difference(folders), *self.written}
         name = table._version_name(self._id)
         self._register(name, paths, {**self.base.notes, **notes, "previous": self.base.id})
         if table._version_id() != self.base.id:
@@ -289,8 +287,7 @@ class Load:
         self.may_be_visible = True
         columns = ", ".join(map(quoted, self.schema.names))
         spark.sql(f"ALTER VIEW {table.qualified_name} AS SELECT {columns} FROM {name}")
-        self.published_paths = paths
-        table._retire(self.base, paths, self._written)
+        table._retire(self.base, paths, self.written)
 
     def _paths_of(self, partitions: Collection[str]) -> set[str]:
         self._table.require_layout(self.base)

@@ -27,42 +27,39 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> JobRun:
     if target_bytes < 1:
         raise ValueError("the target size must be positive")
     run = JobRun(table.database, "compaction")
-    sizes = _file_sizes(table)
-    run.count(rewritten_partitions=0, **_totals(sizes, "before"))
-    # Merged files compress better, which can leave a partition with room for another merge.
-    while wanted := _files_wanted(sizes, target_bytes):
+    sizes = _file_sizes(table, table.version().paths)
+    wanted, tried = _files_wanted(sizes, target_bytes), {}
+    while wanted != tried:
         with table.load() as load:
             paths = [path for path in load.base.paths if partition_of(path) in wanted]
             load.write(_dealt(load.stored_in(paths), table, wanted), gather=False)
-            load.commit_in_place_of(paths)
-        run.count(rewritten_partitions=len(wanted))
-        sizes, before = _file_sizes(table), sizes
-        if all(len(sizes[partition]) >= len(before[partition]) for partition in wanted):
-            break
-    run.count(**_totals(sizes, "after"))
+            # Merged files compress better, so there may be room for still fewer.
+            fewer = _files_wanted(_file_sizes(table, load.written), target_bytes)
+            tried, wanted = wanted, {p: min(n, fewer.get(p, n)) for p, n in wanted.items()}
+            if wanted == tried:
+                load.commit(replacing=(), folders=paths)
+    after = _totals(_file_sizes(table, table.version().paths), "after")
+    run.count(rewritten_partitions=len(wanted), **_totals(sizes, "before"), **after)
     return run
 
 
-def fold_small_loads(table: Table, paths: Iterable[str]) -> None:
-    """Where a partition lies in too many of the table's ``paths``, merge the smallest of them.
+def crowded_folders(table: Table, paths: Iterable[str]) -> list[str]:
+    """The smallest ``paths`` of each partition that has too many; the next load takes them along.
 
-    A folder joins a merge only if it is not much larger than the others together, so a row is
-    rewritten a logarithmic number of times as its partition grows.
+    A folder is taken only if it is not much larger than the others together, so a row is rewritten
+    a logarithmic number of times as its partition grows.
     """
-    merged = []
+    crowded = []
     for folders in _by_partition(paths).values():
-        if len(folders) > MAX_FOLDERS:
+        if len(folders) >= MAX_FOLDERS:
             total = 0
             by_size = sorted(((table.folder / path).size(), path) for path in folders)
             for taken, (size, path) in enumerate(by_size):
-                if len(folders) - taken < MAX_FOLDERS and size > 2 * total:
+                if len(folders) - taken < MAX_FOLDERS - 1 and size > 2 * total:
                     break
                 total += size
-                merged.append(path)
-    if merged:
-        with table.load() as load:
-            load.write(load.stored_in(merged).hint("rebalance"))
-            load.commit_in_place_of(merged)
+                crowded.append(path)
+    return crowded
 
 
 def _by_partition(paths: Iterable[str]) -> dict[str, list[str]]:
@@ -72,10 +69,10 @@ def _by_partition(paths: Iterable[str]) -> dict[str, list[str]]:
     return folders
 
 
-def _file_sizes(table: Table) -> dict[str, list[int]]:
+def _file_sizes(table: Table, paths: Iterable[str]) -> dict[str, list[int]]:
     return {
-        partition: [size for path in paths for size in (table.folder / path).data_file_sizes()]
-        for partition, paths in _by_partition(table.version().paths).items()
+        partition: [size for path in own for size in (table.folder / path).data_file_sizes()]
+        for partition, own in _by_partition(paths).items()
     }
 
 

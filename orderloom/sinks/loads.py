@@ -17,8 +17,8 @@ from orderloom.operators.merge import BatchKeys, distinct_keys, fit_batch, outsi
 from orderloom.operators.ranges import TimeRange
 from orderloom.operators.reshape import union_batches
 from orderloom.scratch import Scratch
-from orderloom.sinks.catalog import Database, Load, Table
-from orderloom.sinks.compaction import fold_small_loads
+from orderloom.sinks.catalog import Database, Load, Table, partition_of
+from orderloom.sinks.compaction import crowded_folders
 from orderloom.sinks.partitioning import NULL_PARTITION, Partitioning
 
 _IS_NEW = "_is_new"
@@ -62,10 +62,12 @@ def append_rows(table: Table, batch: DataFrame, batch_id: int | None = None) ->
             return 0
         fitted = fit_batch(batch, load.schema)
         widens = len(fitted.columns) > len(load.schema)
-        rows = load.write(fitted)["rows"]
+        marked = fitted.withColumn(_IS_NEW, F.lit(True))
+        if folded := crowded_folders(table, load.base.paths):
+            marked = union_batches([marked, load.stored_in(folded)]).hint("rebalance")
+        rows = load.write(marked, omit=[_IS_NEW], added=F.count(_IS_NEW))["added"]
         if rows or widens:
-            load.commit(replacing=(), **({} if batch_id is None else {"batch": str(batch_id)}))
-    fold_small_loads(table, load.published_paths)
+            load.commit((), folded, **({} if batch_id is None else {"batch": str(batch_id)}))
     return rows
 
 
@@ -114,11 +116,13 @@ def replace_by_keys(
             doomed = BatchKeys(typed, keys, scratch, nulls_match, **measures)
             touched = _partitions_holding(doomed, load, partitioning)
             kept = doomed.others(load.stored(touched))
+        left = [p for p in load.base.paths if not (touched is None or partition_of(p) in touched)]
+        if folded := crowded_folders(table, left):
+            kept = kept.union(load.stored_in(folded))
         rows = _marked_union(batch, kept)
         written = load.write(rows, omit=[_IS_NEW], sort_by=keys, inserted=F.count(_IS_NEW))
         if written["inserted"] or touched != set():
-            load.commit(replacing=touched)
-    fold_small_loads(table, load.published_paths)
+            load.commit(touched, folded)
     return written["inserted"]
 
 

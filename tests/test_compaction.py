@@ -36,7 +36,7 @@ def test_a_large_partition_keeps_several_files_and_a_failure_leaves_no_trace(
     folders = table.folder.subfolders()
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         # A failure made up for the test, after the merged files are written.
-        patch.setattr(Load, "commit_in_place_of", lambda *_: 1 / 0)
+        patch.setattr(Load, "commit", lambda *_, **__: 1 / 0)
         compaction.compact(table, target_bytes=120_000)
     assert table.folder.subfolders() == folders
     assert 1 < compaction.compact(table, target_bytes=120_000).counts["files_after"] <= 4
@@ -55,3 +55,13 @@ def test_many_small_batches_keep_few_folders_and_leave_a_large_one_alone(
             loads.append_rows(table, numbers(spark, batch_id, 1), batch_id)
         assert large in table.version().paths and len(table.version().paths) <= 3
     assert table.read().count() == 5_009
+
+
+def test_loads_of_new_keys_do_not_pile_up_in_a_partition(spark, database, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_FOLDERS", 2)
+    table = database.table("numbers", numbers(spark, 0, 0).schema, Partitioning("part"))
+    for start in range(0, 8, 2):
+        reader = table.read()
+        loads.replace_by_keys(table, numbers(spark, start, 2), ["id"])
+        assert reader.count() == start and len(table.version().paths) <= 4
+    assert rows_of(table.read(), "id") == list(zip(range(8)))
