@@ -1,26 +1,29 @@
 """Match web shop listing titles to catalogue goods by their words.
 
-Similarity is the cosine of the two sets of terms, with rare terms weighing more. A title is never
-compared with the whole catalogue. It first meets the goods that share its rarest term. Goods that
-lack a title's rarer terms cannot score above a bound set by the remaining ones, so further terms
-are tried only while that bound reaches the best score so far. The best match is therefore exact
-(prefix filtering, after Bayardo et al., "Scaling Up All Pairs Similarity Search", WWW 2007).
+Similarity is the cosine of the two sets of terms, with rare terms weighing more. Titles and goods
+meet in blocks of texts that share some terms. A title is compared with all goods of a small block.
+Of a large block it meets only the lightest, which is the best of those that share nothing more with
+it, and the block is then split by one further term. A title leaves a block once its remaining terms
+cannot reach its best score so far. So the best match is exact, and the comparisons per title do not
+grow with the catalogue.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import is_missing, null_if_missing
 from orderloom.operators.joins import lookup
 from orderloom.operators.orders import line_fields
 from orderloom.operators.reshape import flatten_lines, union_batches
-from orderloom.scratch import materialize, materialize_counted
+from orderloom.scratch import Passes, materialize, materialize_counted
 
 MIN_SIMILARITY = 0.5
 # Scores are rounded to this many places, so that the order of summing cannot break a tie.
 _PLACES = 9
+# A block with more goods is split further. This changes the work, never a match.
+_BLOCK_GOODS = 8
 
 # Chinese has no spaces, so its terms are overlapping pairs of characters, or one that stands alone.
 _WORDS = r"([\p{L}\p{M}&&[^\p{IsHan}]]+|\p{N}+|(?<!\p{IsHan})\p{IsHan}(?!\p{IsHan}))"
@@ -45,16 +48,7 @@ def match_listings(
     term_set = F.unhex(F.sha1(F.array_join("terms", " ")))
     both = union_batches([titles, _catalogue(stock_records)])
     texts, count = materialize_counted(both.withColumn("term_set", term_set))
-    vectors = materialize(_vectors(texts, count))
-    postings = vectors.select("term_set", "is_title", "goods_no", F.inline("entries"))
-    postings = postings.where(F.col("bound") >= min_similarity)
-    index = postings.where("goods_no IS NOT NULL").selectExpr("term", "term_set AS goods_set")
-    probes = postings.where("is_title").select("term_set", "term", "bound", "is_rarest")
-    first = materialize(_best(_scores(probes.where("is_rarest"), index, vectors)))
-    still_open = lookup(probes.where("NOT is_rarest"), first, ["term_set"]).where(
-        "similarity IS NULL OR bound >= similarity"
-    )
-    best = _best(first.unionByName(_scores(still_open, index, vectors)))
+    best = _best_matches(materialize(_vectors(texts, count)), min_similarity)
     matches = best.where(F.col("similarity") >= min_similarity)
     listed = texts.where("trade_goods_name IS NOT NULL").drop("goods_no")
     return lookup(listed, matches, ["term_set"]).selectExpr(
@@ -87,47 +81,87 @@ def _catalogue(stock_records: DataFrame) -> DataFrame:
 
 
 def _vectors(texts: DataFrame, count: int) -> DataFrame:
-    """Per set of terms, its ``entries``: each term with its coordinate in a unit vector.
+    """Per side and set of terms: its ``mass``, and its weighted terms as ``entries``, rarest first.
 
-    Rarity is measured over titles too, so that advertising words weigh little. An entry's
-    ``bound`` is the most that the text can score with a partner that shares none of the terms that
-    fewer goods have. Terms that no goods has count towards the length but get no entry.
+    Weights count titles too, so that advertising words weigh little. Terms that only one side has
+    add to the mass but get no entry.
     """
     terms = texts.select("term_set", "goods_no", F.explode("terms").alias("term"))
     vocabulary = terms.groupBy("term").agg(
-        F.count("goods_no").alias("goods"), (F.log1p(count / F.count("*")) ** 2).alias("weight")
-    )
-    per_set = terms.groupBy("term_set", "term").agg(
-        F.min("goods_no").alias("goods_no"), F.bool_or(F.isnull("goods_no")).alias("is_title")
+        F.count("goods_no").alias("goods"),
+        F.count("*").alias("uses"),
+        (F.log1p(count / F.count("*")) ** 2).alias("weight"),
     )
-    text = Window.partitionBy("term_set")
-    mass = F.sum("weight").over(text)
-    commonest_first = text.orderBy(F.desc("goods"), "term")
-    entry = {
-        "coordinate": F.sqrt(F.col("weight") / mass),
-        "bound": F.sqrt(F.sum("weight").over(commonest_first) / mass) + 10**-_PLACES,
-        "is_rarest": F.lead("goods", default=0).over(commonest_first) == 0,
-    }
+    entries = F.sort_array(F.collect_set(F.struct("goods", "term", "uses", "weight")))
     return (
-        lookup(per_set, vocabulary, ["term"], "inner")
-        .withColumns(entry)
-        .where("goods > 0")
-        .groupBy("term_set", "goods_no", "is_title")
-        .agg(F.collect_list(F.struct("term", *entry)).alias("entries"))
+        lookup(terms, vocabulary, ["term"], "inner")
+        .groupBy("term_set", F.isnull("goods_no").alias("is_title"))
+        .agg(F.min("goods_no").alias("goods_no"), entries.alias("entries"))
+        .withColumn("mass", _weight_of(F.col("entries")))
+        .withColumn("entries", F.filter("entries", lambda e: (e.goods > 0) & (e.goods < e.uses)))
+    )
+
+
+def _weight_of(entries: Column) -> Column:
+    return F.aggregate(entries.weight, F.lit(0.0), lambda total, weight: total + weight)
+
+
+def _best_matches(vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """Refine the blocks by one term per pass, until no title has a large one left to look into."""
+    blocks, winners = Passes(vectors.sparkSession), Passes(vectors.sparkSession)
+    members = vectors.withColumns({"block": F.lit(""), "shared": F.lit(0.0)})
+    best = vectors.select("term_set", "goods_no", F.lit(0.0).alias("similarity")).limit(0)
+    is_large = F.col("goods") > _BLOCK_GOODS
+    while True:
+        seen = Observation()
+        refined = _refine(members, best, min_similarity)
+        members = blocks.advance(refined.observe(seen, F.count_if("is_title").alias("titles")))
+        if not seen.get["titles"]:
+            return best
+        titles, goods = members.where("is_title"), members.where("NOT is_title")
+        offered = goods.where(~is_large | (F.col("term_set") == F.col("lightest.term_set")))
+        pairs = titles.join(offered.selectExpr("block", "term_set AS goods_set"), "block")
+        best = winners.advance(_best(best.unionByName(_scores(pairs, vectors))))
+        members = members.where(is_large).drop("goods", "lightest")
+
+
+def _refine(members: DataFrame, best: DataFrame, min_similarity: float) -> DataFrame:
+    """Split each block by every later term of its members, and keep those who can still gain."""
+    split = members.select("*", F.posexplode("entries").alias("place", "entry")).withColumns(
+        {
+            "block": F.concat_ws(" ", "block", "entry.term"),
+            "shared": F.col("shared") + F.col("entry.weight"),
+            "entries": F.slice("entries", F.col("place") + 2, F.size("entries")),
+        }
+    )
+    reach = F.col("shared") + _weight_of(F.col("entries"))
+    to_beat = F.greatest(F.when(F.col("is_title"), F.col("similarity")), F.lit(min_similarity))
+
+    def can_gain(partner_mass: Column) -> Column:
+        return reach / F.sqrt(F.col("mass") * partner_mass) + 10**-_PLACES >= to_beat
+
+    hopeful = lookup(split, best.drop("goods_no"), ["term_set"]).where(can_gain(reach))
+    by_mass = F.struct(F.round("mass", _PLACES).alias("mass"), "goods_no", "term_set")
+    blocks = hopeful.groupBy("block").agg(
+        F.count("goods_no").alias("goods"),
+        F.min(F.when(~F.col("is_title"), by_mass)).alias("lightest"),
+        F.bool_or("is_title").alias("has_title"),
     )
+    placed = lookup(hopeful, blocks.where("has_title AND goods > 0"), ["block"], "inner")
+    stays = ~F.col("is_title") | can_gain(F.greatest(reach, "lightest.mass"))
+    return placed.where(stays).drop("similarity", "place", "entry", "has_title")
 
 
-def _scores(probes: DataFrame, index: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The cosine of each title with each goods that has one of the probed terms."""
-    pairs = probes.join(index, "term").select("term_set", "goods_set").distinct()
-    coordinates = "map_from_arrays(entries.term, entries.coordinate)"
-    titles = vectors.where("is_title").selectExpr("term_set", f"{coordinates} AS title")
-    goods = vectors.where("goods_no IS NOT NULL").selectExpr(
-        "term_set AS goods_set", "goods_no", f"{coordinates} AS goods"
+def _scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The cosine of each title's ``term_set`` with each ``goods_set`` that it is paired with."""
+    titles = vectors.where("is_title").select("term_set", "mass", "entries")
+    goods = vectors.where("NOT is_title").selectExpr(
+        "term_set AS goods_set", "goods_no", "mass AS goods_mass", "entries.term AS goods_terms"
     )
-    products = F.map_values(F.map_zip_with("title", "goods", lambda _, one, other: one * other))
-    cosine = F.aggregate(F.array_compact(products), F.lit(0.0), lambda total, part: total + part)
-    both = lookup(lookup(pairs, titles, ["term_set"], "inner"), goods, ["goods_set"], "inner")
+    distinct = pairs.select("term_set", "goods_set").distinct()
+    both = lookup(lookup(distinct, titles, ["term_set"], "inner"), goods, ["goods_set"], "inner")
+    common = F.filter("entries", lambda entry: F.array_contains("goods_terms", entry.term))
+    cosine = _weight_of(common) / F.sqrt(F.col("mass") * F.col("goods_mass"))
     return both.select("term_set", "goods_no", F.round(cosine, _PLACES).alias("similarity"))
 
 
