@@ -1,6 +1,7 @@
 """From raw documents to token ids: identify, deduplicate, sanitise, mix and encode.
 
-Every stage takes what its predecessor kept. All but the last return the columns of ``documents``.
+Every stage takes what its predecessor kept. All but the last return the columns that they were
+given, extra ones included, and no rows give no rows. Texts count whole, however long.
 """
 
 from __future__ import annotations
@@ -17,27 +18,39 @@ from orderloom.llm.tables import read_corpus, store
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language, and set ``lang`` of the others to what was found."""
+    """Drop documents in no known language, and set ``lang`` of the others to what was found.
+
+    The languages are learned from the rows that state one. Null, empty and letterless texts go.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep the first document of each group linked by a similarity of 0.8 on five-word shingles.
+
+    A repeated row stays once. Rows without an id or without words link with nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that disclose it."""
+    """Replace personal data and the terms that disclose it. Every row stays; null stays null."""
     return sanitise_texts(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until domains and sources have their target weights."""
+    """Leave out or repeat documents until domains and sources have their target weights.
+
+    A row without words is taken at the rate of the prior, and a null source has no target.
+    """
     return apply_rates(docs, standard_mixture(docs, read_corpus(spark, sf_dir, "labels")).rates)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into token ids, with checksums of the ids and of their decoded text."""
+    """Turn every row into token ids, with checksums of the ids and of their decoded text.
+
+    Null and empty texts have no tokens, and repeated rows are each encoded.
+    """
     return encode_and_decode(docs)
 
 
