@@ -6,6 +6,8 @@ source. Projected gradient descent finds the rates whose expected totals come cl
 targets. Each step is one aggregation over a narrow table, which returns one number per target.
 
 Tokens are words. Rows equal in id, source and text count as often as they occur and share a rate.
+A null id is an id like any other, a null source has no target, and labels with a null id or domain
+teach nothing. Extra columns pass through unchanged. No rows give no rows.
 """
 
 from __future__ import annotations

@@ -4,13 +4,13 @@ import re
 import zlib
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderloom.llm import queries
 from orderloom.llm.tables import read_corpus, store
 from orderloom.plain_sql import plain_sql
 from orderloom.sources.tables import table_path
+from tests.builders import frame
 from tests.llm.corpus import by_id, with_clashes
 from tests.support import assert_same_rows, sql_result
 
@@ -60,17 +60,20 @@ def test_shard_sizes_and_checksums_cover_the_utf8_text(spark, data_dir):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
     given = read_corpus(spark, data_dir)
-    no_language = given.where("doc_id = 0").withColumns({"doc_id": F.lit(-1), "text": F.lit("1 2")})
-    docs = with_clashes(given.union(no_language))
+    first = given.where("doc_id = 0").first()
+    words = first.text.split()
+    odd = [(-1, "1 2"), (-2, None), (-3, ""), (-4, " ".join(words[::2] * 300))]
+    odd += [(None, " ".join(words[::-1])), tuple(first)]
+    docs = with_clashes(given.union(frame(spark, given.schema, *odd)))
     columns, seen = docs.columns, [by_id(docs)]
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns, name
         rows_in, docs = docs.count(), store(stage(spark, docs, data_dir))
         seen.append(by_id(docs))
     raw, identified, distinct, sanitised, mixed, encoded = seen
-    assert raw.keys() - identified.keys() == {-1}
+    assert raw.keys() - identified.keys() == {-1, -2, -3}
     assert len({row.text for row in distinct.values()}) == len(distinct) < len(identified)
-    assert sanitised.keys() == distinct.keys()
+    assert sanitised.keys() == distinct.keys() > {None, -4, 0}
     for doc_id, row in sanitised.items():
         assert "@mail" not in row.text and row.n_chars == len(row.text)
         assert row.text == raw[doc_id].text or re.search("[0-9@]", raw[doc_id].text)
