@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import TERM, let, matches, running
-from orderloom.llm.tables import broadcast_if_small, store
+from orderloom.llm.tables import broadcast_if_small, is_small, join_by_hash, store
 from orderloom.operators.joins import lookup
 
 TERM_KIND = "term"
@@ -122,18 +122,14 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .where(F.col("contexts") >= policy.min_contexts)
     )
     pairs = store(lookup(pairs, entities, ["entity"]))
-    suspects = broadcast_if_small(pairs.select(F.xxhash64("term").alias("hash")), pairs.count())
-    frequencies = (
-        texts.select(_terms_and_stems(_terms(F.col("text")), policy))
-        .select(F.xxhash64("term").alias("hash"))
-        .join(suspects, "hash", "left_semi")
-        .groupBy("hash")
-        .agg(F.count("*").alias("with_term"))
-    )
+    used = texts.select(_terms_and_stems(_terms(F.col("text")), policy)).select(_hash("term"))
+    if is_small(pairs.count()):
+        used = used.join(F.broadcast(pairs.select(_hash("term"))), "hash", "left_semi")
+    frequencies = used.groupBy("hash").agg(F.count("*").alias("with_term"))
     information = F.log(texts.count() / F.col("with_entity"))
     mutual = information + F.log(F.col("both") / F.col("with_term"))
     return (
-        lookup(pairs.withColumn("hash", F.xxhash64("term")), frequencies, ["hash"], "inner")
+        lookup(pairs.select("*", _hash("term")), frequencies, ["hash"], "inner")
         .groupBy("term")
         .agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
         .where(F.col("disclosure") >= policy.max_disclosure)
@@ -144,7 +140,7 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     """Each input ``row`` as a struct, with its ``spans``."""
     key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
     keyed = docs.select(F.struct("*").alias("row"), key)
-    hits = store(_term_hits(keyed, _replacements(disclosing_terms(docs, policy), policy)))
+    hits = store(_term_hits(keyed, store(disclosing_terms(docs, policy)), policy))
     entries = hits.agg(F.sum(F.size("hits"))).first()[0] or 0
     text = F.col("row.text")
     spans = F.concat(
@@ -157,24 +153,26 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
 
 def _replacements(disclosing: DataFrame, policy: Policy) -> DataFrame:
     """The ``hash`` of each disclosing term, with its stem or the mark of removal."""
-    disclosing = store(disclosing)
     unsafe = disclosing.select(F.col("term").alias("stem"), F.lit(True).alias("unsafe"))
     stemmed = lookup(disclosing.withColumn("stem", _stem(F.col("term"), policy)), unsafe, ["stem"])
     harmless = F.col("unsafe").isNull() & (F.length("term") > policy.stem_length)
     replacement = F.when(harmless, F.col("stem")).otherwise(REMOVED).alias("replacement")
-    replacements = stemmed.select(F.xxhash64("term").alias("hash"), replacement)
-    return broadcast_if_small(replacements, disclosing.count())
+    return stemmed.select(_hash("term"), replacement)
 
 
-def _term_hits(keyed: DataFrame, replacements: DataFrame) -> DataFrame:
+def _term_hits(keyed: DataFrame, disclosing: DataFrame, policy: Policy) -> DataFrame:
     """For the rows that have any, the ``hits``: which of their terms to replace, and by what."""
     terms = keyed.select("key", F.posexplode(matches("row.text", TERM)).alias("index", "term"))
-    hashed = terms.select("key", "index", F.xxhash64(F.lower("term")).alias("hash"))
-    hit = hashed.join(replacements, "hash")
+    hashed = terms.select("key", "index", _hash(F.lower("term")))
+    hit = join_by_hash(hashed, _replacements(disclosing, policy), disclosing.count())
     hits = F.sort_array(F.collect_set(F.struct("index", "replacement")))
     return hit.groupBy("key").agg(hits.alias("hits"))
 
 
+def _hash(term: Column | str) -> Column:
+    return F.xxhash64(term).alias("hash")
+
+
 def _terms(text: Column) -> Column:
     return matches(F.lower(text), TERM)
 

@@ -17,6 +17,7 @@ RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 BROADCAST_ROWS = 1_000_000
 MAX_CLASSES = 1_000
 _BYTES_PER_CORE = 4 << 20
+_FILTER_WORDS = 1 << 21
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -35,9 +36,27 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def is_small(entries: int) -> bool:
+    """Whether a table of this many counted, fixed-width entries may be broadcast."""
+    return entries <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, entries: int) -> DataFrame:
-    """Broadcast a join side if its counted, fixed-width ``entries`` are few enough."""
-    return F.broadcast(rows) if entries <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(entries) else rows
+
+
+def join_by_hash(rows: DataFrame, table: DataFrame, entries: int) -> DataFrame:
+    """Join on ``hash`` where few of very many ``rows`` have a partner among the ``entries``.
+
+    A ``table`` that is too large to broadcast is first squeezed into a bit filter of fixed size,
+    which keeps most rows without a partner out of the shuffle.
+    """
+    if is_small(entries):
+        return rows.join(F.broadcast(table), "hash")
+    word, bit = F.pmod(F.shiftright("hash", 6), _FILTER_WORDS), F.expr("1L << int(hash & 63)")
+    bits = table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bits), is_set, "left_semi").join(table, "hash")
 
 
 def sample_classes(rows: DataFrame, label: str, max_rows: int, seed: int) -> DataFrame:
