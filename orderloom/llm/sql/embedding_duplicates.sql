@@ -2,8 +2,8 @@ WITH RECURSIVE
 usable AS (
     SELECT vec_id, label, embedding::DOUBLE[] AS v
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
-        AND len(list_filter(embedding, x -> x <> 0)) > 0),
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
 links AS (
     SELECT a.vec_id AS one, b.vec_id AS other
     FROM usable a JOIN usable b ON a.label = b.label AND len(a.v) = len(b.v)

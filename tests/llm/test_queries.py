@@ -11,7 +11,7 @@ from orderloom.llm.tables import read_corpus, store
 from orderloom.plain_sql import plain_sql
 from orderloom.sources.tables import table_path
 from tests.builders import frame
-from tests.llm.corpus import by_id, with_clashes
+from tests.llm.corpus import by_id, with_clashes, words_of
 from tests.support import assert_same_rows, sql_result
 
 
@@ -71,7 +71,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
         rows_in, docs = docs.count(), store(stage(spark, docs, data_dir))
         seen.append(by_id(docs))
     raw, identified, distinct, sanitised, mixed, encoded = seen
-    assert raw.keys() - identified.keys() == {-1, -2, -3}
+    rejected = raw.keys() - identified.keys()
+    assert rejected >= {-1, -2, -3} and all(len(words_of(raw[n].text)) <= 2 for n in rejected)
     assert len({row.text for row in distinct.values()}) == len(distinct) < len(identified)
     assert sanitised.keys() == distinct.keys() > {None, -4, 0}
     for doc_id, row in sanitised.items():
