@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import product
+from operator import itemgetter
 
 import numpy as np
 
@@ -61,16 +62,21 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
         score = counts @ np.logaddexp(*possible) - _edge_cost(counts) * (parents >= 0).sum()
         return score, model, beliefs
 
-    # Dependencies come first: taken for independent, an echo would pass for the label itself.
-    beliefs = np.where(unknown, 1 - 0.99 * 0.5 ** votes.sum(axis=1), known)
-    for _ in range(_STRUCTURE_UPDATES):
-        score, model, beliefs = fit(_dependencies(votes, _masses(counts, beliefs)), beliefs)
-    # Then those go that the label explains just as well.
-    for child in np.flatnonzero(model.parents >= 0):
-        simpler = fit(np.where(np.arange(votes.shape[1]) == child, -1, model.parents), beliefs)
-        if simpler[0] > score:
-            score, model, beliefs = simpler
-    return model
+    def search(parents: np.ndarray, beliefs: np.ndarray) -> tuple[float, LabelModel]:
+        """Alternate between label and dependencies; then drop those that the label explains."""
+        for _ in range(_STRUCTURE_UPDATES):
+            score, model, beliefs = fit(parents, beliefs)
+            parents = _dependencies(votes, _masses(counts, beliefs))
+        for child in np.flatnonzero(model.parents >= 0):
+            simpler = fit(np.where(np.arange(len(parents)) == child, -1, model.parents), beliefs)
+            if simpler[0] > score:
+                score, model, beliefs = simpler
+        return score, model
+
+    # From independence, an echo may pass for the label; from dependencies, a good voter may.
+    guess = np.where(unknown, 1 - 0.99 * 0.5 ** votes.sum(axis=1), known)
+    starts = (np.full(votes.shape[1], -1), _dependencies(votes, _masses(counts, guess)))
+    return max((search(parents, guess) for parents in starts), key=itemgetter(0))[1]
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

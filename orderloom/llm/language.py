@@ -3,8 +3,8 @@
 Two texts are as similar as the number of character n-grams, of one to three characters, that both
 contain: a blended-spectrum presence kernel (Ionescu et al., EMNLP 2014), scaled to 1 for equal
 texts. One kernel ridge regression per language is restricted to a few landmark texts (the Nystrom
-method). Tasks add up the normal equations, the driver solves a system of the landmarks' size, and
-scoring is two matrix products per batch of texts, without any shuffle.
+method). Tasks add up the normal equations, which leaves a system of the landmarks' size to solve.
+Scoring is two matrix products per batch of texts, without any shuffle.
 """
 
 from __future__ import annotations

@@ -85,7 +85,7 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame | None = None,
     voters: Voters = Voters(LEXICONS, PATTERNS),
-    mined_lexicons: int = 9,
+    mined_lexicons: int = 7,
     max_terms: int = 2_000,
     max_training_rows: int = 16_000,
     seed: int = 0,
@@ -137,8 +137,13 @@ def _unpack(patterns: np.ndarray, voters: Voters) -> np.ndarray:
 
 
 def _indicative_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that go with a high ``belief``, best attested first."""
-    toxic, total = examples.agg(F.sum("belief"), F.count("*")).first()
+    """The words and stems that go with a high ``belief``, best attested first.
+
+    Each distinct word of a text counts once, so a stem gains by variety but not by repetition.
+    """
+    words = F.array_distinct(matches(F.lower("text"), TERM))
+    worded = examples.select("belief", words.alias("words"))
+    toxic, total = worded.selectExpr("sum(belief * size(words))", "sum(size(words))").first()
     if not toxic or toxic >= total:
         return []
 
@@ -147,10 +152,14 @@ def _indicative_terms(examples: DataFrame, max_terms: int) -> list[str]:
         fitting = F.greatest(F.length(word) - STEM_LENGTHS[0] + 1, F.lit(0))
         return F.slice(F.array(word, *stems), 1, 1 + fitting)
 
-    words = F.array_distinct(matches(F.lower("text"), TERM))
-    terms = F.explode(F.array_distinct(F.flatten(F.transform(words, forms)))).alias("term")
-    counted = examples.select("belief", terms).groupBy("term")
-    counted = counted.agg(F.round(F.sum("belief"), 6).alias("toxic"), F.count("*").alias("all"))
+    counted = (
+        worded.select("belief", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.sum("belief").alias("toxic"), F.count("*").alias("all"))
+        .withColumn("term", F.explode(forms(F.col("word"))))
+        .groupBy("term")
+        .agg(F.round(F.sum("toxic"), 6).alias("toxic"), F.sum("all").alias("all"))
+    )
     hits, misses, share = F.col("toxic"), F.col("all") - F.col("toxic"), toxic / total
     evidence = sum(
         F.coalesce(seen * F.log(seen / (expected * F.col("all"))), F.lit(0.0))

@@ -30,19 +30,22 @@ PATTERNS = {
     "shouting": r"[A-Z]{3,}!* [A-Z]{3,}!* [A-Z]{3,}!",
 }
 
+# How many terms of any lexicon make abuse sustained: in all, and as a share of the words.
+LEVELS = {"repeated_abuse": (2, 0.003), "dense_abuse": (2, 0.01)}
+
 _TEXTS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class Voters:
-    """A lexicon fires if a text has any of its terms, and a pattern if it matches anywhere."""
+    """A lexicon fires on any of its terms, a pattern on any match, and a level once reached."""
 
     lexicons: Mapping[str, Sequence[str]]
     patterns: Mapping[str, str]
 
     @property
     def names(self) -> list[str]:
-        return [*self.lexicons, *self.patterns]
+        return [*self.lexicons, *LEVELS, *self.patterns]
 
     def vote(self, texts: pa.Array) -> pa.Array:
         """For each text, a bit per voter in the order of ``names``."""
@@ -51,9 +54,12 @@ class Voters:
             for term in terms:
                 bits[term] = bits.get(term, 0) | 1 << voter
         by_term = np.array(list(bits.values()), dtype=np.int64)
-        found = find_terms(texts, list(bits))
-        votes = np.array([np.bitwise_or.reduce(by_term[hits]) for hits, _ in found], dtype=np.int64)
-        for voter, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
+        votes = np.zeros(len(texts), dtype=np.int64)
+        for row, (hits, words) in enumerate(find_terms(texts, list(bits))):
+            votes[row] = np.bitwise_or.reduce(by_term[hits])
+            for voter, (count, share) in enumerate(LEVELS.values(), len(self.lexicons)):
+                votes[row] |= (len(hits) >= max(count, share * words)) << voter
+        for voter, pattern in enumerate(self.patterns.values(), len(self.lexicons) + len(LEVELS)):
             fired = pc.match_substring_regex(texts, pattern).fill_null(False)
             votes[fired.to_numpy(zero_copy_only=False)] |= 1 << voter
         return pa.array(votes)

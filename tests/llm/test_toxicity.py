@@ -8,7 +8,7 @@ import pytest
 
 from orderloom.llm.label_model import fit_label_model
 from orderloom.llm.toxicity import score_toxicity, train_toxicity_model
-from orderloom.llm.voters import LEXICONS, PATTERNS, Voters
+from orderloom.llm.voters import LEVELS, LEXICONS, PATTERNS, Voters
 from tests.builders import frame
 from tests.llm.corpus import by_id, documents, numbered, prose, with_clashes
 
@@ -25,12 +25,12 @@ def corpus(insults: list[str]) -> list[str]:
 
 def test_voters_match_whole_words_stems_and_patterns():
     voters = Voters(LEXICONS, PATTERNS)
-    texts = ["IDIOTS,scum!", "foolproof trashcan", "Oh, shut up", None]
+    texts = ["IDIOTS,scum!", "foolproof trashcan", "Oh, shut up", None, "a clown"]
     fired = [
         [name for bit, name in enumerate(voters.names) if votes >> bit & 1]
         for votes in voters.vote(pa.array(texts)).to_pylist()
     ]
-    assert fired == [["insults", "dehumanising"], [], ["dismissal"], []]
+    assert fired == [["insults", "dehumanising", *LEVELS], [], ["dismissal"], [], ["insults"]]
 
 
 def test_label_model_recovers_accuracies_and_discounts_an_echo():
