@@ -185,7 +185,8 @@ def fit_rates(
         streak = streak + 1 if error(expected) < error(before) else 0
 
     copies = F.floor(F.col("rate") + uniform(seed, *_KEY)).cast("int")
-    drawn = rates.drop(*shares, "previous").withColumn("copies", copies)
+    # A filter pushed through the steps would repeat each of them exponentially often.
+    drawn = passes.advance(rates.drop(*shares, "previous").withColumn("copies", copies))
     return Mixture(drawn, dict(zip(weights, targets)), dict(zip(weights, expected)))
 
 
