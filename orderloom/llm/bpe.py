@@ -10,6 +10,7 @@ save some of that work, but would shuffle every word occurrence there and back.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from orderloom.llm.batches import by_text_size, per_batch
 from orderloom.llm.bpe_vocabulary import SYMBOLS, WORD_END, Vocabulary, WordSplitter
 
-_SLICE_BYTES = 4 << 20
-# A task starts afresh once it remembers this many chunks, which bounds its memory.
-_REMEMBERED_CHUNKS = 500_000
+_SLICE_BYTES = 1 << 20
+# A task forgets what it has worked out once it remembers this many chunks, which bounds its memory.
+_REMEMBERED_CHUNKS = 250_000
 _WORD_START = -1
 
 
@@ -39,11 +40,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        texts = pa.array(vocabulary.texts)
+        # A worker that is used again still holds the garbage and free buffers of its last task.
+        gc.collect()
+        encoder, texts = TextEncoder(vocabulary), pa.array(vocabulary.texts)
         for batch in by_text_size(batches, _SLICE_BYTES):
-            if encoder is None or len(encoder.chunks) > _REMEMBERED_CHUNKS:
-                encoder = TextEncoder(vocabulary)
+            pa.default_memory_pool().release_unused()
             packed = encoder.encode(batch["text"]).to_pylist()
             ids = pa.array([np.frombuffer(row, "<i4") for row in packed], pa.list_(pa.int32()))
             checksums = [hashlib.sha256(row).hexdigest() for row in packed]
@@ -86,6 +87,9 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, packed as little-endian 32-bit integers."""
+        if len(self.chunks) > _REMEMBERED_CHUNKS:
+            self.chunks.clear()
+            self._walker.forget_pairs()
         chunks = pc.ascii_split_whitespace(texts.fill_null(""))
         numbered = chunks.flatten().dictionary_encode()
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -168,6 +172,13 @@ class TrieWalker:
             encoded[word] = b"".join(reversed(ids))
         return encoded
 
+    def forget_pairs(self) -> None:
+        """Drop what is known about neighbouring tokens. The vocabulary bounds all the rest."""
+        for tail in self._tails.values():
+            for _, _, fits in tail.endings[:1]:
+                fits.clear()
+                fits[_WORD_START] = True
+
     def _move(self, tail: _Tail, symbol: int) -> _Tail:
         tail.moves[symbol] = self._tail(tail.spelling + chr(symbol))
         return tail.moves[symbol]
