@@ -16,12 +16,25 @@ from orderloom.llm.pii import sanitise_texts
 from orderloom.llm.queries import encode_and_decode, standard_mixture
 from orderloom.llm.tables import read_corpus, store
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send Python less text at once, unless the session says how much.
+
+    A batch is buffered several times outside the heap. The setting has to stay, because a stage's
+    result is computed only when its caller writes it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language, and set ``lang`` of the others to what was found.
 
     The languages are learned from the rows that state one. Null, empty and letterless texts go.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -30,6 +43,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Rows without an id or without words link with nothing and stay.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -51,6 +65,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts have no tokens, and repeated rows are each encoded.
     """
+    _use_small_batches(spark)
     return encode_and_decode(docs)
 
 
