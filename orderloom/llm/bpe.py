@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import gc
 import hashlib
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import by_text_size, per_batch
-from orderloom.llm.bpe_vocabulary import SYMBOLS, WORD_END, Vocabulary, WordSplitter
+from orderloom.llm.bpe_vocabulary import SYMBOLS, WORD_END, Vocabulary, WordSplitter, special_word
 
 _SLICE_BYTES = 1 << 20
-# A task forgets what it has worked out once it remembers this many chunks, which bounds its memory.
-_REMEMBERED_CHUNKS = 250_000
+# A task forgets what it has worked out once that takes this many bytes, which bounds its memory.
+_REMEMBERED_BYTES = 16 << 20
 _WORD_START = -1
 
 
@@ -76,30 +77,62 @@ def _regroup(values: pa.Array, like: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pc.subtract(like.offsets, like.offsets[0]), values)
 
 
+class _Memo:
+    """The packed ids of pieces of text, in two Arrow arrays: far smaller than a dictionary."""
+
+    def __init__(self):
+        self._pieces = self._ids = pa.array([], pa.binary())
+
+    @property
+    def nbytes(self) -> int:
+        return self._pieces.nbytes + self._ids.nbytes
+
+    def join(self, lists: pa.ListArray, encode_new: Callable[[list[bytes]], pa.Array]) -> pa.Array:
+        """The ids of each list of pieces. ``encode_new`` gets every unknown piece, once."""
+        numbered = lists.flatten().cast(pa.binary()).dictionary_encode()
+        recurring = pc.index_in(self._pieces, numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1, dtype=np.int32)
+        places[recurring.drop_null().to_numpy()] = np.flatnonzero(recurring.is_valid())
+        is_new = places < 0
+        places[is_new] = len(self._pieces) + np.arange(is_new.sum())
+        new = numbered.dictionary.filter(is_new)
+        new_ids = encode_new(new.to_numpy(zero_copy_only=False).tolist())
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        ids = self._ids.take(places).take(numbered.indices)
+        return pc.binary_join(_regroup(ids, lists), b"")
+
+
 class TextEncoder:
-    """Encodes batches of texts, and remembers the ids of each chunk between white space."""
+    """Encodes batches of texts, and remembers the ids of words and of chunks between white space.
+
+    The two are remembered apart, because case and punctuation make many chunks of the same word.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        self.chunks: dict[str, bytes] = {}
+        self._chunks, self._words = _Memo(), _Memo()
         self._splitter = WordSplitter(vocabulary)
         self._walker = TrieWalker(vocabulary)
-        self._specials = {token: _packed(token) for token in vocabulary.special_ids.values()}
+        self._specials = {
+            special_word(text): _packed(token) for text, token in vocabulary.special_ids.items()
+        }
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, packed as little-endian 32-bit integers."""
-        if len(self.chunks) > _REMEMBERED_CHUNKS:
-            self.chunks.clear()
+        if self._chunks.nbytes + self._words.nbytes > _REMEMBERED_BYTES:
+            self._chunks, self._words = _Memo(), _Memo()
             self._walker.forget_pairs()
         chunks = pc.ascii_split_whitespace(texts.fill_null(""))
-        numbered = chunks.flatten().dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = {chunk: self._splitter.split(chunk) for chunk in distinct if chunk not in self.chunks}
-        words = {word for words in new.values() for word in words} - self._specials.keys()
-        encoded = self._walker.walk(build_trie(words)) | self._specials
-        for chunk, words in new.items():
-            self.chunks[chunk] = b"".join([encoded[word] for word in words])
-        pieces = pa.array([self.chunks[chunk] for chunk in distinct], pa.binary())
-        return pc.binary_join(_regroup(pieces.take(numbered.indices), chunks), b"")
+        return self._chunks.join(chunks, self._encode_chunks)
+
+    def _encode_chunks(self, chunks: list[bytes]) -> pa.Array:
+        words = [self._splitter.split(chunk.decode()) for chunk in chunks]
+        return self._words.join(pa.array(words, pa.list_(pa.binary())), self._encode_words)
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        encoded = self._walker.walk(build_trie(w for w in words if w not in self._specials))
+        encoded.update(self._specials)
+        return pa.array([encoded[word] for word in words], pa.binary())
 
 
 def build_trie(words: Iterable[bytes]) -> list[tuple[int, bytes]]:
@@ -145,7 +178,7 @@ class TrieWalker:
             spellings.append(spellings[left] + spellings[right])
         self._lengths = [len(spelling) for spelling in spellings]
         self._tokens = {spelling: rank for rank, spelling in enumerate(spellings)}
-        self._starts = {token[:end] for token in spellings for end in range(len(token) + 1)}
+        self._in_order = sorted(spellings)
         self._tails = {"": _Tail("", [])}
 
     def walk(self, trie: Iterable[tuple[int, bytes]]) -> dict[bytes, bytes]:
@@ -159,9 +192,10 @@ class TrieWalker:
                 tail = tail.moves.get(symbol) or self._move(tail, symbol)
                 for token, length, fits in tail.endings:
                     before = last[-length]
-                    if before not in fits:
-                        fits[before] = self._stay_apart(before, token, len(self._lengths))
-                    if fits[before]:
+                    fit = fits.get(before)
+                    if fit is None:
+                        fit = fits[before] = self._stay_apart(before, token, len(self._lengths))
+                    if fit:
                         break
                 last.append(token)
                 tails.append(tail)
@@ -184,7 +218,7 @@ class TrieWalker:
         return tail.moves[symbol]
 
     def _tail(self, spelling: str) -> _Tail:
-        while spelling not in self._starts:
+        while not self._starts_token(spelling):
             spelling = spelling[1:]
         if spelling not in self._tails:
             endings = self._tail(spelling[1:]).endings
@@ -194,6 +228,10 @@ class TrieWalker:
             self._tails[spelling] = _Tail(spelling, endings)
         return self._tails[spelling]
 
+    def _starts_token(self, spelling: str) -> bool:
+        place = bisect_left(self._in_order, spelling)
+        return place < len(self._in_order) and self._in_order[place].startswith(spelling)
+
     def _can_form(self, token: int) -> bool:
         """Whether merging a token's own symbols yields it. An earlier merge may prevent that."""
         if token < SYMBOLS:

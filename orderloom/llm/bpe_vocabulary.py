@@ -63,6 +63,11 @@ class Vocabulary:
         return cls(sorted(ids, key=ids.get), by_rank, merges, special_ids, json.dumps(splitting))
 
 
+def special_word(token: str) -> bytes:
+    """What stands for a special token among words. It starts with a byte that UTF-8 never has."""
+    return b"\xff" + token.encode()
+
+
 class WordSplitter:
     """Cuts a stretch of text without white space into the words that are encoded on their own."""
 
@@ -74,14 +79,14 @@ class WordSplitter:
         split = json.loads(vocabulary.splitting)["pre_tokenizer"]["pretokenizers"][0]
         self._latin_words = regex.compile(split["pattern"]["Regex"]).findall
 
-    def split(self, chunk: str) -> list[bytes | int]:
-        """The words of ``chunk`` as UTF-8, and the ids of special tokens between them."""
+    def split(self, chunk: str) -> list[bytes]:
+        """The words of ``chunk`` as UTF-8, with a :func:`special_word` for each special token."""
         if chunk.isascii() and chunk.isalpha():
             return [chunk.lower().encode()]
-        words: list[bytes | int] = []
+        words: list[bytes] = []
         for part in self._specials.split(chunk):
             if part in self._special_ids:
-                words.append(self._special_ids[part])
+                words.append(special_word(part))
             elif max(part, default="") <= "\xff":
                 words += map(str.encode, self._latin_words(part.lower()))
             else:

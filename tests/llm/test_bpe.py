@@ -59,9 +59,23 @@ def test_any_text_encodes_alike(check, parts):
     check(["".join(parts)])
 
 
+def test_a_word_is_walked_once_whatever_its_case_and_punctuation(vocabulary, monkeypatch):
+    walked, walk = [], bpe.TrieWalker.walk
+
+    def recording_walk(walker, trie):
+        walked.extend(word for _, word in trie)
+        return walk(walker, trie)
+
+    monkeypatch.setattr(bpe.TrieWalker, "walk", recording_walk)
+    encoder = bpe.TextEncoder(vocabulary)
+    encoder.encode(pa.array(["team Team, team"]))
+    encoder.encode(pa.array(["TEAM tea, team,"]))
+    assert walked == [b",", b"team", b"tea"]
+
+
 def test_round_trip_of_odd_rows(spark, vocabulary, library, monkeypatch):
     monkeypatch.setattr(bpe, "_SLICE_BYTES", 100_000)
-    monkeypatch.setattr(bpe, "_REMEMBERED_CHUNKS", 1_000)
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 1_000)
     texts = [None, "", " \n", prose(1, 40_000), "ab" * 60_000]
     texts.append("It's<|startoftext|> <|ENDOFTEXT|> 42")
     rows = [*enumerate(texts), (1, ""), (None, "no id", None, None)]
