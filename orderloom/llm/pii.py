@@ -76,7 +76,7 @@ class Policy:
 
     A term co-occurs with an entity in a document if it is among the ``window`` terms before or
     after a mention. It is hidden if it discloses at least ``max_disclosure`` of some entity, seen
-    in ``min_contexts`` different surroundings: one sentence copied many times proves nothing.
+    in ``min_contexts`` different texts: one document copied many times proves nothing.
     Every text with an entity must match ``trigger``, which spares the others the patterns.
     """
 
@@ -112,11 +112,11 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     near = F.explode(_if_triggered(F.col("text"), policy, _contexts)).alias("near")
     # Rows need not have distinct ids, so they are numbered; the numbers are stored at once.
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    contexts = store(numbered.select("row", near).select("row", "near.*"))
+    context = F.xxhash64("text").alias("context")
+    contexts = store(numbered.select("row", context, near).select("row", "context", "near.*"))
     entities = contexts.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    context = F.xxhash64("terms").alias("context")
     pairs = (
-        contexts.select("row", "entity", context, _terms_and_stems(F.col("terms"), policy))
+        contexts.select("row", "entity", "context", _terms_and_stems(F.col("terms"), policy))
         .groupBy("entity", "term")
         .agg(F.count_distinct("row").alias("both"), F.count_distinct("context").alias("contexts"))
         .where(F.col("contexts") >= policy.min_contexts)

@@ -81,6 +81,16 @@ def test_disclosing_terms_are_generalised_or_removed_everywhere(spark, monkeypat
     assert found[70].text == "Unique words, copied: [EMAIL]"
 
 
+def test_a_signature_shared_by_different_documents_is_hidden(spark):
+    # The signature is made up for the test.
+    padding = "with kind regards " * 4
+    block = f"{padding} Zyxwv Quuxstreet jo@example.org {padding}"
+    texts = [f"{prose(n, 20)} {block if n < 12 else padding}" for n in range(60)]
+    found = by_id(sanitise(numbered(spark, texts)))
+    assert all(" [REMOVED] [REMOVED] [EMAIL] " in found[n].text for n in range(12))
+    assert [found[n].text for n in range(12, 60)] == texts[12:]
+
+
 def test_odd_rows_keep_their_columns_and_long_runs_do_no_harm(spark):
     runs = f"{'a' * 300_000} {'1' * 300_000} {'1 ' * 100_000}x "
     rows = [(1, "10.0.0.1"), (1, "10.0.0.1"), (None, "a@b.c"), (2, None, None, None), (3, "")]
