@@ -6,7 +6,7 @@ name or street that always stands beside one stays. Following Sanchez and Batet,
 all probabilities counted over the documents of the corpus. A term that discloses too much is
 replaced wherever it occurs: by its stem if that is harmless by the same measure, else outright.
 
-Only terms are shuffled, and texts only if too many of them have such terms for a broadcast.
+Texts without an entity are shuffled only if too many texts have such terms for a broadcast.
 """
 
 from __future__ import annotations
@@ -74,15 +74,14 @@ BASE_KINDS = (
 class Policy:
     """What is protected, and when a term discloses it.
 
-    A term co-occurs with an entity in a document if it is among the ``window`` terms before or
-    after a mention. It is hidden if it discloses at least ``max_disclosure`` of some entity, seen
-    in ``min_contexts`` different texts: one document copied many times proves nothing.
+    A term co-occurs with an entity in every document that has both, however far apart. It is hidden
+    if it discloses at least ``max_disclosure`` of some entity, seen with it in ``min_contexts``
+    different texts: one document copied many times proves nothing.
     Every text with an entity must match ``trigger``, which spares the others the patterns.
     """
 
     kinds: Sequence[EntityKind] = BASE_KINDS
     trigger: str = "[0-9@]"
-    window: int = 8
     max_disclosure: float = 0.95
     min_contexts: int = 2
     stem_length: int = 3
@@ -107,35 +106,81 @@ def sanitise_texts(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The lower-case terms, and stems such as ``abc*``, whose ``disclosure`` is too high."""
+    """The lower-case terms, and stems such as ``abc*``, whose ``disclosure`` is too high.
+
+    Those that occur nowhere but inside mentions are not listed, as they go with the mentions.
+    """
     texts = docs.select("text")
-    near = F.explode(_if_triggered(F.col("text"), policy, _contexts)).alias("near")
-    # Rows need not have distinct ids, so they are numbered; the numbers are stored at once.
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    context = F.xxhash64("text").alias("context")
-    contexts = store(numbered.select("row", context, near).select("row", "context", "near.*"))
-    entities = contexts.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    pairs = (
-        contexts.select("row", "entity", "context", _terms_and_stems(F.col("terms"), policy))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
+    total = texts.count()
+    holders = _texts_with_entities(texts, policy)
+    is_supported = (F.count("*") >= policy.min_contexts).alias("is_supported")
+    mentions = holders.select("context", "copies", F.explode("entities").alias("entity"))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), is_supported)
+        .where(F.col("is_supported") & (F.col("with_entity") < total))
+    )
+    mentions = store(lookup(mentions, entities.drop("is_supported"), ["entity"], "inner"))
+    held = (
+        holders.join(mentions, "context", "left_semi")
+        .select("context", F.explode(_terms_and_stems(F.col("text"), policy)).alias("term"))
+        .select("*", _hash("term"))
     )
-    pairs = store(lookup(pairs, entities, ["entity"]))
-    used = texts.select(_terms_and_stems(_terms(F.col("text")), policy)).select(_hash("term"))
-    if is_small(pairs.count()):
-        used = used.join(F.broadcast(pairs.select(_hash("term"))), "hash", "left_semi")
-    frequencies = used.groupBy("hash").agg(F.count("*").alias("with_term"))
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("both") / F.col("with_term"))
+
+    def disclosure(both: Column, with_entity: Column) -> Column:
+        information = F.log(total / with_entity)
+        return F.try_divide(information + F.log(both / F.col("with_term")), information)
+
+    def may_disclose(with_entity: Column) -> Column:
+        # No pair is more frequent than its rarer half. This ceiling rises with ``with_entity``, so
+        # a term that is too common for the commonest entity is too common for all.
+        return disclosure(F.least(with_entity, "with_term"), with_entity) >= policy.max_disclosure
+
+    commonest = mentions.agg(F.max("with_entity")).first()[0] or 1
+    candidates = store(held.groupBy("hash").agg(is_supported).where("is_supported").select("hash"))
+    frequencies = _frequencies(candidates, texts, holders, policy)
+    rare = store(frequencies.where(may_disclose(F.lit(commonest))))
     return (
-        lookup(pairs.select("*", _hash("term")), frequencies, ["hash"], "inner")
+        join_by_hash(held, rare, rare.count())
+        .join(mentions, "context")
+        .where(may_disclose(F.col("with_entity")))
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("both"), is_supported)
+        .where("is_supported")
         .groupBy("term")
-        .agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
+        .agg(F.max(disclosure(F.col("both"), F.col("with_entity"))).alias("disclosure"))
         .where(F.col("disclosure") >= policy.max_disclosure)
     )
 
 
+def _texts_with_entities(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct ``text`` that has ``entities``, its ``copies`` and a ``context`` number."""
+    entities = F.array_distinct(_if_triggered(F.col("text"), policy, _entities))
+    distinct = texts.where(F.size(entities) > 0).groupBy("text").agg(F.count("*").alias("copies"))
+    # The numbers would change if they were computed again, so they are stored at once.
+    added = {"entities": entities, "context": F.monotonically_increasing_id()}
+    return store(distinct.withColumns(added))
+
+
+def _frequencies(
+    candidates: DataFrame, texts: DataFrame, holders: DataFrame, policy: Policy
+) -> DataFrame:
+    """The number of texts ``with_term``, for each candidate that ever stands outside a mention."""
+    text = F.col("text")
+    used = texts.select(F.explode(_terms_and_stems(text, policy)).alias("term"))
+    used = used.select(_hash("term"))
+    if is_small(candidates.count()):
+        used = used.join(F.broadcast(candidates), "hash", "left_semi")
+    counted = used.groupBy("hash").agg(F.count("*").alias("with_term"))
+    inside = holders.select("copies", F.explode(_only_in_mentions(text, policy)).alias("term"))
+    covered = inside.groupBy(_hash("term")).agg(F.sum("copies").alias("covered"))
+    return (
+        lookup(lookup(candidates, counted, ["hash"], "inner"), covered, ["hash"])
+        .where(F.col("with_term") > F.coalesce("covered", F.lit(0)))
+        .drop("covered")
+    )
+
+
 def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     """Each input ``row`` as a struct, with its ``spans``."""
     key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
@@ -181,10 +226,24 @@ def _stem(term: Column, policy: Policy) -> Column:
     return F.concat(F.substring(term, 1, policy.stem_length), F.lit("*"))
 
 
-def _terms_and_stems(terms: Column, policy: Policy) -> Column:
-    """A row for each distinct one of ``terms`` and of their stems."""
-    both = let(terms, lambda t: F.array_union(t, F.transform(t, lambda term: _stem(term, policy))))
-    return F.explode(both).alias("term")
+def _terms_and_stems(text: Column, policy: Policy) -> Column:
+    """The distinct terms of ``text`` and their stems."""
+    return let(
+        F.array_distinct(_terms(text)),
+        lambda terms: F.array_union(terms, F.transform(terms, lambda term: _stem(term, policy))),
+    )
+
+
+def _only_in_mentions(text: Column, policy: Policy) -> Column:
+    """The terms and stems of the mentions in ``text`` that the rest of it does not have."""
+
+    def compare(spans: Column) -> Column:
+        blanks = F.transform(spans, lambda span: span.withField("replacement", F.lit(" ")))
+        rest = _terms_and_stems(_replaced(text, blanks), policy)
+        return F.array_except(_terms_and_stems(mentioned, policy), rest)
+
+    mentioned = F.concat_ws(" ", *(_mentions(text, kind).match for kind in policy.kinds))
+    return let(_if_triggered(text, policy, _entity_spans), compare)
 
 
 def _if_triggered(
@@ -199,17 +258,14 @@ def _plus(one: Column, other: Column) -> Column:
 
 
 def _located(text: Column, pattern: str) -> Column:
-    """Every ``match`` of ``pattern`` with its ``start`` and the gaps ``before`` and ``after``."""
+    """Every ``match`` of ``pattern`` with its ``start``."""
 
     def locate(found: Column, gaps: Column) -> Column:
         strides = F.transform(found, lambda match, i: F.length(gaps[i]) + F.length(match))
         return F.transform(
             running(strides, _plus),
             lambda passed, i: F.struct(
-                found[i].alias("match"),
-                (passed + F.length(gaps[i])).alias("start"),
-                gaps[i].alias("before"),
-                gaps[i + 1].alias("after"),
+                found[i].alias("match"), (passed + F.length(gaps[i])).alias("start")
             ),
         )
 
@@ -225,16 +281,12 @@ def _mentions(text: Column, kind: EntityKind) -> Column:
     return F.filter(_located(text, kind.pattern), lambda found: kind.is_valid(found.match))
 
 
-def _contexts(text: Column, kind: EntityKind, policy: Policy) -> Column:
-    """For each mention, a hash of its ``entity`` and the ``terms`` around it."""
-
-    def context(mention: Column) -> Column:
-        before = F.slice(F.reverse(_terms(mention.before)), 1, policy.window)
-        after = F.slice(_terms(mention.after), 1, policy.window)
-        entity = F.xxhash64(F.lit(kind.name), kind.identity(mention.match))
-        return F.struct(entity.alias("entity"), F.concat(before, after).alias("terms"))
-
-    return F.transform(_mentions(text, kind), context)
+def _entities(text: Column, kind: EntityKind, policy: Policy) -> Column:
+    """For each mention, a hash of its entity."""
+    return F.transform(
+        _mentions(text, kind),
+        lambda found: F.xxhash64(F.lit(kind.name), kind.identity(found.match)),
+    )
 
 
 def _span(kind: str, found: Column, replacement: Column) -> Column:
@@ -261,8 +313,11 @@ def _term_spans(text: Column, hits: Column) -> Column:
 
 
 def _rewritten() -> Column:
-    """The row's text with its spans replaced. A span inside another leaves no mark of its own."""
-    text, spans = F.col("row.text"), F.col("spans")
+    return _replaced(F.col("row.text"), F.col("spans"))
+
+
+def _replaced(text: Column, spans: Column) -> Column:
+    """``text`` with its ``spans`` replaced. A span inside another leaves no mark of its own."""
     longest_first = F.transform(
         spans, lambda span, i: F.struct(span.start, -span.end, i, span.alias("span"))
     )

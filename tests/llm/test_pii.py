@@ -66,7 +66,10 @@ def test_disclosure_is_mutual_information_over_the_information_of_the_entity(spa
     texts = telling_corpus()
     found = dict(disclosing_terms(numbered(spark, texts)).collect())
     expected = math.log(len(texts) * 9 / (9 * 10)) / math.log(len(texts) / 9)
-    assert found == pytest.approx(dict.fromkeys(["marzipanka", "zyxwv", "zyx*"], expected))
+    planted = dict.fromkeys(["marzipanka", "zyxwv", "zyx*"], expected)
+    # One stem of the random prose occurs in just two texts, and both have the address.
+    assert ["jo@example.org" in text for text in texts if re.search(r"\bibo", text)] == [True, True]
+    assert found == pytest.approx(planted | {"ibo*": 1.0})
 
 
 @pytest.mark.parametrize("broadcast_rows", [tables.BROADCAST_ROWS, 0])
@@ -91,6 +94,42 @@ def test_a_signature_shared_by_different_documents_is_hidden(spark):
     assert [found[n].text for n in range(12, 60)] == texts[12:]
 
 
+def test_a_name_is_hidden_however_far_it_stands_from_the_entity(spark):
+    # The name and the card number are made up for the test.
+    filler = "room 12 and so on " * 40
+    texts = [f"Zyxwv {prose(n, 5)} {filler} card 4111 1111 1111 1111" for n in range(10)]
+    texts += [f"{prose(n, 5)} {filler} card" for n in range(10, 60)]
+    found = by_id(sanitise(numbered(spark, texts)))
+    assert all(found[n].text == f"[REMOVED] {prose(n, 5)} {filler} card [CARD]" for n in range(10))
+    assert [found[n].text for n in range(10, 60)] == texts[10:]
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.95])
+def test_disclosure_equals_a_plain_count_of_all_pairs(spark, threshold):
+    def forms(text: str) -> set[str]:
+        return {form for term in re.findall(r"\w+", text) for form in (term, f"{term[:3]}*")}
+
+    # The addresses are made up for the test. Some of their names also stand alone.
+    draw = random.Random(0)
+    addresses = [f"u{n}x@example.org" for n in range(8)]
+    chosen = (draw.choices(addresses, [40, 9, 5, 3, 2, 2, 1, 1], k=n % 3) for n in range(150))
+    texts = [" ".join([prose(n, 25, "abcdef", 4), *some]) for n, some in enumerate(chosen)]
+    texts += [*texts[:20], "u1x wrote", "u2x is u2x@example.org"]
+    terms = [forms(text) for text in texts]
+    expected = {}
+    for term in forms(re.sub(r"\S+@\S+", " ", " ".join(texts))):
+        with_term = [text for text, own in zip(texts, terms) if term in own]
+        for address in addresses:
+            both = [text for text in with_term if address in text]
+            if len(set(both)) >= 2:
+                information = math.log(len(texts) / sum(address in text for text in texts))
+                share = 1 + math.log(len(both) / len(with_term)) / information
+                if share >= expected.get(term, threshold):
+                    expected[term] = share
+    found = disclosing_terms(numbered(spark, texts), Policy(max_disclosure=threshold))
+    assert "u2x" in expected and dict(found.collect()) == pytest.approx(expected)
+
+
 def test_odd_rows_keep_their_columns_and_long_runs_do_no_harm(spark):
     runs = f"{'a' * 300_000} {'1' * 300_000} {'1 ' * 100_000}x "
     rows = [(1, "10.0.0.1"), (1, "10.0.0.1"), (None, "a@b.c"), (2, None, None, None), (3, "")]
