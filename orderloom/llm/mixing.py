@@ -3,7 +3,8 @@
 A classifier trained on a labelled table gives every document a posterior over the domains. A
 document taken at rate r then adds r * tokens * posterior to each domain, and all its tokens to its
 source. Projected gradient descent finds the rates whose expected totals come closest to the
-targets. Each step is one aggregation over a narrow table, which returns one number per target.
+targets. Each step is one aggregation by source over a narrow table. Sources may be as many as the
+documents, so their totals stay in a table, and only one number per domain is collected.
 
 Tokens are words. Rows equal in id, source and text count as often as they occur and share a rate.
 A null id is an id like any other, a null source has no target, and labels with a null id or domain
@@ -13,15 +14,18 @@ teach nothing. Extra columns pass through unchanged. No rows give no rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import WORD, matches, uniform
-from orderloom.llm.tables import broadcast_if_small, sample_classes, store
+from orderloom.llm.tables import RELEASE_SHUFFLES, broadcast_if_small, sample_classes, store
+from orderloom.operators.joins import lookup
 from orderloom.scratch import Passes
+from orderloom.session import default_settings
 
 FEATURES = 1 << 16
 _KEY = ("doc_id", "digest")
@@ -40,11 +44,30 @@ class DomainClassifier:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted ``rates``, and the ``target`` and ``expected`` tokens by kind of target and name."""
+    """Fitted ``rates``, and the ``target`` and ``expected`` tokens under ``("domain", name)``.
+
+    ``sources`` has the ``supply``, ``target`` and ``expected`` tokens of each ``source``.
+    """
 
     rates: DataFrame
     target: dict[tuple[str, str], float]
     expected: dict[tuple[str, str], float]
+    sources: DataFrame
+
+
+@dataclass(frozen=True)
+class _Totals:
+    """The expected tokens of ``sources`` and ``domains`` after a step.
+
+    Of the sources with a target, it has the ``error`` and, as shares of their supply, the greatest
+    distance from a target (``miss``) and from the step before (``move``).
+    """
+
+    sources: DataFrame
+    domains: list[float]
+    error: float
+    miss: float
+    move: float
 
 
 def train_domain_classifier(
@@ -118,21 +141,20 @@ def domain_tokens(members: DataFrame) -> dict[str, float]:
     return dict(sorted(shares.groupBy("domain").agg(F.expr("sum(n_tokens * share)")).collect()))
 
 
-def tempered_source_weights(
-    members: DataFrame, power: float, min_share: float = 0.01
-) -> dict[str, float]:
-    """Even out the sources with at least ``min_share`` of the tokens, within their joint share."""
-    total = members.agg(F.sum("n_tokens")).first()[0] or 1
-    sources = members.groupBy("source").agg(F.sum("n_tokens").alias("tokens")).dropna()
-    large = dict(sorted(sources.where(F.col("tokens") >= min_share * total).collect()))
-    share = sum(large.values()) / total
-    return {name: share * weight for name, weight in tempered_weights(large, power).items()}
+def tempered_source_weights(members: DataFrame, power: float) -> DataFrame:
+    """A ``weight`` for every ``source`` with tokens, to even them out within their joint share."""
+    sources = store(members.groupBy("source").agg(F.sum("n_tokens").alias("tokens")))
+    total = sources.agg(F.sum("tokens")).first()[0]
+    named, tempered = sources.dropna().where("tokens > 0"), F.pow("tokens", float(power))
+    tokens, tempered_total = named.agg(F.sum("tokens"), F.sum(tempered)).first()
+    scale = tokens / total / tempered_total if tokens else 0.0
+    return named.select("source", (tempered * scale).alias("weight"))
 
 
 def fit_rates(
     members: DataFrame,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str, float] | None = None,
+    source_weights: DataFrame | Mapping[str, float] | None = None,
     budget: float | None = None,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
@@ -145,49 +167,64 @@ def fit_rates(
     divided by its target's supply, which bounds the curvature and so gives a safe step size. The
     descent gathers momentum while the error falls, and ends when every total is within
     ``tolerance`` of its supply from the target, or stands still. Targets that cannot be met are
-    approached as far as the bounds allow; see ``expected``.
+    approached as far as the bounds allow; see ``expected``. A table of ``source_weights`` has one
+    row per ``source``, with its ``weight``.
     """
-    families = {"domain": domain_weights, "source": source_weights or {}}
-    weights = {(kind, name): w for kind, family in families.items() for name, w in family.items()}
-    if any(weight < 0 for weight in weights.values()):
+    spark = members.sparkSession
+    if not isinstance(source_weights, DataFrame):
+        listed = [(name, float(weight)) for name, weight in (source_weights or {}).items()]
+        source_weights = spark.createDataFrame(listed, "source string, weight double")
+    lightest = source_weights.agg(F.min("weight")).first()[0]
+    if any(weight < 0 for weight in (*domain_weights.values(), lightest or 0)):
         raise ValueError("weights must not be negative")
-    shares = {f"share_{k}": _membership(*key) for k, key in enumerate(weights)}
-    rates = members.withColumns({**shares, "rate": F.lit(1.0)})
-    available, *supply = _totals(rates, shares)
+    shares = {f"share_{k}": _membership(name) for k, name in enumerate(domain_weights)}
+    sums = (F.sum(F.col("n_tokens") * share) for share in (F.lit(1.0), *shares.values()))
+    available, *supply = (total or 0.0 for total in members.agg(*sums).first())
     budget = available if budget is None else budget
-    targets = [budget * weight for weight in weights.values()]
+    targets = [budget * weight for weight in domain_weights.values()]
     start = min(budget / available, max_rate) if available else 1
-    step_size = 1 / max(1, sum(map(bool, families.values())))
+    step_size = 1 / max(1, bool(domain_weights) + (lightest is not None))
 
-    def error(totals: Sequence[float]) -> float:
-        return sum((want - have) ** 2 / s for want, have, s in zip(targets, totals, supply) if s)
+    def error(totals: _Totals) -> float:
+        misses = zip(targets, totals.domains, supply)
+        return totals.error + sum((want - have) ** 2 / s for want, have, s in misses if s)
 
     def agree(one: Sequence[float], other: Sequence[float], within: float) -> bool:
         return all(abs(a - b) <= within * s for a, b, s in zip(one, other, supply))
 
-    rates = rates.withColumns(dict.fromkeys(["rate", "previous"], F.lit(float(start))))
-    before = expected = [start * tokens for tokens in supply]
-    passes, streak = Passes(members.sparkSession), 0
+    wanted = source_weights.select("source", (F.col("weight") * float(budget)).alias("target"))
+    begun = dict.fromkeys(["rate", "previous"], F.lit(float(start)))
+    passes, streak = Passes(spark), 0
+    rates = passes.advance(lookup(members, wanted, ["source"]).withColumns(shares | begun))
+    # The rates refer to the totals of every step since they were last written down.
+    ledgers = cycle([Passes(spark) for _ in range(_STEPS_PER_TABLE + 1)])
+    before = now = _totals(rates, shares, next(ledgers))
     for step in range(max_steps):
         if step and step % _STEPS_PER_TABLE == 0:
             rates = passes.advance(rates)
         momentum = streak / (streak + 3)
-        ahead = [now + momentum * (now - then) for now, then in zip(expected, before)]
+        ahead = [have + momentum * (have - had) for have, had in zip(now.domains, before.domains)]
         pulls = {
             share: step_size * (want - have) / tokens
             for share, want, have, tokens in zip(shares, targets, ahead, supply)
             if tokens
         }
-        rates = _descend(rates, pulls, momentum, max_rate)
-        before, (_, *expected) = expected, _totals(rates, shares)
-        if agree(expected, targets, tolerance) or agree(expected, before, tolerance / 10):
+        gap = F.expr(f"target - expected - {momentum}D * (expected - before)")
+        pulled = now.sources.select("source", F.try_divide(step_size * gap, "supply").alias("pull"))
+        rates = _descend(lookup(rates, pulled, ["source"]), pulls, momentum, max_rate)
+        before, now = now, _totals(rates, shares, next(ledgers))
+        if now.miss <= tolerance and agree(now.domains, targets, tolerance):
+            break
+        if now.move <= tolerance / 10 and agree(now.domains, before.domains, tolerance / 10):
             break
-        streak = streak + 1 if error(expected) < error(before) else 0
+        streak = streak + 1 if error(now) < error(before) else 0
 
     copies = F.floor(F.col("rate") + uniform(seed, *_KEY)).cast("int")
     # A filter pushed through the steps would repeat each of them exponentially often.
-    drawn = passes.advance(rates.drop(*shares, "previous").withColumn("copies", copies))
-    return Mixture(drawn, dict(zip(weights, targets)), dict(zip(weights, expected)))
+    drawn = passes.advance(rates.drop(*shares, "previous", "target").withColumn("copies", copies))
+    keys = [("domain", name) for name in domain_weights]
+    sources = now.sources.drop("before")
+    return Mixture(drawn, dict(zip(keys, targets)), dict(zip(keys, now.domains)), sources)
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -207,22 +244,39 @@ def _digest() -> Column:
     return F.xxhash64("text", F.col("source").isNull(), "source").alias("digest")
 
 
-def _membership(kind: str, name: str) -> Column:
-    if kind == "source":
-        return F.col("source").eqNullSafe(name).cast("double")
-    return F.coalesce(F.try_element_at("posteriors", F.lit(name)), F.lit(0.0))
+def _membership(domain: str) -> Column:
+    return F.coalesce(F.try_element_at("posteriors", F.lit(domain)), F.lit(0.0))
 
 
 def _descend(
     rates: DataFrame, pulls: Mapping[str, float], momentum: float, max_rate: float
 ) -> DataFrame:
-    """Move each rate by its shares of the ``pulls``, and project it back into its bounds."""
-    moves = [f"(rate - previous) * {momentum}D", *(f"{n} * {pull}D" for n, pull in pulls.items())]
+    """Move each rate by its source's ``pull`` and its shares of the ``pulls``, within bounds."""
+    moves = [f"(rate - previous) * {momentum}D", "coalesce(pull, 0D)"]
+    moves += [f"{share} * {pull}D" for share, pull in pulls.items()]
     moved = F.expr(f"least(greatest(rate + {' + '.join(moves)}, 0D), {max_rate}D)")
-    return rates.withColumns({"rate": moved, "previous": F.col("rate")})
+    return rates.withColumns({"rate": moved, "previous": F.col("rate")}).drop("pull")
 
 
-def _totals(rates: DataFrame, shares: Iterable[str]) -> list[float]:
-    """The expected tokens at the present rates: of all rows, and then under each of ``shares``."""
-    sums = (f"sum(rate * n_tokens * {share})" for share in ("1", *shares))
-    return [total or 0.0 for total in rates.selectExpr(*sums).first()]
+def _totals(rates: DataFrame, shares: Collection[str], ledger: Passes) -> _Totals:
+    """Store each source's tokens at the present rates, and sum up the ``shares`` on the way."""
+    factors = {"supply": "1D", "expected": "rate", "before": "previous"}
+    factors |= {share: f"rate * {share}" for share in shares}
+    sources = rates.groupBy("source", "target").agg(
+        *(F.expr(f"sum(n_tokens * {factor})").alias(name) for name, factor in factors.items())
+    )
+    miss = F.abs(F.col("target") - F.col("expected"))
+    move = F.when(F.col("target").isNotNull(), F.abs(F.col("expected") - F.col("before")))
+    seen = Observation()
+    observed = sources.observe(
+        seen,
+        F.sum(F.try_divide(miss * miss, "supply")).alias("error"),
+        F.max(F.try_divide(miss, "supply")).alias("miss"),
+        F.max(F.try_divide(move, "supply")).alias("move"),
+        *(F.sum(share).alias(share) for share in shares),
+    )
+    with default_settings(rates.sparkSession, RELEASE_SHUFFLES):
+        stored = ledger.advance(observed.drop(*shares))
+    sums = {name: value or 0.0 for name, value in seen.get.items()}
+    domains = [sums[share] for share in shares]
+    return _Totals(stored, domains, sums["error"], sums["miss"], sums["move"])

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from orderloom.llm.mixing import apply_rates, domain_posteriors, fit_rates, train_domain_classifier
+from orderloom.llm.queries import MIXING_POWER, standard_mixture
 from tests.builders import frame
 from tests.llm.corpus import by_id, documents, prose, runs_python, with_clashes
 
@@ -39,6 +40,20 @@ def test_expected_tokens_meet_soft_and_hard_targets(members):
     assert sum(row.copies * row.n_tokens for row in rows) == pytest.approx(40_000, rel=0.1)
 
 
+@pytest.mark.parametrize("unnamed", [0, 30])
+def test_every_source_gets_its_tempered_share_however_small(spark, unnamed):
+    sources = ["hot"] * 75 + [f"small_{n}" for n in range(150)] + [None] * unnamed
+    docs = documents(spark, [(n, prose(n, 20), "en", name) for n, name in enumerate(sources)])
+    labels = frame(spark, "doc_id long, quality int", *((n, 1) for n in range(0, 225, 5)))
+    mixture, taken = standard_mixture(docs, labels), Counter()
+    for row in mixture.rates.collect():
+        taken[row.source] += row.rate * row.n_tokens
+    small = 225 * 20 / (75**MIXING_POWER + 150)
+    wanted = {"hot": small * 75**MIXING_POWER, None: unnamed * 20}
+    assert taken == pytest.approx({name: wanted.get(name, small) for name in sources}, rel=0.01)
+    assert dict(mixture.sources.select("source", "expected").collect()) == pytest.approx(taken)
+
+
 def test_an_unreachable_target_drives_rates_to_their_bounds(members):
     mixture = fit_rates(members, {"a": 0, "b": 0, "c": 0.9, "absent": 0.1}, max_rate=2, max_steps=5)
     rates = [row.rate for row in mixture.rates.collect()]
