@@ -86,7 +86,6 @@ def train_toxicity_model(
     labels: DataFrame | None = None,
     voters: Voters = Voters(LEXICONS, PATTERNS),
     mined_lexicons: int = 7,
-    max_terms: int = 2_000,
     max_training_rows: int = 16_000,
     seed: int = 0,
 ) -> ToxicityModel:
@@ -105,7 +104,7 @@ def train_toxicity_model(
     known = store(given.agg(F.avg("toxic").alias("belief")).where(F.col("belief").isin(0, 1)))
 
     examples = with_texts(sample_classes(known, "belief", max_training_rows, seed), docs)
-    voters = _with_mined(voters, _indicative_terms(examples, max_terms), mined_lexicons)
+    voters = _with_mined(voters, _indicative_terms(examples), mined_lexicons)
     voted = store(docs.select("doc_id", per_batch(voters.vote, "text", "long").alias("votes")))
     tallies = lookup(voted, known, ["doc_id"]).groupBy("votes", "belief").count().toArrow()
     tallies = tallies.sort_by([("votes", "ascending"), ("belief", "ascending")])
@@ -117,7 +116,7 @@ def train_toxicity_model(
     weak = voted.join(F.broadcast(spark.createDataFrame(pa.table(posteriors))), "votes")
     weak = weak.select("doc_id", "belief", (F.col("belief") >= 0.5).alias("is_likely"))
     examples = with_texts(sample_classes(weak, "is_likely", max_training_rows, seed + 1), docs)
-    features = Features([*voters.lexicons.values(), _indicative_terms(examples, max_terms)])
+    features = Features([*voters.lexicons.values(), _indicative_terms(examples)])
     values = per_batch(features.extract, "text", "map<int,double>").alias("values")
     table = examples.select("doc_id", "belief", "weight", values).toArrow().sort_by("doc_id")
     return ToxicityModel(voters, label_model, features, _fit_logistic(table, features.size))
@@ -136,8 +135,8 @@ def _unpack(patterns: np.ndarray, voters: Voters) -> np.ndarray:
     return (patterns[:, None] >> np.arange(len(voters.names)) & 1).astype(bool)
 
 
-def _indicative_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that go with a high ``belief``, best attested first.
+def _indicative_terms(examples: DataFrame) -> list[str]:
+    """All words and stems that go with a high ``belief``, best attested first.
 
     Each distinct word of a text counts once, so a stem gains by variety but not by repetition.
     """
@@ -167,17 +166,30 @@ def _indicative_terms(examples: DataFrame, max_terms: int) -> list[str]:
     )
     lift = hits / (misses + 0.5) * (1 - share) / share
     best = counted.where((lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
-    return [row.term for row in best.orderBy(evidence.desc(), "term").take(max_terms)]
+    return [row.term for row in best.orderBy(evidence.desc(), "term").collect()]
 
 
 def _with_mined(voters: Voters, terms: Sequence[str], lexicons: int) -> Voters:
     """Deal ``terms`` into new lexicons, leaving out those that would vote on a word again."""
-    taken = [search_key(term) for lexicon in voters.lexicons.values() for term in lexicon]
+    known = [term for lexicon in voters.lexicons.values() for term in lexicon]
+    lengths = {len(search_key(term)) for term in known} | {1 + n for n in STEM_LENGTHS}
+    taken, beginnings = set(), set()
+
+    def prefixes(key: str) -> set[str]:
+        first_word = key[: key.find(" ", 1) + 1] or key
+        return {key, first_word, *(key[:length] for length in lengths)}
+
+    def take(key: str) -> None:
+        taken.add(key)
+        beginnings.update(prefixes(key))
+
+    for term in known:
+        take(search_key(term))
     new = []
     for term in terms:
         key = search_key(term)
-        if not any(key.startswith(other) or other.startswith(key) for other in taken):
-            taken.append(key)
+        if key not in beginnings and taken.isdisjoint(prefixes(key)):
+            take(key)
             new.append(term)
     mined = {f"mined_{n}": new[n::lexicons] for n in range(min(lexicons, len(new)))}
     return Voters({**voters.lexicons, **mined}, voters.patterns)

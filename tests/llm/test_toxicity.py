@@ -65,6 +65,22 @@ def test_unlabelled_documents_are_classified(spark, labelled):
     assert verdicts == [(1, False), (None, False), (2, True), (2, True), (3, True)]
 
 
+def test_the_rarest_terms_of_a_large_vocabulary_still_count(spark):
+    # Both vocabularies are made up for the test. The first has thousands of better attested forms.
+    draw = random.Random(0)
+    common = ["".join(draw.choices("qrstuvwxyz", k=8)) for _ in range(800)]
+    rare = ["".join(draw.choices("αβγδεζηθ", k=8)) for _ in range(20)]
+    abuse = [common[n % 40 :: 40] for n in range(480)] + [rare] * 8 + [[]] * 2_000
+    texts = [" ".join([prose(n, 30), *words]) for n, words in enumerate(abuse)]
+    rows = [(n, int(bool(words))) for n, words in enumerate(abuse)]
+    labels = frame(spark, "doc_id long, toxic int", *rows)
+    model = train_toxicity_model(numbered(spark, texts), labels)
+    unseen = [" ".join([prose(9_000, 30), *rare]), prose(9_001, 50)]
+    toxic, clean = model.score(pa.array(unseen)).to_pylist()
+    assert clean < 0.5 <= toxic
+    assert {*common, *rare} <= set(model.features.groups[-1])
+
+
 def test_a_model_of_no_rows_scores_low(spark):
     empty = documents(spark, [])
     model = train_toxicity_model(empty)
