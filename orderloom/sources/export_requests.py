@@ -74,6 +74,8 @@ def _request(window: dict, depth: int, exporter: Exporter, row_limit: int) -> It
     if not is_full or end - start < 2 * SHORTEST_WINDOW:
         yield {**answer, "outcome": "oversized" if is_full else "loaded", "file_bytes": content}
         return
+    # Otherwise every level of halving would hold on to its discarded workbook.
+    del content
     yield {**answer, "outcome": "split"}
     middle = start + (end - start) / 2
     for half in ({"window_end": middle}, {"window_start": middle}):
