@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import WORD, matches, uniform
-from orderloom.llm.tables import RELEASE_SHUFFLES, broadcast_if_small, sample_classes, store
+from orderloom.llm.tables import broadcast_if_small, sample_classes, store
 from orderloom.operators.joins import lookup
 from orderloom.scratch import Passes
-from orderloom.session import default_settings
+from orderloom.session import RELEASE_SHUFFLES, default_settings
 
 FEATURES = 1 << 16
 _KEY = ("doc_id", "digest")

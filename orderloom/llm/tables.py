@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from orderloom.filesystem import Folder
 from orderloom.llm.columns import uniform
 from orderloom.scratch import materialize
-from orderloom.session import default_settings
+from orderloom.session import RELEASE_SHUFFLES, default_settings
 from orderloom.sources.tables import table_path
 
-# Once a result is written, the shuffle files that led to it only take up disk.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 BROADCAST_ROWS = 1_000_000
 MAX_CLASSES = 1_000
 _BYTES_PER_CORE = 4 << 20

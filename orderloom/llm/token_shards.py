@@ -32,9 +32,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.filesystem import Folder
 from orderloom.llm.batches import by_text_size, per_batch, scramble
-from orderloom.llm.tables import RELEASE_SHUFFLES
 from orderloom.scratch import Scratch
-from orderloom.session import default_settings
+from orderloom.session import RELEASE_SHUFFLES, default_settings
 
 # How byte-level rank files expect a text to be split into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

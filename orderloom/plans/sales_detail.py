@@ -32,13 +32,13 @@ from orderloom.plans.intake import take_in_feed, take_in_files
 from orderloom.schemas.sales import SALES_DETAIL
 from orderloom.schemas.spec import Field
 from orderloom.scratch import Scratch
+from orderloom.session import RELEASE_SHUFFLES, default_settings
 from orderloom.sinks.catalog import Database
 from orderloom.sinks.loads import replace_snapshot, upsert_by_key
 from orderloom.sinks.partitioning import Partitioning
 from orderloom.sinks.runs import JobRun
 from orderloom.sources.paging import records_read
 from orderloom.sources.responses import ORDER_FEED
-from orderloom.sources.tables import spread
 
 # The few fields of a document that decide whether a line is loaded, or help to trace it.
 _DECIDING_FIELDS = (
@@ -135,9 +135,12 @@ def upsert_sales_detail(
     target = database.table(table, spec.schema, Partitioning("data_date"))
     landing = ("landed_at", "doc_id")
     order = [*landing, "line_pos"]
-    rows = sales_rows(spread(sales_inputs(docs, *landing)), F.to_date("landed_at"), landing)
+    # A task sorts its rows to stage them by month, and as rows they take over ten times the bytes
+    # of their files. So tasks get a fixed amount of documents each, not a share of the input.
+    orders = sales_inputs(docs, *landing).hint("rebalance", "doc_id")
+    rows = sales_rows(orders, F.to_date("landed_at"), landing)
     stamped = conform.stamp_load(rows, dw_insert_time=load_time)
-    with Scratch(database.spark) as scratch:
+    with Scratch(database.spark) as scratch, default_settings(database.spark, RELEASE_SHUFFLES):
         dated = stamped.withColumn("month", month_of("landed_at"))
         staged = scratch.materialize(dated, "fate", "month")
         _account_for(staged, run)

@@ -4,11 +4,13 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.operators.ranges import TimeRange
 from orderloom.plans import backfill, sales_detail
 from orderloom.plans.intake import IncompleteInputError
 from orderloom.schemas.sales import SALES_DETAIL
+from orderloom.scratch import Scratch
 from orderloom.sinks.catalog import Database
 from orderloom.sinks.progress import Progress
 from orderloom.sources.exports import list_files
@@ -132,6 +134,25 @@ def test_upserts_move_rows_between_days_and_can_be_repeated(spark, database):
         sales_detail.snapshot_sales_detail(docs(spark, june), database, TODAY)
 
 
+def test_upserts_stage_their_rows_in_tasks_of_bounded_size(spark, database, configure, monkeypatch):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
+    cores, materialize, task_rows = spark.sparkContext.defaultParallelism, Scratch.materialize, []
+
+    def counting(scratch, rows, *partition_by):
+        staged = materialize(scratch, rows, *partition_by)
+        if partition_by:
+            task_rows.extend(n for _, n in staged.groupBy(F.input_file_name()).count().collect())
+        return staged
+
+    monkeypatch.setattr(Scratch, "materialize", counting)
+    given = spark.range(0, 1000 * cores, 1, cores).selectExpr(
+        "id AS doc_id", "string(id) AS trade_no", "timestamp_ntz'2025-06-01' AS landed_at"
+    )
+    sales_detail.upsert_sales_detail(given, database, at("2025-06-03"))
+    assert max(task_rows) < 400
+    assert published(database, "trade_no") == sorted((str(n),) for n in range(1000 * cores))
+
+
 def test_backfill_skips_finished_windows_and_redoes_an_unmarked_one(spark, database, monkeypatch):
     period, length = TimeRange(at("2025-06-01"), at("2025-06-05 12:00")), timedelta(hours=36)
 
