stream_stale_ledger_rows: send a change only to the salts in use

Symptom: The job shuffled and kept in state eight copies of every order change, also for orders that no export holds.
Evidence: On 0.06 GB, those copies were 3.1 of 3.7 million shuffled rows and 75 of 88 MB, for 40,126 result rows.
Fix: Deduplicated changes first join the salts that their order's ledger rows use, so large orders stay spread. Each join keeps one RocksDB store per partition and reserves no disk, so the added join adds no stores. The state layout changes: an existing job needs a new checkpoint and table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2494 -> 1420 s, shuffle 1.14 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 16909 -> 3221 s, shuffle 9.57 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.11 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2425 -> 1473 s, shuffle 1.14 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -11,11 +11,12 @@ from orderloom.functions.conversion import INTEGER, TIME, parse
 from orderloom.operators.orders import element_count, is_deleted
 from orderloom.operators.reshape import LINES
 from orderloom.scratch import Scratch
+from orderloom.session import default_settings
 from orderloom.sinks.catalog import Database
 from orderloom.sinks.loads import append_rows
 from orderloom.sources.responses import ORDER_FEED, is_good, page_records, unwrap_pages
 from orderloom.streaming.dedupe import drop_copies
-from orderloom.streaming.runner import append_to_tables, for_each_batch
+from orderloom.streaming.runner import append_to_tables, for_each_batch, join_settings
 
 # Documents that agree in these fields are the same version of an order.
 VERSION_FIELDS = ("trade_no", "gmt_modified", "trade_status", "is_delete", "payment")
@@ -67,24 +68,25 @@ def flag_stale_ledger_rows(
     ``sync_runs`` is static. Each document is first matched to the runs that it follows closely
     enough, so the two streams join on equal keys alone: documents that no run concerns never enter
     the state, and every pair that meets there is a result. An order's ledger rows are salted over
-    several state partitions, and its few changes are repeated in each.
+    several state partitions. A change goes only to the salts that hold any of them, so it is never
+    repeated more often than it appears in the result.
     """
     modified, deadline = F.col("gmt_modified"), F.col("run_at") + F.lit(within)
     days = F.sequence(F.to_date("run_at"), F.to_date(deadline))
-    run_days = sync_runs.select("run_id", "run_at", F.explode(days).alias("day"))
-    changes = (
-        docs.select(*CHANGE_FIELDS, F.to_date(modified).alias("day"))
-        .join(run_days, "day")
-        .where((modified > F.col("run_at")) & (modified <= deadline))
-    )
-    told = ("doc_id", "trade_no", "run_at", "gmt_modified", "trade_status")
-    distinct = drop_copies(changes.select("run_id", *told, is_deleted().alias("deleted")))
-    repeated = distinct.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    run_days = sync_runs.select("run_id", "run_at").distinct().withColumn("day", F.explode(days))
+    on_day = F.to_date(modified) == F.col("day")
+    follows_run = on_day & (modified > F.col("run_at")) & (modified <= deadline)
+    concerned = docs.select(*CHANGE_FIELDS).join(run_days, follows_run, "left_semi")
+    distinct = drop_copies(concerned.withColumn("deleted", is_deleted()).drop("is_delete"))
+    changes = distinct.join(run_days, follows_run)
     salt = F.pmod(F.hash("row_id"), _SALTS).alias("salt")
     exported = ledger_rows.select("row_id", "run_id", "trade_no", salt)
-    pairs = exported.join(repeated, ["trade_no", "run_id", "salt"])
-    stale = pairs.select("row_id", *told, "deleted")
-    append_to_tables(database, {"stale_ledger_rows": stale}, every)
+    salts_in_use = drop_copies(exported.drop("row_id"))
+    salted = changes.join(salts_in_use, ["trade_no", "run_id"])
+    pairs = exported.join(salted, ["trade_no", "run_id", "salt"])
+    told = ("doc_id", "trade_no", "run_at", "gmt_modified", "trade_status", "deleted")
+    with default_settings(database.spark, join_settings(database.spark)):
+        append_to_tables(database, {"stale_ledger_rows": pairs.select("row_id", *told)}, every)
     return database.read("stale_ledger_rows")
 
 

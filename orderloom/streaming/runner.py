@@ -63,6 +63,21 @@ def for_each_batch(
         queries.append(writer.foreachBatch(apply_with_scratch).start())
 
 
+def join_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a job that joins streams, unless the session keeps state outside RocksDB.
+
+    Even an empty store takes memory and reserves disk. With these, a join keeps one store per
+    partition instead of four, and none reserves disk.
+    """
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    if provider and not provider.endswith(".RocksDBStateStoreProvider"):
+        return {}
+    return {
+        "spark.sql.streaming.join.stateFormatVersion": "3",
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    }
+
+
 def _writer(rows: DataFrame, database: Database, name: str, every: str | None) -> DataStreamWriter:
     checkpoint = database.state_folder / "checkpoints" / name
     writer = rows.writeStream.option("checkpointLocation", checkpoint.path)

@@ -163,3 +163,32 @@ def test_stale_rows_are_found_whichever_side_lands_first(spark, database, land):
 
     assert pairs_after(1, version(1), version(2)) == [(1, 2)]
     assert pairs_after(2, version(2), version(8), version(9)) == [(1, 2), (1, 8), (2, 2), (2, 8)]
+
+
+def test_a_change_is_repeated_only_for_the_salts_that_hold_its_order(spark, database, land):
+    runs = landed(spark, "sync_runs", {"run_id": 1, "run_at": "2025-06-21"})
+    numbers = ["small", *["large"] * 200]
+    ledger = land(*({"run_id": 1, "trade_no": n} for n in numbers), table="ledger_rows")
+    changes = (order(n, gmt_modified="2025-06-22") for n in ("small", "large", "not exported"))
+    assert ingest.flag_stale_ledger_rows(ledger, land(*changes), runs, database).count() == 201
+    checkpoint = database.state_folder / "checkpoints" / "stale_ledger_rows"
+    kept = spark.read.load(checkpoint.path, "statestore", joinSide="right").select("value.*")
+    assert rows_of(kept.groupBy("trade_no").count()) == [("large", 8), ("small", 1)]
+
+
+def test_stale_rows_skip_nulls_and_count_repeated_documents_and_runs_once(spark, database, land):
+    times = [(1, "2025-06-21"), (1, "2025-06-21"), (2, "2025-06-22"), (3, None)]
+    runs = landed(spark, "sync_runs", *({"run_id": n, "run_at": time} for n, time in times))
+    names = ("row_id", "run_id", "trade_no")
+
+    def pairs_after(*rows):
+        ledger = land(*(dict(zip(names, row)) for row in rows), table="ledger_rows")
+        odd = (order("A", doc_id=8), order(None, doc_id=9, gmt_modified="2025-06-23"))
+        documents = land(version(2), version(2), version(3, is_delete=1), *odd)
+        stale = ingest.flag_stale_ledger_rows(ledger, documents, runs, database)
+        return rows_of(stale, "row_id", "doc_id", "deleted")
+
+    assert pairs_after() == []
+    assert pairs_after((3, 3, "A"), (4, 4, "A"), (5, None, "A"), (6, 1, None)) == []
+    twice = [(1, 2, False), (1, 2, False), (1, 3, True), (1, 3, True)]
+    assert pairs_after((1, 1, "A"), (1, 1, "A"), (2, 2, "A")) == [*twice, (2, 3, True)]
