@@ -95,19 +95,23 @@ def replace_by_keys(
     keys: Sequence[str],
     deleting: DataFrame | None = None,
     nulls_match: bool = False,
+    batch_id: int | None = None,
 ) -> int:
     """Delete every stored row that shares ``keys`` with the batch, then insert the batch.
 
     Lines that an order has lost thus vanish. ``deleting`` gives the keys to delete instead, as is
     needed for orders that are gone altogether. A null key matches nothing unless ``nulls_match``.
-    Keys that include the partitioning column spare a search through the stored keys. Returns the
-    number of rows inserted.
+    Keys that include the partitioning column spare a search through the stored keys. A batch
+    that comes again under the same rising ``batch_id`` is skipped. Returns the number of rows
+    inserted.
     """
     partitioning, measures = table.partitioning, {}
     if partitioning and partitioning.column in keys:
         name = F.coalesce(partitioning.value().cast("string"), F.lit(NULL_PARTITION))
         measures["partitions"] = F.array_join(F.collect_set(name), " ")
     with table.load() as load, Scratch(table.spark) as scratch:
+        if _is_applied(load, batch_id):
+            return 0
         batch = fit_batch(batch, load.schema)
         named = distinct_keys(batch if deleting is None else deleting, keys)
         touched, kept = set(), load.stored(())
@@ -122,7 +126,7 @@ def replace_by_keys(
         rows = _marked_union(batch, kept)
         written = load.write(rows, omit=[_IS_NEW], sort_by=keys, inserted=F.count(_IS_NEW))
         if written["inserted"] or touched != set():
-            load.commit(touched, folded)
+            load.commit(touched, folded, **({} if batch_id is None else {"batch": str(batch_id)}))
     return written["inserted"]
 
 

@@ -43,10 +43,10 @@ def sync_sales_detail(
 ) -> DataFrame:
     """Keep the sales detail table current: each order's newest document replaces all its rows.
 
-    Only the order days that a batch touches are rewritten. A second table logs each version that
+    Only the order days of replaced orders are rewritten. A second table logs each version that
     was applied, deletions too, so that an old document that lands late revives nothing. It is
-    appended to last, so a batch that stopped midway is simply applied again. Rows without a key go
-    to a third table.
+    appended to last, so a batch that stopped midway is applied again to the tables that lack it.
+    Rows without a key go to a third table.
     """
     sales = database.table(table, SALES_DETAIL.schema, Partitioning("order_time", days=1))
     rejected = database.table(f"{table}_rejected", SALES_DETAIL.schema)
@@ -58,13 +58,16 @@ def sync_sales_detail(
         known = _last_logged(versions, batch, scratch)
         orders = _newer_than_stored(newest_documents(batch, *batch.columns), known)
         flat = sales_rows(orders, F.to_date("landed_at"), ["doc_id", "stored"])
-        rows = scratch.materialize(flat.withColumn("copy", F.row_number().over(same_key)), "fate")
+        marks = {"copy": F.row_number().over(same_key), "replaces": F.col("stored").isNotNull()}
+        rows = scratch.materialize(flat.withColumns(marks), "fate", "replaces")
         append_rows(rejected, _published(rows.where(has_fate("rejected"))), batch_id=batch_id)
         heads = rows.where(opens_order())
-        # Where each order lay, and where it lies already if this batch stopped midway before.
-        places = _stored(heads).select(*place).union(heads.select(*place))
+        places, number = _stored(heads.where("replaces")).select(*place), batch_id
+        if _has_unnumbered_rows(sales):
+            # The log may not know those rows, so any order may lie at its new place already.
+            places, number = places.union(heads.select(*place)), None
         lines = _published(rows.where(has_fate("loaded") & (F.col("copy") == 1)))
-        replace_by_keys(sales, lines, place, deleting=places, nulls_match=True)
+        replace_by_keys(sales, lines, place, deleting=places, nulls_match=True, batch_id=number)
         append_rows(versions, _log_entries(heads.select(known.columns)), batch_id)
 
     for_each_batch(database, table, sales_inputs(docs, "doc_id", "landed_at"), apply, every)
@@ -101,13 +104,21 @@ def _published(rows: DataFrame) -> DataFrame:
     return select_ordered(rows, SALES_DETAIL.names)
 
 
+def _has_unnumbered_rows(table: Table) -> bool:
+    """True if ``table`` was filled without batch numbers, as by a backfill."""
+    version = table.version()
+    return bool(version.paths) and "batch" not in version.notes
+
+
 def _log_entries(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance").sortWithinPartitions("trade_no")
 
 
 def _last_logged(log: Table, batch: DataFrame, scratch: Scratch) -> DataFrame:
     """The newest row in ``log`` of each order in ``batch``. No other order's rows are shuffled."""
-    logged = BatchKeys(batch, ["trade_no"], scratch).matching(log.read())
+    logged = log.read()
+    if log.version().paths:
+        logged = BatchKeys(batch, ["trade_no"], scratch).matching(logged)
     return last_per_key(logged, ["trade_no"], VERSION_ORDER)
 
 

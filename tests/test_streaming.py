@@ -3,11 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderloom.operators.merge import BatchKeys
 from orderloom.schemas.landed import LANDED_TABLES
+from orderloom.schemas.sales import SALES_DETAIL
 from orderloom.sinks.catalog import Load
+from orderloom.sinks.loads import append_rows
+from orderloom.sinks.partitioning import Partitioning
 from orderloom.streaming import bursts, ingest, monitoring, sales, stock
 from orderloom.streaming.landing import landing_stream
-from tests.builders import at, day, landed, line, order, order_page
+from tests.builders import at, day, frame, landed, line, order, order_page
 from tests.support import rows_of
 
 
@@ -73,6 +77,45 @@ def test_a_small_batch_writes_little_more_than_it_changes(spark, database, land)
     assert spark.read.parquet(*(files() - before)).count() == 11
 
 
+def test_only_replaced_orders_are_searched_for_among_stored_rows(database, land, monkeypatch):
+    searched, prepare = [], BatchKeys.__init__
+
+    def recording(keys, *args, **measures):
+        prepare(keys, *args, **measures)
+        searched.append(rows_of(keys.rows))
+
+    monkeypatch.setattr(BatchKeys, "__init__", recording)
+    sales.sync_sales_detail(land(version(1)), database)
+    assert searched == []
+    assert sales.sync_sales_detail(land(version(2), order("B")), database).count() == 2
+    in_log, in_sales = searched
+    assert in_log == [("A",), ("B",)]
+    assert in_sales == [("A", at("2025-06-20 10:00"))]
+
+
+def test_repeated_untimed_and_keyless_orders_count_once_after_a_stop(database, land, interrupt):
+    first = version(1, line("1", "first"), line("1", "again"), None, trade_time=None)
+    interrupt(sales.sync_sales_detail, land(first, first, order("B", trade_time=None)))
+    table = sales.sync_sales_detail(land(), database)
+    assert rows_of(table, "sub_trade_id", "goods_no") == [
+        ("1", "first"),
+        ("A__2", None),
+        ("B__0", None),
+    ]
+    table = sales.sync_sales_detail(land(version(2, line("2")), first, order(None)), database)
+    assert rows_of(table, "sub_trade_id") == [("2",), ("B__0",)]
+    assert rows_of(database.read("sales_detail_rejected"), "trade_no") == [(None,)]
+
+
+def test_rows_stored_before_the_stream_began_are_replaced_too(spark, database, land):
+    table = database.table("sales_detail", SALES_DETAIL.schema, Partitioning("order_time", days=1))
+    columns = "trade_no string, sub_trade_id string, order_time timestamp_ntz"
+    append_rows(table, frame(spark, columns, *((n, "old", "2025-06-20 10:00") for n in "AB")))
+    for trade_no in "AB":
+        current = sales.sync_sales_detail(land(order(trade_no, line("new"))), database)
+    assert rows_of(current, *SALES_DETAIL.key) == [("A", "new"), ("B", "new")]
+
+
 def test_totals_take_back_what_an_order_added_exactly_once(database, land, interrupt):
     def totals_after(*documents):
         return rows_of(sales.maintain_daily_profit(land(*documents), database))
