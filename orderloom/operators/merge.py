sales_detail_upsert_load: rewrite surviving rows without a shuffle

Symptom: Every load shuffled most of the stored table again, so its cost grew with the history.
Evidence: On 0.06 GB, replacing 25,055 stored rows sent 522,254 surviving wide rows through the shuffle by day, although they already lay sorted in their day's files.
Fix: Partitions that an upsert only takes rows from are filtered by the keys found in the table and rewritten file by file, with no shuffle or sort. Partitions that gain rows, and loads whose found keys exceed the 64 MB broadcast bound, are gathered as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2002 -> 1627 s, shuffle 12.04 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.97 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 8753 -> 4120 s, shuffle 73.89 -> 44.75 GB, spill 0.00 -> 0.00 GB, read 18.36 -> 17.94 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 1936 -> 1050 s, shuffle 12.03 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.96 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -66,8 +66,8 @@ class BatchKeys:
         self.rows = scratch.materialize(observed)
         self.measured = seen.get
         self.is_empty = not self.measured["bytes"]
-        is_small = self.is_empty or self.measured["bytes"] <= BROADCAST_BYTES
-        self._side = F.broadcast(self.rows) if is_small else self.rows
+        self.is_small = self.is_empty or self.measured["bytes"] <= BROADCAST_BYTES
+        self._side = F.broadcast(self.rows) if self.is_small else self.rows
         self._nulls_match = nulls_match
         self._in_range = F.lit(True)
         if isinstance(first_type, (T.StringType, T.IntegralType)):

@@ -26,11 +26,18 @@ from orderloom.filesystem import Folder, unique_id
 from orderloom.functions.quoting import literal, quoted
 from orderloom.operators.conform import select_ordered
 from orderloom.scratch import new_folder
+from orderloom.session import WIDE_ROW_SETTINGS, default_settings
 from orderloom.sinks.partitioning import NULL_PARTITION, Partitioning
 
 _LOAD = "load_folder"
 _NOTE_PREFIX = "orderloom."
 _VERSION_ID = re.compile(r"__([0-9]{14}_[0-9a-f]+)`\s*\Z")
+# No task reads two files, so its rows lie in one partition and are written without a sort.
+_FILE_BY_FILE = {
+    **WIDE_ROW_SETTINGS,
+    "spark.sql.files.openCostInBytes": "1g",
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
 
 
 class Database:
@@ -268,6 +275,18 @@ class Load:
             self.written = {f"{_LOAD}={self._id}{path}" for path in inner}
         return measured
 
+    def carry_over(self, rows: DataFrame) -> None:
+        """After :meth:`write`, add filtered :meth:`stored` rows of a partitioned table.
+
+        They are gathered and sorted already, so each file is rewritten as it is read.
+        """
+        partitioning = self._table.partitioning
+        rows = rows.withColumn(partitioning.name, partitioning.value())
+        with default_settings(rows.sparkSession, _FILE_BY_FILE):
+            rows.write.mode("append").partitionBy(partitioning.name).parquet(self.folder.path)
+        inner = [name for name in self.folder.subfolders() if "=" in name]
+        self.written = {f"{_LOAD}={self._id}/{name}" for name in inner}
+
     def commit(
         self, replacing: Collection[str] | None = None, folders: Collection[str] = (), **notes: str
     ) -> None:

@@ -96,6 +96,7 @@ def replace_by_keys(
     deleting: DataFrame | None = None,
     nulls_match: bool = False,
     batch_id: int | None = None,
+    into: set[str] | None = None,
 ) -> int:
     """Delete every stored row that shares ``keys`` with the batch, then insert the batch.
 
@@ -104,6 +105,9 @@ def replace_by_keys(
     Keys that include the partitioning column spare a search through the stored keys. A batch
     that comes again under the same rising ``batch_id`` is skipped. Returns the number of rows
     inserted.
+
+    ``into`` may name the partitions that the batch falls in. The others only lose rows, and are
+    then rewritten without a shuffle as long as the keys found in the table are few.
     """
     partitioning, measures = table.partitioning, {}
     if partitioning and partitioning.column in keys:
@@ -114,17 +118,26 @@ def replace_by_keys(
             return 0
         batch = fit_batch(batch, load.schema)
         named = distinct_keys(batch if deleting is None else deleting, keys)
-        touched, kept = set(), load.stored(())
+        touched, kept, carried = set(), load.stored(()), None
         if load.base.paths:
             typed = fit_batch(named, batch.schema)
             doomed = BatchKeys(typed, keys, scratch, nulls_match, **measures)
-            touched = _partitions_holding(doomed, load, partitioning)
-            kept = doomed.others(load.stored(touched))
+            found = doomed.matching(load.stored())
+            if into is not None:
+                place = dict.fromkeys([*keys, partitioning.column])
+                found = scratch.materialize(found.select(*place))
+                doomed = BatchKeys(found, keys, scratch, nulls_match, **measures)
+            touched = gathered = _partitions_holding(doomed, found, partitioning)
+            if into is not None and doomed.is_small and touched - into:
+                gathered, carried = touched & into, doomed.others(load.stored(touched - into))
+            kept = doomed.others(load.stored(gathered))
         left = [p for p in load.base.paths if not (touched is None or partition_of(p) in touched)]
         if folded := crowded_folders(table, left):
             kept = kept.union(load.stored_in(folded))
         rows = _marked_union(batch, kept)
         written = load.write(rows, omit=[_IS_NEW], sort_by=keys, inserted=F.count(_IS_NEW))
+        if carried is not None:
+            load.carry_over(carried)
         if written["inserted"] or touched != set():
             load.commit(touched, folded, **({} if batch_id is None else {"batch": str(batch_id)}))
     return written["inserted"]
@@ -135,8 +148,11 @@ def upsert_by_key(table: Table, batch: DataFrame, key: Sequence[str], order: Seq
 
     Rows that the batch does not name survive. Ordering columns that the table lacks are dropped.
     """
-    winners = last_per_key(batch, key, order).drop(*(set(order) - set(table.read().columns)))
-    return replace_by_keys(table, winners, key, deleting=batch)
+    schema, into = table.read().schema, None
+    winners = last_per_key(batch, key, order).drop(*(set(order) - set(schema.names)))
+    if table.partitioning and table.version().paths:
+        into = table.partitioning.partitions_of(fit_batch(batch, schema))
+    return replace_by_keys(table, winners, key, deleting=batch, into=into)
 
 
 def replace_time_window(table: Table, batch: DataFrame, column: str, window: TimeRange) -> int:
@@ -167,7 +183,7 @@ def replace_time_window(table: Table, batch: DataFrame, column: str, window: Tim
 
 
 def _partitions_holding(
-    keys: BatchKeys, load: Load, partitioning: Partitioning | None
+    keys: BatchKeys, found: DataFrame, partitioning: Partitioning | None
 ) -> set[str] | None:
     """The partitions to rewrite so as to delete ``keys``; ``None`` stands for the whole table."""
     if keys.is_empty:
@@ -175,7 +191,7 @@ def _partitions_holding(
     if "partitions" in keys.measured:
         return set(keys.measured["partitions"].split())
     # Reads only the key and partitioning columns.
-    return partitioning and partitioning.partitions_of(keys.matching(load.stored()))
+    return partitioning and partitioning.partitions_of(found)
 
 
 def _is_applied(load: Load, batch_id: int | None) -> bool:

@@ -6,9 +6,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators import merge
 from orderloom.operators.ranges import TimeRange
 from orderloom.sinks import loads
-from orderloom.sinks.catalog import Database
+from orderloom.sinks.catalog import Database, Load
 from orderloom.sinks.partitioning import Partitioning
 from orderloom.sinks.progress import Progress
 from tests.builders import at, frame
@@ -56,6 +57,43 @@ def test_upserting_keeps_lost_lines_and_takes_the_last_row_whole(spark, table):
         assert rows_of(table.read()) == [STORED[0], ("A", 1, None, None), *STORED[2:]]
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "gathered"), [(500, 42), (0, 60)])
+def test_an_upsert_of_few_stored_keys_gathers_only_the_partitions_it_adds_to(
+    spark, database, monkeypatch, broadcast_bytes, gathered
+):
+    stored = spark.range(30).selectExpr("id", "id % 3 AS part")
+    batch = spark.range(27, 60).selectExpr("id", "2L AS part")
+    table = database.table("numbers", stored.schema, Partitioning("part"))
+    loads.upsert_by_key(table, stored, ["id"], ["part"])
+    write, counts = Load.write, []
+
+    def counting(*args, **options):
+        written = write(*args, **options)
+        counts.append(written["rows"])
+        return written
+
+    monkeypatch.setattr(Load, "write", counting)
+    monkeypatch.setattr(merge, "BROADCAST_BYTES", broadcast_bytes)
+    assert loads.upsert_by_key(table, batch, ["id"], ["part"]) == 33
+    assert counts == [gathered]
+    assert rows_of(table.read()) == [(n, n % 3 if n < 27 else 2) for n in range(60)]
+    files = [spark.read.parquet(file).collect() for file in table.read().inputFiles()]
+    assert len(files) == 3 and all(rows == sorted(rows) for rows in files)
+
+
+def test_partitions_that_an_upsert_only_takes_from_keep_null_and_repeated_keys(spark, weekly):
+    key, repeated = ["trade_no", "line"], ("E", 1, None, "twice")
+    loads.append_rows(weekly, frame(spark, LINES, ("D", 1, None, "old"), repeated, repeated))
+    version = weekly.version()
+    assert loads.upsert_by_key(weekly, frame(spark, LINES), key, ["note"]) == 0
+    assert weekly.version() == version
+    moved = [(number, 1, at("2025-07-01"), "new") for number in (None, "C", "D")]
+    batch = frame(spark, LINES, *moved, *moved).withColumn("added", F.lit(1))
+    assert loads.upsert_by_key(weekly, batch, key, ["note"]) == 3
+    expected = [STORED[0], moved[0], *STORED[1:4], *moved[1:], repeated, repeated]
+    assert rows_of(weekly.read()) == [(*row, 1 if row in moved else None) for row in expected]
+
+
 def test_a_window_includes_its_start_but_not_its_end_or_null_times(spark, table):
     batch = ("D", 1, at("2025-06-13 20:04:59"), "new")
     for _ in range(2):
